@@ -1,0 +1,213 @@
+"""Bringing another shop's dump into a running multi-tenant shop."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from galleria import model
+from galleria.functions.dates import instant
+from galleria.functions.text import email_key
+from galleria.operators.frames import constants, named, union_all
+from galleria.operators.joins import attach
+from galleria.operators.ordering import best_per_group, highest_id, number_rows, number_within
+from galleria.plans.dumps.restore import as_lookups
+from galleria.plans.writes.statements import append_rows
+from galleria.session import run_together
+from galleria.shop import Shop, Source, publish_shop, read_shop
+from galleria.sources.copy_blocks import CopyBlocks
+from galleria.sources.copy_rows import (
+    check_lines,
+    decode_rows,
+    refuse_repeated_ids,
+    refused_lines,
+    store_checked_lines,
+)
+from galleria.sources.dump_layout import CORE_DUMP_TABLES, DUMP_NAMES
+from galleria.sources.scratch import materialize
+from galleria.sources.snapshot import Snapshot
+from galleria.sources.text_lines import Dump, dump_location, read_dump_lines
+
+_PARENT_COLUMNS = {
+    **{table: link.column for table, link in model.OWNER_LINKS.items()},
+    model.PRODUCTS: "label_id",
+    model.CUSTOMERS: "current_address_id",
+    model.ORDERS: "customer_id",
+}
+_LINE = ["file_name", "line_no"]
+_NAMES = ("first_name", "last_name")
+
+
+def onboard_dump_as_tenant(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    dump: Dump | None = None,
+    name: str = "Imported shop",
+) -> DataFrame:
+    """Import a dumped shop as a new tenant; return each row's old id, new id and new parent.
+
+    New ids continue each table's own, in the order of the old ones. Keys among the imported
+    rows are rewritten; one whose row was not imported becomes null and is listed in
+    ``nulled_references``. Colors and sizes map to equal lookups, which are added if need be.
+    """
+    shop = read_shop(spark, source)
+    dump = shop.dump if dump is None else dump
+    inputs = [*shop.inputs, dump_location(spark, dump)]
+    snapshot = Snapshot.begin(spark, target, "onboard_dump_as_tenant", inputs, name=name)
+
+    def check_dump() -> DataFrame:
+        blocks = CopyBlocks(read_dump_lines(spark, dump))
+        return refuse_repeated_ids(store_checked_lines(blocks, CORE_DUMP_TABLES))
+
+    checked, last_ids = run_together(spark, check_dump, partial(_highest_ids, shop))
+    tenant = last_ids[model.TENANTS] + 1
+    new_tenant = spark.range(tenant, tenant + 1, 1, 1).select(
+        "id", *constants(name=name, slug=f"imported-{tenant}")
+    )
+    tenants = append_rows(shop, model.TENANTS, new_tenant, instant(snapshot.started_at))
+    id_map, lookup_map, _ = run_together(
+        spark,
+        partial(snapshot.write, "id_map", partial(_map_ids, checked, last_ids), ["table_name"]),
+        partial(snapshot.write, "lookup_map", partial(_map_lookups, checked, shop, last_ids)),
+        partial(snapshot.write_all, {model.TENANTS: tenants, "quarantine": refused_lines(checked)}),
+    )
+
+    def new_ids(table: str, kind: str | None = None) -> DataFrame:
+        if kind:
+            return lookup_map.where(F.col("kind") == kind)
+        rows = id_map.where(F.col("table_name") == DUMP_NAMES[table])
+        return rows.withColumnRenamed("old_id", "id")
+
+    def import_table(table: str) -> DataFrame | None:
+        keys = [k for k in model.FOREIGN_KEYS if k.child == table and k.parent != model.TENANTS]
+        rows = decode_rows(checked, DUMP_NAMES[table])
+        rows = attach(rows, "id", new_ids(table), new_id="new_id")
+        for key in keys:
+            parents = new_ids(key.parent, key.kind)
+            rows = attach(rows, key.column, parents, **{f"new_{key.column}": "new_id"})
+        rows = materialize(rows)
+        rewritten = {column: F.col(f"new_{column}") for column in ["id", *(k.column for k in keys)]}
+        imported = rows.withColumns({**rewritten, "tenant_id": F.lit(tenant)})
+        snapshot.write(table, append_rows(shop, table, imported))
+        return _nulled_references(rows, keys) if keys else None
+
+    nulled = run_together(spark, *(partial(import_table, name) for name in model.PROTECTED_TABLES))
+    added_lookups = lookup_map.where("is_new").withColumn("id", F.col("new_id"))
+    snapshot.write_all(
+        {
+            model.LOOKUPS: append_rows(shop, model.LOOKUPS, added_lookups),
+            "nulled_references": union_all(rows for rows in nulled if rows is not None),
+        }
+    )
+    publish_shop(snapshot, shop)
+
+    written = union_all(
+        snapshot[table]
+        .where(F.col("id") > last_ids[table])
+        .selectExpr(
+            f"'{DUMP_NAMES[table]}' AS table_name",
+            "id AS new_id",
+            f"bigint({_PARENT_COLUMNS.get(table, 'NULL')}) AS new_parent_id",
+        )
+        for table in model.PROTECTED_TABLES
+    )
+    return id_map.join(written, ["table_name", "new_id"]).selectExpr(
+        "table_name", "old_id", "new_id", "new_parent_id", f"bigint({tenant}) AS tenant_id"
+    )
+
+
+def _highest_ids(shop: Shop) -> dict[str, int]:
+    actions = (partial(highest_id, shop[table]) for table in model.SHOP_TABLES)
+    return dict(zip(model.SHOP_TABLES, run_together(shop.spark, *actions)))
+
+
+def _map_ids(checked: DataFrame, last_ids: dict[str, int]) -> DataFrame:
+    entries = (f"'{DUMP_NAMES[table]}', {last_ids[table]}L" for table in model.PROTECTED_TABLES)
+    last_id = f"map({', '.join(entries)})[table_name]"
+    ids = checked.where(f"reason IS NULL AND {last_id} IS NOT NULL").select("table_name", "id")
+    return number_within(ids, "table_name", ["id"], "place").selectExpr(
+        "table_name", "id AS old_id", f"{last_id} + place AS new_id"
+    )
+
+
+def _map_lookups(checked: DataFrame, shop: Shop, last_ids: dict[str, int]) -> DataFrame:
+    content = F.struct(*shop.lookups.drop("id").columns)
+    known = shop.lookups.groupBy(content.alias("content")).agg(F.min("id").alias("new_id"))
+    dumped = as_lookups({t: decode_rows(checked, DUMP_NAMES[t]) for t in model.LOOKUP_KINDS})
+    matched = materialize(
+        dumped.withColumn("content", content)
+        .join(known, "content", "left")
+        .selectExpr("* EXCEPT (content)", "new_id IS NULL AS is_new")
+    )
+    added = number_rows(matched.where("is_new"), ["kind", "id"], "new_id", last_ids[model.LOOKUPS])
+    return matched.where("NOT is_new").unionByName(added)
+
+
+def _nulled_references(rows: DataFrame, keys: list[model.ForeignKey]) -> DataFrame:
+    return union_all(
+        rows.where(f"{key.column} IS NOT NULL AND new_{key.column} IS NULL").select(
+            *constants(table_name=DUMP_NAMES[key.child], column_name=key.column),
+            *named(old_id="id", new_id="new_id", missing_id=key.column),
+        )
+        for key in keys
+    )
+
+
+def merge_dump_customers(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    dump: Dump | None = None,
+    tenant: int = 1,
+) -> DataFrame:
+    """Upsert a dump's customers into one tenant's, matching them by email.
+
+    The last line of each email wins. Matching customers take its non-null names; without a
+    match it is inserted. Returns the tenant's customers as inserted, updated or unchanged.
+    Invalid lines go to ``quarantine``, and lines without a usable email to ``skipped_lines``.
+    """
+    shop = read_shop(spark, source)
+    dump = shop.dump if dump is None else dump
+    inputs = [*shop.inputs, dump_location(spark, dump)]
+    snapshot = Snapshot.begin(spark, target, "merge_dump_customers", inputs, tenant=tenant)
+    now = instant(snapshot.started_at)
+    checked = materialize(check_lines(CopyBlocks(read_dump_lines(spark, dump)), ["customer"]))
+    dumped = decode_rows(checked, "customer", keep=_LINE)
+    dumped = dumped.select(*_LINE, *_NAMES, "email", email_key("email").alias("key"))
+    last_first = [F.desc(column) for column in _LINE]
+    winners = materialize(best_per_group(dumped.where("key IS NOT NULL"), ["key"], last_first))
+    own = shop.customers.where(F.col("tenant_id") == tenant).withColumn("key", email_key("email"))
+
+    def changes() -> DataFrame:
+        offers = winners.select("key", *named(**{f"new_{name}": name for name in _NAMES}))
+        updated = (
+            own.join(offers, "key")
+            .where(" OR ".join(f"NOT nvl(new_{name}, {name}) <=> {name}" for name in _NAMES))
+            .withColumns({name: F.coalesce(f"new_{name}", name) for name in _NAMES})
+        )
+        unmatched = winners.join(own.select("key").distinct(), "key", "left_anti")
+        inserted = number_rows(unmatched, _LINE, "id", highest_id(shop.customers))
+        return union_all(
+            rows.select("id", *_NAMES, "email", *constants(outcome=outcome))
+            for outcome, rows in {"updated": updated, "inserted": inserted}.items()
+        )
+
+    skipped = dumped.where("key IS NULL").drop("key")
+    snapshot.write_all(
+        {"changes": changes, "quarantine": refused_lines(checked), "skipped_lines": skipped}
+    )
+    changed = snapshot["changes"]
+    renamed = attach(shop.customers, "id", changed, new=F.struct(*_NAMES, now.alias("updated")))
+    renamed = renamed.withColumns(
+        {name: F.expr(f"if(new IS NULL, {name}, new.{name})") for name in (*_NAMES, "updated")}
+    )
+    merged = shop.replace({model.CUSTOMERS: renamed.drop("new")})
+    newcomers = changed.where("outcome = 'inserted'").withColumn("tenant_id", F.lit(tenant))
+    customers = append_rows(merged, model.CUSTOMERS, newcomers, now)
+    written = snapshot.write(model.CUSTOMERS, customers).where(F.col("tenant_id") == tenant)
+    publish_shop(snapshot, shop)
+    outcomes = attach(written, "id", changed, outcome="outcome").fillna("unchanged", ["outcome"])
+    return outcomes.select("id", *_NAMES, "email", "outcome")

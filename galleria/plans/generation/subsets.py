@@ -1,0 +1,60 @@
+"""A smaller shop for testing, drawn from a real one."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from galleria import model
+from galleria.functions.draws import DEFAULT_SEED
+from galleria.operators.frames import named
+from galleria.operators.joins import attach
+from galleria.operators.sampling import sample_each_group
+from galleria.shop import Source, publish_shop, read_shop
+from galleria.sources.snapshot import Snapshot
+
+
+def sample_customers_per_tenant(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    one_in: int = 10,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Publish a shop with one in so many of each tenant's customers, rounded up.
+
+    The drawn customers keep all their addresses, orders and positions, and the catalog stays
+    whole. Returns each drawn customer with the number of those rows.
+    """
+    shop = read_shop(spark, source)
+    settings = {"one_in": one_in, "seed": seed}
+    snapshot = Snapshot.begin(spark, target, "sample_customers_per_tenant", shop.inputs, **settings)
+
+    def belonging_to(parents: DataFrame, table: str, key: str) -> DataFrame:
+        return attach(shop[table], key, parents, "left_semi").select(*shop[table].columns)
+
+    def drawn_customers() -> DataFrame:
+        ids = shop.customers.select("id", "tenant_id")
+        drawn = sample_each_group(ids, "tenant_id", "id", one_in, seed)
+        return belonging_to(drawn, model.CUSTOMERS, "id")
+
+    customers = snapshot.write(model.CUSTOMERS, drawn_customers)
+    addresses, orders = snapshot.write_all(
+        {
+            table: belonging_to(customers, table, "customer_id")
+            for table in (model.ADDRESSES, model.ORDERS)
+        }
+    ).values()
+    positions = snapshot.write(model.POSITIONS, belonging_to(orders, model.POSITIONS, "order_id"))
+    publish_shop(snapshot, shop)
+
+    lines = positions.groupBy(*named(id="order_id")).count()
+    bought = orders.join(lines, "id", "left").groupBy("customer_id")
+    bought = bought.agg(*named(order_rows=F.count("*"), position_rows=F.sum("count")))
+    homes = addresses.groupBy("customer_id").agg(F.count("*").alias("address_rows"))
+    return (
+        customers.select(*named(customer_id="id"), "tenant_id")
+        .join(homes, "customer_id", "left")
+        .join(bought, "customer_id", "left")
+        .fillna(0, ["address_rows", "order_rows", "position_rows"])
+    )
