@@ -45,28 +45,27 @@ raw_cells AS (
            nullif(unnest(fields), '\N') AS field, generate_subscripts(fields, 1) AS place
     FROM data_lines WHERE len(fields) = len(names)
 ),
+forms(data_type, form) AS (
+    VALUES ('string', '(?s).*'), ('boolean', 't|f'), ('bigint', '-?\d+'), ('int', '-?\d+'),
+           ('smallint', '-?\d+'), ('{model.RATE}', '-?\d+(\.\d+)?'),
+           ('{model.MONEY}', '-?\$(\d+|\d\d?\d?(,\d\d\d)+)\.\d\d'), ('date', '\d\d\d\d-\d\d-\d\d'),
+           ('timestamp', '\d\d\d\d-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{{1,6}})?'
+                         || '[+-](0\d|1[0-8])(:[0-5]\d)?'),
+           ('binary', '\\\\x([0-9a-fA-F][0-9a-fA-F])*'), ('{model.RANGE}', '\[(-?\d+)?,(-?\d+)?\)')
+),
 cells AS (
     SELECT c.*, column_name, translate(field, '$,', '') AS number,
-           field IS NULL OR CASE data_type
-               WHEN 'string' THEN true
-               WHEN 'boolean' THEN field IN ('t', 'f')
-               WHEN 'bigint' THEN field ~ '-?\d+' AND try_cast(field AS BIGINT) NOT NULL
-               WHEN 'int' THEN field ~ '-?\d+' AND try_cast(field AS INT) NOT NULL
-               WHEN 'smallint' THEN field ~ '-?\d+' AND try_cast(field AS SMALLINT) NOT NULL
-               WHEN '{model.RATE}' THEN field ~ '-?\d+(\.\d+)?'
-                   AND try_cast(field AS {model.RATE}) NOT NULL
-               WHEN '{model.MONEY}' THEN field ~ '-?\$(\d+|\d\d?\d?(,\d\d\d)+)\.\d\d'
-                   AND try_cast(number AS {model.MONEY}) NOT NULL
-               WHEN 'date' THEN field ~ '\d\d\d\d-\d\d-\d\d' AND field > '0001'
-                   AND try_cast(field AS DATE) NOT NULL
+           field IS NULL OR regexp_full_match(field, form) AND CASE data_type
+               WHEN 'bigint' THEN try_cast(field AS BIGINT) NOT NULL
+               WHEN 'int' THEN try_cast(field AS INT) NOT NULL
+               WHEN 'smallint' THEN try_cast(field AS SMALLINT) NOT NULL
+               WHEN '{model.RATE}' THEN try_cast(field AS {model.RATE}) NOT NULL
+               WHEN '{model.MONEY}' THEN try_cast(number AS {model.MONEY}) NOT NULL
+               WHEN 'date' THEN field > '0001' AND try_cast(field AS DATE) NOT NULL
                WHEN 'timestamp' THEN field > '0001' AND try_cast(field AS TIMESTAMPTZ) NOT NULL
-                   AND field ~ ('\d\d\d\d-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{{1,6}})?'
-                                || '[+-](0\d|1[0-8])(:[0-5]\d)?')
-               WHEN 'binary' THEN field ~ '\\\\x([0-9a-fA-F][0-9a-fA-F])*'
-               ELSE field ~ '\[(-?\d+)?,(-?\d+)?\)' AND try_cast(
-                   list_max([abs(try_cast(bound AS DOUBLE) + 0.5) - 0.5
-                             FOR bound IN regexp_extract_all('0' || field, '-?\d+')]) AS INT) NOT NULL
-           END AS is_fine,
+               WHEN '{model.RANGE}' THEN [] = [bound FOR bound IN regexp_extract_all(field, '-?\d+')
+                                               IF try_cast(bound AS INT) IS NULL]
+               ELSE true END AS is_fine,
            CASE WHEN data_type = '{model.MONEY}' THEN number
                 WHEN data_type = 'string' AND contains(field, '\') THEN array_to_string([
                     CASE piece WHEN '\t' THEN chr(9) WHEN '\n' THEN chr(10) WHEN '\r' THEN chr(13)
@@ -75,13 +74,14 @@ cells AS (
                 ELSE field END AS content
     FROM raw_cells c
     JOIN declared d ON d.table_name = c.table_name AND spelling = replace(name, '"', '')
+    JOIN forms USING (data_type)
 ),
 records AS (
     SELECT file_name, line_no, arg_min(name, place) FILTER (NOT is_fine) AS column_name,
            map(list(column_name), list(content)) AS record
     FROM cells GROUP BY file_name, line_no
 ),
-checked AS (
+checked AS MATERIALIZED (
     SELECT file_name, line_no, table_name, line_text, column_name, record,
            try_cast(record['id'] AS BIGINT) AS id,
            CASE WHEN len(fields) != len(names) THEN 'field_count'
@@ -187,11 +187,11 @@ WHERE table_name != 'tenants'
 
 CHECK_PRIMARY_KEYS = f"""
 WITH {_CHECKED}
-SELECT c.table_name, try_cast(field AS BIGINT) AS id, count(*) AS copies,
-       count(DISTINCT line_text) AS variants, count(DISTINCT file_name) AS files
-FROM cells c JOIN shop_dump_lines USING (file_name, line_no)
-WHERE column_name = 'id' AND is_fine AND table_name != 'tenants'
-GROUP BY ALL HAVING copies > 1 OR id IS NULL
+SELECT table_name, id, count(*) AS copies, count(DISTINCT line_text) AS variants,
+       count(DISTINCT file_name) AS files
+FROM checked SEMI JOIN (FROM cells WHERE column_name = 'id' AND is_fine) USING (file_name, line_no)
+WHERE table_name != 'tenants'
+GROUP BY table_name, id HAVING copies > 1 OR id IS NULL
 """
 
 CHECK_DUMP_SEQUENCES = rf"""

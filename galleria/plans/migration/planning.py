@@ -94,9 +94,7 @@ def balanced_tenant_split(spark: SparkSession, source: Source, passes: int = 3)
     """
     shop = read_shop(spark, source)
     tenants = number_rows(shop.tenants.select("id"), ["id"], "part", after=-1)
-    parts = tenants.count()
-    if not parts:
-        raise ValueError("There are no tenants to split among")
+    parts = max(tenants.count(), 1)
     links = purchases(shop).drop("order_id", "article_id", "order_timestamp")
     links = links.where("customer_tenant_id IS NULL OR product_tenant_id IS NULL")
     links = materialize(links.groupBy(*links.columns).agg(F.count("*").alias("weight")))
@@ -106,7 +104,7 @@ def balanced_tenant_split(spark: SparkSession, source: Source, passes: int = 3)
     }
 
     def with_tenant(placed: DataFrame) -> DataFrame:
-        return placed.join(tenants.withColumnRenamed("id", "tenant_id"), "part").drop("part")
+        return placed.join(tenants.withColumnRenamed("id", "tenant_id"), "part", "left").drop("part")
 
     def settle(rows: DataFrame, side: str, placed: DataFrame) -> DataFrame:
         rows = attach(rows, f"{side}_id", placed, proposed="tenant_id")
