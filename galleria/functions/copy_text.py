@@ -2,112 +2,140 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from galleria.model import MONEY, RANGE, RATE
 
 NULL_FIELD = r"r'\N'"
-
-# The forms that the fields of a dump may take, as regular expressions.
 INTEGER_PATTERN = r"-?[0-9]+"
-_DECIMAL = r"-?[0-9]+(\.[0-9]+)?"
-_MONEY = r"-?\$([0-9]+|[0-9]{1,3}(,[0-9]{3})++)\.[0-9]{2}"
-_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIMESTAMP = _DATE + r" [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?[+-][0-9]{2}(:[0-9]{2})?"
-_RANGE = r"\[(-?[0-9]+)?,(-?[0-9]+)?\)"
-_BINARY = r"\\\\x[0-9a-fA-F]*"
 
 
 @dataclass(frozen=True)
-class _Form:
-    """SQL templates in which ``<>`` stands for a non-null field, or for the value to encode."""
-
-    is_valid: str
-    decoded: str
-    encoded: str = "string(<>)"
-
+class TextForm:
+    """How the values of one type are written.
 
-def _matches(pattern: str) -> str:
-    return rf"<> RLIKE r'\A{pattern}\z'"
+    A field is valid if it matches ``pattern`` and ``parse`` gives a value. The narrower
+    ``safe_pattern`` covers everyday values and matches only valid fields. ``parse`` and
+    ``render`` are SQL, in which ``{0}`` stands for the field or for the value.
+    """
 
+    pattern: str
+    safe_pattern: str
+    parse: str
+    render: str = "string({0})"
 
-def _cast_form(data_type: str, pattern: str, text: str = "<>", **encoded: str) -> _Form:
-    decoded = f"try_cast({text} AS {data_type})"
-    return _Form(f"{_matches(pattern)} AND {decoded} IS NOT NULL", decoded, **encoded)
 
-
-def _replaced(*replacements: tuple[str, str]) -> str:
-    text = "<>"
+def _replacing(*replacements: tuple[str, str]) -> str:
+    text = "{0}"
     for old, new in replacements:
         text = f"replace({text}, '{old}', '{new}')"
     return text
 
 
+def _integer(data_type: str, safe_digits: int) -> TextForm:
+    safe_pattern = rf"-?[0-9]{{1,{safe_digits}}}+"
+    return TextForm(INTEGER_PATTERN, safe_pattern, parse=f"try_cast({{0}} AS {data_type})")
+
+
+# Each control character with its escape, as they are spelled inside SQL quotes.
 _CONTROL_ESCAPES = ((r"\t", r"\\t"), (r"\n", r"\\n"), (r"\r", r"\\r"))
-_ESCAPED = _replaced((r"\\", r"\\\\"), *_CONTROL_ESCAPES)
+_ESCAPE = _replacing((r"\\", r"\\\\"), *_CONTROL_ESCAPES)
 
 # A field never holds a raw tab, so backslash-tab can stand in for an escaped backslash while
 # the other escapes are read. That gives left-to-right decoding from plain replacements.
-_UNESCAPED = _replaced(
+_UNESCAPE = _replacing(
     (r"\\\\", r"\\\t"), *((escape, raw) for raw, escape in _CONTROL_ESCAPES), (r"\\\t", r"\\")
 )
 
-_BOUNDS = "split(translate(<>, '[)', ''), ',')"
-_UTC_CLOCK = "timestampadd(MICROSECOND, unix_micros(<>), TIMESTAMP_NTZ'1970-01-01 00:00:00')"
-
-_FORMS = {
-    "string": _Form("true", rf"if(contains(<>, '\\'), {_UNESCAPED}, <>)", _ESCAPED),
-    "bigint": _cast_form("bigint", INTEGER_PATTERN),
-    "timestamp": _cast_form("timestamp", _TIMESTAMP, encoded=f"string({_UTC_CLOCK}) || '+00'"),
-    MONEY: _cast_form(
-        MONEY,
-        _MONEY,
-        text=_replaced(("$", ""), (",", "")),
-        encoded="if(<> < 0, '-$', '$') || format_number(abs(<>), 2)",
+_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_SAFE_DATE = r"[1-9][0-9]{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8]|(?<!02-)(?:29|30))"
+_TIME = r"[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?[+-][0-9]{2}(?::[0-9]{2})?"
+_SAFE_TIME = (
+    r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6}+)?"
+    r"[+-](?:0[0-9]|1[0-4])(?::[0-5][0-9])?"
+)
+_HEX = r"\\\\x(?:[0-9a-fA-F]{2})*+"
+_UTC_CLOCK = "timestampadd(MICROSECOND, unix_micros({0}), TIMESTAMP_NTZ'1970-01-01 00:00:00')"
+_BOUNDS = "split(translate({0}, '[)', ''), ',')"
+
+TEXT_FORMS = {
+    "string": TextForm(r"(?s:.*+)", r"[^\t]*+", parse="{0}", render=_ESCAPE),
+    "bigint": _integer("bigint", safe_digits=18),
+    "int": _integer("int", safe_digits=9),
+    "smallint": _integer("smallint", safe_digits=4),
+    "boolean": TextForm("[tf]", "[tf]", parse="({0} = 't')", render="if({0}, 't', 'f')"),
+    RATE: TextForm(
+        r"-?[0-9]+(?:\.[0-9]+)?",
+        r"-?[0-9]{1,5}+(?:\.[0-9]{1,4}+)?",
+        parse=f"try_cast({{0}} AS {RATE})",
+    ),
+    MONEY: TextForm(
+        r"-?\$(?:[0-9]+|[0-9]{1,3}(?:,[0-9]{3})++)\.[0-9]{2}",
+        r"-?\$[0-9]{1,3}+(?:,[0-9]{3}){0,4}+\.[0-9]{2}",
+        parse=f"try_cast({_replacing(('$', ''), (',', ''))} AS {MONEY})",
+        render="if({0} < 0, '-$', '$')"
+        " || if(abs({0}) < 1000, string(abs({0})), format_number(abs({0}), 2))",
     ),
-    "smallint": _cast_form("smallint", INTEGER_PATTERN),
-    "int": _cast_form("int", INTEGER_PATTERN),
-    RATE: _cast_form(RATE, _DECIMAL),
-    "boolean": _Form("<> IN ('t', 'f')", "<> = 't'", "if(<>, 't', 'f')"),
-    "date": _cast_form("date", _DATE),
-    "binary": _Form(
-        f"{_matches(_BINARY)} AND octet_length(<>) % 2 = 1",
-        "unhex(substring(<>, 4))",
-        r"r'\\x' || translate(hex(<>), 'ABCDEF', 'abcdef')",
+    "date": TextForm(_DATE, _SAFE_DATE, parse="try_cast({0} AS date)"),
+    "timestamp": TextForm(
+        f"{_DATE} {_TIME}",
+        f"{_SAFE_DATE} {_SAFE_TIME}",
+        parse="try_cast({0} AS timestamp_ltz)",
+        render=f"string({_UTC_CLOCK}) || '+00'",
     ),
-    RANGE: _Form(
-        f"{_matches(_RANGE)} AND forall({_BOUNDS}, b -> b = '' OR try_cast(b AS int) IS NOT NULL)",
-        f"named_struct('lower', try_cast({_BOUNDS}[0] AS int),"
-        f" 'upper', try_cast({_BOUNDS}[1] AS int))",
-        "'[' || nvl(string(<>.lower), '') || ',' || nvl(string(<>.upper), '') || ')'",
+    "binary": TextForm(
+        _HEX,
+        _HEX,
+        parse="unhex(substring({0}, 4))",
+        render=r"r'\\x' || translate(hex({0}), 'ABCDEF', 'abcdef')",
+    ),
+    RANGE: TextForm(
+        r"\[(?:-?[0-9]+)?,(?:-?[0-9]+)?\)",
+        r"\[[0-9]{0,9}+,[0-9]{0,9}+\)",
+        parse=f"""CASE WHEN forall({_BOUNDS}, b -> b = '' OR try_cast(b AS int) IS NOT NULL)
+                       THEN struct(try_cast(get({_BOUNDS}, 0) AS int) AS lower,
+                                   try_cast(get({_BOUNDS}, 1) AS int) AS upper) END""",
+        render="'[' || nvl(string({0}.lower), '') || ',' || nvl(string({0}.upper), '') || ')'",
     ),
 }
 
 
 def type_code(data_type: str) -> int:
     """A small number for a type, for checks where the type varies from row to row. Text is 0."""
-    return list(_FORMS).index(data_type)
+    return list(TEXT_FORMS).index(data_type)
+
+
+def is_safe_line_sql(line: str, codes: Iterable[int]) -> str:
+    """Whether a line has one field for each type code, all of them null or in their safe form."""
+    forms = list(TEXT_FORMS.values())
+    fields = r"\t".join(rf"(?:{forms[code].safe_pattern}|\\N)" for code in codes)
+    return rf"{line} RLIKE r'\A{fields}\z'"
 
 
 def is_valid_sql(text: str, code: str) -> str:
     """Whether non-null ``text`` has the form of the type with this code, and fits the type."""
     branches = (
-        f"WHEN {number} THEN {form.is_valid.replace('<>', text)}"
-        for number, form in enumerate(_FORMS.values())
+        rf"WHEN {number} THEN {text} RLIKE r'\A{form.pattern}\z'"
+        f" AND {form.parse.format(text)} IS NOT NULL"
+        for number, form in enumerate(TEXT_FORMS.values())
     )
     return f"CASE {code} {' '.join(branches)} END"
 
 
 def parse_sql(text: str, data_type: str) -> str:
-    """The value of valid, non-null ``text``."""
-    return _FORMS[data_type].decoded.replace("<>", text)
+    """The value of valid ``text`` that holds no escapes; null for null."""
+    return TEXT_FORMS[data_type].parse.format(text)
 
 
 def decode_sql(field: str, data_type: str) -> str:
     """The value of a valid field; null for the null marker and for an absent field."""
-    return f"CASE WHEN {field} != {NULL_FIELD} THEN {parse_sql(field, data_type)} END"
+    value = parse_sql(field, data_type)
+    if data_type == "string":
+        value = rf"if(contains({field}, '\\'), {_UNESCAPE.format(field)}, {field})"
+    return f"CASE WHEN {field} != {NULL_FIELD} THEN {value} END"
 
 
 def encode_sql(column: str, data_type: str) -> str:
     """The field that ``decode_sql`` turns back into the column's value."""
-    return f"if({column} IS NULL, {NULL_FIELD}, {_FORMS[data_type].encoded.replace('<>', column)})"
+    return f"if({column} IS NULL, {NULL_FIELD}, {TEXT_FORMS[data_type].render.format(column)})"

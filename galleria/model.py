@@ -42,6 +42,9 @@ POSITIONS = "shop_order_positions"
 WRITES = "shop_writes"
 DUMP_LINES = "shop_dump_lines"
 
+# How a plain folder holds the tables: each as one Parquet file or one folder of them.
+TABLE_FILES = "shop_*.parquet"
+
 SHARED_TABLES = (TENANTS, LOOKUPS)
 PROTECTED_TABLES = (LABELS, PRODUCTS, ARTICLES, STOCK, CUSTOMERS, ADDRESSES, ORDERS, POSITIONS)
 SHOP_TABLES = SHARED_TABLES + PROTECTED_TABLES

@@ -1,46 +1,14 @@
-"""Splitting the two sides of a weighted bipartite graph into even parts with a small cut."""
+"""Sharing rows out evenly while granting as many of their wishes as there is room for."""
 
 from __future__ import annotations
 
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from galleria.operators.frames import named
-from galleria.operators.joins import attach, splittable
+from galleria.operators.frames import literal_numbers
 from galleria.operators.ordering import number_rows
-from galleria.sources.scratch import materialize, materialize_and_measure
-
-
-def find_communities(edges: DataFrame, left: str, right: str, passes: int) -> DataFrame:
-    """``(id, community)`` for the ``right`` ends of edges that have a ``weight``.
-
-    The sides take turns in joining the community that gains most modularity (Barber and Clark,
-    Phys. Rev. E 80, 2009). Unlike a plain vote, that keeps a hub from absorbing everything.
-    """
-    degrees = {
-        side: edges.groupBy(*named(id=side)).agg(F.sum("weight").alias("degree"))
-        for side in (left, right)
-    }
-    members, figures = materialize_and_measure(
-        degrees[right].withColumn("community", F.col("id")), weight=F.sum("degree")
-    )
-    gain = f"weight - double(degree) * volume / {figures['weight'] or 1}"
-    best = F.expr(f"max_by(community, struct({gain}, xxhash64(community))) AS community")
-    for settled, moving in [(right, left), (left, right)] * passes:
-        volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
-        members = members.join(splittable(volumes), "community")
-        members = materialize(
-            attach(edges, settled, members, "inner", community="community", volume="volume")
-            .groupBy(*named(id=moving), "community", "volume")
-            .agg(F.sum("weight").alias("weight"))
-            .join(splittable(degrees[moving]), "id")
-            .transform(splittable)
-            .groupBy("id", "degree")
-            .agg(best)
-        )
-    return members.drop("degree")
 
 
 def fill_evenly(wishes: DataFrame, parts: int) -> DataFrame:
@@ -48,22 +16,24 @@ def fill_evenly(wishes: DataFrame, parts: int) -> DataFrame:
 
     ``wishes`` has each id's preferred ``part`` from 0, or null, and the ``weight`` of that wish.
     A part grants the heaviest wishes until it is full. Everybody else fills the seats left.
+    Only one count per part is collected.
     """
+    # Rows without a wish queue for one more part, which has no seats.
     queue = number_rows(wishes.fillna({"part": parts}), ["part", F.desc("weight"), "id"], "turn")
-    demand = dict(queue.groupBy("part").count().collect())
-    wanted = [demand.get(part, 0) for part in range(parts + 1)]
-    smallest, larger_parts = divmod(sum(wanted), parts)
+    counts = dict(queue.groupBy("part").count().collect())
+    demand = [counts.get(part, 0) for part in range(parts + 1)]
+    smallest, larger_parts = divmod(sum(demand), parts)
     seats = [smallest + (part < larger_parts) for part in range(parts)] + [0]
+    turned_away = [max(wanted - room, 0) for wanted, room in zip(demand, seats)]
+    vacant = [max(room - wanted, 0) for wanted, room in zip(demand, seats)]
 
-    def by_part(numbers: list[int]) -> str:
-        return f"array({', '.join(f'{number}L' for number in numbers)})"
+    wish = F.col("part").cast("int")
 
-    def before(sizes: list[int]) -> str:
-        return f"{by_part([0, *accumulate(sizes)])}[part]"
+    def in_earlier_parts(numbers: list[int]) -> Column:
+        return literal_numbers(accumulate(numbers, initial=0))[wish]
 
-    surplus = [max(count - room, 0) for count, room in zip(wanted, seats)]
-    vacant = [max(room - count, 0) for count, room in zip(wanted, seats)]
-    beyond = f"turn - {before(wanted)} - {by_part(seats)}[part]"
-    last_vacancies = by_part(list(accumulate(vacant)))
-    elsewhere = f"size(filter({last_vacancies}, seat -> seat < {before(surplus)} + {beyond}))"
-    return queue.selectExpr("id", f"if({beyond} <= 0, part, {elsewhere}) AS part")
+    beyond_seats = F.col("turn") - in_earlier_parts(demand) - literal_numbers(seats)[wish]
+    vacancy_no = in_earlier_parts(turned_away) + beyond_seats
+    filled_parts = F.filter(literal_numbers(accumulate(vacant)), lambda last: last < vacancy_no)
+    part = F.when(beyond_seats <= 0, wish).otherwise(F.size(filled_parts))
+    return queue.select("id", part.alias("part"))

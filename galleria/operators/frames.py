@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +27,18 @@ def constants(**values: object) -> list[Column]:
     return [F.lit(value).alias(name) for name, value in values.items()]
 
 
+def literal_numbers(numbers: Iterable[int]) -> Column:
+    """A literal array of bigints, built with one call into the JVM however long it is."""
+    return F.expr(f"array({', '.join(f'{number}L' for number in numbers)})")
+
+
+def stacked(tables: Mapping[str, DataFrame], *columns: Column | str) -> DataFrame:
+    """The same columns of several tables, one below the other, after their ``table_name``."""
+    return union_all(
+        rows.select(*constants(table_name=name), *columns) for name, rows in tables.items()
+    )
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows that are spelled out in the code, held in the plan itself."""
     records = F.array(*(F.struct(*map(F.lit, row)) for row in rows))

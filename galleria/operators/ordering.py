@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from galleria.operators.frames import named
+from galleria.operators.frames import literal_numbers, named
 from galleria.operators.joins import splittable
 from galleria.sources.scratch import materialize_and_measure
 
@@ -28,20 +28,29 @@ def highest_id(rows: DataFrame) -> int:
 
 
 def number_rows(rows: DataFrame, order_by: Keys, into: str, after: int = 0) -> DataFrame:
-    """Add the column ``into``, counting on from ``after`` without gaps in the given order.
+    """Add the column ``into``, counting on from ``after`` without gaps in an order without ties."""
+    return number_and_count(rows, order_by, into, after)[0]
 
-    The sorted rows are stored, so every later use sees the same numbers.
+
+def number_and_count(
+    rows: DataFrame, order_by: Keys, into: str, after: int = 0
+) -> tuple[DataFrame, int]:
+    """Like ``number_rows``; also returns how many rows there are.
+
+    The sorted rows are stored, so every later use sees the same numbers. One count per range
+    is collected, to tell where each range's numbers start.
     """
     placed, figures = materialize_and_measure(
         rows.orderBy(*order_by).withColumn(into, F.monotonically_increasing_id()),
         last=F.max(into),
     )
-    part = f"int(shiftright({into}, {_ROW_BITS}))"
-    last_part = (figures["last"] or 0) >> _ROW_BITS
-    sizes = dict(placed.groupBy(F.expr(part)).count().collect()) if last_part else {}
-    firsts = accumulate((sizes.get(index, 0) for index in range(last_part)), initial=after + 1)
-    first = f"array({', '.join(f'{number}L' for number in firsts)})[{part}]"
-    return placed.withColumn(into, F.expr(f"{first} + ({into} & {2**_ROW_BITS - 1})"))
+    range_no = F.shiftright(into, _ROW_BITS).cast("int")
+    place_in_range = F.col(into).bitwiseAND(2**_ROW_BITS - 1)
+    last_range = (figures["last"] or 0) >> _ROW_BITS
+    sizes = dict(placed.groupBy(range_no).count().collect()) if last_range else {}
+    starts = accumulate((sizes.get(number, 0) for number in range(last_range)), initial=after + 1)
+    numbered = placed.withColumn(into, literal_numbers(starts)[range_no] + place_in_range)
+    return numbered, figures["rows"]
 
 
 def number_within(rows: DataFrame, group: str, order_by: Keys, into: str) -> DataFrame:

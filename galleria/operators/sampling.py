@@ -6,13 +6,11 @@ equi-join, so the work grows with the number of draws and not with rows times po
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galleria.functions.draws import Draws
-from galleria.operators.ordering import number_rows, number_within
+from galleria.operators.ordering import number_and_count, number_within
 from galleria.sources.scratch import materialize
 
 
@@ -25,12 +23,7 @@ class Pool:
     def __init__(self, members: DataFrame, key: str, stratum: str | None = None):
         self._stratum = stratum
         order = [stratum, key] if stratum else [key]
-        self._members = number_rows(members, order, "_slot", after=-1)
-
-    @cached_property
-    def size(self) -> int:
-        """The number of members."""
-        return self._members.count()
+        self._members, self.size = number_and_count(members, order, "_slot", after=-1)
 
     def deal(self, rows: DataFrame, turn: str) -> DataFrame:
         """Give the rows with ``turn`` 1, 2, ... the members in key order, over and over."""

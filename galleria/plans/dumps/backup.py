@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galleria import model
-from galleria.operators.frames import constants, literal_rows, union_all
+from galleria.operators.frames import constants, literal_rows, stacked, union_all
 from galleria.session import run_together
 from galleria.shop import Shop, Source, read_shop
-from galleria.sources.copy_blocks import CopyBlocks
+from galleria.sources.copy_blocks import read_blocks
 from galleria.sources.copy_rows import decode_rows, store_checked_lines
 from galleria.sources.copy_writer import sequence_line, write_blocks
 from galleria.sources.dump_layout import DEFAULT_SCHEMA, DUMP_NAMES, DUMP_TABLES
 from galleria.sources.snapshot import Snapshot
-from galleria.sources.text_lines import Dump, read_dump_lines
+from galleria.sources.text_lines import Dump
 
 
 def write_dump(shop: Shop, target: str | None = None, schema: str = DEFAULT_SCHEMA) -> Snapshot:
@@ -26,58 +27,53 @@ def write_dump(shop: Shop, target: str | None = None, schema: str = DEFAULT_SCHE
     ``base`` for colors and sizes, and ``sequences`` for every table's highest id. The word
     lists from which catalogs are generated are not shop data, and are not dumped.
     """
-    snapshot = Snapshot.begin(shop.spark, target, "dump", shop.inputs, schema=schema)
     outputs: dict[str, dict[str, DataFrame]] = {}
     for table, rows in _dumped_tables(shop).items():
         outputs.setdefault("base" if table in model.LOOKUP_KINDS else table, {})[table] = rows
-    run_together(
-        shop.spark,
-        *(
-            partial(snapshot.produce, name, partial(write_blocks, tables, schema))
-            for name, tables in outputs.items()
-        ),
-    )
-
-    def write_sequences(location: str) -> dict:
-        lines = [["-- The last id issued for each table"]]
-        for name in outputs:
-            for table, figures in snapshot.figures(name).items():
-                if figures["rows"]:
-                    lines.append([sequence_line(table, schema, figures["max_id"])])
-        literal_rows(shop.spark, lines, "line_text string").write.text(location)
-        return {}
-
-    snapshot.produce("sequences", write_sequences)
-    snapshot.publish()
+
+    with shop.publishing(target, "dump", schema=schema) as snapshot:
+
+        def write_output(name: str) -> None:
+            snapshot.produce(name, partial(write_blocks, outputs[name], schema))
+
+        def write_sequences(location: str) -> dict[str, Any]:
+            lines = [["-- The last id issued for each table"]] + [
+                [sequence_line(table, schema, figures["max_id"])]
+                for name in outputs
+                for table, figures in snapshot.figures(name).items()
+                if figures["rows"]
+            ]
+            literal_rows(shop.spark, lines, "line_text string").write.text(location)
+            return {"figures": {"rows": len(lines)}}
+
+        run_together(shop.spark, *(partial(write_output, name) for name in outputs))
+        snapshot.produce("sequences", write_sequences)
     return snapshot
 
 
 def dump_dataset(
     spark: SparkSession, source: Source, target: str | None = None, schema: str = DEFAULT_SCHEMA
 ) -> DataFrame:
-    """Dump the whole shop, and return the protected tables' data lines as read back."""
+    """Dump the whole shop as COPY text, and return the protected tables' lines as read back."""
     snapshot = write_dump(read_shop(spark, source), target, schema)
-    return union_all(
-        spark.read.text(snapshot.location(table))
-        .where(F.col("value").contains("\t"))
-        .selectExpr(
-            f"'{table}' AS table_name",
-            r"bigint(substring_index(value, '\t', 1)) AS id",
-            "value AS line_text",
-        )
+    data_lines = {
+        table: spark.read.text(snapshot.location(table)).where(F.col("value").contains("\t"))
         for table in model.PROTECTED_TABLES
-    )
+        if table in snapshot
+    }
+    row_id = F.substring_index("value", "\t", 1).cast("bigint")
+    return stacked(data_lines, row_id.alias("id"), F.col("value").alias("line_text"))
 
 
 def verify_dump(spark: SparkSession, source: Source, dump: Dump | None = None) -> DataFrame:
     """Compare a shop with what its dump restores to, column by column.
 
     Counts per table the rows that are identical, changed, lost and unexpected. Without a
-    ``dump``, a trial one is written to scratch space first.
+    ``dump``, a trial one is written to the shared checkpoint folder first.
     """
     shop = read_shop(spark, source)
-    lines = read_dump_lines(spark, write_dump(shop).folder if dump is None else dump)
-    checked = store_checked_lines(CopyBlocks(lines), DUMP_TABLES)
+    blocks = read_blocks(spark, write_dump(shop).folder if dump is None else dump)
+    checked = store_checked_lines(blocks.of(*DUMP_TABLES))
 
     def compare(table: str, stored: DataFrame) -> DataFrame:
         row = F.struct(*model.COLUMNS[table])
@@ -98,8 +94,5 @@ def verify_dump(spark: SparkSession, source: Source, dump: Dump | None = None) -
 
 
 def _dumped_tables(shop: Shop) -> dict[str, DataFrame]:
-    tables = {table: shop.lookup(kind) for table, kind in model.LOOKUP_KINDS.items()}
-    tables.update({table: shop[table] for table in model.PROTECTED_TABLES})
-    if model.TENANTS in shop:
-        tables[model.TENANTS] = shop.tenants
-    return tables
+    lookups = {table: shop.lookup(kind) for table, kind in model.LOOKUP_KINDS.items()}
+    return {**lookups, **shop.only([*model.PROTECTED_TABLES, model.TENANTS])}

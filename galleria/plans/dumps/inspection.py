@@ -9,32 +9,32 @@ from pyspark.sql import functions as F
 
 from galleria.functions.copy_text import INTEGER_PATTERN, NULL_FIELD
 from galleria.operators.frames import literal_rows
-from galleria.sources.copy_blocks import CopyBlocks
+from galleria.sources.copy_blocks import CopyBlocks, read_blocks
 from galleria.sources.copy_rows import (
-    FIELDS_SQL,
     ID_FIELD_SQL,
+    WIDTH_SQL,
     check_lines,
     decode_rows,
     refuse_repeated_ids,
     refused_lines,
+    store_checked_lines,
 )
 from galleria.sources.dump_layout import CORE_DUMP_TABLES, DEFAULT_SCHEMA
 from galleria.sources.scratch import materialize
-from galleria.sources.snapshot import Snapshot
-from galleria.sources.text_lines import Dump, dump_location, read_dump_lines
+from galleria.sources.snapshot import publishing
+from galleria.sources.text_lines import LINE_KEY, Dump, dump_location
 
 
 def read_dump_blocks(spark: SparkSession, dump: Dump) -> DataFrame:
     """Every COPY block with its columns, its line counts and whether it was cut off."""
-    blocks = CopyBlocks(read_dump_lines(spark, dump))
+    blocks = read_blocks(spark, dump)
     block = ["file_name", "header_line"]
-    width = r"octet_length(line_text) - octet_length(replace(line_text, '\t')) + 1"
     counts = (
         blocks.data_lines()
         .groupBy(*block)
         .agg(
             F.count("*").alias("data_lines"),
-            F.expr(f"count_if({width} != size(types)) AS wrong_width"),
+            F.expr(f"count_if({WIDTH_SQL} != size(types))").alias("wrong_width"),
         )
     )
     return (
@@ -51,12 +51,11 @@ def decode_dump_table(
 
     Publishes those ``rows``, and the invalid lines as ``quarantine``.
     """
-    inputs = [dump_location(spark, dump)]
-    snapshot = Snapshot.begin(spark, target, "decode_dump_table", inputs, table=table)
-    checked = materialize(check_lines(CopyBlocks(read_dump_lines(spark, dump)), [table]))
-    rows = decode_rows(checked, table, keep=["file_name", "line_no"])
-    snapshot.write_all({"rows": rows, "quarantine": refused_lines(checked)})
-    snapshot.publish()
+    location = dump_location(spark, dump)
+    with publishing(spark, target, "decode_dump_table", location, table=table) as snapshot:
+        checked = store_checked_lines(read_blocks(spark, dump).of(table))
+        rows = decode_rows(checked, table, keep=LINE_KEY)
+        snapshot.write_all({"rows": rows, "quarantine": refused_lines(checked)})
     return snapshot["rows"]
 
 
@@ -73,71 +72,79 @@ def decode_dump_articles(spark: SparkSession, dump: Dump, target: str | None = N
 
 def quarantine_dump_lines(spark: SparkSession, dump: Dump, target: str | None = None) -> DataFrame:
     """Publish every line that a restore would refuse, with the reason, so it can be repaired."""
-    snapshot = Snapshot.begin(spark, target, "quarantine_dump_lines", [dump_location(spark, dump)])
 
     def refusals() -> DataFrame:
-        checked = check_lines(CopyBlocks(read_dump_lines(spark, dump)), CORE_DUMP_TABLES)
-        return refused_lines(refuse_repeated_ids(materialize(checked)))
+        checked = materialize(check_lines(read_blocks(spark, dump).of(*CORE_DUMP_TABLES)))
+        return refused_lines(refuse_repeated_ids(checked))
 
-    refused = snapshot.write("quarantine", refusals)
-    snapshot.publish()
-    return refused
+    with publishing(spark, target, "quarantine_dump_lines", dump_location(spark, dump)) as snapshot:
+        return snapshot.write("quarantine", refusals)
 
 
 def check_dump_sequences(
     spark: SparkSession, dump: Dump, schema: str = DEFAULT_SCHEMA
 ) -> DataFrame:
-    """Compare each table's dumped id counter with its data, and give the next safe id."""
-    blocks = CopyBlocks(read_dump_lines(spark, dump))
-    setval = (
-        rf"\ASELECT pg_catalog\.setval\('{re.escape(schema)}\.(\w+)_id_seq', "
-        rf"({INTEGER_PATTERN})(, true|, false)?\);"
-    )
-    table_name, number = (F.regexp_extract("line_text", setval, group) for group in (1, 2))
-    sequences = materialize(
-        blocks.outside(F.col("line_text").startswith("SELECT ") & F.col("line_text").rlike(setval))
-        .groupBy(table_name.alias("table_name"))
-        .agg(F.max(number.try_cast("bigint")).alias("sequence_value"))
-    )
-    above = "if(id <= sequence_value, NULL, id)"
+    """Compare each table's dumped id counter with its data, and give the next safe id.
+
+    Only the counters of the database ``schema`` count.
+    """
+    blocks = read_blocks(spark, dump)
+    counters = materialize(_id_counters(blocks, schema))
+    id_above = F.expr("if(id <= sequence_value, NULL, id)")
     ids = (
-        check_lines(blocks, CORE_DUMP_TABLES)
-        .join(sequences, "table_name", "left")
+        check_lines(blocks.of(*CORE_DUMP_TABLES))
+        .join(counters, "table_name", "left")
         .groupBy("table_name")
-        .agg(F.max("id").alias("max_id"), F.expr(f"count(DISTINCT {above}) AS ids_above"))
+        .agg(F.max("id").alias("max_id"), F.count_distinct(id_above).alias("ids_above"))
     )
     tables = literal_rows(spark, ([dumped] for dumped in CORE_DUMP_TABLES), "table_name string")
     return (
-        tables.join(sequences, "table_name", "left")
+        tables.join(counters, "table_name", "left")
         .join(ids, "table_name", "left")
         .fillna(0, ["ids_above"])
         .selectExpr("*", "try_add(greatest(sequence_value, max_id, 0), 1) AS next_id")
     )
 
 
+def _id_counters(blocks: CopyBlocks, schema: str) -> DataFrame:
+    setval = (
+        rf"\ASELECT pg_catalog\.setval\('{re.escape(schema)}\.(\w+)_id_seq', "
+        rf"({INTEGER_PATTERN})(, true|, false)?\);"
+    )
+    text = F.col("line_text")
+    table_name, number = (F.regexp_extract(text, setval, group) for group in (1, 2))
+    return (
+        blocks.outside(text.startswith("SELECT ") & text.rlike(setval))
+        .groupBy(table_name.alias("table_name"))
+        .agg(F.max(number.try_cast("bigint")).alias("sequence_value"))
+    )
+
+
 def check_primary_keys(spark: SparkSession, dump: Dump) -> DataFrame:
     """Repeated and null ids in a dump, with how many lines, variants and files hold each.
 
     A line counts if it has the right width and a readable id, whatever its other fields hold.
-    Ids are counted first, so that only the text of offending lines is shuffled.
+    Ids are counted first, so that only the text of suspect lines is examined and shuffled.
     """
-    readable = rf"field RLIKE r'\A{INTEGER_PATTERN}\z' AND id IS NOT NULL OR field = {NULL_FIELD}"
-    lines = materialize(
-        CopyBlocks(read_dump_lines(spark, dump))
-        .data_lines(CORE_DUMP_TABLES)
-        .selectExpr("*", f"{FIELDS_SQL} AS fields")
-        .selectExpr("*", f"if(size(fields) = size(types), {ID_FIELD_SQL}, NULL) AS field")
+    lines = (
+        read_blocks(spark, dump)
+        .of(*CORE_DUMP_TABLES)
+        .data_lines()
+        .selectExpr("*", f"{ID_FIELD_SQL} AS field")
         .selectExpr("*", "try_cast(field AS bigint) AS id")
-        .selectExpr("table_name", "id", "file_name", "line_text", f"{readable} AS readable")
-    ).where("readable")
-    keyed = lines.withColumn("key", F.struct("table_name", "id"))
-    offending = keyed.groupBy("key").count().where("count > 1 OR key.id IS NULL")
+    )
+    counts = lines.groupBy("table_name", "id").count()
+    suspects = materialize(counts.where("count > 1 OR id IS NULL").toDF("table", "key", "count"))
+    is_integer = rf"field RLIKE r'\A{INTEGER_PATTERN}\z' AND id IS NOT NULL"
     return (
-        keyed.join(materialize(offending), "key", "left_semi")
+        lines.join(suspects, F.expr("table_name = table AND id <=> key"), "left_semi")
+        .transform(materialize)
+        .where(f"{WIDTH_SQL} = size(types) AND ({is_integer} OR field = {NULL_FIELD})")
         .groupBy("table_name", "id")
         .agg(
             F.count("*").alias("copies"),
             F.count_distinct("line_text").alias("variants"),
             F.count_distinct("file_name").alias("files"),
         )
+        .where("copies > 1 OR id IS NULL")
     )

@@ -9,15 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galleria import model
-from galleria.functions.dates import instant
 from galleria.functions.draws import DEFAULT_SEED
 from galleria.operators.frames import constants, literal_rows, union_all
 from galleria.plans.migration.migrate import add_tenancy, migrate_shop, starter_tenants
 from galleria.plans.quality.constraints import check_domains, check_foreign_keys
-from galleria.plans.writes.statements import with_defaults
+from galleria.plans.writes.policy import with_defaults
 from galleria.session import run_together
 from galleria.shop import Shop
-from galleria.sources.copy_blocks import CopyBlocks
+from galleria.sources.copy_blocks import CopyBlocks, read_blocks
 from galleria.sources.copy_rows import (
     decode_rows,
     refuse_repeated_ids,
@@ -25,8 +24,8 @@ from galleria.sources.copy_rows import (
     store_checked_lines,
 )
 from galleria.sources.dump_layout import CORE_DUMP_TABLES, DUMP_NAMES, DUMP_TABLES
-from galleria.sources.snapshot import CheckFailed, Snapshot
-from galleria.sources.text_lines import Dump, dump_location, read_dump_lines
+from galleria.sources.snapshot import CheckFailed, Snapshot, publishing
+from galleria.sources.text_lines import Dump, dump_location
 
 _LINE_REPORTS = ("quarantine", "line_counts", "cut_off_blocks", "missing_tables")
 
@@ -43,20 +42,26 @@ def restore(
     Invalid lines, and all but the first line of an id, go to ``quarantine``. Keys and declared
     values are checked after loading, because customers and addresses point at each other; rows
     that break them load, and are listed in ``dangling_references`` and ``undeclared_values``.
-    With ``multi_tenant``, three tenants are added and all rows are migrated to them.
+    ``missing_tables`` and ``cut_off_blocks`` tell whether the dump was complete.
+
+    With ``multi_tenant``, three tenants are added and all rows are migrated to them. The tables
+    that this changes are first loaded as ``as_dumped_<table>``.
     """
-    inputs = [dump_location(spark, dump)]
-    snapshot = Snapshot.begin(spark, target, "restore", inputs, multi=multi_tenant, seed=seed)
     outputs = {table: table for table in DUMP_NAMES}
     if multi_tenant:
-        replaced = (model.TENANTS, *model.TENANT_COLUMN_TABLES)
-        outputs.update({table: f"as_dumped_{table}" for table in replaced})
-    shop = _load_tables(snapshot, dump, outputs)
-    stages = [partial(_write_reports, snapshot, shop, outputs)]
-    if multi_tenant:
-        stages.append(partial(_split_among_tenants, snapshot, shop, seed))
-    run_together(spark, *stages)
-    snapshot.publish()
+        changed = (model.TENANTS, *model.TENANT_COLUMN_TABLES)
+        outputs.update({table: f"as_dumped_{table}" for table in changed})
+    settings = {"multi_tenant": multi_tenant, "seed": seed}
+    with publishing(spark, target, "restore", dump_location(spark, dump), **settings) as snapshot:
+        shop = _load_tables(snapshot, dump, outputs)
+        stages = [
+            partial(_write_findings, snapshot, shop),
+            partial(_write_summary, snapshot, outputs),
+            partial(snapshot.write, model.LOOKUPS, shop.lookups),
+        ]
+        if multi_tenant:
+            stages.append(partial(_split_among_tenants, snapshot, shop, seed))
+        run_together(spark, *stages)
     return snapshot
 
 
@@ -81,19 +86,15 @@ def as_lookups(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(
         with_defaults(tables[table].select("*", *constants(kind=kind)), model.LOOKUPS)
         for table, kind in model.LOOKUP_KINDS.items()
+        if table in tables
     )
 
 
 def _load_tables(snapshot: Snapshot, dump: Dump, outputs: Mapping[str, str]) -> Shop:
-    """Write what a stopped run left unwritten, reading no more of the dump than that takes."""
-    wanted = [dumped for dumped, table in DUMP_TABLES.items() if outputs[table] not in snapshot]
-    if not all(report in snapshot for report in _LINE_REPORTS):
-        wanted = list(DUMP_TABLES)
-    elif "tenants" in _missing(snapshot):
-        wanted.remove("tenants")
-    if wanted:
-        blocks = CopyBlocks(read_dump_lines(snapshot.spark, dump))
-        checked = refuse_repeated_ids(store_checked_lines(blocks, wanted))
+    """Write each table under its name in ``outputs``, and the reports on the dump's lines."""
+    if wanted := _tables_to_read(snapshot, outputs):
+        blocks = read_blocks(snapshot.spark, dump)
+        checked = refuse_repeated_ids(store_checked_lines(blocks.of(*wanted)))
         tables = {
             outputs[DUMP_TABLES[dumped]]: partial(decode_rows, checked, dumped)
             for dumped in wanted
@@ -108,6 +109,14 @@ def _load_tables(snapshot: Snapshot, dump: Dump, outputs: Mapping[str, str]) ->
     return Shop(snapshot.spark, {**loaded, model.LOOKUPS: as_lookups(loaded)})
 
 
+def _tables_to_read(snapshot: Snapshot, outputs: Mapping[str, str]) -> list[str]:
+    """The dumped tables whose lines are still needed: fewer or none in a resumed run."""
+    if not all(report in snapshot for report in _LINE_REPORTS):
+        return list(DUMP_TABLES)
+    expected = CORE_DUMP_TABLES if "tenants" in _missing(snapshot) else DUMP_TABLES
+    return [dumped for dumped in expected if outputs[DUMP_TABLES[dumped]] not in snapshot]
+
+
 def _write_line_reports(snapshot: Snapshot, blocks: CopyBlocks, checked: DataFrame) -> None:
     known = literal_rows(snapshot.spark, ([dumped] for dumped in DUMP_TABLES), "table_name string")
     snapshot.write(
@@ -133,25 +142,18 @@ def _missing(snapshot: Snapshot) -> list[str]:
     return snapshot.figures("missing_tables")["names"]
 
 
-def _write_reports(snapshot: Snapshot, shop: Shop, outputs: Mapping[str, str]) -> None:
-    spark = snapshot.spark
-    unaccounted = F.expr("count_if(data_lines != invalid_lines + repeated_lines + loaded_rows)")
-    reports = {
-        model.LOOKUPS: shop.lookups,
-        "dangling_references": partial(check_foreign_keys, spark, shop),
-        "undeclared_values": partial(check_domains, spark, shop),
-    }
-    summary = partial(_summary, snapshot, outputs)
-    run_together(
-        spark,
-        partial(snapshot.write_all, reports),
-        partial(snapshot.write, "summary", summary, figures={"unaccounted": unaccounted}),
+def _write_findings(snapshot: Snapshot, shop: Shop) -> None:
+    snapshot.write_all(
+        {
+            "dangling_references": partial(check_foreign_keys, shop.spark, shop),
+            "undeclared_values": partial(check_domains, shop.spark, shop),
+        }
     )
-    if snapshot.figures("summary")["unaccounted"]:
-        raise CheckFailed(f"Lines and rows don't add up in {snapshot.location('summary')}")
 
 
-def _summary(snapshot: Snapshot, outputs: Mapping[str, str]) -> DataFrame:
+def _write_summary(snapshot: Snapshot, outputs: Mapping[str, str]) -> None:
+    """Set each table's counted lines against its written rows, and stop if they don't add up."""
+
     def written(dumped: str, name: str) -> tuple:
         figures = snapshot.figures(name) if name in snapshot else {"rows": 0, "max_id": None}
         return dumped, dumped not in _missing(snapshot), figures["rows"], figures["max_id"]
@@ -162,11 +164,18 @@ def _summary(snapshot: Snapshot, outputs: Mapping[str, str]) -> DataFrame:
         "table_name string, present boolean, loaded_rows bigint, max_id bigint",
     )
     counts = ["data_lines", "invalid_lines", "repeated_lines"]
-    counted = tables.join(snapshot["line_counts"], "table_name", "left").fillna(0, counts)
-    return counted.select("table_name", "present", *counts, "loaded_rows", "max_id")
+    summary = (
+        tables.join(snapshot["line_counts"], "table_name", "left")
+        .fillna(0, counts)
+        .select("table_name", "present", *counts, "loaded_rows", "max_id")
+    )
+    unaccounted = F.expr("count_if(data_lines != invalid_lines + repeated_lines + loaded_rows)")
+    snapshot.write("summary", summary, figures={"unaccounted": unaccounted})
+    if snapshot.figures("summary")["unaccounted"]:
+        raise CheckFailed(f"Lines and rows don't add up in {snapshot.location('summary')}")
 
 
 def _split_among_tenants(snapshot: Snapshot, shop: Shop, seed: int) -> None:
-    tenants = starter_tenants(snapshot.spark, instant(snapshot.started_at))
+    tenants = snapshot.write(model.TENANTS, starter_tenants(shop.spark, snapshot.now))
     single = shop.replace({name: shop[name].drop("tenant_id") for name in model.PROTECTED_TABLES})
-    migrate_shop(snapshot, add_tenancy(single, snapshot.write(model.TENANTS, tenants)), seed)
+    migrate_shop(snapshot, add_tenancy(single, tenants), seed)

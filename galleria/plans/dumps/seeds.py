@@ -8,61 +8,74 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galleria import model
-from galleria.functions.dates import epoch_micros
 from galleria.operators.ordering import highest_id, number_rows
-from galleria.plans.writes.statements import append_rows
+from galleria.plans.dumps.restore import as_lookups
+from galleria.plans.writes.policy import append_rows
 from galleria.session import run_together
-from galleria.shop import Source, publish_shop, read_shop
+from galleria.shop import Source, read_shop
 from galleria.sources.copy_rows import refuse_repeated_ids, refused_lines
 from galleria.sources.dump_layout import DUMP_TABLES
 from galleria.sources.insert_scripts import read_tuples, type_tuples
 from galleria.sources.scratch import materialize
-from galleria.sources.snapshot import Snapshot
-from galleria.sources.text_lines import Dump, dump_location, read_dump_lines
+from galleria.sources.snapshot import Snapshot, publishing
+from galleria.sources.text_lines import LINE_KEY, Dump, dump_location, read_dump_lines
 
 _SEEDED_TABLES = ("labels", "customer", "address")
-_SCRIPT_ORDER = ["file_name", "line_no"]
 
 
 def load_insert_scripts(spark: SparkSession, dump: Dump, target: str | None = None) -> DataFrame:
     """Publish the tables that insert scripts fill, and return every tuple's values as text.
 
-    Labels, customers and addresses are always written, other tables if they have a script.
-    Rows without ids are numbered in script order, from 1 or after the ids that were given.
-    Refused tuples go to ``quarantine``, later ones with the same id to ``repeated_ids``. In the
-    result, a tuple that is malformed or of the wrong width is one row without column or value.
+    In the result, a tuple that is malformed or of the wrong width is one row without column or
+    value. ``write_seeded_tables`` describes what is published.
     """
-    snapshot = Snapshot.begin(spark, target, "load_insert_scripts", [dump_location(spark, dump)])
     tuples = materialize(read_tuples(read_dump_lines(spark, dump)))
-    loadable = tuples.where(F.col("table_name").isin(*DUMP_TABLES) & F.col("reason").isNull())
-    per_table = loadable.groupBy("table_name").agg(F.max("id"), F.expr("any(id IS NULL)"))
-    checked, found = run_together(spark, partial(refuse_repeated_ids, tuples), per_table.collect)
-
-    def typed(dumped: str, given_id: int | None = None, lacks_ids: bool = False) -> DataFrame:
-        rows = type_tuples(checked, dumped, epoch_micros(snapshot.started_at), keep=_SCRIPT_ORDER)
-        if lacks_ids:
-            numbered = number_rows(rows.where("id IS NULL"), _SCRIPT_ORDER, "id", given_id or 0)
-            rows = rows.where("id IS NOT NULL").unionByName(numbered)
-        return rows.drop(*_SCRIPT_ORDER)
-
-    refused = refused_lines(checked).where("reason != 'repeated_id'")
-    repeated = checked.where("reason = 'repeated_id'")
-    snapshot.write_all(
-        {
-            **{DUMP_TABLES[dumped]: partial(typed, dumped) for dumped in _SEEDED_TABLES},
-            **{DUMP_TABLES[table[0]]: partial(typed, *table) for table in found},
-            "quarantine": refused,
-            "repeated_ids": repeated.select("table_name", "id", *_SCRIPT_ORDER, "line_text"),
-        }
-    )
-    snapshot.publish()
+    with publishing(spark, target, "load_insert_scripts", dump_location(spark, dump)) as snapshot:
+        tables = write_seeded_tables(snapshot, tuples)
+        if tables.keys() & model.LOOKUP_KINDS:
+            snapshot.write(model.LOOKUPS, as_lookups(tables))
     return tuples.selectExpr(
-        *_SCRIPT_ORDER,
+        *LINE_KEY,
         "table_name",
         "inline_outer(arrays_zip(names, contents)) AS (column_name, value_text)",
     )
 
 
+def write_seeded_tables(snapshot: Snapshot, tuples: DataFrame) -> dict[str, DataFrame]:
+    """Write stored tuples as typed tables, and return those.
+
+    Labels, customers and addresses are always written, other tables if they have a script.
+    Rows without ids are numbered in script order, from 1 or after the ids that were given.
+    Refused tuples go to ``quarantine``, later ones with the same id to ``repeated_ids``.
+    """
+    per_table = (
+        tuples.where(F.col("table_name").isin(*DUMP_TABLES) & F.col("reason").isNull())
+        .groupBy("table_name")
+        .agg(F.zeroifnull(F.max("id")).alias("last_id"), F.expr("any(id IS NULL) AS lacks_ids"))
+    )
+    checked, scripted = run_together(
+        snapshot.spark, partial(refuse_repeated_ids, tuples), per_table.collect
+    )
+    last_ids = {row["table_name"]: row["last_id"] for row in scripted if row["lacks_ids"]}
+
+    def typed(dumped: str) -> DataFrame:
+        rows = type_tuples(checked, dumped, snapshot.now)
+        if dumped in last_ids:
+            numbered = number_rows(rows.where("id IS NULL"), LINE_KEY, "id", last_ids[dumped])
+            rows = rows.where("id IS NOT NULL").unionByName(numbered)
+        return rows.drop(*LINE_KEY)
+
+    names = [*_SEEDED_TABLES, *(row["table_name"] for row in scripted)]
+    tables = {DUMP_TABLES[dumped]: partial(typed, dumped) for dumped in names}
+    repeated = checked.where("reason = 'repeated_id'")
+    reports = {
+        "quarantine": refused_lines(tuples),
+        "repeated_ids": repeated.select("table_name", "id", *LINE_KEY, "line_text"),
+    }
+    written = snapshot.write_all({**tables, **reports})
+    return {table: written[table] for table in tables}
+
+
 def append_labels_with_ids(
     spark: SparkSession, source: Source, target: str | None = None, dump: Dump | None = None
 ) -> DataFrame:
@@ -73,19 +86,17 @@ def append_labels_with_ids(
     """
     shop = read_shop(spark, source)
     dump = shop.dump if dump is None else dump
-    inputs = [*shop.inputs, dump_location(spark, dump)]
-    snapshot = Snapshot.begin(spark, target, "append_labels_with_ids", inputs)
-    tuples, last_id = run_together(
-        spark,
-        lambda: materialize(read_tuples(read_dump_lines(spark, dump), ["labels"])),
-        partial(highest_id, shop.labels),
-    )
+    location = dump_location(spark, dump)
+    with shop.next_version(target, "append_labels_with_ids", location) as snapshot:
+        tuples, last_id = run_together(
+            spark,
+            lambda: materialize(read_tuples(read_dump_lines(spark, dump), ["labels"])),
+            partial(highest_id, shop.labels),
+        )
 
-    def all_labels() -> DataFrame:
-        rows = type_tuples(tuples, "labels", epoch_micros(snapshot.started_at), _SCRIPT_ORDER)
-        rows = rows.select(*_SCRIPT_ORDER, "name", "slug_name")
-        return append_rows(shop, model.LABELS, number_rows(rows, _SCRIPT_ORDER, "id", last_id))
+        def all_labels() -> DataFrame:
+            new = type_tuples(tuples, "labels", snapshot.now).select(*LINE_KEY, "name", "slug_name")
+            return append_rows(shop, model.LABELS, number_rows(new, LINE_KEY, "id", last_id))
 
-    snapshot.write_all({model.LABELS: all_labels, "quarantine": refused_lines(tuples)})
-    publish_shop(snapshot, shop)
+        snapshot.write_all({model.LABELS: all_labels, "quarantine": refused_lines(tuples)})
     return snapshot[model.LABELS].drop("icon").withColumn("is_new", F.col("id") > last_id)

@@ -8,19 +8,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galleria import model
-from galleria.functions.dates import instant
 from galleria.functions.draws import DEFAULT_SEED, Draws
 from galleria.functions.money import MAX_DISCOUNT, TAX_RATE, discounted
 from galleria.operators.frames import named
+from galleria.operators.joins import attach
 from galleria.operators.ordering import highest_id, number_rows
 from galleria.operators.sampling import Pool
-from galleria.plans.writes.statements import append_rows, with_defaults
+from galleria.plans.generation.keys import Keys, ids_of, inputs_of
+from galleria.plans.writes.policy import append_rows, with_defaults
 from galleria.session import run_together
-from galleria.shop import Shop, Source, publish_shop, read_shop
+from galleria.shop import Shop, Source, read_shop
 from galleria.sources.snapshot import Snapshot
 
 # Whole prices run from 51 to 151, drawn discounts up to 50 percent before they are capped,
-# article numbers up to eight digits, and opening stock from 0 to 9.
+# article numbers up to eight digits, opening stock from 0 to 9, and colors from 1 to 6.
 _PRICE_FLOOR, _PRICE_SPAN = 50, 101
 _DISCOUNT_SPAN = 50
 _EAN_SPAN = 10**8
@@ -30,7 +31,7 @@ _EXTRA_COLORS = 5
 DESCRIPTION = "New in our range: %s."
 
 
-def draw_products(shop: Shop, keys: DataFrame, seed: int) -> DataFrame:
+def draw_products(shop: Shop, ids: DataFrame, seed: int) -> DataFrame:
     """For each ``id`` an active product with a drawn label, type, model name and gender."""
     members = {
         "label": shop.labels.select(*named(label_id="id")),
@@ -40,7 +41,7 @@ def draw_products(shop: Shop, keys: DataFrame, seed: int) -> DataFrame:
     pools = run_together(
         shop.spark, *(partial(Pool, rows, f"{purpose}_id") for purpose, rows in members.items())
     )
-    draws, products = Draws(seed, "id"), keys.select("id")
+    draws, products = Draws(seed, "id"), ids
     for purpose, pool in zip(members, pools):
         products = pool.draw_one(products, draws, purpose)
     return products.select(
@@ -87,6 +88,7 @@ def draw_variants(
         {
             "ean": (Draws(seed, *variant).below("ean", _EAN_SPAN) + 1).cast("string"),
             "description": F.when(F.col("name").isNotNull(), F.format_string(description, "name")),
+            "tax_rate": F.lit(TAX_RATE),
         }
     )
 
@@ -95,28 +97,13 @@ def _opening_count(seed: int) -> Column:
     return Draws(seed, "article_id").below("stock", _STOCK_LEVELS).cast("int")
 
 
-def build_catalog(
-    spark: SparkSession,
-    source: Source,
-    target: str | None = None,
-    seed: int = DEFAULT_SEED,
-    keys: DataFrame | None = None,
-    description: str = DESCRIPTION,
-) -> DataFrame:
-    """Publish drawn products, their variants and their stock; return one row per article.
-
-    There is a product for each ``id`` in ``keys``, by default for each of the source's products.
-    One seed gives the same catalog however the input is split.
-    """
-    shop = read_shop(spark, source)
-    inputs = shop.inputs if keys is None else [None]
-    settings = {"seed": seed, "description": description}
-    snapshot = Snapshot.begin(spark, target, "build_catalog", inputs, **settings)
-    keys = shop.products if keys is None else keys
-    complete = partial(with_defaults, now=instant(snapshot.started_at))
-
+def write_catalog(
+    snapshot: Snapshot, shop: Shop, ids: DataFrame, seed: int, description: str = DESCRIPTION
+) -> Shop:
+    """Write a product for each id, its articles and their stock; return the shop with them."""
+    complete = partial(with_defaults, now=snapshot.now)
     products = snapshot.write(
-        model.PRODUCTS, lambda: complete(draw_products(shop, keys, seed), model.PRODUCTS)
+        model.PRODUCTS, lambda: complete(draw_products(shop, ids, seed), model.PRODUCTS)
     )
     priced = draw_prices(products, seed)
     articles = snapshot.write(
@@ -127,13 +114,34 @@ def build_catalog(
     stock = snapshot.write(
         model.STOCK, complete(stocked.withColumn("stock_count", _opening_count(seed)), model.STOCK)
     )
-    publish_shop(snapshot, shop)
+    return shop.replace({model.PRODUCTS: products, model.ARTICLES: articles, model.STOCK: stock})
+
+
+def build_catalog(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    seed: int = DEFAULT_SEED,
+    keys: Keys = None,
+    description: str = DESCRIPTION,
+) -> DataFrame:
+    """Publish drawn products, their variants and their stock; return one row per article.
+
+    ``keys`` are the products' ids or their number, by default the ids of the source's products.
+    Labels and lookups are the source's. Its orders are left out, since they name the articles
+    that this replaces. One seed gives the same catalog however the input is split.
+    """
+    shop = read_shop(spark, source)
+    shop = shop.only(name for name in shop if name not in (model.ORDERS, model.POSITIONS))
+    settings = {"seed": seed, "keys": keys, "description": description}
+    with shop.next_version(target, "build_catalog", *inputs_of(keys), **settings) as snapshot:
+        built = write_catalog(snapshot, shop, ids_of(shop, model.PRODUCTS, keys), seed, description)
+    products = built.products.withColumnsRenamed({"id": "product_id", "name": "product_name"})
     return (
-        articles.withColumnRenamed("id", "article_id")
-        .join(stock.select("article_id", "stock_count"), "article_id")
-        .join(products.withColumnsRenamed({"id": "product_id", "name": "product_name"}), "product_id")
-        .select(
-            "article_id",
+        attach(built.articles, "id", built.stock, "inner", stock_count="stock_count")
+        .join(products, "product_id")
+        .selectExpr(
+            "id AS article_id",
             "product_id",
             "product_name",
             "label_id",
@@ -154,15 +162,10 @@ def derive_stock(
 ) -> DataFrame:
     """Append an opening stock row with a drawn count for every article; return the new rows."""
     shop = read_shop(spark, source)
-    snapshot = Snapshot.begin(spark, target, "derive_stock", shop.inputs, seed=seed)
     last_id = highest_id(shop.stock)
-
-    def all_stock() -> DataFrame:
+    with shop.next_version(target, "derive_stock", seed=seed) as snapshot:
         articles = shop.articles.select(*named(article_id="id"))
         rows = number_rows(articles, ["article_id"], "id", last_id)
         rows = rows.withColumn("stock_count", _opening_count(seed))
-        return append_rows(shop, model.STOCK, rows, instant(snapshot.started_at))
-
-    stock = snapshot.write(model.STOCK, all_stock)
-    publish_shop(snapshot, shop)
+        stock = snapshot.write(model.STOCK, append_rows(shop, model.STOCK, rows, snapshot.now))
     return stock.where(F.col("id") > last_id).select("id", "article_id", "stock_count")

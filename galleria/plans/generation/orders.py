@@ -9,17 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galleria import model
-from galleria.functions.dates import epoch_micros, instant
+from galleria.functions.dates import epoch_micros
 from galleria.functions.draws import DEFAULT_SEED, Draws
 from galleria.functions.money import money_sum, selling_price, shipping_cost
 from galleria.operators.frames import named
 from galleria.operators.joins import attach
 from galleria.operators.ordering import number_rows
 from galleria.operators.sampling import Pool
+from galleria.plans.generation.keys import Keys, ids_of, inputs_of
 from galleria.plans.quality.audits import reconcile_order_totals
-from galleria.plans.writes.statements import with_defaults
+from galleria.plans.writes.policy import with_defaults
 from galleria.session import run_together
-from galleria.shop import Shop, Source, publish_shop, read_shop
+from galleria.shop import Shop, Source, read_shop
 from galleria.sources.scratch import materialize
 from galleria.sources.snapshot import Snapshot
 
@@ -30,7 +31,7 @@ _YEARS = 2
 _LARGEST_BASKET = 5
 
 
-def draw_headers(shop: Shop, keys: DataFrame, end_time: datetime, seed: int) -> DataFrame:
+def draw_headers(shop: Shop, ids: DataFrame, end_time: datetime, seed: int) -> DataFrame:
     """For each ``id`` a drawn customer, and a drawn time in the two years before ``end_time``."""
     day = 28 if (end_time.month, end_time.day) == (2, 29) else end_time.day
     start = epoch_micros(end_time.replace(year=end_time.year - _YEARS, day=day))
@@ -39,7 +40,7 @@ def draw_headers(shop: Shop, keys: DataFrame, end_time: datetime, seed: int) ->
     customers = shop.customers.select(
         "gender", *named(customer_id="id", shipping_address_id="current_address_id")
     )
-    headers = Pool(customers, "customer_id").draw_one(keys.select("id"), draws, "customer")
+    headers = Pool(customers, "customer_id").draw_one(ids, draws, "customer")
     return headers.withColumn("order_timestamp", moment)
 
 
@@ -73,10 +74,26 @@ def roll_up(headers: DataFrame, lines: DataFrame) -> DataFrame:
     return counted.withColumn("shipping_cost", shipping_cost())
 
 
-def _publish_if_totals_agree(snapshot: Snapshot, shop: Shop) -> None:
-    written = shop.replace({table: snapshot[table] for table in (model.ORDERS, model.POSITIONS)})
+def write_orders(
+    snapshot: Snapshot, shop: Shop, ids: DataFrame, seed: int, end_time: datetime = END_TIME
+) -> Shop:
+    """Write an order for each id and its positions; return the shop with them.
+
+    Stops the job unless every written total is the sum of its written lines.
+    """
+    complete = partial(with_defaults, now=snapshot.now)
+    headers, articles = run_together(
+        shop.spark,
+        lambda: materialize(draw_headers(shop, ids, end_time, seed)),
+        partial(article_pool, shop),
+    )
+    lines = snapshot.write(
+        model.POSITIONS, lambda: complete(draw_baskets(headers, articles, seed), model.POSITIONS)
+    )
+    orders = snapshot.write(model.ORDERS, complete(roll_up(headers, lines), model.ORDERS))
+    written = shop.replace({model.ORDERS: orders, model.POSITIONS: lines})
     snapshot.require_empty("differing_totals", reconcile_order_totals(shop.spark, written))
-    publish_shop(snapshot, shop)
+    return written
 
 
 def build_orders(
@@ -85,33 +102,28 @@ def build_orders(
     target: str | None = None,
     seed: int = DEFAULT_SEED,
     end_time: datetime = END_TIME,
-    keys: DataFrame | None = None,
+    keys: Keys = None,
 ) -> DataFrame:
     """Publish drawn orders and their positions; return one row per line or empty basket.
 
-    There is an order for each ``id`` in ``keys``, by default for each of the source's orders.
+    ``keys`` are the orders' ids or their number, by default the ids of the source's orders.
     Tenants are ignored, so the orders are unassigned. One seed gives the same orders however
     the input is split.
     """
     shop = read_shop(spark, source)
-    inputs = shop.inputs if keys is None else [None]
-    snapshot = Snapshot.begin(spark, target, "build_orders", inputs, seed=seed, end_time=end_time)
-    keys = shop.orders if keys is None else keys
-    complete = partial(with_defaults, now=instant(snapshot.started_at))
-    headers, articles = run_together(
-        spark,
-        lambda: materialize(draw_headers(shop, keys, end_time, seed)),
-        partial(article_pool, shop),
-    )
-    lines = snapshot.write(
-        model.POSITIONS, lambda: complete(draw_baskets(headers, articles, seed), model.POSITIONS)
+    settings = {"seed": seed, "end_time": end_time, "keys": keys}
+    with shop.next_version(target, "build_orders", *inputs_of(keys), **settings) as snapshot:
+        built = write_orders(snapshot, shop, ids_of(shop, model.ORDERS, keys), seed, end_time)
+    headers = built.orders.selectExpr(
+        "id AS order_id",
+        "customer_id",
+        "order_timestamp",
+        "shipping_address_id",
+        f"CAST(total AS {model.MONEY_SUM}) AS total",
+        "shipping_cost",
     )
-    orders = snapshot.write(model.ORDERS, complete(roll_up(headers, lines), model.ORDERS))
-    _publish_if_totals_agree(snapshot, shop)
-    orders = orders.withColumnRenamed("id", "order_id").drop("created", "updated", "tenant_id")
-    lines = lines.select("order_id", "article_id", "amount", "price")
-    wide_total = F.col("total").cast(model.MONEY_SUM)
-    return orders.withColumn("total", wide_total).join(lines, "order_id", "left")
+    lines = built.positions.select("order_id", "article_id", "amount", "price")
+    return headers.join(lines, "order_id", "left")
 
 
 def reprice_orders(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -122,20 +134,18 @@ def reprice_orders(spark: SparkSession, source: Source, target: str | None = Non
     customer's current address.
     """
     shop = read_shop(spark, source)
-    snapshot = Snapshot.begin(spark, target, "reprice_orders", shop.inputs)
     positions = shop.positions.select("id", "order_id", "article_id", "amount")
     priced = attach(positions, "article_id", shop.articles, price=selling_price())
-    lines = snapshot.write("repriced_lines", priced.select(*positions.columns, "price"))
     orders = shop.orders.select("id", "customer_id")
     headers = attach(orders, "customer_id", shop.customers, address_id="current_address_id")
-    repriced = roll_up(headers, lines).selectExpr(
-        "id AS order_id",
-        "line_count",
-        "priced_lines",
-        "total AS new_total",
-        "shipping_cost",
-        "address_id AS shipping_address_id",
-    )
-    written = snapshot.write("repriced_orders", repriced)
-    snapshot.publish()
-    return written
+    with shop.publishing(target, "reprice_orders") as snapshot:
+        lines = snapshot.write("repriced_lines", priced.select(*positions.columns, "price"))
+        repriced = roll_up(headers, lines).selectExpr(
+            "id AS order_id",
+            "line_count",
+            "priced_lines",
+            "total AS new_total",
+            "shipping_cost",
+            "address_id AS shipping_address_id",
+        )
+        return snapshot.write("repriced_orders", repriced)

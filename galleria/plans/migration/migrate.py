@@ -9,15 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galleria import model
-from galleria.functions.dates import instant
 from galleria.functions.draws import DEFAULT_SEED
 from galleria.operators.frames import constants, literal_rows, named, union_all
-from galleria.operators.sampling import Pool
 from galleria.plans.migration import steps
 from galleria.plans.quality.audits import mismatched_positions
-from galleria.plans.writes.statements import with_defaults
+from galleria.plans.writes.policy import with_defaults
 from galleria.session import run_together
-from galleria.shop import Shop, Source, publish_shop, read_shop
+from galleria.shop import Shop, Source, read_shop
 from galleria.sources.snapshot import Snapshot
 
 
@@ -46,57 +44,63 @@ def migrate_shop(
     catalog_tenants: Sequence[int] = steps.CATALOG_TENANTS,
     spread_labels: bool = False,
     move_customers: bool = True,
-) -> DataFrame:
-    """Write the five migrated tables into a snapshot; return ``(table_name, id, tenant_id)``.
+) -> None:
+    """Write the five migrated tables into a snapshot, and count them in ``rows_per_tenant``.
 
     Every written row has a tenant; rows left without one go to ``quarantine_<table>``. Moving
     customers doesn't unmix their orders, so ``mismatched_positions`` lists what remains.
     """
-    stage = partial(_migrate_table, snapshot)
+    tenants = steps.tenant_pool(shop.tenants)
 
-    def settle_catalog() -> DataFrame:
-        products = stage(model.PRODUCTS, steps.deal_to_ids, shop.products, catalog_tenants)
-        return stage(model.ARTICLES, steps.inherit_tenants, shop.articles, "product_id", products)
+    def labels() -> DataFrame:
+        return steps.draw_tenants(shop.labels, tenants, seed, each_row=spread_labels)
 
-    def settle_labels() -> Pool:
-        pool = steps.tenant_pool(shop.tenants)
-        stage(model.LABELS, steps.draw_tenants, shop.labels, pool, seed, spread_labels)
-        return pool
+    def products() -> DataFrame:
+        return steps.deal_to_ids(shop.products, catalog_tenants)
 
-    def assign_customers() -> DataFrame:
-        dealt = steps.fill_tenants(shop.customers, lambda rows: steps.deal_to_pool(rows, tenants))
-        conflicts = steps.order_conflicts(shop.orders, shop.positions, articles)
-        return steps.move_mixed_customers(dealt, conflicts) if move_customers else dealt
+    def articles() -> DataFrame:
+        return steps.inherit_tenants(shop.articles, "product_id", snapshot[model.PRODUCTS])
 
-    articles, tenants = run_together(shop.spark, settle_catalog, settle_labels)
-    customers = stage(model.CUSTOMERS, assign_customers)
-    orders = stage(model.ORDERS, steps.inherit_tenants, shop.orders, "customer_id", customers)
+    def customers() -> DataFrame:
+        dealt = steps.fill_tenants(shop.customers, partial(steps.deal_to_pool, tenants=tenants))
+        if not move_customers:
+            return dealt
+        conflicts = steps.order_conflicts(shop.orders, shop.positions, snapshot[model.ARTICLES])
+        return steps.move_mixed_customers(dealt, conflicts)
 
-    assignments = union_all(
-        snapshot[output].select(*constants(table_name=table), "id", "tenant_id")
-        for table in model.TENANT_COLUMN_TABLES
-        for output in (table, f"quarantine_{table}")
+    def orders() -> DataFrame:
+        return steps.inherit_tenants(shop.orders, "customer_id", snapshot[model.CUSTOMERS])
+
+    write = partial(_write_assigned, snapshot)
+    run_together(
+        shop.spark, partial(write, model.LABELS, labels), partial(write, model.PRODUCTS, products)
     )
+    write(model.ARTICLES, articles)
+    write(model.CUSTOMERS, customers)
+    write(model.ORDERS, orders)
+
+    migrated = shop.replace({table: snapshot[table] for table in model.TENANT_COLUMN_TABLES})
     ranges = named(row_count=F.count("*"), min_id=F.min("id"), max_id=F.max("id"))
-    migrated = shop.replace({model.ORDERS: orders, model.ARTICLES: articles})
-    snapshot.write_all(
-        {
-            "rows_per_tenant": assignments.groupBy("table_name", "tenant_id").agg(*ranges),
-            "mismatched_positions": mismatched_positions(migrated, shop.positions),
-        }
-    )
-    return assignments
+    per_tenant = _assignments(snapshot).groupBy("table_name", "tenant_id").agg(*ranges)
+    mismatched = mismatched_positions(migrated, shop.positions)
+    snapshot.write_all({"rows_per_tenant": per_tenant, "mismatched_positions": mismatched})
 
 
-def _migrate_table(
-    snapshot: Snapshot, table: str, step: Callable[..., DataFrame], *arguments: object
-) -> DataFrame:
-    """Run a step and write its table, unless a stopped run did; return the rows with a tenant."""
+def _write_assigned(snapshot: Snapshot, table: str, assign: Callable[[], DataFrame]) -> None:
+    """Write a table's rows that have a tenant and those that don't, unless a stopped run did."""
     quarantine = f"quarantine_{table}"
     if table not in snapshot or quarantine not in snapshot:
-        rows, has_tenant = step(*arguments), F.col("tenant_id").isNotNull()
+        rows, has_tenant = assign(), F.col("tenant_id").isNotNull()
         snapshot.write_all({table: rows.where(has_tenant), quarantine: rows.where(~has_tenant)})
-    return snapshot[table]
+
+
+def _assignments(snapshot: Snapshot) -> DataFrame:
+    """The ``(table_name, id, tenant_id)`` of all migrated rows, quarantined ones included."""
+    return union_all(
+        snapshot[output].select(*constants(table_name=table), "id", "tenant_id")
+        for table in model.TENANT_COLUMN_TABLES
+        for output in (table, f"quarantine_{table}")
+    )
 
 
 def migrate_to_tenants(
@@ -122,13 +126,13 @@ def migrate_to_tenants(
         "spread_labels": spread_labels,
         "move_customers": move_customers,
     }
-    snapshot = Snapshot.begin(spark, target, "migrate_to_tenants", shop.inputs, **settings)
-    if model.TENANTS not in shop:
-        tenants = starter_tenants(spark, instant(snapshot.started_at))
-        shop = add_tenancy(shop, snapshot.write(model.TENANTS, tenants))
-    assignments = migrate_shop(snapshot, shop, **settings)
-    publish_shop(snapshot, shop)
-    return assignments.where(F.col("table_name") != model.LABELS)
+    with shop.next_version(target, "migrate_to_tenants", **settings) as snapshot:
+        if model.TENANTS in shop:
+            tenants = shop.tenants
+        else:
+            tenants = snapshot.write(model.TENANTS, starter_tenants(spark, snapshot.now))
+        migrate_shop(snapshot, add_tenancy(shop, tenants), **settings)
+    return _assignments(snapshot).where(F.col("table_name") != model.LABELS)
 
 
 def spread_labels_randomly(
@@ -148,20 +152,20 @@ def deal_customers_round_robin(
     Nobody is moved for mixed orders. Returns each dealt customer with the orders that followed.
     """
     shop = read_shop(spark, source)
-    snapshot = Snapshot.begin(spark, target, "deal_customers_round_robin", shop.inputs)
-    dealt = steps.deal_to_pool(steps.unassigned(shop.customers), steps.tenant_pool(shop.tenants))
     following = steps.unassigned(shop.orders).groupBy(*named(id="customer_id")).count()
-    deals = dealt.join(following, "id", "left").selectExpr(
-        "id AS customer_id", "deal_no", "tenant_id", "nvl(count, 0) AS inherited_orders"
-    )
-    snapshot.write_all(
-        {
-            model.CUSTOMERS: steps.fill_tenants(shop.customers, lambda _: dealt),
-            model.ORDERS: steps.inherit_tenants(shop.orders, "customer_id", dealt),
-            "deals": deals,
-        }
-    )
-    publish_shop(snapshot, shop)
+    with shop.next_version(target, "deal_customers_round_robin") as snapshot:
+        tenants = steps.tenant_pool(shop.tenants)
+        dealt = steps.deal_to_pool(steps.unassigned(shop.customers), tenants)
+        deals = dealt.join(following, "id", "left").selectExpr(
+            "id AS customer_id", "deal_no", "tenant_id", "nvl(count, 0) AS inherited_orders"
+        )
+        snapshot.write_all(
+            {
+                model.CUSTOMERS: steps.fill_tenants(shop.customers, lambda _: dealt),
+                model.ORDERS: steps.inherit_tenants(shop.orders, "customer_id", dealt),
+                "deals": deals,
+            }
+        )
     return snapshot["deals"]
 
 

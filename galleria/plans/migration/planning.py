@@ -5,37 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galleria.operators.balancing import fill_evenly, find_communities
+from galleria.operators.balancing import fill_evenly
+from galleria.operators.communities import find_communities
 from galleria.operators.frames import constants, named, union_all
 from galleria.operators.graphs import connected_components, link_to_lowest
 from galleria.operators.joins import attach, splittable
-from galleria.operators.ordering import number_rows
+from galleria.operators.ordering import number_and_count
 from galleria.plans.migration.steps import unassigned
-from galleria.shop import Shop, Source, read_shop
+from galleria.plans.reports.sales import purchases
+from galleria.shop import Source, read_shop
 from galleria.sources.scratch import materialize
 
-
-def purchases(shop: Shop) -> DataFrame:
-    """A row per position that links an existing customer to an existing product."""
-    goods = attach(shop.articles, "product_id", shop.products, "inner", owner_id="tenant_id")
-    orders = attach(shop.orders, "customer_id", shop.customers, "inner", owner_id="tenant_id")
-    return (
-        shop.positions.select("order_id", "article_id")
-        .join(
-            orders.selectExpr(
-                "id AS order_id", "customer_id", "owner_id AS customer_tenant_id", "order_timestamp"
-            ),
-            "order_id",
-        )
-        .join(
-            goods.selectExpr("id AS article_id", "product_id", "owner_id AS product_tenant_id"),
-            "article_id",
-        )
-    )
+_BOTH_UNASSIGNED = "customer_tenant_id IS NULL AND product_tenant_id IS NULL"
+_COMMUNITY_TURNS = 4
 
 
 def assign_customers_by_purchases(spark: SparkSession, source: Source) -> DataFrame:
-    """Propose for each unassigned customer the tenant whose goods fill most of their order lines."""
+    """Propose for each unassigned customer the tenant whose goods fill most of their lines."""
     shop = read_shop(spark, source)
     winners = (
         purchases(shop)
@@ -59,14 +45,16 @@ def conflict_free_groups(spark: SparkSession, source: Source) -> DataFrame:
     among the customers alone; a product then joins the group of any of its buyers.
     """
     shop = read_shop(spark, source)
-    bought = purchases(shop).where("customer_tenant_id IS NULL AND product_tenant_id IS NULL")
+    bought = purchases(shop).where(_BOTH_UNASSIGNED)
     bought = materialize(bought.select(*named(id="customer_id"), "product_id").distinct())
     components = connected_components(link_to_lowest(bought, ["product_id"]))
     buyers = bought.groupBy("product_id").agg(F.min("id").alias("buyer"))
+    customers = unassigned(shop.customers).withColumn("buyer", F.col("id"))
     products = unassigned(shop.products).join(buyers, F.expr("id = product_id"), "left")
-    nodes = unassigned(shop.customers).selectExpr("'customer'", "id", "id AS buyer")
-    nodes = nodes.union(products.selectExpr("'product'", "id", "buyer"))
-    nodes = nodes.toDF("node_type", "node_id", "buyer")
+    nodes = union_all(
+        rows.select(*constants(node_type=node_type), *named(node_id="id"), "buyer")
+        for node_type, rows in {"customer": customers, "product": products}.items()
+    )
     grouped = materialize(
         attach(nodes, "buyer", components, component="component").selectExpr(
             "node_type",
@@ -83,58 +71,76 @@ def conflict_free_groups(spark: SparkSession, source: Source) -> DataFrame:
     return sized.select(*grouped.columns, "group_customers", "group_products")
 
 
-def balanced_tenant_split(spark: SparkSession, source: Source, passes: int = 3) -> DataFrame:
+def balanced_tenant_split(spark: SparkSession, source: Source, passes: int = 2) -> DataFrame:
     """Give every listed tenant an equal share of the unassigned customers and of such products.
 
     The aim is that few order lines cross tenants. Products that share buyers are lined up and
-    cut into equal stretches. Then customers, and once more products, go where most of their
-    lines lead, assigned partners included, as far as there is room. Returns each with its
-    tenant, its order lines and how many of those still cross. ``passes`` is the effort spent
-    on finding out which products belong together.
+    cut into equal stretches. Then, in each of the ``passes``, customers and after them products
+    go where most of their lines lead, assigned partners included, as far as there is room.
+    Returns each with its tenant, its order lines and how many of those still cross.
     """
+    if passes < 1:
+        raise ValueError(f"It takes one pass at least, not {passes}")
     shop = read_shop(spark, source)
-    tenants = number_rows(shop.tenants.select("id"), ["id"], "part", after=-1)
-    parts = max(tenants.count(), 1)
-    links = purchases(shop).drop("order_id", "article_id", "order_timestamp")
-    links = links.where("customer_tenant_id IS NULL OR product_tenant_id IS NULL")
-    links = materialize(links.groupBy(*links.columns).agg(F.count("*").alias("weight")))
-    nodes = {
-        "customer": unassigned(shop.customers).select("id"),
-        "product": unassigned(shop.products).select("id"),
-    }
-
-    def with_tenant(placed: DataFrame) -> DataFrame:
-        return placed.join(tenants.withColumnRenamed("id", "tenant_id"), "part", "left").drop("part")
-
-    def settle(rows: DataFrame, side: str, placed: DataFrame) -> DataFrame:
-        rows = attach(rows, f"{side}_id", placed, proposed="tenant_id")
-        return rows.withColumn(side, F.coalesce(f"{side}_tenant_id", "proposed")).drop("proposed")
-
-    def follow(side: str, other: str, placed: DataFrame) -> DataFrame:
-        pulls = attach(settle(links, other, placed), other, tenants, "inner", part="part")
-        wishes = (
-            pulls.groupBy(*named(id=f"{side}_id"), "part")
-            .agg(F.sum("weight").alias("weight"))
-            .groupBy("id")
-            .agg(F.expr("int(max(struct(weight, part)).part) AS part"), F.expr("max(weight) AS weight"))
+    tenants, parts = number_and_count(shop.tenants.select("id"), ["id"], "part", after=-1)
+    parts = max(parts, 1)
+    links = materialize(
+        purchases(shop)
+        .where("customer_tenant_id IS NULL OR product_tenant_id IS NULL")
+        .groupBy("customer_id", "customer_tenant_id", "product_id", "product_tenant_id")
+        .agg(F.count("*").alias("weight"))
+    )
+    nodes = {"customer": unassigned(shop.customers), "product": unassigned(shop.products)}
+
+    def with_tenant(rows: DataFrame) -> DataFrame:
+        listed = tenants.withColumnRenamed("id", "tenant_id")
+        return materialize(rows.join(listed, "part", "left").select("id", "tenant_id"))
+
+    placed = {"product": with_tenant(_cut_catalog(links.where(_BOTH_UNASSIGNED), parts))}
+    for side, other in [("customer", "product"), ("product", "customer")] * passes:
+        settled = _settle(links, other, placed[other])
+        pulls = attach(settled, f"{other}_tenant_id", tenants, "inner", part="part")
+        wishes = nodes[side].select("id").join(_strongest_pull(pulls, side), "id", "left")
+        placed[side] = with_tenant(fill_evenly(wishes, parts))
+
+    lines = _settle(_settle(links, "customer", placed["customer"]), "product", placed["product"])
+    return union_all(_with_crossings(placed[side], side, lines) for side in nodes)
+
+
+def _cut_catalog(links: DataFrame, parts: int) -> DataFrame:
+    """A first ``part`` for each linked product, which keeps communities together if it can."""
+    communities = find_communities(links, "product_id", "customer_id", _COMMUNITY_TURNS)
+    lined_up, count = number_and_count(communities, [F.xxhash64("community"), "id"], "place", -1)
+    return lined_up.selectExpr("id", f"place * {parts} DIV {max(count, 1)} AS part")
+
+
+def _settle(links: DataFrame, side: str, placed: DataFrame) -> DataFrame:
+    """The links with the proposed tenant wherever one side has none."""
+    column = f"{side}_tenant_id"
+    proposals = attach(links, f"{side}_id", placed, proposed="tenant_id")
+    return proposals.withColumn(column, F.coalesce(column, "proposed")).drop("proposed")
+
+
+def _strongest_pull(pulls: DataFrame, side: str) -> DataFrame:
+    """Per node, the part that most of its lines lead to. Ties are spread over the parts."""
+    return (
+        pulls.groupBy(*named(id=f"{side}_id"), "part")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("id")
+        .agg(
+            F.expr("max_by(part, struct(weight, xxhash64(id, part))) AS part"),
+            F.max("weight").alias("weight"),
         )
-        return with_tenant(fill_evenly(nodes[side].join(wishes, "id", "left"), parts))
-
-    open_links = links.where("customer_tenant_id IS NULL AND product_tenant_id IS NULL")
-    communities = find_communities(open_links, "customer_id", "product_id", passes)
-    lined_up = number_rows(communities, [F.xxhash64("community"), "id"], "place", after=-1)
-    stretch = f"place * {parts} DIV {max(lined_up.count(), 1)} AS part"
-    customers = follow("customer", "product", with_tenant(lined_up.selectExpr("id", stretch)))
-    placed = {"customer": customers, "product": follow("product", "customer", customers)}
-
-    lines = settle(settle(links, "customer", placed["customer"]), "product", placed["product"])
-    totals = (
-        F.expr("sum(weight) AS order_lines"),
-        F.expr("sum(if(customer != product, weight, 0)) AS crossing_lines"),
     )
-    return union_all(
-        rows.join(lines.groupBy(*named(id=f"{side}_id")).agg(*totals), "id", "left")
+
+
+def _with_crossings(placed: DataFrame, side: str, lines: DataFrame) -> DataFrame:
+    crossing = "if(customer_tenant_id != product_tenant_id, weight, 0)"
+    totals = splittable(lines).groupBy(*named(id=f"{side}_id"))
+    totals = totals.agg(*named(order_lines=F.sum("weight"), crossing_lines=F.sum(F.expr(crossing))))
+    return (
+        placed.join(totals, "id", "left")
+        .fillna(0, ["order_lines", "crossing_lines"])
         .withColumnRenamed("id", "node_id")
         .select(*constants(node_type=side), "*")
-        for side, rows in placed.items()
-    ).fillna(0)
+    )

@@ -100,3 +100,33 @@ SELECT node.kind AS node_type, node.id AS node_id, lowest.kind AS group_type, lo
        count(*) FILTER (node.kind = 'product') OVER members AS group_products
 FROM labeled WINDOW members AS (PARTITION BY lowest)
 """
+
+COPY_SHARED_GOODS = """
+WITH sold AS (
+    SELECT o.tenant_id, a.id, p.id AS product_id, p.label_id, count(*) AS referring_rows
+    FROM shop_order_positions l
+    JOIN shop_orders o ON o.id = l.order_id AND o.tenant_id IS NOT NULL
+    JOIN shop_articles a ON a.id = l.article_id
+    JOIN shop_products p ON p.id = a.product_id
+    WHERE p.tenant_id IS DISTINCT FROM o.tenant_id GROUP BY ALL
+),
+offered AS (
+    SELECT tenant_id, id, label_id FROM shop_products WHERE tenant_id IS NOT NULL
+    UNION SELECT tenant_id, product_id, label_id FROM sold
+),
+copies(table_name, tenant_id, old_id, referring_rows, last_id) AS (
+    SELECT 'shop_articles', tenant_id, id, referring_rows, (SELECT max(id) FROM shop_articles)
+    FROM sold
+    UNION ALL
+    SELECT 'shop_products', tenant_id, product_id, count(*), (SELECT max(id) FROM shop_products)
+    FROM sold GROUP BY tenant_id, product_id
+    UNION ALL
+    SELECT 'shop_labels', p.tenant_id, l.id, count(*), (SELECT max(id) FROM shop_labels)
+    FROM offered p JOIN shop_labels l ON l.id = p.label_id
+    WHERE l.tenant_id IS DISTINCT FROM p.tenant_id GROUP BY p.tenant_id, l.id
+)
+SELECT table_name, tenant_id, old_id,
+       last_id + row_number() OVER (PARTITION BY table_name ORDER BY old_id, tenant_id) AS new_id,
+       referring_rows
+FROM copies
+"""

@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from galleria.functions.draws import Draws
-from galleria.operators.frames import named
+from galleria.operators.frames import literal_numbers, named
 from galleria.operators.joins import attach
 from galleria.operators.ordering import number_rows
 from galleria.operators.sampling import Pool
+from galleria.sources.scratch import materialize
 
+# The tenants that share out an unassigned catalog, in the order of their turns.
 CATALOG_TENANTS = (1, 2, 3)
 
 
@@ -44,8 +46,7 @@ def draw_tenants(rows: DataFrame, tenants: Pool, seed: int, each_row: bool) -> D
 
 def deal_to_ids(rows: DataFrame, tenant_ids: Sequence[int] = CATALOG_TENANTS) -> DataFrame:
     """Deal unassigned rows in id order to the given tenants. The rank decides, not the id."""
-    ids = F.lit(list(tenant_ids)).cast("array<bigint>")
-    tenant = F.get(ids, F.expr(f"int((deal_no - 1) % {len(tenant_ids)})"))
+    tenant = literal_numbers(tenant_ids)[F.expr(f"int((deal_no - 1) % {len(tenant_ids)})")]
     return fill_tenants(
         rows,
         lambda open_rows: number_rows(open_rows, ["id"], "deal_no").withColumn("tenant_id", tenant),
@@ -79,5 +80,5 @@ def move_mixed_customers(customers: DataFrame, conflicts: DataFrame) -> DataFram
     """Move a customer with mixed orders, assigned or not, to the lowest tenant in any of them."""
     mixed = conflicts.where("is_mixed").groupBy(*named(id="customer_id"))
     moves = mixed.agg(F.min("primary_tenant_id").alias("moved_to"))
-    moved = customers.join(moves, "id", "left")
+    moved = customers.join(materialize(moves), "id", "left")
     return moved.withColumn("tenant_id", F.coalesce("moved_to", "tenant_id")).drop("moved_to")

@@ -37,7 +37,7 @@ def predict_product_category(
     a table that is joined to the names, so its vocabulary may be of any size.
     """
     products = read_shop(spark, source).products.where("name IS NOT NULL")
-    products = products.withColumn("text", F.lower("name"))
+    products = products.withColumn("text", F.lower(F.upper("name")))
 
     def features(texts: DataFrame) -> DataFrame:
         words = texts.withColumn("words", F.split(F.trim("text"), r"\s+"))

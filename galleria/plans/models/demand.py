@@ -12,7 +12,9 @@ from galleria.operators.frames import named
 from galleria.shop import Source, read_shop
 from galleria.sources.scratch import materialize
 
+# A week counts this much of the one after it.
 _WEEKLY_FADE = 0.95
+# All tenants' weekday shares count as much as this many of a tenant's own orders.
 _BORROWED_ORDERS = 500
 
 
@@ -32,7 +34,8 @@ def forecast_tenant_orders(
         .groupBy("tenant_id", day.alias("day"))
         .agg(F.count("*").alias("orders"))
     )
-    past = daily.where("day < 0").selectExpr("*", "pmod(day, 7) AS weekday", "(-day - 1) DIV 7 AS age")
+    past = daily.where("day < 0")
+    past = past.selectExpr("*", "pmod(day, 7) AS weekday", "(-day - 1) DIV 7 AS age")
     fade = f"{_WEEKLY_FADE}D"
     all_weeks = f"(1 - pow({fade}, max(age) + 1)) / (1 - {fade})"
     levels = past.groupBy("tenant_id").agg(

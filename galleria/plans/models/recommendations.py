@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galleria.functions.dates import instant
+from galleria.operators.communities import find_communities
 from galleria.operators.frames import named
-from galleria.operators.joins import splittable
-from galleria.operators.ordering import first_per_group, number_within, with_previous
-from galleria.plans.migration.planning import purchases
+from galleria.operators.joins import attach, splittable
+from galleria.operators.ordering import first_per_group, number_within
+from galleria.plans.reports.sales import purchases
 from galleria.session import run_together
 from galleria.shop import Shop, Source, read_shop
 from galleria.sources.scratch import materialize
 
-_NEIGHBORS = 30
+_COMMUNITY_TURNS = 5
 _RANKS_PER_ROW = 1024
 
 
@@ -25,58 +27,69 @@ def recommend_products(
 ) -> DataFrame:
     """Each past buyer's best offers among the products that they haven't bought, with scores.
 
-    This is a nearest-neighbor model, learned from the purchases before ``cutoff``. A product's
-    neighbors are those that its buyers most often took up just before or after it. An offer
-    scores its shares as a neighbor of what the customer has. The tenant's best sellers break
-    ties and fill the list, so that it is short only if the catalog runs out.
+    The purchases before ``cutoff`` divide each tenant's buyers into communities of like taste.
+    A product scores the share of the customer's community that bought it. Where that leaves a
+    list short, the tenant's best sellers fill it with score 0.
+
+    No customer is scored against a whole catalog: for someone with n products, the first
+    n + ``count`` of a ranking always hold the best ``count`` new ones.
     """
     shop = read_shop(spark, source)
     bought = materialize(
         purchases(shop)
         .where("customer_tenant_id = product_tenant_id")
         .where(F.col("order_timestamp") < instant(cutoff))
-        .groupBy(*named(tenant_id="customer_tenant_id"), "customer_id", "product_id")
-        .agg(F.min("order_timestamp").alias("first_bought"))
+        .select(*named(tenant_id="customer_tenant_id"), "customer_id", "product_id")
+        .distinct()
     )
-    neighbors, best_sellers = run_together(
-        spark, lambda: _neighbors(bought), lambda: _best_sellers(shop, bought, count)
+    edges = bought.withColumn("weight", F.lit(1))
+    buyers = find_communities(edges, "customer_id", "product_id", _COMMUNITY_TURNS, "tenant_id")
+    buyers = buyers.withColumn("last_rank", F.col("degree") + count)
+    favorites, best_sellers = run_together(
+        spark, partial(_favorites, bought, buyers), partial(_best_sellers, shop, bought)
     )
-    similar = bought.join(neighbors, "product_id").select("customer_id", "neighbor_id", "share")
+
+    lengths = favorites.where("rank = 1").select("community", "group_size")
+    underserved = buyers.join(lengths, "community").where("group_size < last_rank")
+    underserved = attach(underserved, "id", shop.customers, "inner", tenant_id="tenant_id")
     offers = (
-        best_sellers.union(similar)
+        _leading(favorites, "community", buyers)
+        .unionByName(_leading(best_sellers, "tenant_id", underserved))
+        .unionByName(bought.drop("tenant_id"), allowMissingColumns=True)
         .groupBy("customer_id", "product_id")
-        .agg(F.round(F.sum("score"), 9).alias("score"))
-        .join(bought, ["customer_id", "product_id"], "left_anti")
+        .agg(*named(score=F.max("score"), rank=F.min("rank"), is_new=F.every(F.isnotnull("rank"))))
+        .where("is_new")
     )
-    best = first_per_group(offers, ["customer_id"], [F.desc("score"), "product_id"], count)
+    best = first_per_group(offers, ["customer_id"], [F.desc("score"), "rank", "product_id"], count)
     return best.select("customer_id", "place", "product_id", "score")
 
 
-def _neighbors(bought: DataFrame) -> DataFrame:
-    """Only consecutive purchases are linked, so the links grow with the purchases, not squared."""
-    order = ["first_bought", F.xxhash64("customer_id", "product_id")]
-    steps = with_previous(bought, ["customer_id"], order, before="product_id").dropna()
-    both_ways = (
-        "inline(array(struct(product_id, before AS neighbor_id),"
-        " struct(before AS product_id, product_id AS neighbor_id)))"
-    )
-    links = steps.selectExpr(both_ways).groupBy("product_id", "neighbor_id").count()
-    totals = links.groupBy("product_id").agg(F.sum("count").alias("total"))
-    nearest = first_per_group(links, ["product_id"], [F.desc("count"), "neighbor_id"], _NEIGHBORS)
-    shares = nearest.join(totals, "product_id")
-    return materialize(shares.selectExpr("product_id", "neighbor_id", "count / total AS share"))
-
-
-def _best_sellers(shop: Shop, bought: DataFrame, count: int) -> DataFrame:
-    """For a customer with n products the tenant's first n + count, so that count are new."""
-    buyers = bought.groupBy(*named(id="product_id")).count()
-    catalog = shop.products.select("id", "tenant_id").dropna().join(buyers, "id", "left")
-    ranked = number_within(catalog, "tenant_id", [F.desc_nulls_last("count"), "id"], "rank")
-    needs = bought.groupBy("tenant_id", "customer_id").agg((F.count("*") + count).alias("last"))
-    ranks = needs.selectExpr("*", f"explode(sequence(1, last, {_RANKS_PER_ROW})) AS first")
-    ranks = ranks.selectExpr(
-        "*", f"explode(sequence(first, least(first + {_RANKS_PER_ROW - 1}, last))) AS rank"
-    )
-    return ranks.join(ranked, ["tenant_id", "rank"]).selectExpr(
-        "customer_id", "id AS product_id", "0.05D / rank AS score"
+def _favorites(bought: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Each community's products, ranked and scored by the share of its members that have them."""
+    counts = attach(bought, "customer_id", buyers, "inner", community="community")
+    counts = counts.groupBy("community", "product_id").count()
+    ranked = number_within(counts, "community", [F.desc("count"), "product_id"], "rank")
+    members = buyers.groupBy("community").agg(F.count("*").alias("members"))
+    scored = splittable(ranked).join(splittable(members), "community")
+    return materialize(scored.withColumn("score", F.col("count") / F.col("members")))
+
+
+def _best_sellers(shop: Shop, bought: DataFrame) -> DataFrame:
+    """Each tenant's whole catalog, ranked by its number of buyers."""
+    buyers = bought.groupBy("product_id").count()
+    catalog = shop.products.select(*named(product_id="id"), "tenant_id").dropna()
+    counted = catalog.join(buyers, "product_id", "left")
+    ranked = number_within(counted, "tenant_id", [F.desc_nulls_last("count"), "product_id"], "rank")
+    return ranked.withColumn("score", F.lit(0.0))
+
+
+def _leading(ranking: DataFrame, group: str, buyers: DataFrame) -> DataFrame:
+    """For each buyer, the products of their group's ranking up to their ``last_rank``."""
+    firsts = f"sequence(1, last_rank, {_RANKS_PER_ROW})"
+    ranks = f"sequence(first, least(first + {_RANKS_PER_ROW - 1}, last_rank))"
+    return (
+        buyers.selectExpr("*", f"explode({firsts}) AS first")
+        .selectExpr("id AS customer_id", group, f"explode({ranks}) AS rank")
+        .join(ranking, [group, "rank"])
+        .select("customer_id", "product_id", "score", "rank")
     )

@@ -11,8 +11,8 @@ from galleria import model
 from galleria.operators.frames import constants, named, union_all
 from galleria.operators.joins import attach
 from galleria.plans.tenancy.scoping import with_owner
-from galleria.plans.writes.statements import count_children
-from galleria.shop import Source, read_shop
+from galleria.plans.writes.policy import count_children
+from galleria.shop import Shop, Source, read_shop
 
 # The tenants' slug and key must be unique. The others are tested as candidates.
 UNIQUE_COLUMNS = (
@@ -36,8 +36,7 @@ def check_table_ids(spark: SparkSession, source: Source) -> DataFrame:
         shop[table].selectExpr(
             f"'{table}' AS table_name", "kind" if table == model.LOOKUPS else "'' AS kind", "id"
         )
-        for table in model.SHOP_TABLES
-        if table in shop
+        for table in shop.only(model.SHOP_TABLES)
     )
     return (
         ids.groupBy("table_name", "kind", "id")
@@ -94,23 +93,23 @@ def check_not_null(
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Every non-null foreign key value that names no row. Keys into absent tables are skipped."""
     shop = read_shop(spark, source)
+    keys = (key for key in model.FOREIGN_KEYS if key.child in shop and key.parent in shop)
+    return union_all(dangling_values(shop, key, shop[key.child]) for key in keys)
 
-    def orphans(key: model.ForeignKey) -> DataFrame:
-        values = shop[key.child].selectExpr("id", f"{key.column} AS missing_id")
-        values = values.where("missing_id IS NOT NULL")
-        return attach(values, "missing_id", shop.parents(key), "left_anti").selectExpr(
-            f"'{key.child}' AS table_name", f"'{key.column}' AS column_name", "id", "missing_id"
-        )
 
-    keys = (key for key in model.FOREIGN_KEYS if key.child in shop and key.parent in shop)
-    return union_all(map(orphans, keys))
+def dangling_values(shop: Shop, key: model.ForeignKey, rows: DataFrame) -> DataFrame:
+    """The findings of ``check_foreign_keys`` for one key and some rows of its table."""
+    values = rows.selectExpr("id", f"{key.column} AS missing_id").where("missing_id IS NOT NULL")
+    return attach(values, "missing_id", shop.parents(key), "left_anti").selectExpr(
+        f"'{key.child}' AS table_name", f"'{key.column}' AS column_name", "id", "missing_id"
+    )
 
 
 def check_domains(spark: SparkSession, source: Source) -> DataFrame:
     """Genders and categories that are not declared, and size ranges that run backwards."""
     shop = read_shop(spark, source)
     findings = []
-    for table in (table for table in model.SHOP_TABLES if table in shop):
+    for table in shop.only(model.SHOP_TABLES):
         for column, data_type in model.COLUMNS[table].items():
             value = F.col(column)
             if column in _DECLARED_VALUES:
@@ -120,8 +119,9 @@ def check_domains(spark: SparkSession, source: Source) -> DataFrame:
                 text = F.format_string("[%s,%s)", value["lower"], value["upper"])
             else:
                 continue
-            where = constants(table_name=table, column_name=column)
-            findings.append(shop[table].where(offends).select(*where, "id", text.alias("value_text")))
+            place = constants(table_name=table, column_name=column)
+            offending = shop[table].where(offends)
+            findings.append(offending.select(*place, "id", text.alias("value_text")))
     return union_all(findings)
 
 

@@ -9,9 +9,10 @@ from galleria.functions.dates import MICROS_PER_SECOND, micros_apart
 from galleria.functions.text import email_key, match_key
 from galleria.operators.frames import named
 from galleria.operators.graphs import connected_components, link_to_lowest
-from galleria.operators.joins import attach
+from galleria.operators.joins import splittable
 from galleria.operators.ordering import with_previous
 from galleria.shop import Source, read_shop
+from galleria.sources.scratch import materialize
 
 
 def double_submitted_orders(
@@ -19,26 +20,52 @@ def double_submitted_orders(
 ) -> DataFrame:
     """Orders that repeat the same customer's identical basket shortly after the one before.
 
-    A basket is the multiset of its lines' articles and amounts. It is compared by its size and
-    by two independent 64-bit hash sums, which add up in any order and in any number of tasks,
-    so no order's lines are ever gathered in one place.
+    A basket is the multiset of its lines' articles and amounts. Orders are lined up by a
+    128-bit digest of it, which tasks combine in any order, so no order's lines are gathered in
+    one place. The pairs that this finds are then compared line by line.
     """
     shop = read_shop(spark, source)
-    line = "article_id, amount, article_id IS NULL, amount IS NULL"
-    sums = (f"sum(CAST(xxhash64({salt}, {line}) AS DECIMAL(28, 0))) AS sum{salt}" for salt in (1, 2))
-    baskets = shop.positions.groupBy("order_id").agg(F.count("*").alias("size"), *map(F.expr, sums))
+    longest_gap = within_seconds * MICROS_PER_SECOND
     orders = shop.orders.dropna(subset=["customer_id", "order_timestamp"])
     orders = orders.select(*named(order_id="id"), "customer_id", "tenant_id", "order_timestamp")
+    orders = materialize(_near_another(orders, longest_gap))
+    contents = materialize(
+        splittable(shop.positions.join(orders, "order_id", "left_semi"))
+        .groupBy("order_id", "article_id", "amount")
+        .count()
+        .select("order_id", F.struct("article_id", "amount", "count").alias("item"))
+    )
+    item = "item, item.article_id IS NULL, item.amount IS NULL"
+    digest = f"struct(count(*), bit_xor(xxhash64(1, {item})), bit_xor(xxhash64(2, {item})))"
     sequenced = with_previous(
-        orders.join(baskets, "order_id"),
-        group=["customer_id", "tenant_id", "size", "sum1", "sum2"],
+        orders.join(contents.groupBy("order_id").agg(F.expr(digest).alias("digest")), "order_id"),
+        group=["customer_id", "tenant_id", "digest"],
         order_by=["order_timestamp", "order_id"],
         previous_order_id="order_id",
         previous_timestamp="order_timestamp",
     )
     gap = micros_apart("order_timestamp", "previous_timestamp").alias("gap_micros")
-    repeats = sequenced.select("order_id", "customer_id", "previous_order_id", gap)
-    return repeats.where(F.col("gap_micros") <= within_seconds * MICROS_PER_SECOND)
+    pairs = sequenced.select("order_id", "customer_id", "previous_order_id", gap)
+    pairs = materialize(pairs.where(F.col("gap_micros") <= longest_gap))
+    earlier = contents.withColumnRenamed("order_id", "previous_order_id")
+    unshared = pairs.join(contents, "order_id").join(earlier, earlier.columns, "left_anti")
+    return pairs.join(unshared.select("order_id").distinct(), "order_id", "left_anti")
+
+
+def _near_another(orders: DataFrame, longest_gap: int) -> DataFrame:
+    """The orders that share their time slot, or the next one, with another of their customer's.
+
+    A slot is longer than the longest gap, so no other order can be part of a repeat.
+    """
+    slotted = orders.selectExpr("*", f"unix_micros(order_timestamp) DIV {longest_gap + 1} AS slot")
+    crowded = (
+        slotted.selectExpr("customer_id", "explode(array(slot - 1, slot)) AS first_slot")
+        .groupBy("customer_id", "first_slot")
+        .count()
+        .where("count > 1")
+        .selectExpr("customer_id", "explode(array(first_slot, first_slot + 1)) AS slot")
+    )
+    return slotted.join(materialize(crowded), ["customer_id", "slot"], "left_semi").drop("slot")
 
 
 def customer_identity_groups(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,7 +6,7 @@ import math
 from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField
 
@@ -15,7 +15,6 @@ from galleria.functions.sketches import distinct_estimate, distinct_sketch
 from galleria.operators.frames import constants, literal_rows, named, union_all
 from galleria.session import run_together
 from galleria.shop import Shop, Source, read_shop
-from galleria.sources.snapshot import Snapshot
 
 HOT_KEY_COLUMNS = (
     (model.POSITIONS, "article_id"),
@@ -53,14 +52,18 @@ def profile_columns(spark: SparkSession, source: Source) -> DataFrame:
                           count(*) - count({column}) AS null_count,
                           {empty} AS empty_count, {longest} AS max_length)"""
 
-    def profile(table: str) -> DataFrame:
-        rows = shop.as_stored(table)
+    def profile(table: str, rows: DataFrame) -> DataFrame:
         columns = ", ".join(describe(*column) for column in enumerate(rows.schema.fields, 1))
         totals = rows.selectExpr(f"array({columns}) AS columns")
         return totals.select(*constants(table_name=table), F.inline("columns"))
 
-    tables = (table for table in model.SHOP_TABLES if table in shop)
-    return union_all(run_together(spark, *(partial(profile, table) for table in tables)))
+    stored = _as_stored(shop.only(model.SHOP_TABLES))
+    return union_all(profile(table, rows) for table, rows in stored.items())
+
+
+def _as_stored(shop: Shop) -> dict[str, DataFrame]:
+    opened = run_together(shop.spark, *(partial(shop.as_stored, table) for table in shop))
+    return dict(zip(shop, opened))
 
 
 def schema_report(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -70,33 +73,41 @@ def schema_report(spark: SparkSession, source: Source, target: str | None = None
     that no foreign key points at.
     """
     shop = read_shop(spark, source)
-    snapshot = Snapshot.begin(spark, target, "schema_report", shop.inputs)
     keys = [key for key in model.FOREIGN_KEYS if key.child in shop and key.parent in shop]
     relationships = literal_rows(
         spark,
         ((key.child, key.column, key.parent, key.kind) for key in keys),
         "child_table string, child_column string, parent_table string, parent_kind string",
     )
-    snapshot.write_all({"columns": profile_columns(spark, shop), "relationships": relationships})
-
-    def times_in(tables: Iterable[str]) -> str:
-        listed = ", ".join(f"'{table}'" for table in tables)
-        return f"size(filter(array({listed}), name -> name = table_name))"
-
-    sizes = snapshot["columns"].groupBy("table_name", "row_count")
-    sizes = sizes.agg(*named(column_count=F.max("place"), null_cells=F.sum("null_count")))
-    tables = sizes.join(_referenced_rows(shop, keys), "table_name", "left").selectExpr(
-        "table_name",
-        "row_count",
-        "column_count",
-        f"{times_in(key.child for key in keys)} AS parent_keys",
-        f"{times_in(key.parent for key in keys)} AS child_keys",
-        "null_cells",
-        "row_count - nvl(referenced_rows, 0) AS unreferenced_rows",
+    required = [
+        f"{table}.{name}" for table, names in model.REQUIRED_COLUMNS.items() for name in names
+    ]
+    column_name = F.col("column_name")
+    nullable = (column_name != "id") & ~F.concat_ws(".", "table_name", column_name).isin(required)
+    columns = profile_columns(spark, shop).withColumn("nullable", nullable)
+    with shop.publishing(target, "schema_report") as snapshot:
+        snapshot.write_all({"columns": columns, "relationships": relationships})
+        return snapshot.write("tables", _describe_tables(shop, snapshot["columns"], keys))
+
+
+def _describe_tables(shop: Shop, columns: DataFrame, keys: list[model.ForeignKey]) -> DataFrame:
+    def times_among(tables: list[str]) -> Column:
+        return F.size(F.filter(F.lit(tables), lambda name: name == F.col("table_name")))
+
+    return (
+        columns.groupBy("table_name", "row_count")
+        .agg(*named(column_count=F.max("place"), null_cells=F.sum("null_count")))
+        .join(_referenced_rows(shop, keys), "table_name", "left")
+        .select(
+            "table_name",
+            "row_count",
+            "column_count",
+            times_among([key.child for key in keys]).alias("parent_keys"),
+            times_among([key.parent for key in keys]).alias("child_keys"),
+            "null_cells",
+            (F.col("row_count") - F.zeroifnull("referenced_rows")).alias("unreferenced_rows"),
+        )
     )
-    written = snapshot.write("tables", tables)
-    snapshot.publish()
-    return written
 
 
 def _referenced_rows(shop: Shop, keys: list[model.ForeignKey]) -> DataFrame:
@@ -125,8 +136,7 @@ def _referenced_rows(shop: Shop, keys: list[model.ForeignKey]) -> DataFrame:
 def implied_relationships(spark: SparkSession, source: Source) -> DataFrame:
     """Columns whose name and type suggest a foreign key, and how well the data bears that out."""
     shop = read_shop(spark, source)
-    children = [table for table in (*model.PROTECTED_TABLES, model.WRITES) if table in shop]
-    stored = dict(zip(children, run_together(spark, *(partial(shop.as_stored, t) for t in children))))
+    stored = _as_stored(shop.only([*model.PROTECTED_TABLES, model.WRITES]))
     candidates = [
         model.ForeignKey(table, column, parent)
         for table, rows in stored.items()
@@ -136,8 +146,8 @@ def implied_relationships(spark: SparkSession, source: Source) -> DataFrame:
     ]
     parents = sorted({key.parent for key in candidates})
     values = union_all(
-        stored[key.child].selectExpr(
-            f"{number} AS candidate", f"{parents.index(key.parent)} AS parent", f"`{key.column}` AS id"
+        stored[key.child].select(
+            *constants(candidate=number, parent=parents.index(key.parent)), *named(id=key.column)
         )
         for number, key in enumerate(candidates)
     )
@@ -174,14 +184,12 @@ def approx_column_cardinalities(spark: SparkSession, source: Source) -> DataFram
     """Filled rows and estimated distinct values of every protected column, in one scan each."""
     shop = read_shop(spark, source)
 
+    def sketch(name: str) -> Column:
+        figures = named(filled_rows=F.count(name), sketch=distinct_sketch(name))
+        return F.struct(*constants(column_name=name), *figures)
+
     def estimate(table: str) -> DataFrame:
-        columns = (
-            F.struct(
-                *named(column_name=F.lit(name), filled_rows=F.count(name), sketch=distinct_sketch(name))
-            )
-            for name in shop[table].columns
-        )
-        totals = shop[table].select(F.array(*columns).alias("columns"))
+        totals = shop[table].select(F.array(*map(sketch, shop[table].columns)).alias("columns"))
         return totals.select(*constants(table_name=table), F.inline("columns"))
 
     sketched = union_all(map(estimate, model.PROTECTED_TABLES))

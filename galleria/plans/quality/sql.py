@@ -230,3 +230,15 @@ SELECT id AS customer_id, tenant_id, person_id,
        count(*) OVER (PARTITION BY person_id) AS group_size
 FROM shop_customers JOIN labeled USING (id)
 """
+
+CLEAR_DANGLING_REFERENCES = f"""
+SELECT table_name, column_name, count(*) AS cleared_rows, count(DISTINCT missing_id) AS missing_ids
+FROM ({CHECK_FOREIGN_KEYS}) GROUP BY ALL
+"""
+
+MERGE_DUPLICATE_CUSTOMERS = f"""
+SELECT customer_id, tenant_id, person_id,
+       (SELECT count(*) FROM shop_addresses WHERE customer_id = g.customer_id) AS moved_addresses,
+       (SELECT count(*) FROM shop_orders WHERE customer_id = g.customer_id) AS moved_orders
+FROM ({CUSTOMER_IDENTITY_GROUPS}) g WHERE customer_id != person_id
+"""

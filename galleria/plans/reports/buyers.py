@@ -46,7 +46,7 @@ def monthly_tenant_revenue(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def customer_cohorts(spark: SparkSession, source: Source) -> DataFrame:
-    """Of the customers who first ordered from their tenant in a month, how many did in each later."""
+    """Of the customers who first ordered from their tenant in a month, how many return later."""
     shop = read_shop(spark, source)
     customer = ["customer_id", "tenant_id"]
     active_months = (

@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from galleria import model
 from galleria.operators.frames import union_all
 from galleria.plans.reports import tenants as reports
 from galleria.plans.tenancy.views import TenantSession
 from galleria.shop import Source, read_shop
-from galleria.sources.snapshot import Snapshot
 
 _TABLES = (model.TENANTS, model.LABELS, model.PRODUCTS, model.CUSTOMERS, model.ORDERS)
 
@@ -35,30 +33,10 @@ def tenant_demo_session(
     Each section is published in full; the result has one row per line, with the session's tenant.
     """
     shop = read_shop(spark, source)
-    snapshot = Snapshot.begin(spark, target, "tenant_demo_session", shop.inputs)
-    sections: dict[str, list[DataFrame]] = {section: [] for section in _LINES}
-
-    def show(section: str, report: DataFrame) -> None:
-        sections[section].append(report.withColumn("session_tenant_id", F.expr("get_current_tenant()")))
-
     with TenantSession(shop, _TABLES) as session:
-        show("tenants", reports.list_tenants(session.visible_shop()))
-        for tenant in (1, 2):
-            session.set_tenant(tenant)
-            visible = session.visible_shop()
-            show("customers", reports.first_customers(visible))
-            show("orders", reports.newest_orders(visible))
-            if tenant == 1:
-                show("products", reports.first_products(visible))
-        session.set_tenant(3)
-        with session.all_tenants():
-            show("revenue", reports.revenue_by_tenant(spark, session.visible_shop()))
-        session.set_tenant(1)
-        for section, table in {"customer_count": model.CUSTOMERS, "order_count": model.ORDERS}.items():
-            show(section, session.sql(f"SELECT 1 AS place, count(*) AS row_count FROM {table}"))
-
-    written = snapshot.write_all({name: union_all(parts) for name, parts in sections.items()})
-    snapshot.publish()
+        sections = _tour(session)
+    with shop.publishing(target, "tenant_demo_session") as snapshot:
+        written = snapshot.write_all({name: union_all(parts) for name, parts in sections.items()})
     return union_all(
         written[section].selectExpr(
             f"'{section}' AS section",
@@ -69,3 +47,36 @@ def tenant_demo_session(
         )
         for section, (row_id, figure) in _LINES.items()
     )
+
+
+def _tour(session: TenantSession) -> dict[str, list[DataFrame]]:
+    """Each section's reports, with the tenant that was current when they were asked for."""
+    sections: dict[str, list[DataFrame]] = {section: [] for section in _LINES}
+
+    def show(section: str, report: DataFrame) -> None:
+        sections[section].append(report.selectExpr("*", "get_current_tenant() session_tenant_id"))
+
+    def count(table: str) -> DataFrame:
+        return session.sql(f"SELECT 1 AS place, count(*) AS row_count FROM {table}")
+
+    show("tenants", reports.list_tenants(session.visible_shop()))
+
+    session.set_tenant(1)
+    first = session.visible_shop()
+    show("customers", reports.first_customers(first))
+    show("orders", reports.newest_orders(first))
+    show("products", reports.first_products(first))
+
+    session.set_tenant(2)
+    second = session.visible_shop()
+    show("customers", reports.first_customers(second))
+    show("orders", reports.newest_orders(second))
+
+    session.set_tenant(3)
+    with session.all_tenants():
+        show("revenue", reports.revenue_by_tenant(session.spark, session.visible_shop()))
+
+    session.set_tenant(1)
+    show("customer_count", count(model.CUSTOMERS))
+    show("order_count", count(model.ORDERS))
+    return sections

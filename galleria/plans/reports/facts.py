@@ -13,6 +13,7 @@ from galleria.sources import storage
 from galleria.sources.snapshot import Snapshot, find_snapshot, open_snapshot
 
 _FACTS = "order_line_facts"
+_FOLDERS = ("tenant_id", "order_month")
 
 
 def order_line_facts(
@@ -24,17 +25,15 @@ def order_line_facts(
     tenants' folders over from the last one, without touching them.
     """
     shop = read_shop(spark, source)
-    snapshot = Snapshot.begin(spark, target, _FACTS, shop.inputs, tenant=tenant)
     facts = _facts(shop).withColumn("order_month", F.trunc("order_date", "month"))
-    others = {}
-    if tenant is not None:
-        facts = facts.where(F.col("tenant_id") == tenant)
-        if target and (earlier := find_snapshot(spark, target)):
-            others = _tenant_folders(earlier)
-            others.pop(f"tenant_id={tenant}", None)
-    folders = ["tenant_id", "order_month"]
-    snapshot.write(_FACTS, facts.hint("rebalance", *folders), partition_by=folders)
-    snapshot.publish(unchanged=others)
+    with shop.publishing(target, _FACTS, tenant=tenant) as snapshot:
+        if tenant is not None:
+            facts = facts.where(F.col("tenant_id") == tenant)
+            if target and (earlier := find_snapshot(spark, target)):
+                snapshot.taken_over.update(_tenant_folders(earlier))
+                snapshot.taken_over.pop(f"tenant_id={tenant}", None)
+        # Rebalancing gives each folder few files, and splits a large one over many tasks.
+        snapshot.write(_FACTS, facts.hint("rebalance", *_FOLDERS), partition_by=_FOLDERS)
     return _read(snapshot).drop("order_month")
 
 
@@ -86,21 +85,17 @@ def _facts(shop: Shop) -> DataFrame:
     )
 
 
-def _taken_over(snapshot: Snapshot) -> dict[str, str]:
-    return {name: table for name, table in snapshot.locations.items() if name != _FACTS}
-
-
 def _tenant_folders(snapshot: Snapshot) -> dict[str, str]:
     """For each tenant's folder name, the written table that holds its current folder."""
     table = snapshot.location(_FACTS)
     own = storage.children(snapshot.spark, table, "tenant_id=*")
-    return {**_taken_over(snapshot), **dict.fromkeys(own, table)}
+    return {**snapshot.taken_over, **dict.fromkeys(own, table)}
 
 
 def _read(snapshot: Snapshot) -> DataFrame:
     own = snapshot[_FACTS]
     folders: dict[str, list[str]] = {}
-    for name, table in _taken_over(snapshot).items():
+    for name, table in snapshot.taken_over.items():
         folders.setdefault(table, []).append(f"{table}/{name}")
     others = (
         snapshot.spark.read.schema(own.schema).option("basePath", table).parquet(*paths)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from galleria import model
@@ -32,6 +32,21 @@ def sold_lines(shop: Shop) -> DataFrame:
     return splittable(shop.positions.join(goods, "article_id").join(orders, "order_id"))
 
 
+def purchases(shop: Shop) -> DataFrame:
+    """A row per position that links an existing customer to an existing product.
+
+    It has both their ids and tenants, and the order's timestamp.
+    """
+    goods = attach(shop.articles, "product_id", shop.products, "inner", owner_id="tenant_id")
+    goods = goods.selectExpr("id AS article_id", "product_id", "owner_id AS product_tenant_id")
+    orders = attach(shop.orders, "customer_id", shop.customers, "inner", owner_id="tenant_id")
+    orders = orders.selectExpr(
+        "id AS order_id", "customer_id", "owner_id AS customer_tenant_id", "order_timestamp"
+    )
+    lines = shop.positions.select("order_id", "article_id")
+    return lines.join(orders, "order_id").join(goods, "article_id")
+
+
 def _own_goods(shop: Shop) -> DataFrame:
     return sold_lines(shop).where("tenant_id = owner_id")
 
@@ -44,20 +59,45 @@ def _revenue() -> Column:
     return money_or_zero(F.sum("price")).alias("revenue")
 
 
-def _line_and_order_counts() -> list[Column]:
-    return named(line_count=F.count("*"), order_count=F.count_distinct("order_id"))
-
-
 def category_sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Tenants' sales of their own goods by category and gender, with subtotals and a total.
 
     ``detail`` is the number of columns grouped by, which tells a subtotal from a null category.
     """
+    shop = read_shop(spark, source)
     groups = ["tenant_id", "category", "gender"]
-    detail = (len(groups) - F.bit_count(F.grouping_id())).alias("detail")
-    totals = _own_goods(read_shop(spark, source)).rollup(*groups)
-    totals = totals.agg(detail, *_line_and_order_counts(), _units(), _revenue())
-    return totals.select("detail", *groups, "line_count", "order_count", "units", "revenue")
+    goods = with_owner(shop, model.ARTICLES, carry=["category", "gender"])
+    goods = goods.selectExpr("id AS article_id", "owner_id AS tenant_id", "category", "gender")
+    # With one row per order and group, distinct orders are counted by marking an order's first
+    # row and the first of each of its categories. No line is repeated for each level.
+    in_order = Window.partitionBy("order_id", "tenant_id").orderBy("category")
+    before = F.lag(F.struct("category")).over(in_order)
+    finest = (
+        shop.positions.join(goods, "article_id")
+        .groupBy("order_id", *groups)
+        .agg(*named(lines=F.count("*"), amount=F.sum("amount"), price=F.sum("price")))
+        .transform(attach, "order_id", shop.orders, "inner", seller_id="tenant_id")
+        .where("tenant_id = seller_id")
+        .withColumn("before", before)
+        .groupBy(*groups)
+        .agg(
+            *(F.sum(name).alias(name) for name in ("lines", "amount", "price")),
+            F.expr("count(*) AS orders_of_gender"),
+            F.expr("count_if(NOT before <=> struct(category)) AS orders_of_category"),
+            F.expr("count_if(before IS NULL) AS orders"),
+        )
+    )
+    totals = finest.rollup(*groups).agg(
+        (len(groups) - F.bit_count(F.grouping_id())).alias("detail"),
+        F.sum("lines").alias("line_count"),
+        *(F.sum(name).alias(name) for name in ("orders_of_gender", "orders_of_category", "orders")),
+        _units(),
+        _revenue(),
+    )
+    orders = "decode(detail, 3, orders_of_gender, 2, orders_of_category, orders)"
+    return totals.selectExpr(
+        "detail", *groups, "line_count", f"{orders} AS order_count", "units", "revenue"
+    )
 
 
 def top_products_per_tenant(spark: SparkSession, source: Source, count: int = 10) -> DataFrame:
@@ -77,7 +117,7 @@ def cross_tenant_sales(spark: SparkSession, source: Source) -> DataFrame:
         sold_lines(read_shop(spark, source))
         .where("tenant_id != owner_id")
         .groupBy(*named(seller_id="tenant_id", supplier_id="owner_id"))
-        .agg(*_line_and_order_counts(), _revenue())
+        .agg(*named(line_count=F.count("*"), order_count=F.count_distinct("order_id")), _revenue())
     )
     pair = "least(seller_id, supplier_id), greatest(seller_id, supplier_id)"
     reverse = f"sum(revenue) OVER (PARTITION BY {pair}) - revenue"

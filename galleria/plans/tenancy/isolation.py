@@ -11,7 +11,7 @@ from galleria.operators.joins import attach
 from galleria.plans.tenancy.scoping import of_listed_tenants, scope_shop, visible_to, with_owner
 from galleria.plans.tenancy.views import TenantSession
 from galleria.shop import Shop, Source, read_shop
-from galleria.sources.snapshot import CheckFailed, Snapshot
+from galleria.sources.snapshot import CheckFailed
 
 _ROW_COUNTS = {
     model.LABELS: "n_labels",
@@ -36,11 +36,10 @@ def isolation_test_suite(
     ``verdicts``, and then raises CheckFailed if a check did not pass.
     """
     shop = read_shop(spark, source)
-    snapshot = Snapshot.begin(spark, target, "isolation_test_suite", shop.inputs)
-    counts = snapshot.write("visible_rows", _count_per_context(shop))
-    failed = {"failed": F.collect_list(F.when(F.col("verdict") == "fail", F.col("check_name")))}
-    snapshot.write("verdicts", _verdicts(shop, counts), figures=failed)
-    snapshot.publish()
+    failed = F.collect_list(F.when(F.col("verdict") == "fail", F.col("check_name")))
+    with shop.publishing(target, "isolation_test_suite") as snapshot:
+        counts = snapshot.write("visible_rows", _count_per_context(shop))
+        snapshot.write("verdicts", _verdicts(shop, counts), figures={"failed": failed})
     if checks := snapshot.figures("verdicts")["failed"]:
         raise CheckFailed(f"Tenant isolation is broken: {', '.join(sorted(checks))}")
     return counts

@@ -9,68 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galleria import model
-from galleria.operators.frames import constants, named, union_all
+from galleria.operators.frames import constants, named, stacked, union_all
 from galleria.operators.graphs import follow_chains
 from galleria.operators.joins import attach
-from galleria.plans.tenancy.scoping import visible_to, with_owner
+from galleria.plans.tenancy.scoping import scope_shop
 from galleria.session import run_together
-from galleria.shop import Shop, Source, publish_shop, read_shop
+from galleria.shop import Shop, Source, read_shop
 from galleria.sources.scratch import materialize
-from galleria.sources.snapshot import CheckFailed, Snapshot, open_snapshot
-
-# Every table comes after those that point at it, but for the addresses' key to their customer.
-_CHILDREN_FIRST = (
-    model.POSITIONS,
-    model.STOCK,
-    model.ORDERS,
-    model.ARTICLES,
-    model.PRODUCTS,
-    model.LABELS,
-    model.CUSTOMERS,
-    model.ADDRESSES,
-)
-
-
-def export_tenant_folders(
-    spark: SparkSession, source: Source, target: str | None = None
-) -> DataFrame:
-    """Write each protected table in one folder per owner, and describe the folders as read back.
 
-    Rows without an owner get a folder too. The export is published only if every table's files
-    hold exactly as many rows as its source. ``read_tenant_export`` opens one tenant's part.
-    """
-    shop = read_shop(spark, source)
-    snapshot = Snapshot.begin(spark, target, "export_tenant_folders", shop.inputs)
-    owned = {table: with_owner(shop, table) for table in model.PROTECTED_TABLES}
-    shared = {table: shop[table] for table in model.SHARED_TABLES if table in shop}
-    written, _, source_sizes = run_together(
-        spark,
-        partial(snapshot.write_all, owned, partition_by=["owner_id"]),
-        partial(snapshot.write_all, shared),
-        _stacked(shop).groupBy("table_name").count().collect,
-    )
-    folders = snapshot.write(
-        "folders",
-        _stacked(written, "owner_id", "id")
-        .groupBy("table_name", "owner_id")
-        .agg(*named(row_count=F.count("*"), min_id=F.min("id"), max_id=F.max("id"))),
-    )
-    written_sizes = folders.groupBy("table_name").sum("row_count").collect()
-    if dict(written_sizes) != dict(source_sizes):
-        raise CheckFailed(f"Exported {dict(written_sizes)} rows of {dict(source_sizes)}")
-    snapshot.publish()
-    return folders
-
-
-def read_tenant_export(spark: SparkSession, export: str, tenant: int) -> Shop:
-    """One tenant's view of an export. It reads that tenant's folders only, and needs no joins."""
-    snapshot = open_snapshot(spark, export)
-    shared = {table: snapshot[table] for table in model.SHARED_TABLES if table in snapshot}
-    protected = {
-        table: snapshot[table].where(visible_to(tenant)).drop("owner_id")
-        for table in model.PROTECTED_TABLES
-    }
-    return Shop(spark, {**shared, **protected})
+# What names a row of any table.
+_ROW = ["table_name", "id"]
 
 
 def tenant_extract_closure(
@@ -81,18 +29,14 @@ def tenant_extract_closure(
     Returns each included row with its ``depth``: the fewest keys from an owned row to it.
     """
     shop = read_shop(spark, source)
-    snapshot = Snapshot.begin(spark, target, "tenant_extract_closure", shop.inputs, tenant=tenant)
 
     def closure() -> DataFrame:
-        owned = _owned_ids(shop, tenant).withColumn("depth", F.lit(0))
-        return reachable_rows(shop, owned)
-
-    included = snapshot.write("included_rows", closure, partition_by=["table_name"])
-    tables = {table: shop[table] for table in model.SHARED_TABLES if table in shop}
-    for table in model.PROTECTED_TABLES:
-        tables[table] = shop[table].join(_part(included, table), "id", "left_semi")
-    snapshot.write_all(tables)
-    snapshot.publish()
+        return reachable_rows(shop, _owned_rows(shop, tenant).withColumn("depth", F.lit(0)))
+
+    with shop.publishing(target, "tenant_extract_closure", tenant=tenant) as snapshot:
+        included = snapshot.write("included_rows", closure, partition_by=["table_name"])
+        shared = shop.only(model.SHARED_TABLES)
+        snapshot.write_all({**_joined_with(shop, included, "left_semi"), **shared})
     return included
 
 
@@ -105,25 +49,22 @@ def offboard_tenant(
     written row points at a deleted one.
     """
     shop = read_shop(spark, source)
-    snapshot = Snapshot.begin(spark, target, "offboard_tenant", shop.inputs, tenant=tenant)
-    outcomes = snapshot.write(
-        "outcomes", partial(_offboarding_outcomes, shop, tenant), partition_by=["table_name"]
-    )
-    deleted = outcomes.where("outcome = 'deleted'")
-    remaining = snapshot.write_all(_filtered(shop, deleted, "left_anti"))
-    orphaned = _pointed_at(remaining).join(deleted, ["table_name", "id"], "left_semi")
-    snapshot.require_empty("new_orphans", orphaned)
-    publish_shop(snapshot, shop)
+    with shop.next_version(target, "offboard_tenant", tenant=tenant) as snapshot:
+        outcomes = snapshot.write(
+            "outcomes", partial(_offboarding_outcomes, shop, tenant), partition_by=["table_name"]
+        )
+        deleted = outcomes.where("outcome = 'deleted'")
+        remaining = snapshot.write_all(_joined_with(shop, deleted, "left_anti"))
+        snapshot.require_empty("new_orphans", _pointed_at(deleted, remaining))
     return outcomes
 
 
 def _offboarding_outcomes(shop: Shop, tenant: int) -> DataFrame:
-    key = ["table_name", "id"]
-    owned = _owned_ids(shop, tenant)
-    needed = _pointed_at(_filtered(shop, owned, "left_anti")).join(owned, key, "left_semi")
+    owned = _owned_rows(shop, tenant)
+    needed = _pointed_at(owned, _joined_with(shop, owned, "left_anti"))
     starts = materialize(needed.withColumn("depth", F.lit(0)), partition_by=["table_name"])
     outcome = "if(depth IS NULL, 'deleted', 'kept') AS outcome"
-    return owned.join(reachable_rows(shop, starts), key, "left").selectExpr(*key, outcome)
+    return owned.join(reachable_rows(shop, starts), _ROW, "left").selectExpr(*_ROW, outcome)
 
 
 def reachable_rows(shop: Shop, starts: DataFrame) -> DataFrame:
@@ -141,16 +82,24 @@ def reachable_rows(shop: Shop, starts: DataFrame) -> DataFrame:
             for key in model.PROTECTED_KEYS
             if key.parent == table and key.child in reached
         )
-        return union_all([_part(starts, table), *steps]).where("id IS NOT NULL")
-
-    for table in _CHILDREN_FIRST:
-        if table == model.CUSTOMERS:
-            ids = _customers_in_reach(shop, arrivals(table), arrivals(model.ADDRESSES))
-        else:
-            ids = arrivals(table).groupBy("id").agg(F.min("depth").alias("depth"))
-        keys = [key.column for key in model.PROTECTED_KEYS if key.child == table]
-        reached[table] = materialize(ids.join(shop[table].select("id", *keys), "id"))
-    return _stacked(reached, "id", "depth")
+        ways = union_all([_part(starts, table), *steps]).where("id IS NOT NULL")
+        return ways.groupBy("id").agg(F.min("depth").alias("depth"))
+
+    def sweep(*tables: str) -> None:
+        for table in tables:
+            ids = arrivals(table)
+            if table == model.CUSTOMERS:
+                ids = _customers_in_reach(shop, ids, arrivals(model.ADDRESSES))
+            keys = [key.column for key in model.PROTECTED_KEYS if key.child == table]
+            reached[table] = materialize(ids.join(shop[table].select("id", *keys), "id"))
+
+    run_together(shop.spark, partial(sweep, model.POSITIONS), partial(sweep, model.STOCK))
+    run_together(
+        shop.spark,
+        partial(sweep, model.ARTICLES, model.PRODUCTS, model.LABELS),
+        partial(sweep, model.ORDERS, model.CUSTOMERS, model.ADDRESSES),
+    )
+    return stacked(reached, "id", "depth")
 
 
 def _customers_in_reach(shop: Shop, customers: DataFrame, addresses: DataFrame) -> DataFrame:
@@ -161,31 +110,26 @@ def _customers_in_reach(shop: Shop, customers: DataFrame, addresses: DataFrame)
     return follow_chains(starts, links.where("id != next_id").select("id", "next_id"), 2)
 
 
-def _stacked(tables: Mapping[str, DataFrame], *columns: str) -> DataFrame:
-    return union_all(
-        tables[table].select(*constants(table_name=table), *columns)
-        for table in model.PROTECTED_TABLES
-    )
+def _owned_rows(shop: Shop, tenant: int) -> DataFrame:
+    owned = scope_shop(shop, tenant).only(model.PROTECTED_TABLES)
+    return materialize(stacked(owned, "id"), partition_by=["table_name"])
 
 
-def _part(stacked: DataFrame, table: str) -> DataFrame:
-    return stacked.where(F.col("table_name") == table).drop("table_name")
+def _part(rows: DataFrame, table: str) -> DataFrame:
+    return rows.where(F.col("table_name") == table).drop("table_name")
 
 
-def _owned_ids(shop: Shop, tenant: int) -> DataFrame:
-    owned = {table: with_owner(shop, table) for table in model.PROTECTED_TABLES}
-    ids = _stacked(owned, "id", "owner_id").where(visible_to(tenant)).drop("owner_id")
-    return materialize(ids, partition_by=["table_name"])
+def _joined_with(shop: Shop, rows: DataFrame, how: str) -> dict[str, DataFrame]:
+    """Each protected table, narrowed by a semi or anti join to the named ``rows`` or the rest."""
+    return {name: shop[name].join(_part(rows, name), "id", how) for name in model.PROTECTED_TABLES}
 
 
-def _filtered(shop: Shop, ids: DataFrame, how: str) -> dict[str, DataFrame]:
-    return {name: shop[name].join(_part(ids, name), "id", how) for name in model.PROTECTED_TABLES}
-
-
-def _pointed_at(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The distinct ``(table_name, id)`` that the tables' foreign keys name."""
-    targets = union_all(
-        tables[key.child].select(*constants(table_name=key.parent), *named(id=key.column))
+def _pointed_at(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Those of the named ``rows`` that a foreign key in the tables points at."""
+    return union_all(
+        tables[key.child]
+        .select(*named(id=key.column))
+        .join(_part(rows, key.parent), "id", "left_semi")
+        .select(*constants(table_name=key.parent), "id")
         for key in model.PROTECTED_KEYS
-    )
-    return targets.where("id IS NOT NULL").distinct()
+    ).distinct()

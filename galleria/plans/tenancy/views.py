@@ -6,7 +6,6 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from galleria import model
 from galleria.operators.frames import constants, union_all
@@ -100,6 +99,16 @@ class TenantSession:
         self.close()
 
 
+def tenant_sql(
+    spark: SparkSession, source: Source, query: str, tenant: int | None = None
+) -> DataFrame:
+    """Run a SQL query on the shop's tables as one tenant sees them."""
+    with TenantSession(read_shop(spark, source)) as session:
+        if tenant is not None:
+            session.set_tenant(tenant)
+        return session.sql(query)
+
+
 def tenant_sql_views(
     spark: SparkSession,
     source: Source,

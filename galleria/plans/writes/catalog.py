@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +13,9 @@ from galleria.operators.frames import named
 from galleria.operators.joins import attach, splittable
 from galleria.operators.ordering import best_per_group, highest_id, number_rows
 from galleria.plans.tenancy.scoping import with_owner
-from galleria.plans.writes.statements import delete_rows, requests, update_rows
-from galleria.shop import Shop, Source, publish_shop, read_shop
+from galleria.plans.writes.policy import delete_rows, requests, update_rows
+from galleria.shop import Shop, Source, read_shop
 from galleria.sources.scratch import materialize
-from galleria.sources.snapshot import Snapshot
 
 
 def tenant_bulk_discount(
@@ -33,8 +34,6 @@ def tenant_bulk_discount(
     if not 0 < percent <= 100:
         raise ValueError(f"A discount is between 1 and 100 percent, not {percent}")
     shop = read_shop(spark, source)
-    settings = {"tenant": tenant, "category": category, "percent": percent}
-    snapshot = Snapshot.begin(spark, target, "tenant_bulk_discount", shop.inputs, **settings)
     price = F.col("original_price")
     articles = update_rows(
         shop,
@@ -47,14 +46,11 @@ def tenant_bulk_discount(
         },
         carry=["category"],
     )
-    written, hits = snapshot.write_all(
-        {
-            model.ARTICLES: articles.drop("outcome"),
-            "hits": articles.where("outcome = 'updated'").select("id"),
-        }
-    ).values()
-    publish_shop(snapshot, shop)
-    return attach(written, "id", hits, hit_id="id").selectExpr(
+    hits = articles.where("outcome = 'updated'").select("id")
+    settings = {"tenant": tenant, "category": category, "percent": percent}
+    with shop.next_version(target, "tenant_bulk_discount", **settings) as snapshot:
+        snapshot.write_all({model.ARTICLES: articles.drop("outcome"), "hits": hits})
+    return attach(snapshot[model.ARTICLES], "id", snapshot["hits"], hit_id="id").selectExpr(
         "id", "original_price", "reduced_price", "discount_in_percent", "hit_id IS NOT NULL AS hit"
     )
 
@@ -64,13 +60,12 @@ def tenant_purge_articles(
 ) -> DataFrame:
     """Delete a tenant's inactive articles; return each as deleted, or blocked by stock or sales."""
     shop = read_shop(spark, source)
-    snapshot = Snapshot.begin(spark, target, "tenant_purge_articles", shop.inputs, tenant=tenant)
     articles = delete_rows(shop, model.ARTICLES, tenant, where=~F.col("currently_active"))
     concerned = articles.where("outcome != 'untouched'").select("id", "product_id", "outcome")
-    outcomes = snapshot.write("outcomes", concerned)
-    deleted = outcomes.where("outcome = 'deleted'")
-    snapshot.write(model.ARTICLES, shop.articles.join(deleted, "id", "left_anti"))
-    publish_shop(snapshot, shop)
+    with shop.next_version(target, "tenant_purge_articles", tenant=tenant) as snapshot:
+        outcomes = snapshot.write("outcomes", concerned)
+        deleted = outcomes.where("outcome = 'deleted'")
+        snapshot.write(model.ARTICLES, shop.articles.join(deleted, "id", "left_anti"))
     return outcomes
 
 
@@ -81,7 +76,6 @@ def merge_stock_writes(spark: SparkSession, source: Source, target: str | None =
     counts. Merging the same requests again leaves the table as it is.
     """
     shop = read_shop(spark, source)
-    snapshot = Snapshot.begin(spark, target, "merge_stock_writes", shop.inputs)
     asked = requests(shop, "stock", "upsert", "delete").select(
         "write_id", "issued_at", "session_tenant_id", "op", "article_id", "quantity"
     )
@@ -92,16 +86,17 @@ def merge_stock_writes(spark: SparkSession, source: Source, target: str | None =
                 WHEN owner_id = session_tenant_id THEN 'accepted'
                 ELSE 'not_visible' END AS outcome""",
     )
-    changes, _ = snapshot.write_all(
-        {
-            "changes": lambda: _stock_changes(shop, judged.where("outcome = 'accepted'")),
-            "refused_requests": judged.where("outcome != 'accepted'").distinct(),
-        }
-    ).values()
-    untouched = shop.stock.join(changes, "id", "left_anti")
-    changed = changes.where("outcome != 'deleted'").drop("outcome")
-    stock = snapshot.write(model.STOCK, untouched.unionByName(changed))
-    publish_shop(snapshot, shop)
+    accepted, refused = judged.where("outcome = 'accepted'"), judged.where("outcome != 'accepted'")
+    with shop.next_version(target, "merge_stock_writes") as snapshot:
+        changes = snapshot.write_all(
+            {
+                "changes": partial(_stock_changes, shop, accepted),
+                "refused_requests": refused.distinct(),
+            }
+        )["changes"]
+        untouched = shop.stock.join(changes, "id", "left_anti")
+        changed = changes.where("outcome != 'deleted'").drop("outcome")
+        stock = snapshot.write(model.STOCK, untouched.unionByName(changed))
     return attach(stock, "id", changes, outcome="outcome").selectExpr(
         "id", "article_id", "stock_count", "nvl(outcome, 'untouched') AS outcome"
     )
@@ -110,8 +105,8 @@ def merge_stock_writes(spark: SparkSession, source: Source, target: str | None =
 def _stock_changes(shop: Shop, accepted: DataFrame) -> DataFrame:
     """The stock rows that the requests insert, update or delete, in their new state."""
     latest = best_per_group(accepted, ["article_id"], [F.desc("issued_at"), F.desc("write_id")])
-    matched = materialize(splittable(latest).join(shop.stock, "article_id", "inner"))
-    existing = matched.selectExpr(
+    latest = materialize(latest)
+    existing = latest.join(shop.stock, "article_id").selectExpr(
         "id",
         "article_id",
         "quantity AS stock_count",
@@ -120,7 +115,7 @@ def _stock_changes(shop: Shop, accepted: DataFrame) -> DataFrame:
         "if(op = 'delete', 'deleted', 'updated') AS outcome",
     )
     unstocked = latest.where("op = 'upsert'").join(
-        matched.select("article_id").distinct(), "article_id", "left_anti"
+        shop.stock.select("article_id").distinct(), "article_id", "left_anti"
     )
     new = unstocked.select(
         "article_id", *named(stock_count="quantity", created="issued_at", outcome=F.lit("inserted"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +11,9 @@ from galleria import model
 from galleria.functions.money import money_sum, selling_price, shipping_cost
 from galleria.operators.joins import attach
 from galleria.operators.ordering import highest_id, number_rows
-from galleria.plans.writes.statements import append_rows, requests
-from galleria.shop import Shop, Source, publish_shop, read_shop
+from galleria.plans.writes.policy import append_rows, requests
+from galleria.shop import Shop, Source, read_shop
 from galleria.sources.scratch import materialize
-from galleria.sources.snapshot import Snapshot
 
 
 def place_basket_orders(
@@ -28,41 +29,19 @@ def place_basket_orders(
     ``placed_orders`` and ``placed_lines`` have wider columns and always hold the exact figures.
     """
     shop = read_shop(spark, source)
-    snapshot = Snapshot.begin(spark, target, "place_basket_orders", shop.inputs)
-    lines = materialize(_priced_lines(shop))
-    baskets = _judge_baskets(shop, lines)
-
-    def number_headers() -> DataFrame:
-        accepted = baskets.where("reason IS NULL").drop("reason")
-        return number_rows(accepted, ["first_write_id"], "order_id", highest_id(shop.orders))
-
-    refused = baskets.where("reason IS NOT NULL").select("basket_ref", "first_write_id", "reason")
-    snapshot.write_all({"placed_orders": number_headers, "refused_baskets": refused})
-    headers = snapshot["placed_orders"]
-
-    def number_lines() -> DataFrame:
-        placed = lines.join(headers.select("basket_ref", "order_id", "created"), "basket_ref")
-        placed = placed.select("write_id", "order_id", "article_id", "amount", "price", "created")
-        return number_rows(placed, ["write_id"], "position_id", highest_id(shop.positions))
-
-    placed = snapshot.write("placed_lines", number_lines)
-    new_orders = headers.withColumns(
-        {"id": F.col("order_id"), "total": F.col("total").try_cast(model.MONEY)}
-    )
-    new_positions = placed.withColumns(
-        {
-            "id": F.col("position_id"),
-            "amount": F.col("amount").try_cast("smallint"),
-            "price": F.col("price").try_cast(model.MONEY),
-        }
-    )
-    snapshot.write_all(
-        {
-            model.ORDERS: append_rows(shop, model.ORDERS, new_orders, now=F.col("created")),
-            model.POSITIONS: append_rows(shop, model.POSITIONS, new_positions),
-        }
-    )
-    publish_shop(snapshot, shop)
+    with shop.next_version(target, "place_basket_orders") as snapshot:
+        lines = materialize(_priced_lines(shop))
+        baskets = materialize(_judge_baskets(shop, lines))
+        refused = baskets.where("reason IS NOT NULL")
+        headers = snapshot.write("placed_orders", partial(_number_headers, shop, baskets))
+        placed = snapshot.write("placed_lines", partial(_number_lines, shop, headers, lines))
+        snapshot.write_all(
+            {
+                model.ORDERS: _all_orders(shop, headers),
+                model.POSITIONS: _all_positions(shop, placed),
+                "refused_baskets": refused.select("basket_ref", "first_write_id", "reason"),
+            }
+        )
     return placed.join(headers, "order_id").select(
         "write_id",
         "position_id",
@@ -112,3 +91,28 @@ def _judge_baskets(shop: Shop, lines: DataFrame) -> DataFrame:
                 WHEN NOT owner_id <=> tenant_id THEN 'customer_not_visible'
                 WHEN lacks_article THEN 'missing_article' END AS reason""",
     )
+
+
+def _number_headers(shop: Shop, baskets: DataFrame) -> DataFrame:
+    accepted = baskets.where("reason IS NULL").drop("reason")
+    return number_rows(accepted, ["first_write_id"], "order_id", highest_id(shop.orders))
+
+
+def _number_lines(shop: Shop, headers: DataFrame, lines: DataFrame) -> DataFrame:
+    placed = lines.join(headers.select("basket_ref", "order_id", "created"), "basket_ref")
+    placed = placed.select("write_id", "order_id", "article_id", "amount", "price", "created")
+    return number_rows(placed, ["write_id"], "position_id", highest_id(shop.positions))
+
+
+def _all_orders(shop: Shop, headers: DataFrame) -> DataFrame:
+    stored = {"id": F.col("order_id"), "total": F.col("total").try_cast(model.MONEY)}
+    return append_rows(shop, model.ORDERS, headers.withColumns(stored), now=F.col("created"))
+
+
+def _all_positions(shop: Shop, placed: DataFrame) -> DataFrame:
+    stored = {
+        "id": F.col("position_id"),
+        "amount": F.col("amount").try_cast("smallint"),
+        "price": F.col("price").try_cast(model.MONEY),
+    }
+    return append_rows(shop, model.POSITIONS, placed.withColumns(stored))

@@ -6,6 +6,8 @@ of issued_at, then write_id, so neither changes a result.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +15,9 @@ from galleria import model
 from galleria.operators.frames import named
 from galleria.operators.joins import attach, splittable
 from galleria.operators.ordering import highest_id, number_rows, number_within, with_previous
-from galleria.plans.writes.statements import append_rows, count_children, judge_inserts, requests
-from galleria.shop import Shop, Source, publish_shop, read_shop
+from galleria.plans.writes.policy import append_rows, count_children, judge_inserts, requests
+from galleria.shop import Shop, Source, read_shop
 from galleria.sources.scratch import materialize
-from galleria.sources.snapshot import Snapshot
 
 _REQUEST = ("write_id", "issued_at", "session_tenant_id")
 _FIELDS = ("first_name", "last_name", "email")
@@ -31,7 +32,6 @@ def tenant_insert_customers(
     without a listed one, goes to ``refused_requests``.
     """
     shop = read_shop(spark, source)
-    snapshot = Snapshot.begin(spark, target, "tenant_insert_customers", shop.inputs)
     asked = requests(shop, "customer", "insert").select(*_REQUEST, "tenant_id", *_FIELDS)
     judged = judge_inserts(shop, model.CUSTOMERS, asked.distinct(), F.col("session_tenant_id"))
 
@@ -39,11 +39,12 @@ def tenant_insert_customers(
         accepted = judged.where("outcome = 'inserted'").withColumn("created", F.col("issued_at"))
         return number_rows(accepted, ["write_id"], "id", highest_id(shop.customers))
 
-    inserted, refused = snapshot.write_all(
-        {"accepted_requests": with_ids, "refused_requests": judged.where("outcome != 'inserted'")}
-    ).values()
-    snapshot.write(model.CUSTOMERS, append_rows(shop, model.CUSTOMERS, inserted))
-    publish_shop(snapshot, shop)
+    refusals = judged.where("outcome != 'inserted'")
+    with shop.next_version(target, "tenant_insert_customers") as snapshot:
+        inserted, refused = snapshot.write_all(
+            {"accepted_requests": with_ids, "refused_requests": refusals}
+        ).values()
+        snapshot.write(model.CUSTOMERS, append_rows(shop, model.CUSTOMERS, inserted))
     return inserted.unionByName(refused, allowMissingColumns=True).selectExpr(
         "write_id", "outcome", "id AS customer_id", "tenant_id", "email", "created"
     )
@@ -71,7 +72,6 @@ def tenant_update_customers(
     of the last accepted request that holds one, so a customer's requests are never sorted.
     """
     shop = read_shop(spark, source)
-    snapshot = Snapshot.begin(spark, target, "tenant_update_customers", shop.inputs)
     judged = splittable(judge_updates(shop))
     last = "max_by({0}, struct(issued_at, write_id)) FILTER (WHERE {0} IS NOT NULL) AS new_{0}"
     changes = (
@@ -83,14 +83,13 @@ def tenant_update_customers(
             F.count("*").alias("applied"),
         )
     )
-    changes, _ = snapshot.write_all(
-        {"changes": changes, "refused_requests": judged.where("outcome != 'accepted'")}
-    ).values()
-    updated = shop.customers.join(changes, "id", "left").withColumns(
-        {field: F.coalesce(f"new_{field}", field) for field in (*_FIELDS, "updated")}
-    )
-    customers = snapshot.write(model.CUSTOMERS, updated.select(*shop.customers.columns))
-    publish_shop(snapshot, shop)
+    refused = judged.where("outcome != 'accepted'")
+    with shop.next_version(target, "tenant_update_customers") as snapshot:
+        changes = snapshot.write_all({"changes": changes, "refused_requests": refused})["changes"]
+        updated = shop.customers.join(changes, "id", "left").withColumns(
+            {field: F.coalesce(f"new_{field}", field) for field in (*_FIELDS, "updated")}
+        )
+        customers = snapshot.write(model.CUSTOMERS, updated.select(*shop.customers.columns))
     return attach(customers, "id", changes, applied="applied").selectExpr(
         "id", *_FIELDS, "tenant_id", "updated", "nvl(applied, 0) AS applied"
     )
@@ -105,16 +104,15 @@ def tenant_delete_customers(
     address or order of any tenant names the customer.
     """
     shop = read_shop(spark, source)
-    snapshot = Snapshot.begin(spark, target, "tenant_delete_customers", shop.inputs)
-    outcomes = snapshot.write("outcomes", _judge_deletes(shop))
-    deleted = outcomes.where("outcome = 'deleted'").select(*named(id="customer_id"))
-    snapshot.write_all(
-        {
-            model.CUSTOMERS: shop.customers.join(deleted, "id", "left_anti"),
-            "refused_requests": outcomes.where("outcome != 'deleted'"),
-        }
-    )
-    publish_shop(snapshot, shop)
+    with shop.next_version(target, "tenant_delete_customers") as snapshot:
+        outcomes = snapshot.write("outcomes", _judge_deletes(shop))
+        deleted = outcomes.where("outcome = 'deleted'").select(*named(id="customer_id"))
+        snapshot.write_all(
+            {
+                model.CUSTOMERS: shop.customers.join(deleted, "id", "left_anti"),
+                "refused_requests": outcomes.where("outcome != 'deleted'"),
+            }
+        )
     return outcomes
 
 
@@ -152,10 +150,8 @@ def customer_email_history(
     Version 1 is the stored email. Each accepted update that changes it opens the next.
     """
     shop = read_shop(spark, source)
-    snapshot = Snapshot.begin(spark, target, "customer_email_history", shop.inputs)
-    history = snapshot.write("email_history", lambda: _email_versions(shop))
-    snapshot.publish()
-    return history
+    with shop.publishing(target, "customer_email_history") as snapshot:
+        return snapshot.write("email_history", partial(_email_versions, shop))
 
 
 def _email_versions(shop: Shop) -> DataFrame:

@@ -1,119 +1,115 @@
-"""Insert, update and delete under the tenant policy, for any protected table.
+"""One tenant's insert, update or delete on any protected table, applied whole or not at all.
 
-A tenant changes only rows that it sees, and a row that it writes must be one that it sees
-afterwards. These functions change nothing: they return rows with an ``outcome``, from which a
-job writes the next snapshot.
+Like a statement in a database, each fails if a single row breaks the tenant policy or a foreign
+key. It then raises CheckFailed, which says where the offending rows are listed, and publishes
+nothing. Conditions and assignments are Spark SQL.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galleria import model
-from galleria.operators.frames import named
-from galleria.operators.joins import attach
-from galleria.plans.tenancy.scoping import Tenant, visible_to, with_owner
-from galleria.shop import Shop
-
-
-def requests(shop: Shop, entity: str, *ops: str) -> DataFrame:
-    """The shop's write requests for an entity, as delivered: some of them more than once."""
-    chosen = shop.writes.where(F.col("entity") == entity)
-    return chosen.where(F.col("op").isin(*ops)) if ops else chosen
-
-
-def with_defaults(rows: DataFrame, table: str, now: Column | None = None) -> DataFrame:
-    """Rows in the table's declared shape. An omitted column takes its default; a null stays."""
-    now = F.current_timestamp() if now is None else now
-    defaults = {
-        "created": now,
-        "order_timestamp": now,
-        "active": F.lit(True),
-        "tenant_key": F.expr("uuid()"),
-    }
-    columns, given = model.COLUMNS[table], set(rows.columns)
-    omitted = {name: defaults.get(name, F.lit(None)) for name in columns if name not in given}
-    typed = (f"CAST({name} AS {data_type}) AS {name}" for name, data_type in columns.items())
-    return rows.withColumns(omitted).selectExpr(*typed)
-
-
-def append_rows(shop: Shop, table: str, rows: DataFrame, now: Column | None = None) -> DataFrame:
-    """The table followed by new rows, which bring their ids and take the defaults."""
-    return shop[table].unionByName(with_defaults(rows, table, now))
-
-
-def judge_inserts(shop: Shop, table: str, rows: DataFrame, tenant: Tenant) -> DataFrame:
-    """New rows with their ``outcome``: no_session, policy, unknown_tenant or inserted.
-
-    ``tenant`` may be a column, if the rows come from many sessions. A tenant_id has no default,
-    so a row that leaves it null fails the policy.
-    """
-    owned = with_owner(shop, table, rows)
-    outcome = (
-        F.when(F.lit(tenant).isNull(), "no_session")
-        .when(~visible_to(tenant), "policy")
-        .when(F.col("_listed").isNull(), "unknown_tenant")
-        .otherwise("inserted")
-    )
-    listed = attach(owned, "owner_id", shop.tenants, _listed="id")
-    return listed.select(*rows.columns, outcome.alias("outcome"))
-
-
-def update_rows(
-    shop: Shop,
+from galleria.operators.frames import union_all
+from galleria.operators.ordering import highest_id, number_rows
+from galleria.plans.quality.constraints import dangling_values
+from galleria.plans.writes.policy import delete_rows, judge_inserts, update_rows, with_defaults
+from galleria.shop import Shop, Source, read_shop
+from galleria.sources.scratch import materialize
+from galleria.sources.snapshot import Snapshot
+
+
+def tenant_insert(
+    spark: SparkSession,
+    source: Source,
     table: str,
-    tenant: Tenant,
-    where: Column,
-    changes: Mapping[str, Column],
-    carry: Sequence[str] = (),
+    rows: DataFrame | str,
+    tenant: int,
+    target: str | None = None,
 ) -> DataFrame:
-    """The whole table after an update, each row's ``outcome`` updated, refused or untouched.
+    """Insert rows, or those in a Parquet location, for a tenant; return them with their ids.
 
-    A change that would put a row out of the tenant's sight is refused. ``where`` and ``changes``
-    may use the columns of the owning row that ``carry`` names, as in ``with_owner``.
+    Ids continue the table's, and omitted columns take their defaults.
     """
-    columns = model.COLUMNS[table]
-    rows = with_owner(shop, table, carry=carry).select(
-        *columns,
-        (visible_to(tenant) & where).alias("_hit"),
-        F.struct(*named(**changes)).alias("_new"),
-        F.lit(True).alias("_allowed"),
-    )
-    link = model.OWNER_LINKS.get(table)
-    deciding = link.column if link else "tenant_id"
-    if deciding in changes:
-        moved = rows.withColumns({deciding: F.col("_new")[deciding], "_old": F.col(deciding)})
-        rows = with_owner(shop, table, moved).withColumns(
-            {deciding: F.col("_old"), "_allowed": visible_to(tenant)}
-        )
-    values = (
-        f"if(_hit AND _allowed, CAST(_new.{name} AS {data_type}), {name}) AS {name}"
-        if name in changes
-        else name
-        for name, data_type in columns.items()
-    )
-    outcome = "if(_hit, if(_allowed, 'updated', 'refused'), 'untouched') AS outcome"
-    return rows.selectExpr(*values, outcome)
-
-
-def count_children(shop: Shop, key: model.ForeignKey, into: str) -> DataFrame:
-    """Per parent ``id``, how many rows of any tenant point at it through the key."""
-    children = shop[key.child].select(*named(id=key.column)).where("id IS NOT NULL")
-    return children.groupBy("id").agg(F.count("*").alias(into))
-
-
-def delete_rows(shop: Shop, table: str, tenant: Tenant, where: Column) -> DataFrame:
-    """The whole table with each row's ``outcome`` of a delete: deleted, blocked or untouched.
-
-    Nothing cascades. A row is blocked while any row points at it, even one the tenant can't see.
-    """
-    rows = with_owner(shop, table).withColumn("_hit", visible_to(tenant) & where)
-    free = rows.where("_hit").select("id")
-    for key in model.PROTECTED_KEYS:
-        if key.parent == table:
-            free = free.join(count_children(shop, key, "children"), "id", "left_anti")
-    outcome = "if(_hit, if(_free IS NULL, 'blocked', 'deleted'), 'untouched') AS outcome"
-    return attach(rows, "id", free, _free="id").selectExpr(*model.COLUMNS[table], outcome)
+    shop = read_shop(spark, source)
+    location = rows if isinstance(rows, str) else None
+    rows = spark.read.parquet(location) if location else rows
+    _require_writable(table, rows.columns)
+    settings = {"table": table, "tenant": tenant}
+    with shop.next_version(target, "tenant_insert", location, **settings) as snapshot:
+
+        def with_ids() -> DataFrame:
+            arrival = rows.withColumn("id", F.monotonically_increasing_id())
+            complete = materialize(with_defaults(arrival, table, snapshot.now))
+            return number_rows(complete, ["id"], "id", highest_id(shop[table]))
+
+        new = snapshot.write("changed_rows", with_ids)
+        judged = judge_inserts(shop, table, new, tenant)
+        snapshot.require_empty("refused_rows", judged.where("outcome != 'inserted'"))
+        _require_parents(snapshot, shop, table, new, rows.columns)
+        snapshot.write(table, shop[table].unionByName(new))
+    return new
+
+
+def tenant_update(
+    spark: SparkSession,
+    source: Source,
+    table: str,
+    assignments: Sequence[str],
+    where: str,
+    tenant: int,
+    target: str | None = None,
+) -> DataFrame:
+    """Apply assignments such as ``stock_count = 0`` to a tenant's rows; return them as changed."""
+    shop = read_shop(spark, source)
+    sides = (assignment.partition("=") for assignment in assignments)
+    changes = {column.strip(): F.expr(value) for column, _, value in sides}
+    _require_writable(table, changes)
+    rows = update_rows(shop, table, tenant, F.expr(where), changes)
+    settings = {"table": table, "assignments": list(assignments), "where": where, "tenant": tenant}
+    with shop.next_version(target, "tenant_update", **settings) as snapshot:
+        hit = snapshot.write("changed_rows", rows.where("outcome != 'untouched'"))
+        snapshot.require_empty("refused_rows", hit.where("outcome = 'refused'"))
+        _require_parents(snapshot, shop, table, hit, changes)
+        untouched = shop[table].join(hit, "id", "left_anti")
+        snapshot.write(table, untouched.unionByName(hit.drop("outcome")))
+    return hit.drop("outcome")
+
+
+def tenant_delete(
+    spark: SparkSession,
+    source: Source,
+    table: str,
+    where: str,
+    tenant: int,
+    target: str | None = None,
+) -> DataFrame:
+    """Delete a tenant's rows that meet a condition, if nothing points at them; return them."""
+    shop = read_shop(spark, source)
+    _require_writable(table, [])
+    rows = delete_rows(shop, table, tenant, F.expr(where))
+    settings = {"table": table, "where": where, "tenant": tenant}
+    with shop.next_version(target, "tenant_delete", **settings) as snapshot:
+        hit = snapshot.write("changed_rows", rows.where("outcome != 'untouched'"))
+        snapshot.require_empty("refused_rows", hit.where("outcome = 'blocked'"))
+        snapshot.write(table, shop[table].join(hit, "id", "left_anti"))
+    return hit.drop("outcome")
+
+
+def _require_writable(table: str, columns: Iterable[str]) -> None:
+    if table not in model.PROTECTED_TABLES:
+        raise ValueError(f"Tenants write only to {', '.join(model.PROTECTED_TABLES)}")
+    if wrong := [name for name in columns if name == "id" or name not in model.COLUMNS[table]]:
+        raise ValueError(f"Cannot set {', '.join(wrong)} in {table}")
+
+
+def _require_parents(
+    snapshot: Snapshot, shop: Shop, table: str, rows: DataFrame, columns: Iterable[str]
+) -> None:
+    keys = [key for key in model.FOREIGN_KEYS if key.child == table and key.column in columns]
+    if keys:
+        findings = union_all(dangling_values(shop, key, rows) for key in keys)
+        snapshot.require_empty("dangling_references", findings)

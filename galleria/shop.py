@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 from operator import itemgetter
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galleria import model
 from galleria.sources import storage
-from galleria.sources.snapshot import Snapshot, find_snapshot
+from galleria.sources.snapshot import Snapshot, find_snapshot, publishing
+
+
+class MissingTable(KeyError):
+    """A job needs a table that the shop doesn't have."""
 
 
 class Shop(Mapping[str, DataFrame]):
@@ -30,31 +36,26 @@ class Shop(Mapping[str, DataFrame]):
 
     def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame | str]):
         self.spark = spark
-        self._tables = dict(tables)
         self.locations = {name: table for name, table in tables.items() if isinstance(table, str)}
+        self._given = dict(tables)
+        self._frames = {name: table for name, table in tables.items() if name not in self.locations}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._tables:
-            raise KeyError(f"The shop has no table {name}")
-        table = self._tables[name]
-        if isinstance(table, str):
-            table = self.spark.read.schema(model.schema_of(name)).parquet(table)
-            self._tables[name] = table
-        return table
+        if name not in self:
+            raise MissingTable(f"The shop has no table {name}")
+        if name not in self._frames:
+            reader = self.spark.read.schema(model.schema_of(name))
+            self._frames[name] = reader.parquet(self.locations[name])
+        return self._frames[name]
 
     def __contains__(self, name: object) -> bool:
-        return name in self._tables
+        return name in self._given
 
     def __iter__(self) -> Iterator[str]:
-        return iter(self._tables)
+        return iter(self._given)
 
     def __len__(self) -> int:
-        return len(self._tables)
-
-    @property
-    def inputs(self) -> list[str | None]:
-        """Each table's location, or None where it was given as a DataFrame."""
-        return [self.locations.get(name) for name in self]
+        return len(self._given)
 
     @property
     def dump(self) -> str | DataFrame:
@@ -76,14 +77,40 @@ class Shop(Mapping[str, DataFrame]):
 
     def replace(self, tables: Mapping[str, DataFrame | str]) -> Shop:
         """A shop with these tables added or exchanged."""
-        return Shop(self.spark, {**self._tables, **self.locations, **tables})
+        return Shop(self.spark, {**self._given, **tables})
+
+    def only(self, names: Iterable[str]) -> Shop:
+        """A shop with those of the named tables that this one has, in the order named."""
+        return Shop(self.spark, {name: self._given[name] for name in names if name in self})
+
+    def publishing(
+        self, target: str | None, job: str, *inputs: str | None, **settings: Any
+    ) -> AbstractContextManager[Snapshot]:
+        """A snapshot for the outputs of a job that reads this shop and any further ``inputs``."""
+        own_inputs = map(self.locations.get, self)
+        return publishing(self.spark, target, job, *own_inputs, *inputs, **settings)
+
+    @contextmanager
+    def next_version(
+        self, target: str | None, job: str, *inputs: str | None, **settings: Any
+    ) -> Iterator[Snapshot]:
+        """Like ``publishing``, for a job that changes the shop, which is published whole.
+
+        Stored tables that the job doesn't write are taken over where they lie, not copied.
+        """
+        with self.publishing(target, job, *inputs, **settings) as snapshot:
+            yield snapshot
+            rest = [name for name in model.SHOP_TABLES if name in self and name not in snapshot]
+            stored = {name: self.locations[name] for name in rest if name in self.locations}
+            snapshot.taken_over.update(stored)
+            snapshot.write_all({name: self[name] for name in rest if name not in stored})
 
 
 Source = str | Shop
 
 
 def read_shop(spark: SparkSession, source: Source) -> Shop:
-    """Open a folder of ``<table>.parquet`` files or the target of a job; pass a Shop through.
+    """Open the target of a job or a folder of ``<table>.parquet`` files; pass a Shop through.
 
     This is unscoped access to all tenants' rows. Tables of a single-tenant shop, which have
     no tenant_id column, read as unassigned.
@@ -91,18 +118,12 @@ def read_shop(spark: SparkSession, source: Source) -> Shop:
     if isinstance(source, Shop):
         return source
     folder = storage.absolute(spark, str(source))
-    files = storage.children(spark, folder, "shop_*.parquet")
-    locations = {name.removesuffix(".parquet"): f"{folder}/{name}" for name in files}
-    if not locations and (snapshot := find_snapshot(spark, folder)):
+    if snapshot := find_snapshot(spark, folder):
         locations = snapshot.locations
+    else:
+        files = storage.children(spark, folder, model.TABLE_FILES)
+        locations = {name.removesuffix(".parquet"): f"{folder}/{name}" for name in files}
     tables = {name: location for name, location in locations.items() if name in model.COLUMNS}
     if not tables:
-        raise FileNotFoundError(f"{source} holds neither shop tables nor a published snapshot")
+        raise FileNotFoundError(f"{source} holds neither shop tables nor a published shop")
     return Shop(spark, tables)
-
-
-def publish_shop(snapshot: Snapshot, source: Shop) -> None:
-    """Publish a whole shop: tables that the job didn't write are the source's, not copied."""
-    rest = [name for name in model.SHOP_TABLES if name in source and name not in snapshot]
-    snapshot.write_all({name: source[name] for name in rest if name not in source.locations})
-    snapshot.publish({name: source.locations[name] for name in rest if name in source.locations})

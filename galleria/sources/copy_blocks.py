@@ -6,62 +6,71 @@ so neither a file nor a block has to fit into one task.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from galleria.sources.dump_layout import DUMP_TABLES, TABLE_NAME_PATTERN, header_layout_sql
 from galleria.sources.scratch import materialize_and_measure
+from galleria.sources.text_lines import Dump, read_dump_lines
 
 TERMINATOR = "\\."
 
-# A line is compared with all blocks of its file while no file has more than a few. Beyond
-# that, it is compared only with the blocks that touch its stretch of the file.
-_FEW_BLOCKS = 64
-_LINES_PER_STRETCH = 256
-
 
+@dataclass(frozen=True)
 class CopyBlocks:
-    """The blocks of a dump's ``lines``.
+    """A dump's ``lines`` and an ``index`` of its blocks.
 
-    ``index`` has a row per block: file_name, header_line, last_line, table_name, column_list,
-    is_terminated, and the ``types`` and ``places`` of ``header_layout_sql``. ``tables`` are the
-    shop's tables that some header names.
+    The index has file_name, header_line, last_line, table_name, column_list, is_terminated, and
+    the ``types`` and ``places`` of ``header_layout_sql``. ``tables`` are the dumped shop tables
+    that some header names, and ``mean_length`` is the number of lines in an average block.
     """
 
-    def __init__(self, lines: DataFrame):
-        self.lines = lines
-        name = F.col("table_name")
-        index, figures = materialize_and_measure(
-            _index_blocks(lines),
-            most=F.max("block_no"),
-            tables=F.collect_set(F.when(name.isin(*DUMP_TABLES), name)),
-        )
-        self.index = index.drop("block_no")
-        self.tables = frozenset(figures["tables"])
-        self._crowded = (figures["most"] or 0) > _FEW_BLOCKS
+    lines: DataFrame
+    index: DataFrame
+    tables: frozenset[str]
+    mean_length: int
 
-    def data_lines(self, tables: Iterable[str] | None = None) -> DataFrame:
-        """The data lines of the given dumped tables, or of all, each with its block's columns."""
-        blocks = self.index
-        if tables is not None:
-            blocks = blocks.where(F.col("table_name").isin(*tables))
-        return self._join(self.lines, blocks, "inner")
+    def of(self, *tables: str) -> CopyBlocks:
+        """Only the blocks of these dumped tables."""
+        index = self.index.where(F.col("table_name").isin(*tables))
+        return replace(self, index=index, tables=self.tables.intersection(tables))
+
+    def data_lines(self, **per_block: Column) -> DataFrame:
+        """The data lines, each with its block's index columns and any further ``per_block``."""
+        return self._join(self.lines, self.index.withColumns(per_block), "inner")
 
     def outside(self, condition: Column) -> DataFrame:
         """The lines that meet a condition and are not data lines."""
         return self._join(self.lines.where(condition), self.index, "left_anti")
 
     def _join(self, lines: DataFrame, blocks: DataFrame, how: str) -> DataFrame:
-        blocks = blocks.withColumnRenamed("file_name", "_file")
-        inside = "file_name = _file AND line_no > header_line AND line_no <= last_line"
-        if self._crowded:
-            size = _LINES_PER_STRETCH
-            stretches = f"explode(sequence(header_line DIV {size}, last_line DIV {size}))"
-            blocks = blocks.withColumn("_stretch", F.expr(stretches)).hint("merge")
-            inside += f" AND line_no DIV {size} = _stretch"
-        return lines.join(blocks, F.expr(inside), how).drop("_file", "_stretch")
+        """A range join, as an equi-join on stretches of a file as long as an average block.
+
+        On average a block then touches two stretches, and a line is compared with two blocks.
+        """
+        length = self.mean_length
+        stretches = blocks.withColumnRenamed("file_name", "_file").selectExpr(
+            "*", f"explode(sequence(header_line DIV {length}, last_line DIV {length})) AS _stretch"
+        )
+        inside = F.expr(
+            f"file_name = _file AND line_no DIV {length} = _stretch"
+            " AND line_no > header_line AND line_no <= last_line"
+        )
+        return lines.join(stretches, inside, how).drop("_file", "_stretch")
+
+
+def read_blocks(spark: SparkSession, dump: Dump) -> CopyBlocks:
+    """Index a dump's blocks in one pass over its lines."""
+    lines = read_dump_lines(spark, dump)
+    name = F.col("table_name")
+    index, figures = materialize_and_measure(
+        _index_blocks(lines),
+        mean_length=F.ceil(F.avg(F.col("last_line") - F.col("header_line") + 1)),
+        tables=F.collect_set(F.when(name.isin(*DUMP_TABLES), name)),
+    )
+    return CopyBlocks(lines, index, frozenset(figures["tables"]), figures["mean_length"] or 1)
 
 
 def _index_blocks(lines: DataFrame) -> DataFrame:
@@ -90,5 +99,4 @@ def _index_blocks(lines: DataFrame) -> DataFrame:
         F.translate(quoted_name, '"', "").alias("table_name"),
         F.get(F.regexp_extract_all("marker", F.lit(r"(?s)\((.*)\)")), 0).alias("column_list"),
         "is_terminated",
-        F.row_number().over(in_order).alias("block_no"),
     ).selectExpr("*", *header_layout_sql("table_name", "column_list"))

@@ -6,41 +6,55 @@ columns are ordered and spelled from file to file.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from galleria import model
-from galleria.functions.copy_text import NULL_FIELD, decode_sql, is_valid_sql
+from galleria.functions.copy_text import NULL_FIELD, decode_sql, is_safe_line_sql, is_valid_sql
+from galleria.operators.frames import named
+from galleria.operators.joins import splittable
 from galleria.sources.copy_blocks import CopyBlocks
 from galleria.sources.dump_layout import DUMP_TABLES, header_names_sql
 from galleria.sources.scratch import materialize
+from galleria.sources.text_lines import LINE_KEY
 
 FIELDS_SQL = r"split(line_text, '\t', -1)"
-ID_FIELD_SQL = "get(fields, places[0] - 1)"
-REFUSAL_COLUMNS = ("file_name", "line_no", "table_name", "reason", "column_name", "line_text")
+WIDTH_SQL = r"(octet_length(line_text) - octet_length(replace(line_text, '\t')) + 1)"
+ID_FIELD_SQL = r"substring_index(substring_index(line_text, '\t', places[0]), '\t', -1)"
 
+REFUSAL_COLUMNS = {
+    "file_name": "string",
+    "line_no": "bigint",
+    "table_name": "string",
+    "reason": "string",
+    "column_name": "string",
+    "line_text": "string",
+}
 
-def check_lines(blocks: CopyBlocks, tables: Iterable[str]) -> DataFrame:
-    """The tables' data lines, each with an ``id`` if it is valid and a ``reason`` if not.
+_LAYOUTS_WITH_SHORTCUT = 48
+
+
+def check_lines(blocks: CopyBlocks) -> DataFrame:
+    """The blocks' data lines, each with an ``id`` if it is valid and a ``reason`` if not.
 
     The reason is the first of field_count, bad_value and null_id that applies. For bad_value,
     ``column_name`` is the leftmost bad column.
     """
     is_bad = f"field != {NULL_FIELD} AND NOT {is_valid_sql('field', 'code')}"
-    first_bad = f"int(array_position(zip_with(fields, types, (field, code) -> {is_bad}), true))"
+    bad_fields = f"zip_with({FIELDS_SQL}, types, (field, code) -> {is_bad})"
     return (
-        blocks.data_lines(tables)
-        .selectExpr("*", f"{FIELDS_SQL} AS fields")
+        _mark_safe_lines(blocks)
         .selectExpr(
             "*",
-            f"if(size(fields) = size(types), {first_bad}, NULL) AS first_bad",
             f"try_cast({ID_FIELD_SQL} AS bigint) AS id",
+            f"""CASE WHEN is_safe THEN 0
+                     WHEN {WIDTH_SQL} = size(types) THEN int(array_position({bad_fields}, true))
+                END AS first_bad""",
         )
         .selectExpr(
-            "file_name",
-            "line_no",
+            *LINE_KEY,
             "table_name",
             "if(first_bad = 0, id, NULL) AS id",
             """CASE WHEN first_bad IS NULL THEN 'field_count'
@@ -54,28 +68,52 @@ def check_lines(blocks: CopyBlocks, tables: Iterable[str]) -> DataFrame:
     )
 
 
-def store_checked_lines(blocks: CopyBlocks, tables: Iterable[str]) -> DataFrame:
+def _mark_safe_lines(blocks: CopyBlocks) -> DataFrame:
+    """The data lines, with ``is_safe`` where one match of the whole line shows that it is valid.
+
+    That takes a third of the time of checking field by field, which is left for the rest:
+    unusual values, and the lines of all but the commonest layouts.
+    """
+    commonest = (
+        blocks.index.where("size(types) > 0")
+        .groupBy("types")
+        .agg(F.sum(F.col("last_line") - F.col("header_line")).alias("lines"))
+        .orderBy(F.desc("lines"))
+    )
+    layouts = [row["types"] for row in commonest.take(_LAYOUTS_WITH_SHORTCUT)]
+    if not layouts:
+        return blocks.data_lines(is_safe=F.lit(False))
+    listed = ", ".join(f"array({', '.join(map(str, codes))})" for codes in layouts)
+    matches = " ".join(
+        f"WHEN {number} THEN {is_safe_line_sql('line_text', codes)}"
+        for number, codes in enumerate(layouts, 1)
+    )
+    lines = blocks.data_lines(layout=F.expr(f"array_position(array({listed}), types)"))
+    return lines.withColumn("is_safe", F.expr(f"CASE layout {matches} END"))
+
+
+def store_checked_lines(blocks: CopyBlocks) -> DataFrame:
     """``check_lines`` stored by table, so that loading a table reads only its own lines."""
-    return materialize(check_lines(blocks, tables), partition_by=["table_name"])
+    several = len(blocks.tables) > 1
+    return materialize(check_lines(blocks), partition_by=["table_name"] if several else [])
 
 
-def refuse_repeated_ids(checked: DataFrame) -> DataFrame:
-    """Give the reason repeated_id to all but the first valid line of each table and id.
+def refuse_repeated_ids(checked: DataFrame, keep_last: bool = False) -> DataFrame:
+    """Give the reason repeated_id to all but the first, or last, valid line of a table and id.
 
-    Only ids and line numbers are shuffled to find the repeats. The lines stay where they are
-    as long as the repeated ids are few enough to be broadcast.
+    Adds ``versions``, the number of such lines. ``checked`` is read several times, but only its
+    ids are shuffled: the lines stay where they are while the repeated ids fit a broadcast.
     """
-    line = F.struct("file_name", "line_no")
-    repeats = (
-        checked.where("id IS NOT NULL")
-        .groupBy("table_name", "id")
-        .agg(F.min(line).alias("first_line"), F.count("*").alias("copies"))
-        .where("copies > 1")
-        .drop("copies")
+    key, line = ["table_name", "id"], F.struct(*LINE_KEY)
+    repeated = materialize(checked.where("id IS NOT NULL").groupBy(*key).count().where("count > 1"))
+    winners = (
+        splittable(checked.join(repeated, key, "left_semi"))
+        .groupBy(*key)
+        .agg(*named(winner=F.max(line) if keep_last else F.min(line), versions=F.count("*")))
     )
-    reason = F.when(line > F.col("first_line"), "repeated_id").otherwise(F.col("reason"))
-    marked = checked.join(materialize(repeats), ["table_name", "id"], "left")
-    return marked.withColumn("reason", reason).drop("first_line")
+    reason = F.when(line != F.col("winner"), "repeated_id").otherwise(F.col("reason"))
+    marked = checked.join(materialize(winners), key, "left").withColumn("reason", reason)
+    return marked.drop("winner").fillna(1, ["versions"])
 
 
 def refused_lines(checked: DataFrame) -> DataFrame:

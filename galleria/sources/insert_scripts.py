@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galleria import model
@@ -16,6 +16,7 @@ from galleria.sources.dump_layout import (
     header_names_sql,
 )
 from galleria.sources.scratch import materialize
+from galleria.sources.text_lines import LINE_KEY
 
 _HEADER = rf"\AINSERT INTO\s+{TABLE_NAME_PATTERN}\s*\(([^()]*)\)(?:\s+VALUES)?\s*\z"
 # Possessive quantifiers keep the matcher's stack flat on texts of any length.
@@ -53,8 +54,7 @@ def read_tuples(lines: DataFrame, tables: Iterable[str] | None = None) -> DataFr
             "try_cast(get(contents, places[0] - 1) AS bigint) AS id",
         )
         .selectExpr(
-            "file_name",
-            "line_no",
+            *LINE_KEY,
             "table_name",
             "if(first_bad = 0, id, NULL) AS id",
             """CASE WHEN literals IS NULL THEN 'malformed'
@@ -84,21 +84,16 @@ def _scripts(lines: DataFrame) -> DataFrame:
     )
 
 
-def type_tuples(
-    tuples: DataFrame, dumped_table: str, loaded_at_micros: int, keep: Sequence[str] = ()
-) -> DataFrame:
-    """The accepted tuples of one table as its declared columns, after those in ``keep``.
+def type_tuples(tuples: DataFrame, dumped_table: str, now: Column) -> DataFrame:
+    """The accepted tuples of one table as file_name, line_no and the table's declared columns.
 
-    An omitted ``created`` is the load time. Other omitted columns are null, the id too.
+    An omitted ``created`` is ``now``. Other omitted columns are null, the id too.
     """
-    columns = model.COLUMNS[DUMP_TABLES[dumped_table]]
     values = []
-    for number, (column, data_type) in enumerate(columns.items()):
-        value = text = f"get(contents, places[{number}] - 1)"
-        if data_type != "string":
-            value = f"CASE WHEN {text} IS NOT NULL THEN {parse_sql(text, data_type)} END"
+    for number, (column, data_type) in enumerate(model.COLUMNS[DUMP_TABLES[dumped_table]].items()):
+        value = F.expr(parse_sql(f"get(contents, places[{number}] - 1)", data_type))
         if column == "created":
-            value = f"if(places[{number}] = 0, timestamp_micros({loaded_at_micros}), {value})"
-        values.append(f"{value} AS {column}")
+            value = F.when(F.col("places")[number] == 0, now).otherwise(value)
+        values.append(value.alias(column))
     accepted = tuples.where(f"table_name = '{dumped_table}' AND reason IS NULL")
-    return accepted.selectExpr(*keep, *values)
+    return accepted.select(*LINE_KEY, *values)

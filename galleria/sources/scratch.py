@@ -2,19 +2,26 @@
 
 A stored intermediate survives the loss of any executor, is computed once however often it is
 read, and has a known size, which is what lets Spark decide whether it may be broadcast.
+
+Each table gets a new folder with a random name. It is removed when the enclosing
+``temporary_tables`` block ends, or else when the application does.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from galleria.sources import storage
 
+_tables_of_block: ContextVar[list[str] | None] = ContextVar("tables_of_block", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -34,15 +41,40 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/galleria-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that were materialized inside the block once it ends."""
+    made: list[str] = []
+    outer = _tables_of_block.set(made)
+    try:
+        yield
+    finally:
+        _tables_of_block.reset(outer)
+        for location in made:
+            file_system, path = storage.locate(spark, location)
+            file_system.delete(path, True)
+
+
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``rows`` and return them without their lineage."""
     location = new_folder(rows.sparkSession, "table")
-    rows.write.parquet(location, partitionBy=list(partition_by) or None)
-    return storage.read_table(rows.sparkSession, location, rows.schema)
+    rows.write.parquet(location, mode="errorifexists", partitionBy=list(partition_by) or None)
+    return _read_back(rows, location)
 
 
 def materialize_and_measure(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like ``materialize``; also returns ``rows`` and the ``figures``, from the same pass."""
+    """Like ``materialize``; the same pass counts the ``rows`` and computes the ``figures``."""
     location = new_folder(rows.sparkSession, "table")
     measured = storage.write_table(rows, location, figures=figures)
-    return storage.read_table(rows.sparkSession, location, rows.schema), measured
+    return _read_back(rows, location), measured
+
+
+def _read_back(rows: DataFrame, location: str) -> DataFrame:
+    """Open a table that was just written, and note it for removal."""
+    made = _tables_of_block.get()
+    if made is None:
+        file_system, path = storage.locate(rows.sparkSession, location)
+        file_system.deleteOnExit(path)
+    else:
+        made.append(location)
+    return storage.read_table(rows.sparkSession, location, rows.schema)

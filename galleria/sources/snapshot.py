@@ -9,14 +9,16 @@ Each run writes a numbered folder below its target::
 
 Readers take the highest published version, so a rerun replaces the earlier outputs without
 deleting files that someone may be reading. A run that finds an unpublished version of the
-same job, settings and inputs continues it and skips the outputs that were finished.
+same job, settings and inputs continues it and skips the outputs that were finished. A target
+takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from functools import partial
 from typing import Any
@@ -24,12 +26,14 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from galleria.functions.dates import instant
 from galleria.session import run_together
 from galleria.sources import scratch, storage
 
 Rows = DataFrame | Callable[[], DataFrame]
 
 _RUN = "_run.json"
+_FINISHED = "_finished"
 _MANIFEST = "_manifest.json"
 _VERSIONS = "v" + "[0-9]" * 6
 
@@ -41,72 +45,35 @@ class CheckFailed(RuntimeError):
 
 
 class Snapshot:
-    """One version below a target folder; ``snapshot[name]`` reads a finished table."""
+    """One version below a target folder; ``snapshot[name]`` reads a finished table.
 
-    def __init__(
-        self, spark: SparkSession, folder: str, run: dict[str, Any], outputs: dict[str, dict]
-    ):
+    ``taken_over`` locates what belongs to this version but was not copied into it.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, run: Mapping[str, Any]):
         self.spark = spark
         self.folder = folder
+        self.started_at = datetime.fromisoformat(run["started_at"])
+        self.taken_over: dict[str, str] = dict(run.get("taken_over", {}))
+        self._outputs: dict[str, dict[str, Any]] = dict(run.get("outputs", {}))
         self._run = run
-        self._outputs = outputs
-
-    @classmethod
-    def begin(
-        cls,
-        spark: SparkSession,
-        target: str | None,
-        job: str,
-        inputs: Iterable[str | None],
-        **settings: Any,
-    ) -> Snapshot:
-        """Continue the stopped run of this job, or start the target's next version.
-
-        ``inputs`` are the locations that the job reads. None stands for a DataFrame, which
-        cannot be recognized again, so that such a run always starts afresh. Without a target
-        the outputs go to a new scratch folder.
-        """
-        run = {"job": job, "settings": {name: repr(value) for name, value in settings.items()}}
-        number = 1
-        if target is None:
-            target = scratch.new_folder(spark, job)
-        else:
-            target, inputs = storage.absolute(spark, target), list(inputs)
-            if None not in inputs:
-                run["inputs"] = {place: storage.fingerprint(spark, place) for place in inputs}
-            if versions := storage.children(spark, target, _VERSIONS):
-                if stopped := cls._stopped_run(spark, f"{target}/{versions[-1]}", run):
-                    return stopped
-                number = int(versions[-1][1:]) + 1
-        folder = f"{target}/v{number:06d}"
-        run["started_at"] = datetime.now(timezone.utc).isoformat()
-        storage.write_record(spark, f"{folder}/{_RUN}", run)
-        return cls(spark, folder, run, {})
-
-    @classmethod
-    def _stopped_run(cls, spark: SparkSession, folder: str, run: dict) -> Snapshot | None:
-        if "inputs" not in run or storage.children(spark, folder, "_*.json") != [_RUN]:
-            return None
-        earlier = storage.read_record(spark, f"{folder}/{_RUN}")
-        if any(earlier.get(part) != value for part, value in run.items()):
-            return None
-        finished = {
-            name.removesuffix(".json"): storage.read_record(spark, f"{folder}/_finished/{name}")
-            for name in storage.children(spark, f"{folder}/_finished", "*.json")
-        }
-        _log.info("Resuming %s with %d finished outputs", folder, len(finished))
-        return cls(spark, folder, earlier, finished)
+
+    def __contains__(self, name: str) -> bool:
+        return name in self._outputs
+
+    def __getitem__(self, name: str) -> DataFrame:
+        schema = StructType.fromJson(self._outputs[name]["schema"])
+        return storage.read_table(self.spark, self.location(name), schema)
 
     @property
-    def started_at(self) -> datetime:
-        """When the run first started: its one creation time, kept across restarts."""
-        return datetime.fromisoformat(self._run["started_at"])
+    def now(self) -> Column:
+        """The one creation time of the run's new rows. A resumed run keeps it."""
+        return instant(self.started_at)
 
     @property
     def locations(self) -> dict[str, str]:
-        """Where each output lies, tables taken over unchanged from the source included."""
-        written = {name: self.location(name) for name in list(self._outputs)}
-        return {**self._run.get("unchanged", {}), **written}
+        """Where each output lies, those taken over included."""
+        return {**self.taken_over, **{name: self.location(name) for name in list(self._outputs)}}
 
     def location(self, name: str) -> str:
         """Where a finished output lies."""
@@ -116,13 +83,6 @@ class Snapshot:
         """What was measured while an output was written; ``rows`` is its row count."""
         return self._outputs[name]["figures"]
 
-    def __contains__(self, name: str) -> bool:
-        return name in self._outputs
-
-    def __getitem__(self, name: str) -> DataFrame:
-        schema = StructType.fromJson(self._outputs[name]["schema"])
-        return storage.read_table(self.spark, self.location(name), schema)
-
     def produce(self, name: str, write: Callable[[str], dict[str, Any]]) -> None:
         """Unless the output is finished, call ``write(location)`` and record what it returns."""
         if name in self:
@@ -131,9 +91,9 @@ class Snapshot:
         if storage.exists(self.spark, f"{self.folder}/{folder}"):
             folder = f"{name}-{uuid.uuid4().hex[:8]}"
         record = {"folder": folder, **write(f"{self.folder}/{folder}")}
-        storage.write_record(self.spark, f"{self.folder}/_finished/{name}.json", record)
+        storage.write_record(self.spark, f"{self.folder}/{_FINISHED}/{name}.json", record)
         self._outputs[name] = record
-        _log.info("Wrote %s: %s", self.location(name), record.get("figures"))
+        _log.info("Wrote %s: %s", self.location(name), record["figures"])
 
     def write(
         self,
@@ -166,22 +126,67 @@ class Snapshot:
         if count := self.figures(name)["rows"]:
             raise CheckFailed(f"{count} findings in {self.location(name)}")
 
-    def publish(self, unchanged: Mapping[str, str] | None = None) -> None:
-        """Make this the version that readers see; ``unchanged`` locates tables it didn't copy."""
-        self._run = {**self._run, "unchanged": dict(unchanged or {})}
-        manifest = {**self._run, "outputs": self._outputs}
+    def publish(self) -> None:
+        """Make this the version that readers see."""
+        manifest = {**self._run, "taken_over": self.taken_over, "outputs": self._outputs}
         storage.write_record(self.spark, f"{self.folder}/{_MANIFEST}", manifest)
         _log.info("Published %s", self.folder)
 
 
+@contextmanager
+def publishing(
+    spark: SparkSession, target: str | None, job: str, *inputs: str | None, **settings: Any
+) -> Iterator[Snapshot]:
+    """The target's next version, or this job's stopped one; published if the block succeeds.
+
+    ``inputs`` are the locations that the job reads. None stands for a DataFrame, which cannot
+    be recognized again, so that such a run always starts afresh. Without a target the outputs
+    go to a new folder in the shared checkpoint folder. Intermediate tables end with the block.
+    """
+    run = {"job": job, "settings": {name: repr(value) for name, value in settings.items()}}
+    if target is None:
+        target = scratch.new_folder(spark, job)
+    elif None not in inputs:
+        run["inputs"] = {location: storage.fingerprint(spark, location) for location in inputs}
+    snapshot = _begin(spark, storage.absolute(spark, str(target)), run)
+    with scratch.temporary_tables(spark):
+        yield snapshot
+    snapshot.publish()
+
+
+def _begin(spark: SparkSession, target: str, run: dict[str, Any]) -> Snapshot:
+    versions = storage.children(spark, target, _VERSIONS)
+    if versions and (stopped := _stopped_run(spark, f"{target}/{versions[-1]}", run)):
+        return stopped
+    number = int(versions[-1].removeprefix("v")) + 1 if versions else 1
+    folder = f"{target}/v{number:06d}"
+    run = {**run, "started_at": datetime.now(timezone.utc).isoformat()}
+    storage.write_record(spark, f"{folder}/{_RUN}", run)
+    return Snapshot(spark, folder, run)
+
+
+def _stopped_run(spark: SparkSession, folder: str, run: dict[str, Any]) -> Snapshot | None:
+    """The version in ``folder``, if the same run began it and did not publish it."""
+    if "inputs" not in run or storage.children(spark, folder, "_*.json") != [_RUN]:
+        return None
+    earlier = storage.read_record(spark, f"{folder}/{_RUN}")
+    if any(earlier.get(part) != value for part, value in run.items()):
+        return None
+    finished = {
+        name.removesuffix(".json"): storage.read_record(spark, f"{folder}/{_FINISHED}/{name}")
+        for name in storage.children(spark, f"{folder}/{_FINISHED}", "*.json")
+    }
+    _log.info("Resuming %s with %d finished outputs", folder, len(finished))
+    return Snapshot(spark, folder, {**earlier, "outputs": finished})
+
+
 def find_snapshot(spark: SparkSession, target: str) -> Snapshot | None:
     """The newest published version below ``target``, or the version that ``target`` itself is."""
-    target = storage.absolute(spark, target)
+    target = storage.absolute(spark, str(target))
     versions = [f"{target}/{name}" for name in storage.children(spark, target, _VERSIONS)]
     for folder in reversed(versions or [target]):
         if storage.exists(spark, f"{folder}/{_MANIFEST}"):
-            manifest = storage.read_record(spark, f"{folder}/{_MANIFEST}")
-            return Snapshot(spark, folder, manifest, manifest["outputs"])
+            return Snapshot(spark, folder, storage.read_record(spark, f"{folder}/{_MANIFEST}"))
     return None
 
 
@@ -191,3 +196,8 @@ def open_snapshot(spark: SparkSession, target: str) -> Snapshot:
     if snapshot is None:
         raise FileNotFoundError(f"Nothing was published in {target}")
     return snapshot
+
+
+def is_target(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder is a job's target or one of its versions, published or not."""
+    return bool(storage.children(spark, folder, f"{{{_VERSIONS},{_RUN}}}"))

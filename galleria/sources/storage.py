@@ -7,43 +7,45 @@ import uuid
 from collections.abc import Mapping, Sequence
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def _locate(spark: SparkSession, location: str):
+def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop FileSystem that holds a location, and its Path."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def absolute(spark: SparkSession, location: str) -> str:
     """The location with its scheme and full path."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     return file_system.makeQualified(path).toString()
 
 
 def path_of(spark: SparkSession, location: str) -> str:
     """The location's full path, without scheme or host."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     return file_system.makeQualified(path).toUri().getPath()
 
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     return file_system.exists(path)
 
 
 def children(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """Sorted names of the folder's entries that match a glob; none if there is no folder."""
-    file_system, path = _locate(spark, f"{folder}/{pattern}")
+    file_system, path = locate(spark, f"{folder}/{pattern}")
     return sorted(entry.getPath().getName() for entry in file_system.globStatus(path) or ())
 
 
 def fingerprint(spark: SparkSession, location: str) -> list[int]:
     """File count, bytes and modification time: enough to notice that an input was replaced."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     content = file_system.getContentSummary(path)
     modified = file_system.getFileStatus(path).getModificationTime()
     return [content.getFileCount(), content.getLength(), modified]
@@ -51,7 +53,7 @@ def fingerprint(spark: SparkSession, location: str) -> list[int]:
 
 def read_record(spark: SparkSession, location: str) -> dict[str, Any]:
     """Read a small JSON file."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     stream = file_system.open(path)
     try:
         return json.loads(bytes(stream.readAllBytes()))
@@ -61,7 +63,7 @@ def read_record(spark: SparkSession, location: str) -> dict[str, Any]:
 
 def write_record(spark: SparkSession, location: str, record: Mapping[str, Any]) -> None:
     """Write a new small JSON file that readers see whole or not at all."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     draft = path.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
@@ -87,7 +89,7 @@ def write_table(
     partition_by: Sequence[str] = (),
     figures: Mapping[str, Column] | None = None,
 ) -> dict[str, Any]:
-    """Write Parquet to a location that is still free; return ``rows`` and the ``figures``."""
+    """Write Parquet to a location that is still free; return the ``figures`` and ``rows``."""
     observed, observation = with_figures(rows, figures)
     observed.write.parquet(location, mode="errorifexists", partitionBy=list(partition_by) or None)
     return observation.get

@@ -7,27 +7,36 @@ of the file's earlier splits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from galleria import model
 from galleria.sources import storage
 from galleria.sources.scratch import materialize
-from galleria.sources.snapshot import find_snapshot
+from galleria.sources.snapshot import is_target, open_snapshot
 
 Dump = str | DataFrame
 
+# What identifies a line. Sorting by it gives the order of the dump.
+LINE_KEY = ("file_name", "line_no")
+
 
 def dump_location(spark: SparkSession, dump: Dump) -> str | None:
-    """Where a dump lies: a folder stands for its table of dump lines or its published dump."""
+    """Where a dump lies; None if it is given as a DataFrame.
+
+    A dump job's target stands for its published dump, and a folder of shop tables for the table
+    of dump lines among them.
+    """
     if isinstance(dump, DataFrame):
         return None
     location = storage.absolute(spark, str(dump))
-    line_table = f"{location}/{model.DUMP_LINES}.parquet"
-    if storage.exists(spark, line_table):
-        return line_table
-    published = find_snapshot(spark, location)
-    return published.folder if published else location
+    if is_target(spark, location):
+        return open_snapshot(spark, location).folder
+    if storage.children(spark, location, model.TABLE_FILES):
+        location = f"{location}/{model.DUMP_LINES}.parquet"
+    if not storage.exists(spark, location):
+        raise FileNotFoundError(f"There is no dump at {location}")
+    return location
 
 
 def is_line_table(location: str) -> bool:
@@ -42,8 +51,9 @@ def read_dump_lines(spark: SparkSession, dump: Dump) -> DataFrame:
         return dump
     if is_line_table(location):
         return spark.read.schema(model.schema_of(model.DUMP_LINES)).parquet(location)
-    published = find_snapshot(spark, location)
-    files = list(published.locations.values()) if published else location
+    files = [location]
+    if is_target(spark, location):
+        files = list(open_snapshot(spark, location).locations.values())
     return number_lines(with_splits(spark.read.text(files, recursiveFileLookup=True)), location)
 
 
@@ -61,15 +71,20 @@ def number_lines(split_lines: DataFrame, root: str) -> DataFrame:
         F.min("read_no").alias("first"), F.count("*").alias("size")
     )
     earlier = F.sum("size").over(Window.partitionBy("file").orderBy("split")) - F.col("size")
-    encoded = F.regexp_replace("file", "^[^:/]+:(//[^/]*)?", "")
-    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    prefix = storage.path_of(lines.sparkSession, root).rstrip("/") + "/"
-    name = F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1)))
-    splits = splits.select(
+    shifts = splits.select(
         "file",
         "split",
-        name.otherwise(F.substring_index(path, "/", -1)).alias("file_name"),
+        _relative_name("file", storage.path_of(lines.sparkSession, root)).alias("file_name"),
         (earlier + 1 - F.col("first")).alias("shift"),
     )
-    numbered = lines.join(materialize(splits), ["file", "split"])
+    numbered = lines.join(materialize(shifts), ["file", "split"])
     return numbered.selectExpr("file_name", "read_no + shift AS line_no", "line_text")
+
+
+def _relative_name(uri: str, root: str) -> Column:
+    """A file's path below the root folder, or its bare name if the root is the file itself."""
+    encoded = F.regexp_replace(uri, "^[^:/]+:(//[^/]*)?", "")
+    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    prefix = root.rstrip("/") + "/"
+    below_root = F.substr(path, F.lit(len(prefix) + 1))
+    return F.when(path.startswith(prefix), below_root).otherwise(F.substring_index(path, "/", -1))

@@ -5,24 +5,29 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from galleria import model
-from galleria.operators.frames import constants, union_all
+from galleria.operators.frames import stacked
 from galleria.session import run_together
-from galleria.sources.copy_blocks import CopyBlocks
-from galleria.sources.copy_rows import decode_rows, refused_lines, store_checked_lines
+from galleria.sources.copy_blocks import read_blocks
+from galleria.sources.copy_rows import (
+    REFUSAL_COLUMNS,
+    decode_rows,
+    refuse_repeated_ids,
+    refused_lines,
+    store_checked_lines,
+)
 from galleria.sources.dump_layout import CORE_DUMP_TABLES, DUMP_TABLES
-from galleria.sources.text_lines import dump_location, is_line_table, number_lines, with_splits
+from galleria.sources.text_lines import (
+    LINE_KEY,
+    dump_location,
+    is_line_table,
+    number_lines,
+    with_splits,
+)
 from galleria.streaming.runner import as_pattern, file_reader, process_batches, stream_folder
 from galleria.streaming.tables import BatchTable, KeyedTable
 
-_LINE = ("file_name", "line_no")
-_QUARANTINE = (
-    "file_name string, line_no bigint, table_name string, reason string, column_name string,"
-    " line_text string"
-)
-
 
 def stream_dump_ingest(
     spark: SparkSession, dump: str, target: str | None = None, files_per_batch: int | None = None
@@ -38,17 +43,17 @@ def stream_dump_ingest(
     tables = {dumped: ingested_table(spark, folder, dumped) for dumped in CORE_DUMP_TABLES}
     quarantine = ingest_quarantine(spark, folder)
 
-    def upsert(checked: DataFrame, batch_id: int, dumped: str) -> None:
-        rows = decode_rows(checked, dumped, keep=_LINE)
-        tables[dumped].upsert(batch_id, rows.withColumn("versions", F.lit(1).cast("bigint")))
+    def upsert(latest: DataFrame, batch_id: int, dumped: str) -> None:
+        tables[dumped].upsert(batch_id, decode_rows(latest, dumped, keep=[*LINE_KEY, "versions"]))
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         lines = batch if is_line_table(location) else number_lines(batch, location)
-        checked = store_checked_lines(CopyBlocks(lines), CORE_DUMP_TABLES)
+        checked = store_checked_lines(read_blocks(spark, lines).of(*CORE_DUMP_TABLES))
+        latest = refuse_repeated_ids(checked, keep_last=True)
         run_together(
             spark,
             partial(quarantine.append, batch_id, refused_lines(checked)),
-            *(partial(upsert, checked, batch_id, dumped) for dumped in tables),
+            *(partial(upsert, latest, batch_id, dumped) for dumped in tables),
         )
 
     reader = file_reader(spark, files_per_batch)
@@ -57,19 +62,18 @@ def stream_dump_ingest(
     else:
         files = with_splits(reader.text(as_pattern(location), recursiveFileLookup=True))
     process_batches(files, folder, ingest)
-    return union_all(
-        table.read().select(*constants(table_name=dumped), "id", *_LINE, "versions")
-        for dumped, table in tables.items()
-    )
+    ingested = {dumped: table.read() for dumped, table in tables.items()}
+    return stacked(ingested, "id", *LINE_KEY, "versions")
 
 
 def ingested_table(spark: SparkSession, target: str, dumped_table: str) -> KeyedTable:
     """One of the typed tables below an ingest job's target."""
     table = DUMP_TABLES[dumped_table]
     schema = f"{model.schema_of(table)}, file_name string, line_no bigint, versions bigint"
-    return KeyedTable(spark, f"{target}/{table}", schema, ["id"], _LINE, summed=["versions"])
+    return KeyedTable(spark, f"{target}/{table}", schema, ["id"], LINE_KEY, summed=["versions"])
 
 
 def ingest_quarantine(spark: SparkSession, target: str) -> BatchTable:
     """The table of invalid lines below an ingest job's target."""
-    return BatchTable(spark, f"{target}/quarantine", _QUARANTINE)
+    schema = ", ".join(f"{name} {data_type}" for name, data_type in REFUSAL_COLUMNS.items())
+    return BatchTable(spark, f"{target}/quarantine", schema)

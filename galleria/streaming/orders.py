@@ -21,7 +21,8 @@ from galleria.streaming.runner import append_to_table, process_batches, read_arr
 from galleria.streaming.tables import BatchTable, KeyedTable, having_keys
 
 _DAILY_REVENUE = (
-    f"tenant_id bigint, order_date date, order_count bigint, revenue {MONEY_SUM}, late_orders bigint"
+    "tenant_id bigint, order_date date,"
+    f" order_count bigint, revenue {MONEY_SUM}, late_orders bigint"
 )
 _ORDER_STATUS = (
     f"order_id bigint, tenant_id bigint, created timestamp, total {MONEY},"
@@ -43,7 +44,8 @@ def stream_daily_revenue(
     """
     folder = stream_folder(spark, target, "stream_daily_revenue")
     orders = read_arrivals(read_shop(spark, source), model.ORDERS, files_per_batch)
-    table = KeyedTable(spark, f"{folder}/daily_revenue", _DAILY_REVENUE, ["tenant_id", "order_date"])
+    day = ["tenant_id", "order_date"]
+    table = KeyedTable(spark, f"{folder}/daily_revenue", _DAILY_REVENUE, day)
     is_late = micros_apart("created", "order_timestamp") > MICROS_PER_DAY
     days = (
         orders.where("order_timestamp IS NOT NULL")

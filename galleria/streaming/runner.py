@@ -41,7 +41,13 @@ def process_batches(
     rows: DataFrame, folder: str, handle: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> None:
     """Call ``handle(batch, batch_id)`` until nothing is left. After a stop, a batch may repeat."""
-    _catch_up(rows.writeStream.outputMode(mode).foreachBatch(handle), f"{folder}/_progress/batches")
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch.temporary_tables(batch.sparkSession):
+            handle(batch, batch_id)
+
+    writer = rows.writeStream.outputMode(mode).foreachBatch(handle_and_tidy)
+    _catch_up(writer, f"{folder}/_progress/batches")
 
 
 def append_to_table(rows: DataFrame, folder: str, name: str) -> DataFrame:

@@ -47,6 +47,8 @@ class BatchTable:
             return storage.read_record(self._spark, place)
         attempt = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         rows = rows.select(*self._columns, F.lit(attempt).alias("attempt"))
+        if self._partition_by:
+            rows = rows.hint("rebalance", *self._partition_by)
         observed, observation = storage.with_figures(rows)
         observed.write.parquet(self._location, "append", [*self._partition_by, "attempt"])
         added = [attempt] if observation.get["rows"] else []
@@ -72,9 +74,9 @@ class BatchTable:
 class KeyedTable(BatchTable):
     """A table with one row per ``key``, which micro-batches upsert.
 
-    A batch writes only its own rows, and a key's rows are merged on reading: the one that is
-    last by ``order_by``, by default the newest, wins, and the ``summed`` columns add up. After
-    ``compact_after`` batches the merged table is written afresh, so that reading stays cheap.
+    A batch writes only its own rows, one per key, and the batches are merged on reading: the
+    row that is last by ``order_by``, by default the newest, wins, and the ``summed`` columns add
+    up. After ``compact_after`` batches the table is written afresh, so that reading stays cheap.
     """
 
     def __init__(
@@ -103,26 +105,26 @@ class KeyedTable(BatchTable):
 
     def read(self, before: int | None = None, narrow: Narrow | None = None) -> DataFrame:
         """The table now, or as it was before a batch. ``narrow`` picks keys before the merge."""
-        rows = self._read(self._attempts(before))
-        return self._merge(narrow(rows) if narrow else rows)
+        attempts = self._attempts(before)
+        rows = narrow(self._read(attempts)) if narrow else self._read(attempts)
+        return self._merge(rows) if len(attempts) > 1 else rows.select(*self._columns)
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         order = f"struct({', '.join(self._order_by)})"
         merged = (
-            F.expr(f"sum({name})" if name in self._summed else f"max_by({name}, {order})").alias(name)
+            f"sum({name}) AS {name}" if name in self._summed else f"max_by({name}, {order}) {name}"
             for name in self._columns
             if name not in self._key
         )
-        return rows.groupBy(*self._key).agg(*merged).select(*self._columns)
+        return rows.groupBy(*self._key).agg(*map(F.expr, merged)).select(*self._columns)
 
 
 def having_keys(batch: DataFrame, key: str) -> Narrow:
     """Narrows a stored table to a batch's keys. Their range lets the scan skip older files."""
-    keys = batch.select(key).distinct()
+    keys = splittable(batch.select(key).distinct())
+    low, high = batch.agg(F.min(key), F.max(key)).first()
 
     def narrow(rows: DataFrame) -> DataFrame:
-        low, high = batch.agg(F.min(key), F.max(key)).first()
-        near = rows.where(F.col(key).between(low, high))
-        return near.join(splittable(keys), key, "left_semi").transform(splittable)
+        return splittable(rows.where(F.col(key).between(low, high)).join(keys, key, "left_semi"))
 
     return narrow

@@ -13,7 +13,7 @@ from galleria.operators.joins import attach, splittable
 from galleria.plans.tenancy.scoping import with_owner
 from galleria.session import run_together
 from galleria.shop import Shop, Source, read_shop
-from galleria.sources.scratch import materialize
+from galleria.sources.scratch import materialize, materialize_and_measure
 from galleria.streaming.runner import process_batches, read_arrivals, stream_folder
 from galleria.streaming.tables import BatchTable, KeyedTable, having_keys
 
@@ -148,7 +148,7 @@ def _next_levels(
     )
     opening = stock.groupBy("article_id").agg(F.sum("stock_count").alias("opening"))
     recounted = "fresh_recount IS NOT NULL AND (fresh_recount < last_recount) IS NOT TRUE"
-    articles = materialize(
+    articles, figures = materialize_and_measure(
         news.join(known, "article_id", "left")
         .join(opening, "article_id", "left")
         .selectExpr(
@@ -158,9 +158,12 @@ def _next_levels(
             "nvl(write_count, 0) + fresh_writes AS write_count",
             "greatest(last_issued_at, fresh_issued_at) AS last_issued_at",
             "greatest(last_recount, fresh_recount) AS last_recount",
-        )
+        ),
+        oldest_recount=F.expr("min(if(is_recounted, unix_micros(last_recount.issued_at), NULL))"),
     )
-    replayed = earlier.join(articles.where("is_recounted"), "article_id")
+    since = F.timestamp_micros(F.lit(figures["oldest_recount"]).cast("bigint"))
+    recent = earlier.where(F.col("issued_at") >= since)
+    replayed = recent.join(articles.where("is_recounted"), "article_id")
     taken = (
         fresh.join(articles, "article_id")
         .unionByName(replayed)

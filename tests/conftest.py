@@ -9,16 +9,21 @@ from pyspark.sql import SparkSession
 from tests.messy_shop import messy_tables
 from tests.support import write_shop
 
+# The tests run thousands of tiny queries, which the JVM's optimizing compiler only slows down.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session in an odd time zone, since no result may depend on the zone."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.driver.memory", "6g")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
+        .config("spark.driver.memory", "8g")
+        .config("spark.driver.extraJavaOptions", _QUICK_START)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -113,12 +113,33 @@ def assert_same_rows(actual, expected):
     assert not surplus and not missing, f"surplus {surplus}, missing {missing}"
 
 
-def assert_matches_sql(frame, folder, sql):
-    """The frame has the columns, the types and the rows of the SQL's result."""
+def assert_same_table(actual, expected):
+    """Two Arrow tables have the same columns, types and rows."""
 
     def shape(table):
         return [(field.name, str(field.type).split(", tz=")[0]) for field in table.schema]
 
-    actual, expected = frame.toArrow(), run_sql(folder, sql)
     assert shape(actual) == shape(expected), f"{shape(actual)} != {shape(expected)}"
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
+
+
+def assert_matches_sql(frame, folder, sql):
+    assert_same_table(frame.toArrow(), run_sql(folder, sql))
+
+
+def assert_frequencies(values, chances):
+    """Each value occurs within five standard deviations of its chance, and no other does."""
+    counts = Counter(values)
+    assert set(counts) <= set(chances)
+    for value, chance in chances.items():
+        expected = counts.total() * chance
+        assert abs(counts[value] - expected) <= 5 * math.sqrt(expected * (1 - chance)) + 3, value
+
+
+def evenly(values):
+    values = list(values)
+    return {value: count / len(values) for value, count in Counter(values).items()}
+
+
+def plan_of(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
