@@ -36,7 +36,8 @@ def find_communities(
 
     moving, settled = (side, other) if turns % 2 else (other, side)
     each_alone = named(community=settled, volume=f"{settled}_degree")
-    members = _choose(weighted.select("*", *each_alone), moving)
+    pulls = weighted.select("*", *each_alone)
+    members = _choose(pulls, moving)
     for _ in range(turns - 1):
         moving, settled = settled, moving
         volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
@@ -47,7 +48,7 @@ def find_communities(
             .agg(F.sum("weight").alias("weight"))
         )
         members = _choose(pulls, moving)
-    return members
+    return _absorb_fragments(members, pulls, side)
 
 
 def _choose(pulls: DataFrame, node: str) -> DataFrame:
@@ -57,3 +58,25 @@ def _choose(pulls: DataFrame, node: str) -> DataFrame:
     best = F.max_by("community", F.col("weight") - by_chance + tie_break)
     chosen = pulls.groupBy(*named(id=node)).agg(*named(community=best, degree=F.sum("weight")))
     return materialize(chosen)
+
+
+def _absorb_fragments(members: DataFrame, pulls: DataFrame, node: str) -> DataFrame:
+    """Merge a community into a stronger one with which it shares as much weight as it holds.
+
+    Nodes that move one by one can settle in two halves of what should be a single community.
+    """
+    ends = named(low=F.least("own", "community"), high=F.greatest("own", "community"))
+    between = attach(pulls, node, members, "inner", own="community").groupBy(*ends)
+    between = materialize(between.agg(F.sum("weight").alias("weight")))
+    inner = between.where("low = high").selectExpr("low AS id", "struct(weight, low) AS strength")
+    for end in ("low", "high"):
+        between = attach(between, end, inner, "inner", **{f"{end}_strength": "strength"})
+    weaker, stronger = (pick("low_strength", "high_strength") for pick in (F.least, F.greatest))
+    hosts = (
+        between.where((F.col("low") != F.col("high")) & (F.col("weight") >= weaker["weight"]))
+        .groupBy(weaker["low"].alias("id"))
+        .agg(F.max_by(stronger["low"], F.struct("weight", stronger)).alias("host"))
+    )
+    merged = attach(members, "community", splittable(hosts), host="host")
+    community = F.coalesce("host", "community").alias("community")
+    return materialize(merged.select("id", community, "degree"))

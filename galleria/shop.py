@@ -9,6 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from galleria import model
 from galleria.sources import storage
@@ -44,8 +45,8 @@ class Shop(Mapping[str, DataFrame]):
         if name not in self:
             raise MissingTable(f"The shop has no table {name}")
         if name not in self._frames:
-            reader = self.spark.read.schema(model.schema_of(name))
-            self._frames[name] = reader.parquet(self.locations[name])
+            schema = StructType.fromDDL(model.schema_of(name))
+            self._frames[name] = storage.read_table(self.spark, self.locations[name], schema)
         return self._frames[name]
 
     def __contains__(self, name: object) -> bool:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from galleria import model
 from galleria.functions.copy_text import encode_sql
-from galleria.operators.frames import union_all
+from galleria.operators.frames import literal_rows, union_all
 from galleria.sources import storage
 from galleria.sources.copy_blocks import TERMINATOR
 from galleria.sources.dump_layout import DUMP_NAMES, spellings
@@ -45,7 +45,14 @@ def write_blocks(tables: Mapping[str, DataFrame], schema: str, location: str) ->
         observed, observations[table] = storage.with_figures(rows, {"max_id": F.max("id")})
         blocks.append(_as_blocks(encode_rows(observed, table), copy_header(table, schema)))
     union_all(blocks).write.option("maxRecordsPerFile", 0).text(location)
-    return {"figures": {table: observation.get for table, observation in observations.items()}}
+    figures = {table: observation.get for table, observation in observations.items()}
+    for table, rows in tables.items():
+        if not figures[table]["rows"]:
+            # An empty table may have had no task at all, but a restore must still find it.
+            block = [[copy_header(table, schema)], [TERMINATOR]]
+            lines = literal_rows(rows.sparkSession, block, "line_text string")
+            lines.write.mode("append").text(location)
+    return {"figures": figures}
 
 
 def _as_blocks(lines: DataFrame, header: str) -> DataFrame:

@@ -96,6 +96,6 @@ def write_table(
 
 
 def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """Read a written table back with its columns in their original order."""
+    """Read exactly these columns of a table, in this order, however it is laid out in folders."""
     rows = spark.read.schema(schema).parquet(location)
     return rows if rows.columns == schema.names else rows.select(*schema.names)

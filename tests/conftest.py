@@ -1,13 +1,16 @@
 """One Spark session and the data sets that the tests share."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from galleria.sources import storage
 from tests.messy_shop import messy_tables
 from tests.support import write_shop
+from tests.tiny_shop import tiny_tables
 
 # The tests run thousands of tiny queries, which the JVM's optimizing compiler only slows down.
 _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -79,6 +82,31 @@ def empty_shop(tmp_path_factory):
     return write_shop(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def tiny_shop(tmp_path_factory):
+    return write_shop(tmp_path_factory.mktemp("tiny"), **tiny_tables(migrated=True))
+
+
+@pytest.fixture
+def stopping_at(monkeypatch):
+    """A block in which a job stops just before it would record a file with a given ending."""
+
+    @contextmanager
+    def block(ending):
+        write_record = storage.write_record
+
+        def write_or_stop(spark, location, record):
+            if location.endswith(ending):
+                raise OSError("stopped by the test")
+            write_record(spark, location, record)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(storage, "write_record", write_or_stop)
+            yield
+
+    return block
+
+
 @pytest.fixture
 def target(tmp_path):
     return str(tmp_path / "target")

@@ -1,5 +1,6 @@
 """Writing small shops, and comparing results with DuckDB."""
 
+import inspect
 import math
 from collections import Counter
 from datetime import datetime, timezone
@@ -11,7 +12,7 @@ import pyarrow.parquet as pq
 
 from galleria import model
 
-_ARROW_TYPES = {
+ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
     "smallint": pa.int16(),
@@ -34,7 +35,7 @@ def arrow_table(table, rows):
     """Rows given as dicts, in the table's declared shape; omitted columns are null."""
     columns = model.COLUMNS[table]
     assert all(set(row) <= set(columns) for row in rows)
-    schema = pa.schema([(name, _ARROW_TYPES[data_type]) for name, data_type in columns.items()])
+    schema = pa.schema([(name, ARROW_TYPES[data_type]) for name, data_type in columns.items()])
     return pa.Table.from_pylist(rows, schema)
 
 
@@ -65,6 +66,21 @@ def dump_lines(files):
     ]
 
 
+def write_files(folder, files):
+    """Write text files, given as lists of lines by their relative names."""
+    for name, lines in files.items():
+        path = Path(folder) / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(folder)
+
+
+def files_in(location):
+    """Every file below a local folder, with the time at which it was written."""
+    paths = Path(str(location).removeprefix("file:")).rglob("*")
+    return {path: path.stat().st_mtime_ns for path in paths if path.is_file()}
+
+
 def stored(folder, table):
     """A stored table's rows as dicts."""
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
@@ -143,3 +159,8 @@ def evenly(values):
 
 def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def needs_only_a_source(job):
+    further = list(inspect.signature(job).parameters.values())[2:]
+    return all(parameter.default is not parameter.empty for parameter in further)

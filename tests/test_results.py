@@ -1,6 +1,5 @@
 """Every job on every data set, compared with its DuckDB SQL where it has one."""
 
-import inspect
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
@@ -8,17 +7,12 @@ from importlib.util import find_spec
 import pytest
 
 from galleria.jobs import JOBS
-from tests.support import assert_same_table, plan_of, run_sql
+from tests.support import assert_same_table, needs_only_a_source, plan_of, run_sql
 
 DATA_SETS = ("messy_shop", "medium_shop", "empty_shop")
 FORBIDDEN_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def needs_only_a_source(job):
-    further = list(inspect.signature(job).parameters.values())[2:]
-    return all(parameter.default is not parameter.empty for parameter in further)
-
-
 def sql_of(job):
     module = job.__module__.rpartition(".")[0] + ".sql"
     return getattr(import_module(module), job.__name__.upper(), None) if find_spec(module) else None
