@@ -32,6 +32,12 @@ def literal_numbers(numbers: Iterable[int]) -> Column:
     return F.expr(f"array({', '.join(f'{number}L' for number in numbers)})")
 
 
+def literal_map(numbers: Mapping[str, int | None]) -> Column:
+    """A literal map from a few names to bigints."""
+    entries = (F.lit(part) for entry in numbers.items() for part in entry)
+    return F.create_map(*entries).cast("map<string, bigint>")
+
+
 def stacked(tables: Mapping[str, DataFrame], *columns: Column | str) -> DataFrame:
     """The same columns of several tables, one below the other, after their ``table_name``."""
     return union_all(

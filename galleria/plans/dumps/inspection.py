@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galleria.functions.copy_text import INTEGER_PATTERN, NULL_FIELD
-from galleria.operators.frames import literal_rows
+from galleria.operators.frames import literal_map, literal_rows
 from galleria.sources.copy_blocks import CopyBlocks, read_blocks
 from galleria.sources.copy_rows import (
     ID_FIELD_SQL,
@@ -89,35 +89,32 @@ def check_dump_sequences(
     Only the counters of the database ``schema`` count.
     """
     blocks = read_blocks(spark, dump)
-    counters = materialize(_id_counters(blocks, schema))
-    id_above = F.expr("if(id <= sequence_value, NULL, id)")
+    counters = _id_counters(blocks, schema)
+    counter = literal_map(counters)[F.col("table_name")]
+    id_above = F.when(counter.isNull() | (F.col("id") > counter), F.col("id"))
     ids = (
         check_lines(blocks.of(*CORE_DUMP_TABLES))
-        .join(counters, "table_name", "left")
         .groupBy("table_name")
         .agg(F.max("id").alias("max_id"), F.count_distinct(id_above).alias("ids_above"))
     )
-    tables = literal_rows(spark, ([dumped] for dumped in CORE_DUMP_TABLES), "table_name string")
     return (
-        tables.join(counters, "table_name", "left")
+        literal_rows(spark, counters.items(), "table_name string, sequence_value bigint")
         .join(ids, "table_name", "left")
         .fillna(0, ["ids_above"])
         .selectExpr("*", "try_add(greatest(sequence_value, max_id, 0), 1) AS next_id")
     )
 
 
-def _id_counters(blocks: CopyBlocks, schema: str) -> DataFrame:
+def _id_counters(blocks: CopyBlocks, schema: str) -> dict[str, int | None]:
     setval = (
         rf"\ASELECT pg_catalog\.setval\('{re.escape(schema)}\.(\w+)_id_seq', "
         rf"({INTEGER_PATTERN})(, true|, false)?\);"
     )
     text = F.col("line_text")
     table_name, number = (F.regexp_extract(text, setval, group) for group in (1, 2))
-    return (
-        blocks.outside(text.startswith("SELECT ") & text.rlike(setval))
-        .groupBy(table_name.alias("table_name"))
-        .agg(F.max(number.try_cast("bigint")).alias("sequence_value"))
-    )
+    lines = blocks.outside(text.startswith("SELECT ") & table_name.isin(*CORE_DUMP_TABLES))
+    highest = lines.groupBy(table_name).agg(F.max(number.try_cast("bigint")))
+    return {**dict.fromkeys(CORE_DUMP_TABLES), **dict(highest.collect())}
 
 
 def check_primary_keys(spark: SparkSession, dump: Dump) -> DataFrame:

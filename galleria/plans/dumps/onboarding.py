@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galleria import model
-from galleria.operators.frames import constants, literal_rows, named, stacked, union_all
+from galleria.operators.frames import (
+    constants,
+    literal_map,
+    literal_rows,
+    named,
+    stacked,
+    union_all,
+)
 from galleria.operators.joins import attach
 from galleria.operators.ordering import number_rows, number_within
 from galleria.plans.dumps.restore import as_lookups
@@ -86,13 +93,12 @@ def _highest_ids(shop: Shop) -> dict[str, int]:
 
 
 def _map_ids(checked: DataFrame, last_ids: dict[str, int]) -> DataFrame:
-    entries = (f"'{DUMP_NAMES[table]}', {last_ids[table]}L" for table in model.PROTECTED_TABLES)
-    last_id = f"map({', '.join(entries)})[table_name]"
-    protected = F.col("table_name").isin([DUMP_NAMES[table] for table in model.PROTECTED_TABLES])
-    ids = checked.where(protected & F.col("reason").isNull()).select("table_name", "id")
-    return number_within(ids, "table_name", ["id"], "place").selectExpr(
-        "table_name", "id AS old_id", f"{last_id} + place AS new_id"
-    )
+    after = {DUMP_NAMES[table]: last_ids[table] for table in model.PROTECTED_TABLES}
+    table_name = F.col("table_name")
+    ids = checked.where(table_name.isin(*after) & F.isnull("reason")).select(table_name, "id")
+    new_id = literal_map(after)[table_name] + F.col("place")
+    numbered = number_within(ids, "table_name", ["id"], "place")
+    return numbered.select(table_name, *named(old_id="id", new_id=new_id))
 
 
 def _map_lookups(checked: DataFrame, shop: Shop, last_ids: dict[str, int]) -> DataFrame:

@@ -151,15 +151,16 @@ def expand_product_variants(spark: SparkSession, source: Source) -> DataFrame:
     """
     shop = read_shop(spark, source)
     variant = ["product_id", "color_id", "size_id"]
-    articles = attach(shop.articles, "color_id", shop.lookup("color"), "left_semi")
-    existing = articles.groupBy(*variant).agg(
+    existing = shop.articles.groupBy(*variant).agg(
         *named(article_count=F.count("*"), article_id=F.min("id"))
     )
-    colors = articles.select("product_id", "color_id").distinct()
+    colors = shop.articles.select("product_id", "color_id").distinct()
+    colors = attach(colors, "color_id", shop.lookup("color"), "left_semi")
     sizes = shop.lookup("size").select("gender", *named(size_id="id", size_name="name"))
     return (
         attach(colors, "product_id", shop.products, "inner", gender="gender")
         .join(sizes, "gender")
+        .transform(splittable)
         .join(existing, variant, "left")
         .select(*variant, "size_name", "article_count", "article_id")
         .fillna(0, ["article_count"])

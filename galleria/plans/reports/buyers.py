@@ -21,13 +21,14 @@ def monthly_tenant_revenue(spark: SparkSession, source: Source) -> DataFrame:
     shop = read_shop(spark, source)
     in_time = Window.partitionBy("tenant_id").orderBy("month_start")
     months = (
-        of_listed_tenants(shop.orders.where("order_timestamp IS NOT NULL"), shop)
+        shop.orders.where("order_timestamp IS NOT NULL")
         .groupBy("tenant_id", utc_month("order_timestamp").alias("month_start"))
         .agg(
             F.count("*").alias("order_count"),
             F.count_distinct("customer_id").alias("buyers"),
             money_or_zero(F.sum("total")).alias("revenue"),
         )
+        .transform(of_listed_tenants, shop)
         .withColumn("next_month", F.lead("month_start").over(in_time))
     )
     empty_months = F.zeroifnull(months_apart("next_month", "month_start") - 1)

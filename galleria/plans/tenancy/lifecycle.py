@@ -129,6 +129,7 @@ def _pointed_at(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(
         tables[key.child]
         .select(*named(id=key.column))
+        .distinct()
         .join(_part(rows, key.parent), "id", "left_semi")
         .select(*constants(table_name=key.parent), "id")
         for key in model.PROTECTED_KEYS

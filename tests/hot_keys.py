@@ -58,10 +58,11 @@ def one_of(column, *values):
 
 
 def value_sql(column, data_type, hot_tenant):
+    any_tenant = one_of(column, *[hot_tenant] * 7, "1", "2", "3", "NULL")
     by_name = {
         "id": "id",
         "write_id": "id",
-        "tenant_id": f"if(id = 0, {hot_tenant}, {one_of(column, *[hot_tenant] * 7, *'123', 'NULL')})",
+        "tenant_id": f"if(id = 0, {hot_tenant}, {any_tenant})",
         "session_tenant_id": "1",
         "gender": one_of(column, "'male'", "'female'"),
         "category": one_of(column, "'Apparel'", "'Footwear'"),

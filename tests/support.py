@@ -4,6 +4,8 @@ import inspect
 import math
 from collections import Counter
 from datetime import datetime, timezone
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
@@ -164,3 +166,9 @@ def plan_of(frame):
 def needs_only_a_source(job):
     further = list(inspect.signature(job).parameters.values())[2:]
     return all(parameter.default is not parameter.empty for parameter in further)
+
+
+def sql_of(job):
+    """The DuckDB SQL that stands beside a job under its name, if there is any."""
+    module = job.__module__.rpartition(".")[0] + ".sql"
+    return getattr(import_module(module), job.__name__.upper(), None) if find_spec(module) else None

@@ -31,11 +31,14 @@ def test_every_job_explains_itself(capsys):
 
 
 def test_options_take_their_parameters_types():
-    parse = cli.build_parser().parse_args
-    options = parse("migrate_to_tenants --source s --catalog-tenants 4 5 --no-move-customers".split())
-    assert (options.catalog_tenants, options.move_customers, options.target) == ([4, 5], False, None)
-    assert parse("stock_cover --source s --as-of 2025-02-03".split()).as_of == date(2025, 2, 3)
-    assert parse("build_orders --source s --keys 9".split()).keys == 9
+    def parse(job, options):
+        return cli.build_parser().parse_args([job, "--source", "shop", *options.split()])
+
+    migration = parse("migrate_to_tenants", "--catalog-tenants 4 5 --no-move-customers")
+    assert migration.catalog_tenants == [4, 5]
+    assert (migration.move_customers, migration.target) == (False, None)
+    assert parse("stock_cover", "--as-of 2025-02-03").as_of == date(2025, 2, 3)
+    assert parse("build_orders", "--keys 9").keys == 9
 
 
 def test_a_result_is_shown_and_saved(spark, run, tiny_shop, target):
@@ -49,8 +52,9 @@ def test_a_result_is_shown_and_saved(spark, run, tiny_shop, target):
 
 def test_write_requests_may_lie_elsewhere(spark, run, tiny_shop, tmp_path, target):
     request = {"write_id": 1, "issued_at": utc(2026, 1, 1), "entity": "stock", "op": "delete"}
-    inbox = write_shop(tmp_path / "in", writes=[request | {"session_tenant_id": 2, "article_id": 200}])
-    options = ["--source", tiny_shop, "--target", target, "--writes", f"{inbox}/shop_writes.parquet"]
+    request |= {"session_tenant_id": 2, "article_id": 200}
+    inbox = write_shop(tmp_path / "inbox", writes=[request]) + "/shop_writes.parquet"
+    options = ["--source", tiny_shop, "--target", target, "--writes", inbox]
     assert run("merge_stock_writes", *options)[0] == 0
     assert read_shop(spark, target).stock.count() == 4
 

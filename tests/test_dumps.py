@@ -128,7 +128,8 @@ def test_a_restore_sets_bad_lines_aside(restored):
 
 
 def test_a_restore_reports_what_is_wrong_with_the_dump(restored):
-    assert tuples(restored["missing_tables"]) == [("address",), ("labels",), ("stock",), ("tenants",)]
+    missing = tuples(restored["missing_tables"])
+    assert missing == [("address",), ("labels",), ("stock",), ("tenants",)]
     assert tuples(restored["cut_off_blocks"]) == [("orders/a b+c.sql", 9, "order_positions")]
     assert tuples(restored["undeclared_values"]) == [(model.PRODUCTS, "gender", 10, "kids")]
     assert tuples(restored["dangling_references"]) == [
@@ -237,7 +238,8 @@ def test_insert_scripts_fill_typed_tables(spark, tmp_path, target):
         (5, "Ada", date(1984, 2, 29), snapshot.started_at, None)
     ]
     assert tuples(snapshot[model.LOOKUPS], "id kind name size_eu.lower") == [(1, "size", "XS", 32)]
-    assert tuples(snapshot["quarantine"], "line_no reason") == [(3, "malformed"), (4, "field_count")]
+    refused = tuples(snapshot["quarantine"], "line_no reason")
+    assert refused == [(3, "malformed"), (4, "field_count")]
     assert tuples(snapshot["repeated_ids"], "table_name id line_no") == [("customer", 5, 3)]
 
 

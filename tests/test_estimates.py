@@ -82,7 +82,8 @@ def test_hot_keys(spark, folder):
 
 
 def test_hot_keys_among_far_more_values_than_the_sketch_holds(spark):
-    key = "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 220 = 1 THEN -2 WHEN id % 3 = 2 THEN -3 ELSE id END"
+    key = """CASE WHEN id % 100 = 0 THEN -1 WHEN id % 220 = 1 THEN -2
+                  WHEN id % 3 = 2 THEN -3 ELSE id END"""
     orders = spark.range(0, 300_000, 1, 5).selectExpr(f"{key} AS customer_id")
     shop = Shop(spark, {model.ORDERS: orders})
     found = tuples(approx_hot_keys(spark, shop, [(model.ORDERS, "customer_id")]))

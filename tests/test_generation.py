@@ -12,7 +12,7 @@ from galleria.plans.generation import orders as order_generation
 from galleria.plans.generation.catalog import build_catalog, derive_stock
 from galleria.plans.generation.orders import build_orders
 from galleria.plans.generation.shops import build_sample_shop, sample_customers_per_tenant
-from tests.support import assert_frequencies, by_id, dicts, evenly, stored, tuples, utc
+from tests.support import assert_frequencies, by_id, dicts, evenly, stored, tuples
 
 PRODUCTS = 4_000
 

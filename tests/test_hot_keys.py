@@ -20,7 +20,8 @@ JOBS = (
 
 def test_hot_keys_are_spread_over_tasks(tmp_path):
     command = [sys.executable, "-m", "tests.hot_keys", str(tmp_path), *JOBS]
-    finished = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, text=True)
+    checkout = Path(__file__).parents[1]
+    finished = subprocess.run(command, cwd=checkout, capture_output=True, text=True)
     assert finished.returncode == 0, finished.stderr[-2_000:]
     overloaded = json.loads(finished.stdout.splitlines()[-1])
     assert overloaded.pop("plain_window")

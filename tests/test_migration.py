@@ -3,8 +3,6 @@
 import random
 from collections import Counter
 
-import pytest
-
 from galleria import model, open_snapshot, read_shop
 from galleria.plans.migration.migrate import (
     deal_customers_round_robin,

@@ -30,7 +30,7 @@ GROUP BY ALL
 
 
 def purchase_history(folder):
-    """Per past buyer, the products that are new to them, best sellers first, and later purchases."""
+    """Per past buyer, the products new to them, best sellers first, and their later purchases."""
     past, later, buyers = defaultdict(set), defaultdict(set), Counter()
     for row in run_sql(folder, PURCHASES).to_pylist():
         is_past = row["first_bought"] < CUTOFF
@@ -88,7 +88,8 @@ def test_categories_are_told_as_well_as_by_the_first_word(spark, medium_shop):
     predicted = {row_id: category for row_id, _, category, _ in result}
     assert len(result) == len(named)
     assert all(0 <= confidence <= 1 for *_, confidence in result)
-    assert sum(predicted[row_id] == c for row_id, _, c in held_out) >= guessed - 0.02 * len(held_out)
+    correct = sum(predicted[row_id] == category for row_id, _, category in held_out)
+    assert correct >= guessed - 0.02 * len(held_out)
 
 
 def test_case_does_not_change_a_category(spark, messy_shop):
@@ -153,7 +154,8 @@ def test_the_forecast_beats_repeating_last_week(spark, medium_shop):
 )
 def test_no_prediction_depends_on_orders_after_the_cutoff(spark, small_shop, job, columns):
     shop = read_shop(spark, small_shop)
-    past = shop.replace({model.ORDERS: shop.orders.where(F.col("order_timestamp") < instant(CUTOFF))})
+    is_past = F.col("order_timestamp") < instant(CUTOFF)
+    past = shop.replace({model.ORDERS: shop.orders.where(is_past)})
     knowing, blind = (tuples(job(spark, source), columns) for source in (shop, past))
     assert [row[:-1] for row in knowing] == [row[:-1] for row in blind]
     assert [row[-1] for row in knowing] == pytest.approx([row[-1] for row in blind])

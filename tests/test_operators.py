@@ -75,7 +75,8 @@ def test_rows_are_numbered_within_groups(frame, grouped_rows):
 
 def test_the_previous_row_is_found_across_ranges(frame, grouped_rows):
     linked = with_previous(frame("team id", grouped_rows), ["team"], ["id"], before="id")
-    expected = [pair for ids in ids_by_team(grouped_rows).values() for pair in zip(ids, [None, *ids])]
+    teams = ids_by_team(grouped_rows).values()
+    expected = [pair for ids in teams for pair in zip(ids, [None, *ids])]
     assert tuples(linked, "id before") == sorted(expected)
 
 

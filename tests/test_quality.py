@@ -132,7 +132,9 @@ def test_records_of_one_person_are_chained_and_merged(spark, tmp_path, target):
             (4, 2, "Doe", "kim@mail.example"),
             (5, 1, "Poe", "none@x.invalid"),
         ),
-        addresses=records("id customer_id address1 zip", *((n, n, "Elm", "01") for n in range(2, 6))),
+        addresses=records(
+            "id customer_id address1 zip", *((n, n, "Elm", "01") for n in range(2, 6))
+        ),
         orders=records("id customer_id", (1, 3), (2, 3), (3, 4), (4, None)),
     )
     persons = tuples(customer_identity_groups(spark, folder), "customer_id person_id group_size")

@@ -1,23 +1,14 @@
 """Every job on every data set, compared with its DuckDB SQL where it has one."""
 
 from concurrent.futures import ThreadPoolExecutor
-from importlib import import_module
-from importlib.util import find_spec
 
 import pytest
 
 from galleria.jobs import JOBS
-from tests.support import assert_same_table, needs_only_a_source, plan_of, run_sql
+from tests.support import assert_same_table, needs_only_a_source, plan_of, run_sql, sql_of
 
 DATA_SETS = ("messy_shop", "medium_shop", "empty_shop")
 FORBIDDEN_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
-
-
-def sql_of(job):
-    module = job.__module__.rpartition(".")[0] + ".sql"
-    return getattr(import_module(module), job.__name__.upper(), None) if find_spec(module) else None
-
-
 NAMES = [name for name, job in JOBS.items() if needs_only_a_source(job)]
 
 

@@ -19,7 +19,7 @@ from galleria.streaming.orders import (
 from galleria.streaming.tables import BatchTable, KeyedTable
 from galleria.streaming.writes import routed_writes, stream_route_tenant_writes, stream_stock_levels
 from tests.messy_shop import messy_tables
-from tests.support import arrow_table, assert_matches_sql, files_in, tuples, write_files, write_shop
+from tests.support import arrow_table, assert_matches_sql, files_in, tuples, write_files
 
 SECOND_BATCH = "_batches/000000000001.json"
 
@@ -81,12 +81,13 @@ def test_routed_writes(spark, tmp_path, target, run_with_a_stop):
     counts = run_with_a_stop(stream_route_tenant_writes, shop, "denied")
     assert_matches_sql(counts, shop.folder, sql.STREAM_ROUTE_TENANT_WRITES)
     allowed, denied = (tuples(table.read(), "write_id") for table in routed_writes(spark, target))
-    assert sorted(allowed + denied) == sorted({(row["write_id"],) for row in shop.rows[model.WRITES]})
+    requests = {(row["write_id"],) for row in shop.rows[model.WRITES]}
+    assert sorted(allowed + denied) == sorted(requests)
     assert len(allowed) == sum(count for (count,) in tuples(counts, "allowed"))
     assert Path(target, "allowed/session_tenant_id=1").is_dir()
 
 
-def test_stock_levels_and_that_batches_leave_no_intermediate_tables(spark, tmp_path, run_with_a_stop):
+def test_stock_levels_leave_no_intermediate_tables(spark, tmp_path, run_with_a_stop):
     shop, before = ArrivingShop(tmp_path / "shop", model.WRITES), files_in(shared_folder(spark))
     levels = run_with_a_stop(stream_stock_levels, shop, "stock_levels")
     assert_matches_sql(levels, shop.folder, sql.STREAM_STOCK_LEVELS)

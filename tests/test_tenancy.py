@@ -168,8 +168,10 @@ def test_a_leaving_tenant_leaves_only_what_others_need(spark, tiny_shop, target)
 def test_the_demo_publishes_each_section_in_full(spark, tiny_shop, target):
     tenant_demo_session(spark, tiny_shop, target)
     sections = open_snapshot(spark, target)
-    assert tuples(sections["products"], "name label_name") == [("Coat 10", "First"), ("Coat 40", None)]
-    assert tuples(sections["customers"], "session_tenant_id id") == [(1, 5), (1, 7), (1, 12), (2, 13)]
+    products = tuples(sections["products"], "name label_name")
+    customers = tuples(sections["customers"], "session_tenant_id id")
+    assert products == [("Coat 10", "First"), ("Coat 40", None)]
+    assert customers == [(1, 5), (1, 7), (1, 12), (2, 13)]
     assert tuples(sections["order_count"], "row_count") == [(4,)]
 
 

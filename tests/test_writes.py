@@ -25,6 +25,11 @@ def request(write_id, day, session, entity, op, **fields):
     return {**asked, "entity": entity, "op": op, **fields}
 
 
+def checkout(write_id, day, session, basket, **fields):
+    fields |= {"basket_ref": basket, "customer_id": 7}
+    return request(write_id, day, session, "basket", "insert", **fields)
+
+
 REQUESTS = [
     request(1, 1, 1, "customer", "insert", tenant_id=1, first_name="New"),
     request(2, 1, 1, "customer", "insert", tenant_id=2),
@@ -42,11 +47,11 @@ REQUESTS = [
     request(14, 1, 1, "stock", "delete", article_id=101),
     request(15, 1, 1, "stock", "delete", article_id=200),
     request(16, 1, 3, "stock", "upsert", article_id=351, quantity=2),
-    request(17, 1, 1, "basket", "insert", basket_ref="a", customer_id=7, article_id=100),
-    request(18, 2, 1, "basket", "insert", basket_ref="a", customer_id=7, article_id=200, quantity=2),
-    request(19, 1, 1, "basket", "insert", basket_ref="b", customer_id=7, article_id=100),
-    request(20, 1, 1, "basket", "insert", basket_ref="b", customer_id=7, article_id=999),
-    request(21, 1, 2, "basket", "insert", basket_ref="c", customer_id=7, article_id=100),
+    checkout(17, 1, 1, "a", article_id=100),
+    checkout(18, 2, 1, "a", article_id=200, quantity=2),
+    checkout(19, 1, 1, "b", article_id=100),
+    checkout(20, 1, 1, "b", article_id=999),
+    checkout(21, 1, 2, "c", article_id=100),
 ]
 
 
@@ -187,7 +192,8 @@ def test_rows_that_the_tenant_cannot_see_block_a_delete(spark, tiny_shop, target
 
 
 @pytest.mark.parametrize(
-    "table, assignment", [(model.TENANTS, "name = ''"), (model.STOCK, "id = 1"), (model.STOCK, "x=1")]
+    "table, assignment",
+    [(model.TENANTS, "name = ''"), (model.STOCK, "id = 1"), (model.STOCK, "x=1")],
 )
 def test_shared_tables_ids_and_unknown_columns_cannot_be_set(spark, tiny_shop, table, assignment):
     with pytest.raises(ValueError):
