@@ -53,16 +53,18 @@ def number_and_count(
     return numbered, figures["rows"]
 
 
-def number_within(rows: DataFrame, group: str, order_by: Keys, into: str) -> DataFrame:
-    """Add ``into``, counting from 1 in each group, and ``group_size``. Null is a group too."""
-    numbered = number_rows(rows, [group, *order_by], into)
-    groups = numbered.groupBy(F.col(group).alias("_group")).agg(
+def number_within(rows: DataFrame, group: Sequence[str], order_by: Keys, into: str) -> DataFrame:
+    """Add ``into``, counting from 1 in each group, and ``group_size``. Null equals null."""
+    numbered = number_rows(rows, [*group, *order_by], into)
+    keys = {f"_{name}": name for name in group}
+    groups = numbered.groupBy(*named(**keys)).agg(
         F.min(into).alias("_first"), F.count("*").alias("group_size")
     )
+    same_group = [F.col(name).eqNullSafe(F.col(key)) for key, name in keys.items()]
     return (
-        numbered.join(splittable(groups), F.col(group).eqNullSafe(F.col("_group")))
+        numbered.join(splittable(groups), same_group)
         .withColumn(into, F.col(into) - F.col("_first") + 1)
-        .drop("_group", "_first")
+        .drop(*keys, "_first")
     )
 
 

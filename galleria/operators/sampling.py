@@ -64,6 +64,6 @@ def sample_rows(rows: DataFrame, key: str, count: int, seed: int) -> DataFrame:
 
 def sample_each_group(rows: DataFrame, group: str, key: str, one_in: int, seed: int) -> DataFrame:
     """Exactly ``ceil(n / one_in)`` of each group's n rows, every such subset equally likely."""
-    shuffled = number_within(rows, group, [Draws(seed, key).bits("sample"), key], "_turn")
+    shuffled = number_within(rows, [group], [Draws(seed, key).bits("sample"), key], "_turn")
     drawn = shuffled.where((F.col("_turn") - 1) * one_in < F.col("group_size"))
     return drawn.drop("_turn", "group_size")

@@ -97,7 +97,7 @@ def _map_ids(checked: DataFrame, last_ids: dict[str, int]) -> DataFrame:
     table_name = F.col("table_name")
     ids = checked.where(table_name.isin(*after) & F.isnull("reason")).select(table_name, "id")
     new_id = literal_map(after)[table_name] + F.col("place")
-    numbered = number_within(ids, "table_name", ["id"], "place")
+    numbered = number_within(ids, ["table_name"], ["id"], "place")
     return numbered.select(table_name, *named(old_id="id", new_id=new_id))
 
 

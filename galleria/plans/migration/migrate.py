@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from galleria import model
 from galleria.functions.draws import DEFAULT_SEED
 from galleria.operators.frames import constants, literal_rows, named, union_all
+from galleria.operators.sampling import Pool
 from galleria.plans.migration import steps
 from galleria.plans.quality.audits import mismatched_positions
 from galleria.plans.writes.policy import with_defaults
 from galleria.session import run_together
 from galleria.shop import Shop, Source, read_shop
+from galleria.sources.scratch import materialize
 from galleria.sources.snapshot import Snapshot
 
 
@@ -52,32 +54,25 @@ def migrate_shop(
     """
     tenants = steps.tenant_pool(shop.tenants)
 
-    def labels() -> DataFrame:
-        return steps.draw_tenants(shop.labels, tenants, seed, each_row=spread_labels)
+    def pending(table: str) -> bool:
+        return table not in snapshot or f"quarantine_{table}" not in snapshot
 
-    def products() -> DataFrame:
-        return steps.deal_to_ids(shop.products, catalog_tenants)
+    def migrate(table: str, rule: Callable[..., DataFrame], *arguments: object) -> None:
+        if pending(table):
+            new = rule(steps.unassigned(shop[table]), *arguments)
+            _write_assigned(snapshot, table, steps.with_assigned(shop[table], new), new)
 
-    def articles() -> DataFrame:
-        return steps.inherit_tenants(shop.articles, "product_id", snapshot[model.PRODUCTS])
-
-    def customers() -> DataFrame:
-        dealt = steps.fill_tenants(shop.customers, partial(steps.deal_to_pool, tenants=tenants))
-        if not move_customers:
-            return dealt
-        conflicts = steps.order_conflicts(shop.orders, shop.positions, snapshot[model.ARTICLES])
-        return steps.move_mixed_customers(dealt, conflicts)
-
-    def orders() -> DataFrame:
-        return steps.inherit_tenants(shop.orders, "customer_id", snapshot[model.CUSTOMERS])
-
-    write = partial(_write_assigned, snapshot)
     run_together(
-        shop.spark, partial(write, model.LABELS, labels), partial(write, model.PRODUCTS, products)
+        shop.spark,
+        partial(migrate, model.LABELS, steps.draw_tenants, tenants, seed, spread_labels),
+        partial(migrate, model.PRODUCTS, steps.deal_to_ids, catalog_tenants),
     )
-    write(model.ARTICLES, articles)
-    write(model.CUSTOMERS, customers)
-    write(model.ORDERS, orders)
+    migrate(model.ARTICLES, steps.inherit_tenants, "product_id", snapshot[model.PRODUCTS])
+    if not move_customers:
+        migrate(model.CUSTOMERS, steps.deal_to_pool, tenants)
+    elif pending(model.CUSTOMERS):
+        _deal_and_move_customers(snapshot, shop, tenants)
+    migrate(model.ORDERS, steps.inherit_tenants, "customer_id", snapshot[model.CUSTOMERS])
 
     migrated = shop.replace({table: snapshot[table] for table in model.TENANT_COLUMN_TABLES})
     ranges = named(row_count=F.count("*"), min_id=F.min("id"), max_id=F.max("id"))
@@ -86,12 +81,22 @@ def migrate_shop(
     snapshot.write_all({"rows_per_tenant": per_tenant, "mismatched_positions": mismatched})
 
 
-def _write_assigned(snapshot: Snapshot, table: str, assign: Callable[[], DataFrame]) -> None:
-    """Write a table's rows that have a tenant and those that don't, unless a stopped run did."""
-    quarantine = f"quarantine_{table}"
-    if table not in snapshot or quarantine not in snapshot:
-        rows, has_tenant = assign(), F.col("tenant_id").isNotNull()
-        snapshot.write_all({table: rows.where(has_tenant), quarantine: rows.where(~has_tenant)})
+def _deal_and_move_customers(snapshot: Snapshot, shop: Shop, tenants: Pool) -> None:
+    conflicts = steps.order_conflicts(shop.orders, shop.positions, snapshot[model.ARTICLES])
+    dealt, moves = run_together(
+        shop.spark,
+        partial(steps.deal_to_pool, steps.unassigned(shop.customers), tenants),
+        partial(materialize, steps.customer_moves(conflicts)),
+    )
+    customers = steps.apply_moves(steps.with_assigned(shop.customers, dealt), moves)
+    _write_assigned(snapshot, model.CUSTOMERS, customers, steps.apply_moves(dealt, moves))
+
+
+def _write_assigned(snapshot: Snapshot, table: str, rows: DataFrame, new: DataFrame) -> None:
+    """Write the rows that have a tenant. Only the ``new`` ones among them may still lack one."""
+    left_over = new.where("tenant_id IS NULL").select(*rows.columns)
+    assigned = rows.where("tenant_id IS NOT NULL")
+    snapshot.write_all({table: assigned, f"quarantine_{table}": left_over})
 
 
 def _assignments(snapshot: Snapshot) -> DataFrame:
@@ -141,7 +146,9 @@ def spread_labels_randomly(
     """Every label's tenant once each unassigned one has drawn its own, and whether it drew."""
     shop = read_shop(spark, source)
     labels = shop.labels.selectExpr("id", "tenant_id", "tenant_id IS NULL AS drawn")
-    return steps.draw_tenants(labels, steps.tenant_pool(shop.tenants), seed, each_row=True)
+    tenants = steps.tenant_pool(shop.tenants)
+    drawn = steps.draw_tenants(steps.unassigned(labels), tenants, seed, each_row=True)
+    return steps.with_assigned(labels, drawn)
 
 
 def deal_customers_round_robin(
@@ -152,17 +159,19 @@ def deal_customers_round_robin(
     Nobody is moved for mixed orders. Returns each dealt customer with the orders that followed.
     """
     shop = read_shop(spark, source)
-    following = steps.unassigned(shop.orders).groupBy(*named(id="customer_id")).count()
+    open_orders = steps.unassigned(shop.orders)
+    following = open_orders.groupBy(*named(id="customer_id")).count()
     with shop.next_version(target, "deal_customers_round_robin") as snapshot:
         tenants = steps.tenant_pool(shop.tenants)
         dealt = steps.deal_to_pool(steps.unassigned(shop.customers), tenants)
+        followed = steps.inherit_tenants(open_orders, "customer_id", dealt)
         deals = dealt.join(following, "id", "left").selectExpr(
             "id AS customer_id", "deal_no", "tenant_id", "nvl(count, 0) AS inherited_orders"
         )
         snapshot.write_all(
             {
-                model.CUSTOMERS: steps.fill_tenants(shop.customers, lambda _: dealt),
-                model.ORDERS: steps.inherit_tenants(shop.orders, "customer_id", dealt),
+                model.CUSTOMERS: steps.with_assigned(shop.customers, dealt),
+                model.ORDERS: steps.with_assigned(shop.orders, followed),
                 "deals": deals,
             }
         )
@@ -174,7 +183,10 @@ def order_tenant_conflicts(
 ) -> DataFrame:
     """Preview the migration: per unassigned order, how many tenants would own its articles."""
     shop = read_shop(spark, source)
-    products = steps.deal_to_ids(shop.products.select("id", "tenant_id"), catalog_tenants)
-    articles = steps.inherit_tenants(shop.articles, "product_id", products)
+    products = shop.products.select("id", "tenant_id")
+    dealt = steps.deal_to_ids(steps.unassigned(products), catalog_tenants)
+    products = steps.with_assigned(products, dealt)
+    followed = steps.inherit_tenants(steps.unassigned(shop.articles), "product_id", products)
+    articles = steps.with_assigned(shop.articles, followed)
     conflicts = steps.order_conflicts(shop.orders, shop.positions, articles)
     return conflicts.select("order_id", "customer_id", "tenant_count", "primary_tenant_id")

@@ -1,12 +1,12 @@
 """The rules by which unassigned rows get a tenant.
 
-Rows that have a tenant already pass by the sorts and joins, so a step costs what the
-unassigned rows cost, and a second migration changes nothing.
+A rule takes only the unassigned rows of a table, without their tenant_id, and adds one. Rows that
+have a tenant pass by its sorts and joins, so a second migration changes nothing and costs little.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,53 +16,45 @@ from galleria.operators.frames import literal_numbers, named
 from galleria.operators.joins import attach
 from galleria.operators.ordering import number_rows
 from galleria.operators.sampling import Pool
-from galleria.sources.scratch import materialize
 
 # The tenants that share out an unassigned catalog, in the order of their turns.
 CATALOG_TENANTS = (1, 2, 3)
 
 
-def tenant_pool(tenants: DataFrame) -> Pool:
-    """All listed tenants, active or not, to deal or draw a tenant_id from."""
-    return Pool(tenants.select(*named(tenant_id="id")), "tenant_id")
-
-
 def unassigned(rows: DataFrame) -> DataFrame:
     """The rows that have no tenant, without that column."""
     return rows.where("tenant_id IS NULL").drop("tenant_id")
 
 
-def fill_tenants(rows: DataFrame, assign: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The table after ``assign`` has added a tenant_id to its unassigned rows."""
-    assigned = assign(unassigned(rows)).select(*rows.columns)
-    return rows.where("tenant_id IS NOT NULL").unionByName(assigned)
+def with_assigned(rows: DataFrame, newly_assigned: DataFrame) -> DataFrame:
+    """A table in which what a rule made of its unassigned rows takes their place."""
+    return rows.where("tenant_id IS NOT NULL").unionByName(newly_assigned.select(*rows.columns))
+
+
+def tenant_pool(tenants: DataFrame) -> Pool:
+    """All listed tenants, active or not, to deal or draw a tenant_id from."""
+    return Pool(tenants.select(*named(tenant_id="id")), "tenant_id")
 
 
 def draw_tenants(rows: DataFrame, tenants: Pool, seed: int, each_row: bool) -> DataFrame:
-    """Give unassigned rows a random tenant: one draw for all of them, or one for each row."""
-    draws = Draws(seed, "id") if each_row else Draws(seed)
-    return fill_tenants(rows, lambda open_rows: tenants.draw_one(open_rows, draws, "tenant"))
+    """Give rows a random tenant: one draw for all of them, or one for each row."""
+    return tenants.draw_one(rows, Draws(seed, "id") if each_row else Draws(seed), "tenant")
 
 
 def deal_to_ids(rows: DataFrame, tenant_ids: Sequence[int] = CATALOG_TENANTS) -> DataFrame:
-    """Deal unassigned rows in id order to the given tenants. The rank decides, not the id."""
+    """Deal rows in id order to the given tenants. The rank decides, not the id."""
     tenant = literal_numbers(tenant_ids)[F.expr(f"int((deal_no - 1) % {len(tenant_ids)})")]
-    return fill_tenants(
-        rows,
-        lambda open_rows: number_rows(open_rows, ["id"], "deal_no").withColumn("tenant_id", tenant),
-    )
+    return number_rows(rows, ["id"], "deal_no").withColumn("tenant_id", tenant)
 
 
-def deal_to_pool(open_rows: DataFrame, tenants: Pool) -> DataFrame:
+def deal_to_pool(rows: DataFrame, tenants: Pool) -> DataFrame:
     """Add ``deal_no`` in id order, and the tenant whose turn that is among the listed ones."""
-    return tenants.deal(number_rows(open_rows, ["id"], "deal_no"), "deal_no")
+    return tenants.deal(number_rows(rows, ["id"], "deal_no"), "deal_no")
 
 
 def inherit_tenants(rows: DataFrame, key: str, parents: DataFrame) -> DataFrame:
-    """Unassigned rows take their parent's tenant; a null or missing parent leaves them as is."""
-    return fill_tenants(
-        rows, lambda open_rows: attach(open_rows, key, parents, tenant_id="tenant_id")
-    )
+    """Rows take their parent's tenant; a null or missing parent leaves them without one."""
+    return attach(rows, key, parents, tenant_id="tenant_id")
 
 
 def order_conflicts(orders: DataFrame, positions: DataFrame, articles: DataFrame) -> DataFrame:
@@ -76,9 +68,13 @@ def order_conflicts(orders: DataFrame, positions: DataFrame, articles: DataFrame
     return attach(per_order, "order_id", unassigned(orders), "inner", customer_id="customer_id")
 
 
-def move_mixed_customers(customers: DataFrame, conflicts: DataFrame) -> DataFrame:
-    """Move a customer with mixed orders, assigned or not, to the lowest tenant in any of them."""
+def customer_moves(conflicts: DataFrame) -> DataFrame:
+    """The ``id`` of each customer with mixed orders, and the lowest tenant in any of them."""
     mixed = conflicts.where("is_mixed").groupBy(*named(id="customer_id"))
-    moves = mixed.agg(F.min("primary_tenant_id").alias("moved_to"))
-    moved = customers.join(materialize(moves), "id", "left")
+    return mixed.agg(F.min("primary_tenant_id").alias("moved_to"))
+
+
+def apply_moves(customers: DataFrame, moves: DataFrame) -> DataFrame:
+    """Move customers, even those who had a tenant before."""
+    moved = customers.join(moves, "id", "left")
     return moved.withColumn("tenant_id", F.coalesce("moved_to", "tenant_id")).drop("moved_to")

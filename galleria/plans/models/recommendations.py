@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -9,16 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galleria.functions.dates import instant
+from galleria.model import GENDERS
 from galleria.operators.communities import find_communities
 from galleria.operators.frames import named
-from galleria.operators.joins import attach, splittable
+from galleria.operators.joins import splittable
 from galleria.operators.ordering import first_per_group, number_within
 from galleria.plans.reports.sales import purchases
 from galleria.session import run_together
 from galleria.shop import Shop, Source, read_shop
 from galleria.sources.scratch import materialize
 
-_COMMUNITY_TURNS = 5
+# An audience is a tenant's buyers of one gender. A circle is those of them who share a taste.
+_AUDIENCE = ["tenant_id", "gender"]
+_CIRCLE = [*_AUDIENCE, "community"]
+_OTHER_GENDER = "other"
+
+# What its audience buys counts as much as this many of a circle's own members.
+_BORROWED_MEMBERS = 30
+_TURNS = 5
 _RANKS_PER_ROW = 1024
 
 
@@ -27,9 +36,9 @@ def recommend_products(
 ) -> DataFrame:
     """Each past buyer's best offers among the products that they haven't bought, with scores.
 
-    The purchases before ``cutoff`` divide each tenant's buyers into communities of like taste.
-    A product scores the share of the customer's community that bought it. Where that leaves a
-    list short, the tenant's best sellers fill it with score 0.
+    The purchases before ``cutoff`` divide a tenant's buyers of each gender into circles of like
+    taste. A product scores the share of the customer's circle that bought it. A small circle's
+    shares lean on those among all of the tenant's buyers of that gender.
 
     No customer is scored against a whole catalog: for someone with n products, the first
     n + ``count`` of a ranking always hold the best ``count`` new ones.
@@ -41,55 +50,65 @@ def recommend_products(
         .where(F.col("order_timestamp") < instant(cutoff))
         .select(*named(tenant_id="customer_tenant_id"), "customer_id", "product_id")
         .distinct()
+        .withColumn("weight", F.lit(1))
     )
-    edges = bought.withColumn("weight", F.lit(1))
-    buyers = find_communities(edges, "customer_id", "product_id", _COMMUNITY_TURNS, "tenant_id")
-    buyers = buyers.withColumn("last_rank", F.col("degree") + count)
-    favorites, best_sellers = run_together(
-        spark, partial(_favorites, bought, buyers), partial(_best_sellers, shop, bought)
-    )
-
-    lengths = favorites.where("rank = 1").select("community", "group_size")
-    underserved = buyers.join(lengths, "community").where("group_size < last_rank")
-    underserved = attach(underserved, "id", shop.customers, "inner", tenant_id="tenant_id")
-    offers = (
-        _leading(favorites, "community", buyers)
-        .unionByName(_leading(best_sellers, "tenant_id", underserved))
-        .unionByName(bought.drop("tenant_id"), allowMissingColumns=True)
-        .groupBy("customer_id", "product_id")
-        .agg(*named(score=F.max("score"), rank=F.min("rank"), is_new=F.every(F.isnotnull("rank"))))
-        .where("is_new")
+    gender = F.when(F.col("gender").isin(*GENDERS), F.col("gender")).otherwise(_OTHER_GENDER)
+    customers = shop.customers.select("id", "tenant_id", gender.alias("gender"))
+    tastes, best_sellers = run_together(
+        spark,
+        partial(find_communities, bought, "customer_id", "product_id", _TURNS, within="tenant_id"),
+        partial(_best_sellers, shop, bought, customers),
     )
-    best = first_per_group(offers, ["customer_id"], [F.desc("score"), "rank", "product_id"], count)
+    buyers = tastes.join(customers, "id").withColumn("last_rank", F.col("degree") + count)
+    buyers = materialize(buyers.withColumnRenamed("id", "customer_id"))
+    offers = _leading(_favorites(bought, buyers, best_sellers), _CIRCLE, buyers)
+    new = offers.join(bought, ["customer_id", "product_id"], "left_anti")
+    best = first_per_group(new, ["customer_id"], ["rank"], count)
     return best.select("customer_id", "place", "product_id", "score")
 
 
-def _favorites(bought: DataFrame, buyers: DataFrame) -> DataFrame:
-    """Each community's products, ranked and scored by the share of its members that have them."""
-    counts = attach(bought, "customer_id", buyers, "inner", community="community")
-    counts = counts.groupBy("community", "product_id").count()
-    ranked = number_within(counts, "community", [F.desc("count"), "product_id"], "rank")
-    members = buyers.groupBy("community").agg(F.count("*").alias("members"))
-    scored = splittable(ranked).join(splittable(members), "community")
-    return materialize(scored.withColumn("score", F.col("count") / F.col("members")))
+def _best_sellers(shop: Shop, bought: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each audience's ranking of its tenant's whole catalog, by the ``share`` that has bought."""
+    customers = customers.withColumnRenamed("id", "customer_id")
+    buyers = bought.select("customer_id").distinct().join(customers, "customer_id")
+    sizes = buyers.groupBy(*_AUDIENCE).agg(F.count("*").alias("size"))
+    sales = bought.drop("tenant_id").join(customers, "customer_id")
+    sales = sales.groupBy(*_AUDIENCE, "product_id").count()
+    genders = F.explode(F.lit([*GENDERS, _OTHER_GENDER]))
+    shares = (
+        shop.products.select("tenant_id", *named(product_id="id", gender=genders))
+        .join(splittable(sizes), _AUDIENCE)
+        .join(sales, [*_AUDIENCE, "product_id"], "left")
+        .selectExpr(*_AUDIENCE, "product_id", "nvl(count, 0) / size AS share")
+    )
+    return materialize(number_within(shares, _AUDIENCE, [F.desc("share"), "product_id"], "rank"))
 
 
-def _best_sellers(shop: Shop, bought: DataFrame) -> DataFrame:
-    """Each tenant's whole catalog, ranked by its number of buyers."""
-    buyers = bought.groupBy("product_id").count()
-    catalog = shop.products.select(*named(product_id="id"), "tenant_id").dropna()
-    counted = catalog.join(buyers, "product_id", "left")
-    ranked = number_within(counted, "tenant_id", [F.desc_nulls_last("count"), "product_id"], "rank")
-    return ranked.withColumn("score", F.lit(0.0))
+def _favorites(bought: DataFrame, buyers: DataFrame, best_sellers: DataFrame) -> DataFrame:
+    """Each circle's ranking by ``score``, as far down as any of its members needs it.
 
+    A product that nobody in the circle has can rank that high only if it does in the audience.
+    """
+    circles = buyers.groupBy(*_CIRCLE).agg(
+        *named(members=F.count("*"), last_rank=F.max("last_rank"))
+    )
+    own = bought.drop("tenant_id").join(buyers, "customer_id")
+    borrowed = _leading(best_sellers, _AUDIENCE, circles).withColumn("weight", F.lit(0))
+    score = f"(owners + {_BORROWED_MEMBERS} * share) / (members + {_BORROWED_MEMBERS})"
+    scored = (
+        own.unionByName(borrowed, allowMissingColumns=True)
+        .groupBy(*_CIRCLE, "product_id")
+        .agg(F.sum("weight").alias("owners"))
+        .join(best_sellers, [*_AUDIENCE, "product_id"])
+        .join(splittable(circles), _CIRCLE)
+        .selectExpr(*_CIRCLE, "product_id", f"{score} AS score")
+    )
+    return number_within(scored, _CIRCLE, [F.desc("score"), "product_id"], "rank")
 
-def _leading(ranking: DataFrame, group: str, buyers: DataFrame) -> DataFrame:
-    """For each buyer, the products of their group's ranking up to their ``last_rank``."""
+
+def _leading(ranking: DataFrame, group: Sequence[str], askers: DataFrame) -> DataFrame:
+    """For each asking row, the rows of its group's ranking up to its ``last_rank``."""
     firsts = f"sequence(1, last_rank, {_RANKS_PER_ROW})"
     ranks = f"sequence(first, least(first + {_RANKS_PER_ROW - 1}, last_rank))"
-    return (
-        buyers.selectExpr("*", f"explode({firsts}) AS first")
-        .selectExpr("id AS customer_id", group, f"explode({ranks}) AS rank")
-        .join(ranking, [group, "rank"])
-        .select("customer_id", "product_id", "score", "rank")
-    )
+    wanted = askers.selectExpr("*", f"explode({firsts}) AS first")
+    return wanted.selectExpr("*", f"explode({ranks}) AS rank").join(ranking, [*group, "rank"])

@@ -103,6 +103,7 @@ def revenue_by_tenant(spark: SparkSession, source: Source, fanout: bool = False)
         .fillna(0, ["total_customers", "total_orders"])
         .withColumn("total_revenue", money_or_zero(revenue))
     )
+    # The window runs over the totals, a row per tenant.
     by_revenue = Window.orderBy(F.desc("total_revenue"), "tenant_id")
     return totals.withColumn("place", F.row_number().over(by_revenue))
 

@@ -31,30 +31,41 @@ FROM (SELECT 'stock' AS part, stock_count AS units, NULL AS price FROM shop_stoc
       UNION ALL SELECT 'address', NULL, NULL FROM shop_addresses)
 """
 
+_open_sessions: dict[SparkSession, TenantSession] = {}
+
 
 class TenantSession:
     """Offers a shop's tables as temporary views that follow the session's current tenant.
 
     SQL can switch too, with ``SET VAR tenant_setting = '2'``, and ask ``get_current_tenant()``.
     A query keeps the tenant that was current when it was submitted. A Spark session has one
-    current tenant, so give each concurrent user a shop read in a ``spark.newSession()``.
+    current tenant, so give each concurrent user a shop read in a ``spark.newSession()``. A
+    TenantSession that is opened within another gives the views and the tenant back on closing.
     """
 
     def __init__(self, shop: Shop, tables: Iterable[str] = model.SHOP_TABLES):
         self.spark = shop.spark
+        self._shop = shop
         self._tables = [table for table in tables if table in shop]
+        self._outer = _open_sessions.get(self.spark)
+        if self._outer:
+            self._outer_state = self.sql("SELECT tenant_setting, tenant_scoping").first()
+        self._declare()
+
+    def _declare(self) -> None:
         for statement in _DECLARATIONS:
             self.sql(statement)
         for table in self._tables:
             if table in model.SHARED_TABLES:
-                shop[table].createOrReplaceTempView(table)
+                self._shop[table].createOrReplaceTempView(table)
                 continue
-            with_owner(shop, table).createOrReplaceTempView(f"unscoped_{table}")
+            with_owner(self._shop, table).createOrReplaceTempView(f"unscoped_{table}")
             self.sql(
                 f"""CREATE OR REPLACE TEMPORARY VIEW {table} AS
                     SELECT * EXCEPT (owner_id) FROM unscoped_{table}
                     WHERE owner_id = get_current_tenant() OR NOT session.tenant_scoping"""
             )
+        _open_sessions[self.spark] = self
 
     def sql(self, text: str, **arguments: object) -> DataFrame:
         """Run SQL with optional ``:name`` arguments."""
@@ -91,6 +102,11 @@ class TenantSession:
         for table in self._tables:
             self.spark.catalog.dropTempView(table)
             self.spark.catalog.dropTempView(f"unscoped_{table}")
+        _open_sessions.pop(self.spark, None)
+        if self._outer:
+            self._outer._declare()
+            restore = "SET VAR tenant_setting = :tenant_setting, tenant_scoping = :tenant_scoping"
+            self.sql(restore, **self._outer_state.asDict())
 
     def __enter__(self) -> TenantSession:
         return self

@@ -162,7 +162,7 @@ def _email_versions(shop: Shop) -> DataFrame:
     changes = attach(updates, "customer_id", shop.customers, stored="email")
     changes = changes.where("NOT email <=> nvl(previous, stored)").drop("previous", "stored")
     later = materialize(
-        number_within(changes, "customer_id", in_time, "change_no").selectExpr(
+        number_within(changes, ["customer_id"], in_time, "change_no").selectExpr(
             "customer_id", "int(change_no + 1) AS version", "email", "valid_from"
         )
     )

@@ -65,7 +65,7 @@ def test_numbering_no_rows(frame):
 
 
 def test_rows_are_numbered_within_groups(frame, grouped_rows):
-    numbered = number_within(frame("team id", grouped_rows), "team", ["id"], "no")
+    numbered = number_within(frame("team id", grouped_rows), ["team"], ["id"], "no")
     assert set(tuples(numbered, "team id no group_size")) == {
         (team, row_id, number, len(ids))
         for team, ids in ids_by_team(grouped_rows).items()

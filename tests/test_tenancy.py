@@ -92,6 +92,15 @@ def test_sessions_do_not_share_a_tenant(spark, tiny_shop):
     assert [session.visible_shop().orders.count() for session in (first, second)] == [4, 1]
 
 
+@pytest.mark.parametrize("tenant, orders", [(3, [(4,)]), (None, [])])
+def test_a_job_leaves_an_open_session_as_it_was(spark, tiny_shop, messy_shop, tenant, orders):
+    with TenantSession(read_shop(spark, tiny_shop), [model.ORDERS]) as session:
+        if tenant:
+            session.set_tenant(tenant)
+        assert tenant_sql(spark, messy_shop, "SELECT id FROM shop_orders", tenant=1).count() > 5
+        assert tuples(session.sql("SELECT id FROM shop_orders")) == orders
+
+
 def test_the_tenant_condition_reaches_the_scan(spark, tiny_shop, settings):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     by_sql = tenant_sql(spark, tiny_shop, "SELECT * FROM shop_stock", tenant=2)
