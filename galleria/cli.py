@@ -44,7 +44,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("galleria").setLevel(logging.INFO)
-    spark = build_session(options.pop("master"))
+    spark = build_session(options.pop("master"), dict(options.pop("conf")))
     try:
         _run(spark, JOBS[options.pop("job")], **options)
     except CheckFailed as failure:
@@ -99,9 +99,17 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
         command.add_argument("--save", help="a new Parquet folder for the whole result")
         command.add_argument("--master", help="the Spark master, unless spark-submit names one")
+        command.add_argument(
+            "--conf", type=_setting, action="append", default=[], help="a Spark setting, NAME=VALUE"
+        )
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """Offer a parameter as an option, if text can express its type."""
     annotation = parameter.annotation

@@ -19,6 +19,9 @@ from galleria.sources.snapshot import Snapshot, find_snapshot, publishing
 class MissingTable(KeyError):
     """A job needs a table that the shop doesn't have."""
 
+    def __str__(self) -> str:
+        return f"The shop has no table {self.args[0]}"
+
 
 class Shop(Mapping[str, DataFrame]):
     """Tables by name. A table given as a location is read, as declared, on first use."""
@@ -43,7 +46,7 @@ class Shop(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self:
-            raise MissingTable(f"The shop has no table {name}")
+            raise MissingTable(name)
         if name not in self._frames:
             schema = StructType.fromDDL(model.schema_of(name))
             self._frames[name] = storage.read_table(self.spark, self.locations[name], schema)

@@ -12,7 +12,7 @@ from tests.support import tuples, utc, write_shop
 @pytest.fixture
 def run(spark, monkeypatch, capsys):
     """Runs a command in the tests' session; returns its exit code and what it printed."""
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
 
     def command(*arguments):
         return cli.main(list(map(str, arguments))), "".join(capsys.readouterr())
@@ -39,6 +39,7 @@ def test_options_take_their_parameters_types():
     assert (migration.move_customers, migration.target) == (False, None)
     assert parse("stock_cover", "--as-of 2025-02-03").as_of == date(2025, 2, 3)
     assert parse("build_orders", "--keys 9").keys == 9
+    assert parse("scope_stock", "--conf a=b=c --conf d=").conf == [("a", "b=c"), ("d", "")]
 
 
 def test_a_result_is_shown_and_saved(spark, run, tiny_shop, target):
