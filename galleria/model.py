@@ -40,6 +40,7 @@ ADDRESSES = "shop_addresses"
 ORDERS = "shop_orders"
 POSITIONS = "shop_order_positions"
 WRITES = "shop_writes"
+HANDLED_WRITES = "shop_handled_writes"
 DUMP_LINES = "shop_dump_lines"
 
 # How a plain folder holds the tables: each as one Parquet file or one folder of them.
@@ -168,6 +169,7 @@ COLUMNS: dict[str, dict[str, str]] = {
         "quantity": "int",
         "basket_ref": "string",
     },
+    HANDLED_WRITES: {"write_id": "bigint"},
     DUMP_LINES: {"file_name": "string", "line_no": "bigint", "line_text": "string"},
 }
 

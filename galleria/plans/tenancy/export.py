@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from galleria import model
 from galleria.operators.frames import named, stacked
-from galleria.plans.tenancy.scoping import visible_to, with_owner
+from galleria.plans.tenancy.scoping import with_owner
 from galleria.session import run_together
-from galleria.shop import Shop, Source, read_shop
-from galleria.sources.snapshot import CheckFailed, open_snapshot
+from galleria.shop import Source, read_shop
+from galleria.sources.snapshot import CheckFailed
 
 
 def export_tenant_folders(
@@ -21,7 +21,8 @@ def export_tenant_folders(
     """Write each protected table in one folder per owner, and describe the folders as read back.
 
     Rows without an owner get a folder too. The export is published only if every table's files
-    hold exactly as many rows as its source. ``read_tenant_export`` opens one tenant's part.
+    hold exactly as many rows as its source. An export is a source like any other shop, but a
+    tenant's queries on it read only that tenant's folders and need no joins to find owners.
 
     Each task writes a file per owner that it meets. With thousands of tenants, pass ``compact``
     to spend one more shuffle on few, full files; large tenants are still split over many tasks.
@@ -48,12 +49,3 @@ def export_tenant_folders(
         if dict(written_sizes) != dict(source_sizes):
             raise CheckFailed(f"Exported {dict(written_sizes)} rows of {dict(source_sizes)}")
     return folders
-
-
-def read_tenant_export(spark: SparkSession, export: str, tenant: int) -> Shop:
-    """One tenant's view of an export. It reads that tenant's folders only, and needs no joins."""
-    snapshot = open_snapshot(spark, export)
-    tables = {table: snapshot[table] for table in model.SHOP_TABLES if table in snapshot}
-    for table in tables.keys() - model.SHARED_TABLES:
-        tables[table] = tables[table].where(visible_to(tenant)).drop("owner_id")
-    return Shop(spark, tables)

@@ -25,7 +25,10 @@ def with_owner(
 
     The owner is null where a parent is null, missing or unassigned. ``carry`` brings further
     columns of the owning row along in the same joins, such as an article's product's category.
+    A table that is stored by owner needs no joins, and a condition on the owner skips folders.
     """
+    if table in shop.by_owner and rows is None and not carry:
+        return shop.with_folders(table)
     rows = shop[table] if rows is None else rows
     link = model.OWNER_LINKS.get(table)
     if link is None:

@@ -11,7 +11,7 @@ from galleria import model
 from galleria.functions.money import money_sum, selling_price, shipping_cost
 from galleria.operators.joins import attach
 from galleria.operators.ordering import highest_id, number_rows
-from galleria.plans.writes.policy import append_rows, requests
+from galleria.plans.writes.policy import append_rows, new_requests, with_handled
 from galleria.shop import Shop, Source, read_shop
 from galleria.sources.scratch import materialize
 
@@ -23,7 +23,8 @@ def place_basket_orders(
 
     A basket is placed whole or goes to ``refused_baskets``: its lines must agree on one session
     tenant and on one of that tenant's customers, and name existing articles. Headers are
-    numbered first and pass their ids down. Orders and positions are published together.
+    numbered first and pass their ids down. Orders and positions are published together, and the
+    shop remembers the requests, so a later run on it passes over them.
 
     An amount or price too large for its table's column is stored there as null. The outputs
     ``placed_orders`` and ``placed_lines`` have wider columns and always hold the exact figures.
@@ -39,6 +40,7 @@ def place_basket_orders(
             {
                 model.ORDERS: _all_orders(shop, headers),
                 model.POSITIONS: _all_positions(shop, placed),
+                model.HANDLED_WRITES: with_handled(shop, lines),
                 "refused_baskets": refused.select("basket_ref", "first_write_id", "reason"),
             }
         )
@@ -58,7 +60,7 @@ def place_basket_orders(
 
 
 def _priced_lines(shop: Shop) -> DataFrame:
-    asked = requests(shop, "basket").where("basket_ref IS NOT NULL")
+    asked = new_requests(shop, "basket").where("basket_ref IS NOT NULL")
     lines = asked.selectExpr(
         "basket_ref",
         "write_id",

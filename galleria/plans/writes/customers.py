@@ -15,7 +15,14 @@ from galleria import model
 from galleria.operators.frames import named
 from galleria.operators.joins import attach, splittable
 from galleria.operators.ordering import highest_id, number_rows, number_within, with_previous
-from galleria.plans.writes.policy import append_rows, count_children, judge_inserts, requests
+from galleria.plans.writes.policy import (
+    append_rows,
+    count_children,
+    judge_inserts,
+    new_requests,
+    requests,
+    with_handled,
+)
 from galleria.shop import Shop, Source, read_shop
 from galleria.sources.scratch import materialize
 
@@ -29,10 +36,11 @@ def tenant_insert_customers(
     """Insert the customers that tenants ask for, and return every request's outcome.
 
     New ids continue the table's in write_id order. A row meant for another tenant, or sent
-    without a listed one, goes to ``refused_requests``.
+    without a listed one, goes to ``refused_requests``. The shop remembers the requests, so a
+    later run on it passes over them.
     """
     shop = read_shop(spark, source)
-    asked = requests(shop, "customer", "insert").select(*_REQUEST, "tenant_id", *_FIELDS)
+    asked = new_requests(shop, "customer", "insert").select(*_REQUEST, "tenant_id", *_FIELDS)
     judged = judge_inserts(shop, model.CUSTOMERS, asked.distinct(), F.col("session_tenant_id"))
 
     def with_ids() -> DataFrame:
@@ -44,7 +52,12 @@ def tenant_insert_customers(
         inserted, refused = snapshot.write_all(
             {"accepted_requests": with_ids, "refused_requests": refusals}
         ).values()
-        snapshot.write(model.CUSTOMERS, append_rows(shop, model.CUSTOMERS, inserted))
+        snapshot.write_all(
+            {
+                model.CUSTOMERS: append_rows(shop, model.CUSTOMERS, inserted),
+                model.HANDLED_WRITES: with_handled(shop, asked),
+            }
+        )
     return inserted.unionByName(refused, allowMissingColumns=True).selectExpr(
         "write_id", "outcome", "id AS customer_id", "tenant_id", "email", "created"
     )

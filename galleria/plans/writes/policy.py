@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from galleria import model
 from galleria.operators.frames import named
-from galleria.operators.joins import attach
+from galleria.operators.joins import attach, splittable
 from galleria.plans.tenancy.scoping import Tenant, visible_to, with_owner
 from galleria.shop import Shop
 
@@ -25,6 +25,24 @@ def requests(shop: Shop, entity: str, *ops: str) -> DataFrame:
     return chosen.where(F.col("op").isin(*ops)) if ops else chosen
 
 
+def new_requests(shop: Shop, entity: str, *ops: str) -> DataFrame:
+    """The requests that no earlier version of the shop has handled.
+
+    Requests that add rows must not take effect twice, even if a copy arrives runs later. A job
+    that handles such requests therefore writes ``with_handled`` into the shop's next version.
+    """
+    asked = requests(shop, entity, *ops)
+    if model.HANDLED_WRITES not in shop:
+        return asked
+    return splittable(asked.join(shop[model.HANDLED_WRITES], "write_id", "left_anti"))
+
+
+def with_handled(shop: Shop, handled: DataFrame) -> DataFrame:
+    """The shop's list of handled requests, with some of ``new_requests`` added."""
+    ids = handled.select("write_id").distinct()
+    return shop[model.HANDLED_WRITES].union(ids) if model.HANDLED_WRITES in shop else ids
+
+
 def with_defaults(rows: DataFrame, table: str, now: Column | None = None) -> DataFrame:
     """Rows in the table's declared shape. An omitted column takes its default; a null stays."""
     now = F.current_timestamp() if now is None else now

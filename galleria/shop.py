@@ -24,7 +24,11 @@ class MissingTable(KeyError):
 
 
 class Shop(Mapping[str, DataFrame]):
-    """Tables by name. A table given as a location is read, as declared, on first use."""
+    """Tables by name. A table given as a location is read, as declared, on first use.
+
+    ``by_owner`` names the stored tables that lie in one folder per owner, as in an export. A
+    shop that is derived from this one forgets that, because its rows' owners may differ.
+    """
 
     tenants = property(itemgetter(model.TENANTS))
     lookups = property(itemgetter(model.LOOKUPS))
@@ -38,19 +42,21 @@ class Shop(Mapping[str, DataFrame]):
     positions = property(itemgetter(model.POSITIONS))
     writes = property(itemgetter(model.WRITES))
 
-    def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame | str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        tables: Mapping[str, DataFrame | str],
+        by_owner: Iterable[str] = (),
+    ):
         self.spark = spark
+        self.by_owner = frozenset(by_owner)
         self.locations = {name: table for name, table in tables.items() if isinstance(table, str)}
         self._given = dict(tables)
         self._frames = {name: table for name, table in tables.items() if name not in self.locations}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self:
-            raise MissingTable(name)
-        if name not in self._frames:
-            schema = StructType.fromDDL(model.schema_of(name))
-            self._frames[name] = storage.read_table(self.spark, self.locations[name], schema)
-        return self._frames[name]
+        rows = self.with_folders(name)
+        return rows.drop("owner_id") if name in self.by_owner else rows
 
     def __contains__(self, name: object) -> bool:
         return name in self._given
@@ -74,6 +80,17 @@ class Shop(Mapping[str, DataFrame]):
         """The rows that a foreign key may point at."""
         return self.lookup(key.kind) if key.kind else self[key.parent]
 
+    def with_folders(self, name: str) -> DataFrame:
+        """A table and, if it is stored by owner, the ``owner_id`` of each row's folder."""
+        if name not in self:
+            raise MissingTable(name)
+        if name not in self._frames:
+            schema = StructType.fromDDL(model.schema_of(name))
+            if name in self.by_owner:
+                schema.add("owner_id", "long")
+            self._frames[name] = storage.read_table(self.spark, self.locations[name], schema)
+        return self._frames[name]
+
     def as_stored(self, name: str) -> DataFrame:
         """A table with the columns that its files have, rather than the declared ones."""
         location = self.locations.get(name)
@@ -104,7 +121,8 @@ class Shop(Mapping[str, DataFrame]):
         """
         with self.publishing(target, job, *inputs, **settings) as snapshot:
             yield snapshot
-            rest = [name for name in model.SHOP_TABLES if name in self and name not in snapshot]
+            lasting = self.only([*model.SHOP_TABLES, model.HANDLED_WRITES])
+            rest = [name for name in lasting if name not in snapshot]
             stored = {name: self.locations[name] for name in rest if name in self.locations}
             snapshot.taken_over.update(stored)
             snapshot.write_all({name: self[name] for name in rest if name not in stored})
@@ -123,11 +141,12 @@ def read_shop(spark: SparkSession, source: Source) -> Shop:
         return source
     folder = storage.absolute(spark, str(source))
     if snapshot := find_snapshot(spark, folder):
-        locations = snapshot.locations
+        locations, by_owner = snapshot.locations, snapshot.partitioned_by("owner_id")
     else:
         files = storage.children(spark, folder, model.TABLE_FILES)
         locations = {name.removesuffix(".parquet"): f"{folder}/{name}" for name in files}
+        by_owner = []
     tables = {name: location for name, location in locations.items() if name in model.COLUMNS}
     if not tables:
         raise FileNotFoundError(f"{source} holds neither shop tables nor a published shop")
-    return Shop(spark, tables)
+    return Shop(spark, tables, by_owner)

@@ -71,8 +71,8 @@ def check_lines(blocks: CopyBlocks) -> DataFrame:
 def _mark_safe_lines(blocks: CopyBlocks) -> DataFrame:
     """The data lines, with ``is_safe`` where one match of the whole line shows that it is valid.
 
-    That takes a third of the time of checking field by field, which is left for the rest:
-    unusual values, and the lines of all but the commonest layouts.
+    That is cheaper than checking field by field, which is left for the rest: lines with unusual
+    values, and those of all but the commonest layouts.
     """
     commonest = (
         blocks.index.where("size(types) > 0")

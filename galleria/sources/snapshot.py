@@ -79,6 +79,11 @@ class Snapshot:
         """Where a finished output lies."""
         return f"{self.folder}/{self._outputs[name]['folder']}"
 
+    def partitioned_by(self, column: str) -> list[str]:
+        """The outputs that lie in one folder per value of a column."""
+        outputs = self._outputs.items()
+        return [name for name, output in outputs if column in output.get("partition_by", ())]
+
     def figures(self, name: str) -> dict[str, Any]:
         """What was measured while an output was written; ``rows`` is its row count."""
         return self._outputs[name]["figures"]
@@ -110,7 +115,8 @@ class Snapshot:
         def write_parquet(location: str) -> dict[str, Any]:
             table = rows if isinstance(rows, DataFrame) else rows()
             measured = storage.write_table(table, location, partition_by, figures)
-            return {"schema": table.schema.jsonValue(), "figures": measured}
+            layout = {"schema": table.schema.jsonValue(), "partition_by": list(partition_by)}
+            return {**layout, "figures": measured}
 
         self.produce(name, write_parquet)
         return self[name]

@@ -12,7 +12,7 @@ from galleria.plans.reports.demo import tenant_demo_session
 from galleria.plans.reports.facts import order_line_facts, read_order_line_facts
 from galleria.plans.reports.tenants import product_catalog, revenue_by_tenant
 from galleria.plans.tenancy import isolation
-from galleria.plans.tenancy.export import export_tenant_folders, read_tenant_export
+from galleria.plans.tenancy.export import export_tenant_folders
 from galleria.plans.tenancy.lifecycle import offboard_tenant, tenant_extract_closure
 from galleria.plans.tenancy.views import tenant_sql
 from tests.support import assert_same_rows, dicts, files_in, plan_of, tuples
@@ -142,20 +142,22 @@ def test_an_export_that_doubles_rows_is_not_published(spark, shop_with_a_shared_
     with pytest.raises(CheckFailed):
         export_tenant_folders(spark, shop_with_a_shared_order, target)
     with pytest.raises(FileNotFoundError):
-        read_tenant_export(spark, target, 1)
+        read_shop(spark, target)
 
 
 def test_an_export_holds_each_view_in_folders_of_its_own(spark, messy_shop, target, stopping_at):
     with stopping_at("shop_stock.json"):
         export_tenant_folders(spark, messy_shop, target)
     export_tenant_folders(spark, messy_shop, target, compact=True)
-    exported, scoped = read_tenant_export(spark, target, 2), scope_shop(read_shop(spark, target), 2)
-    original = scope_shop(read_shop(spark, messy_shop), 2)
+    export = read_shop(spark, target)
+    exported, original = scope_shop(export, 2), scope_shop(read_shop(spark, messy_shop), 2)
     for table in model.SHOP_TABLES:
         assert_same_rows(dicts(exported[table]), dicts(original[table]))
-    assert rows_of(scoped) == rows_of(original)
-    assert "PartitionFilters: [isnotnull(owner_id" in plan_of(exported.stock)
-    assert "Join" not in plan_of(exported.stock)
+    for stock in (exported.stock, tenant_sql(spark, export, "SELECT * FROM shop_stock", tenant=2)):
+        assert "PartitionFilters: [isnotnull(owner_id" in plan_of(stock)
+        assert "Join" not in plan_of(stock)
+    assert rows_of(scope_shop(export.replace({}), 2)) == rows_of(original)
+    assert scope_shop(export.replace({model.PRODUCTS: export.products.limit(0)}), 2).stock.isEmpty()
 
 
 def test_an_extract_has_no_new_orphans(spark, messy_shop, target):

@@ -129,6 +129,18 @@ def test_orders_and_positions_are_published_together_and_once(
     assert refused == [("b", "missing_article"), ("c", "customer_not_visible")]
 
 
+def test_requests_that_add_rows_are_not_handled_again_in_a_later_run(spark, busy_shop, target):
+    inbox = {model.WRITES: f"{busy_shop}/{model.WRITES}.parquet"}
+    tenant_insert_customers(spark, busy_shop, target)
+    handled = [
+        job(spark, read_shop(spark, target).replace(inbox), target).count()
+        for job in (place_basket_orders, tenant_insert_customers, place_basket_orders)
+    ]
+    assert handled == [2, 0, 0]
+    shop = read_shop(spark, target)
+    assert (shop.customers.count(), shop.orders.count()) == (7, 6)
+
+
 def test_a_discount_is_not_taken_twice(spark, tiny_shop, target):
     once = tuples(tenant_bulk_discount(spark, tiny_shop, target), "id reduced_price")
     assert once == [(100, 6), (101, 6), (200, None), (350, None), (400, 24)]
