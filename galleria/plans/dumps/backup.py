@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galleria import model
-from galleria.operators.frames import constants, literal_rows, stacked, union_all
+from galleria.operators.frames import literal_rows, stacked
 from galleria.session import run_together
 from galleria.shop import Shop, Source, read_shop
 from galleria.sources.copy_blocks import read_blocks
 from galleria.sources.copy_rows import decode_rows, store_checked_lines
 from galleria.sources.copy_writer import sequence_line, write_blocks
 from galleria.sources.dump_layout import DEFAULT_SCHEMA, DUMP_NAMES, DUMP_TABLES
+from galleria.sources.scratch import materialize, temporary_folder
 from galleria.sources.snapshot import Snapshot
-from galleria.sources.text_lines import Dump
+from galleria.sources.text_lines import Dump, dump_location
 
 
 def write_dump(shop: Shop, target: str | None = None, schema: str = DEFAULT_SCHEMA) -> Snapshot:
@@ -65,32 +66,51 @@ def dump_dataset(
     return stacked(data_lines, row_id.alias("id"), F.col("value").alias("line_text"))
 
 
-def verify_dump(spark: SparkSession, source: Source, dump: Dump | None = None) -> DataFrame:
+def verify_dump(
+    spark: SparkSession, source: Source, dump: Dump | None = None, target: str | None = None
+) -> DataFrame:
     """Compare a shop with what its dump restores to, column by column.
 
-    Counts per table the rows that are identical, changed, lost and unexpected. Without a
-    ``dump``, a trial one is written to the shared checkpoint folder first.
+    Counts per table the rows that are identical, changed, lost and unexpected, and publishes
+    the ids of the last three kinds as ``differences``. Without a ``dump``, it tries a fresh one.
     """
     shop = read_shop(spark, source)
-    blocks = read_blocks(spark, write_dump(shop).folder if dump is None else dump)
-    checked = store_checked_lines(blocks.of(*DUMP_TABLES))
-
-    def compare(table: str, stored: DataFrame) -> DataFrame:
-        row = F.struct(*model.COLUMNS[table])
-        restored = decode_rows(checked, DUMP_NAMES[table]).select("id", row.alias("restored"))
-        return (
-            stored.select("id", row.alias("stored"))
-            .join(restored, "id", "full")
-            .select(
-                *constants(table_name=table),
-                F.expr("count_if(stored = restored) AS identical_rows"),
-                F.expr("count_if(stored != restored) AS changed_rows"),
-                F.expr("count_if(restored IS NULL) AS lost_rows"),
-                F.expr("count_if(stored IS NULL) AS unexpected_rows"),
-            )
+    tables = _dumped_tables(shop)
+    inputs = [] if dump is None else [dump_location(spark, dump)]
+    with shop.publishing(target, "verify_dump", *inputs) as snapshot:
+        if dump is None:
+            dump = write_dump(shop, temporary_folder(spark)).folder
+        checked = store_checked_lines(read_blocks(spark, dump).of(*DUMP_TABLES))
+        compared = {table: _compare(table, rows, checked) for table, rows in tables.items()}
+        outcomes = materialize(stacked(compared, "id", "outcome", "count"))
+        counts = (
+            F.expr(f"sum(if(outcome = '{outcome}', count, 0)) AS {outcome}_rows")
+            for outcome in ("identical", "changed", "lost", "unexpected")
         )
-
-    return union_all(compare(table, rows) for table, rows in _dumped_tables(shop).items())
+        names = literal_rows(spark, ([table] for table in tables), "table_name string")
+        summary = names.join(outcomes.groupBy("table_name").agg(*counts), "table_name", "left")
+        differences = outcomes.where("outcome != 'identical'").drop("count")
+        snapshot.write_all({"summary": summary.fillna(0), "differences": differences})
+    return snapshot["summary"]
+
+
+def _compare(table: str, stored: DataFrame, checked: DataFrame) -> DataFrame:
+    """A count for each ``id`` that differs, by ``outcome``, and one for all identical rows."""
+    row = F.struct(*model.COLUMNS[table])
+    restored = decode_rows(checked, DUMP_NAMES[table]).select("id", row.alias("restored"))
+    return (
+        stored.select("id", row.alias("stored"))
+        .join(restored, "id", "full")
+        .selectExpr(
+            "if(stored = restored, NULL, id) AS id",
+            """CASE WHEN restored IS NULL THEN 'lost'
+                    WHEN stored IS NULL THEN 'unexpected'
+                    WHEN stored = restored THEN 'identical'
+                    ELSE 'changed' END AS outcome""",
+        )
+        .groupBy("id", "outcome")
+        .count()
+    )
 
 
 def _dumped_tables(shop: Shop) -> dict[str, DataFrame]:

@@ -112,23 +112,21 @@ def _describe_tables(shop: Shop, columns: DataFrame, keys: list[model.ForeignKey
 
 def _referenced_rows(shop: Shop, keys: list[model.ForeignKey]) -> DataFrame:
     """Ids and the values that point at them meet in one aggregation, which combines hot keys."""
+    parents = {(key.parent, key.kind): key for key in keys}
 
     def ids(key: model.ForeignKey, rows: DataFrame, column: str) -> DataFrame:
-        return rows.where(f"{column} IS NOT NULL").selectExpr(
-            f"'{key.parent}' AS table_name",
-            f"'{key.kind or ''}' AS kind",
-            f"{column} AS id",
-            f"{column == 'id'} AS is_row",
-        )
+        number = list(parents).index((key.parent, key.kind))
+        marks = constants(parent=number, is_row=column == "id")
+        return rows.where(f"{column} IS NOT NULL").select(*marks, *named(id=column))
 
-    one_per_parent = {(key.parent, key.kind): key for key in keys}.values()
-    rows = [ids(key, shop.parents(key), "id") for key in one_per_parent]
+    rows = [ids(key, shop.parents(key), "id") for key in parents.values()]
     values = [ids(key, shop[key.child], key.column) for key in keys]
+    table_name = F.lit([table for table, _ in parents])[F.col("parent")]
     return (
         union_all(rows + values)
-        .groupBy("table_name", "kind", "id")
+        .groupBy("parent", "id")
         .agg(F.expr("any(is_row) AND NOT every(is_row) AS is_referenced"))
-        .groupBy("table_name")
+        .groupBy(table_name.alias("table_name"))
         .agg(F.count_if("is_referenced").alias("referenced_rows"))
     )
 

@@ -24,9 +24,8 @@ def sold_lines(shop: Shop) -> DataFrame:
 
     ``tenant_id`` is the seller, the order's tenant. ``owner_id`` is the tenant of the goods.
     """
-    goods = with_owner(shop, model.ARTICLES, carry=["category", "gender"])
-    goods = goods.where("owner_id IS NOT NULL")
-    goods = goods.selectExpr("id AS article_id", "product_id", "owner_id", "category", "gender")
+    goods = with_owner(shop, model.ARTICLES).where("owner_id IS NOT NULL")
+    goods = goods.selectExpr("id AS article_id", "product_id", "owner_id")
     orders = shop.orders.where("tenant_id IS NOT NULL")
     orders = orders.selectExpr("id AS order_id", "tenant_id", "customer_id")
     return splittable(shop.positions.join(goods, "article_id").join(orders, "order_id"))
@@ -153,11 +152,11 @@ def products_bought_together(spark: SparkSession, source: Source) -> DataFrame:
 
     Lift is how much more often they meet than independent products would. All baskets count.
     """
-    lines = _own_goods(read_shop(spark, source))
-    contents = lines.select("tenant_id", *named(basket="order_id", item="product_id"))
+    shop = read_shop(spark, source)
+    contents = _own_goods(shop).select("tenant_id", *named(basket="order_id", item="product_id"))
     contents = materialize(contents.distinct())
     baskets = contents.groupBy("tenant_id").agg(F.count_distinct("basket").alias("baskets"))
-    products = splittable(contents.select("tenant_id", *named(item_a="item")).distinct())
+    products = shop.products.select("tenant_id", *named(item_a="id"))
     products = products.join(splittable(baskets), "tenant_id")
     return (
         repeated_pairs(contents.drop("tenant_id"))

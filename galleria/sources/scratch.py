@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from galleria.sources import storage
 
-_tables_of_block: ContextVar[list[str] | None] = ContextVar("tables_of_block", default=None)
+_folders_of_block: ContextVar[list[str] | None] = ContextVar("folders_of_block", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,36 +45,37 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
     """Remove the tables that were materialized inside the block once it ends."""
     made: list[str] = []
-    outer = _tables_of_block.set(made)
+    outer = _folders_of_block.set(made)
     try:
         yield
     finally:
-        _tables_of_block.reset(outer)
+        _folders_of_block.reset(outer)
         for location in made:
             file_system, path = storage.locate(spark, location)
             file_system.delete(path, True)
 
 
+def temporary_folder(spark: SparkSession) -> str:
+    """Make a new, empty folder that is removed together with the intermediate tables."""
+    location = new_folder(spark, "temporary")
+    file_system, path = storage.locate(spark, location)
+    file_system.mkdirs(path)
+    made = _folders_of_block.get()
+    if made is None:
+        file_system.deleteOnExit(path)
+    else:
+        made.append(location)
+    return location
+
+
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``rows`` and return them without their lineage."""
-    location = new_folder(rows.sparkSession, "table")
-    rows.write.parquet(location, mode="errorifexists", partitionBy=list(partition_by) or None)
-    return _read_back(rows, location)
+    location = temporary_folder(rows.sparkSession)
+    rows.write.parquet(location, mode="append", partitionBy=list(partition_by) or None)
+    return storage.read_table(rows.sparkSession, location, rows.schema)
 
 
 def materialize_and_measure(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``; the same pass counts the ``rows`` and computes the ``figures``."""
-    location = new_folder(rows.sparkSession, "table")
-    measured = storage.write_table(rows, location, figures=figures)
-    return _read_back(rows, location), measured
-
-
-def _read_back(rows: DataFrame, location: str) -> DataFrame:
-    """Open a table that was just written, and note it for removal."""
-    made = _tables_of_block.get()
-    if made is None:
-        file_system, path = storage.locate(rows.sparkSession, location)
-        file_system.deleteOnExit(path)
-    else:
-        made.append(location)
-    return storage.read_table(rows.sparkSession, location, rows.schema)
+    observed, observation = storage.with_figures(rows, figures)
+    return materialize(observed), observation.get

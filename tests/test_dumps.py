@@ -172,13 +172,15 @@ def test_a_dump_records_every_highest_id(spark, messy_dump):
         assert (table["sequence_value"], table["ids_above"]) == (table["max_id"], 0)
 
 
-def test_a_dump_is_told_from_a_shop_that_has_changed_since(spark, messy_shop, messy_dump):
+def test_a_dump_is_told_from_a_shop_that_has_changed_since(spark, messy_shop, messy_dump, target):
     shop = read_shop(spark, messy_shop)
     first, second = (row["id"] for row in stored(messy_shop, model.LABELS)[:2])
     changes = {"name": f"if(id = {first}, 'new', name)", "id": f"if(id = {second}, 777, id)"}
     labels = shop.labels.withColumns({name: F.expr(value) for name, value in changes.items()})
     changed = shop.only([model.LOOKUPS]).replace({model.LABELS: labels})
-    assert (model.LABELS, 10, 1, 1, 1) in tuples(verify_dump(spark, changed, messy_dump))
+    assert (model.LABELS, 10, 1, 1, 1) in tuples(verify_dump(spark, changed, messy_dump, target))
+    differences = dict(tuples(open_snapshot(spark, target)["differences"], "id outcome"))
+    assert differences == {first: "changed", second: "unexpected", 777: "lost"}
 
 
 def test_a_new_dump_replaces_the_earlier_one(spark, tiny_shop, target):

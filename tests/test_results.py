@@ -1,6 +1,7 @@
 """Every job on every data set, compared with its DuckDB SQL where it has one."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -12,6 +13,12 @@ FORBIDDEN_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEval
 NAMES = [name for name, job in JOBS.items() if needs_only_a_source(job)]
 
 
+def documented_columns(name):
+    lines = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text().splitlines()
+    (line,) = (line for line in lines if line.startswith(f"| `{name}` |"))
+    return line.split("|")[-2].strip().split(", ")
+
+
 @pytest.fixture(scope="module")
 def runs(request, spark):
     """Starts all selected cases side by side; each gives its rows and its physical plan."""
@@ -38,6 +45,7 @@ def runs(request, spark):
 def test_result(request, runs, name, data_set):
     rows, plan = runs[name, data_set].result()
     assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
+    assert rows.column_names == documented_columns(name)
     assert rows.num_rows or data_set == "empty_shop"
     if sql := sql_of(JOBS[name]):
         assert_same_table(rows, run_sql(request.getfixturevalue(data_set), sql))
