@@ -12,8 +12,10 @@ from galleria.operators.frames import named
 from galleria.shop import Source, read_shop
 from galleria.sources.scratch import materialize
 
-# A week counts this much of the one after it.
-_WEEKLY_FADE = 0.95
+# A tenant's true level is taken to drift by this share in a week.
+_WEEKLY_DRIFT = 0.003
+# A week counts at least and at most this much of the one after it.
+_FADE_LIMITS = (0.5, 0.95)
 # All tenants' weekday shares count as much as this many of a tenant's own orders.
 _BORROWED_ORDERS = 500
 
@@ -23,9 +25,10 @@ def forecast_tenant_orders(
 ) -> DataFrame:
     """Each tenant's forecast and actual orders for the UTC days from ``cutoff``.
 
-    The forecast is a weekly level times the weekday's share of a week, both from the orders
-    before the cutoff. The level is an exponentially weighted mean of the weeks since the
-    tenant's first order. A small tenant's weekday shares lean on those of all tenants.
+    The forecast is a weekly level times the weekday's share of a week, both from the weeks before
+    the cutoff, of which older ones count less. A busy tenant's counts hold little chance, so its
+    past fades sooner. A small tenant's weekday shares lean on those of all tenants. Yearly
+    seasons are not modeled.
     """
     shop = read_shop(spark, source)
     day = F.datediff(utc_date("order_timestamp"), F.lit(cutoff))
@@ -34,19 +37,15 @@ def forecast_tenant_orders(
         .groupBy("tenant_id", day.alias("day"))
         .agg(F.count("*").alias("orders"))
     )
-    past = daily.where("day < 0")
-    past = past.selectExpr("*", "pmod(day, 7) AS weekday", "(-day - 1) DIV 7 AS age")
-    fade = f"{_WEEKLY_FADE}D"
-    all_weeks = f"(1 - pow({fade}, max(age) + 1)) / (1 - {fade})"
+    past = _faded(daily.where("day < 0"))
     levels = past.groupBy("tenant_id").agg(
-        F.expr(f"sum(orders * pow({fade}, age)) / ({all_weeks}) AS weekly_level"),
-        F.sum("orders").alias("own_orders"),
+        *named(weekly_level=F.sum(F.col("faded") / F.col("weeks")), own_orders=F.sum("faded"))
     )
-    own = past.groupBy("tenant_id", "weekday").agg(F.sum("orders").alias("on_weekday"))
-    overall = past.groupBy("weekday").agg(F.sum("orders").alias("orders"))
-    share = F.col("orders") / F.sum("orders").over(Window.partitionBy())
-    blended = (
-        f"(nvl(on_weekday, 0) + {_BORROWED_ORDERS} * overall_share)"
+    own = past.groupBy("tenant_id", "weekday").agg(F.sum("faded").alias("on_weekday"))
+    weekdays = past.groupBy("weekday").agg(F.sum("faded").alias("faded"))
+    overall = weekdays.selectExpr("weekday", "try_divide(faded, sum(faded) OVER ()) AS usual_share")
+    share = (
+        f"(nvl(on_weekday, 0) + {_BORROWED_ORDERS} * usual_share)"
         f" / (own_orders + {_BORROWED_ORDERS})"
     )
     return (
@@ -55,11 +54,31 @@ def forecast_tenant_orders(
         .join(daily, ["tenant_id", "day"], "left")
         .join(levels, "tenant_id", "left")
         .join(own, ["tenant_id", "weekday"], "left")
-        .join(overall.select("weekday", *named(overall_share=share)), "weekday", "left")
+        .join(overall, "weekday", "left")
         .selectExpr(
             "tenant_id",
             f"date_add(DATE'{cutoff}', day) AS order_date",
             "nvl(orders, 0) AS actual_orders",
-            f"nvl(weekly_level * {blended}, 0D) AS forecast_orders",
+            f"nvl(weekly_level * {share}, 0D) AS forecast_orders",
         )
     )
+
+
+def _faded(past: DataFrame) -> DataFrame:
+    """Each day's ``faded`` orders, and the faded number of ``weeks`` since the tenant began.
+
+    Chance moves a count of n by a share of 1 / sqrt(n), which sets how fast a drift can be
+    followed. The windows run over one row per day.
+    """
+    tenant = Window.partitionBy("tenant_id")
+    age = F.expr("(-day - 1) DIV 7")
+    weeks = F.max(age).over(tenant) + 1
+    fade = 1 - _WEEKLY_DRIFT * F.sqrt(F.sum("orders").over(tenant) / weeks)
+    fastest, slowest = map(F.lit, _FADE_LIMITS)
+    fade = F.least(F.greatest(fade, fastest), slowest)
+    return past.select(
+        "tenant_id",
+        F.pmod("day", F.lit(7)).alias("weekday"),
+        (F.col("orders") * F.pow(fade, age)).alias("faded"),
+        ((1 - F.pow(fade, weeks)) / (1 - fade)).alias("weeks"),
+    )

@@ -12,8 +12,8 @@ from tests.messy_shop import messy_tables
 from tests.support import write_shop
 from tests.tiny_shop import tiny_tables
 
-# The tests run thousands of tiny queries, which the JVM's optimizing compiler only slows down.
-_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Thousands of small queries generate more code than the JVM has room for by default.
+_JVM_OPTIONS = "-XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC -Xms2g"
 
 
 @pytest.fixture(scope="session")
@@ -27,8 +27,10 @@ def spark(tmp_path_factory):
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .config("spark.stage.maxConsecutiveAttempts", "100")
         .config("spark.driver.memory", "8g")
-        .config("spark.driver.extraJavaOptions", _QUICK_START)
+        .config("spark.driver.extraJavaOptions", _JVM_OPTIONS)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

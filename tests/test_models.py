@@ -144,6 +144,17 @@ def test_the_forecast_beats_repeating_last_week(spark, medium_shop):
     assert error < naive_error
 
 
+def test_a_busy_tenants_forecast_follows_its_recent_level(spark, tiny_shop):
+    # Exactly 1,000 orders a day at first, and 1,500 a day in the last 20 weeks.
+    days = spark.range(-201, 0).selectExpr(
+        f"timestamp_seconds({int(CUTOFF.timestamp())} + id * 86400) AS order_timestamp",
+        "explode(array_repeat(1L, if(id < -140, 1000, 1500))) AS tenant_id",
+    )
+    shop = read_shop(spark, tiny_shop).replace({model.ORDERS: days})
+    forecasts = tuples(forecast_tenant_orders(spark, shop), "tenant_id forecast_orders")
+    assert [orders for _, orders in forecasts] == pytest.approx([1_500] * 28 + [0] * 56, rel=0.005)
+
+
 @pytest.mark.parametrize(
     "job, columns",
     [
