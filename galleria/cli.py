@@ -61,6 +61,7 @@ def _run(
     job: Job,
     show: int,
     save: str | None,
+    fail_where: str | None,
     writes: str | None = None,
     **arguments: Any,
 ) -> None:
@@ -72,6 +73,8 @@ def _run(
             result.write.parquet(save, mode="errorifexists")
             result = spark.read.parquet(save)
         result.show(show, truncate=60)
+        if fail_where and (count := result.where(fail_where).count()):
+            raise CheckFailed(f"{count} rows where {fail_where}")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -98,6 +101,7 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("--writes", help="write requests that lie outside the source")
         command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
         command.add_argument("--save", help="a new Parquet folder for the whole result")
+        command.add_argument("--fail-where", help="a SQL condition that no result row may meet")
         command.add_argument("--master", help="the Spark master, unless spark-submit names one")
         command.add_argument(
             "--conf", type=_setting, action="append", default=[], help="a Spark setting, NAME=VALUE"

@@ -39,7 +39,7 @@ def stream_dump_ingest(
     ``versions`` counts them. Invalid lines go to the quarantine table.
     """
     location = dump_location(spark, dump)
-    folder = stream_folder(spark, target, "stream_dump_ingest")
+    folder = stream_folder(spark, target, "stream_dump_ingest", location)
     tables = {dumped: ingested_table(spark, folder, dumped) for dumped in CORE_DUMP_TABLES}
     quarantine = ingest_quarantine(spark, folder)
 

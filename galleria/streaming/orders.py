@@ -17,7 +17,13 @@ from galleria.plans.quality.audits import mismatched_positions
 from galleria.session import run_together
 from galleria.shop import Source, read_shop
 from galleria.sources.scratch import materialize
-from galleria.streaming.runner import append_to_table, process_batches, read_arrivals, stream_folder
+from galleria.streaming.runner import (
+    append_to_table,
+    arrival_location,
+    process_batches,
+    read_arrivals,
+    stream_folder,
+)
 from galleria.streaming.tables import BatchTable, KeyedTable, having_keys
 
 _DAILY_REVENUE = (
@@ -42,8 +48,10 @@ def stream_daily_revenue(
     An order stored over a day after it was placed counts too, and as late. The state is a row
     per tenant and day. Orders without a timestamp are set aside in ``undated_orders``.
     """
-    folder = stream_folder(spark, target, "stream_daily_revenue")
-    orders = read_arrivals(read_shop(spark, source), model.ORDERS, files_per_batch)
+    shop = read_shop(spark, source)
+    followed = arrival_location(shop, model.ORDERS)
+    folder = stream_folder(spark, target, "stream_daily_revenue", followed)
+    orders = read_arrivals(shop, model.ORDERS, files_per_batch)
     day = ["tenant_id", "order_date"]
     table = KeyedTable(spark, f"{folder}/daily_revenue", _DAILY_REVENUE, day)
     is_late = micros_apart("created", "order_timestamp") > MICROS_PER_DAY
@@ -82,7 +90,8 @@ def stream_order_completion(
     orders, so each micro-batch is joined with these two tables instead.
     """
     shop = read_shop(spark, source)
-    folder = stream_folder(spark, target, "stream_order_completion")
+    followed = (arrival_location(shop, table) for table in (model.ORDERS, model.POSITIONS))
+    folder = stream_folder(spark, target, "stream_order_completion", *followed)
     status = KeyedTable(spark, f"{folder}/order_status", _ORDER_STATUS, ["order_id"])
     early_lines = BatchTable(spark, f"{folder}/early_lines", _EARLY_LINES)
     headers = read_arrivals(shop, model.ORDERS, files_per_batch).selectExpr(
@@ -136,6 +145,7 @@ def stream_consistency_alerts(
 ) -> DataFrame:
     """Append to ``alerts`` each arriving line whose article and order carry different tenants."""
     shop = read_shop(spark, source)
-    folder = stream_folder(spark, target, "stream_consistency_alerts")
+    followed = arrival_location(shop, model.POSITIONS)
+    folder = stream_folder(spark, target, "stream_consistency_alerts", followed)
     positions = read_arrivals(shop, model.POSITIONS, files_per_batch)
     return append_to_table(mismatched_positions(shop, positions), folder, "alerts")

@@ -12,9 +12,27 @@ from galleria.shop import Shop
 from galleria.sources import scratch, storage
 
 
-def stream_folder(spark: SparkSession, target: str | None, job: str) -> str:
-    """Where a job keeps its tables and progress: the target, or else a new scratch folder."""
-    return storage.absolute(spark, str(target or scratch.new_folder(spark, job)))
+def stream_folder(spark: SparkSession, target: str | None, job: str, *followed: str) -> str:
+    """Where a job keeps its tables and progress: the target, or else a new shared folder.
+
+    A target stays with the job and the ``followed`` locations that it began with. The files of
+    any other location, such as a table's next version, would all count as new.
+    """
+    folder = storage.absolute(spark, str(target or scratch.new_folder(spark, job)))
+    stream = {"job": job, "follows": list(followed)}
+    record = f"{folder}/_stream.json"
+    if not storage.exists(spark, record):
+        storage.write_record(spark, record, stream)
+    elif (earlier := storage.read_record(spark, record)) != stream:
+        raise ValueError(f"{folder} belongs to {earlier}; give this stream a new target")
+    return folder
+
+
+def arrival_location(shop: Shop, table: str) -> str:
+    """Where the files of one of the shop's tables arrive."""
+    if table not in shop.locations:
+        raise ValueError(f"{table} must be stored in files to be read as a stream")
+    return storage.absolute(shop.spark, shop.locations[table])
 
 
 def file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -31,10 +49,8 @@ def as_pattern(location: str) -> str:
 
 def read_arrivals(shop: Shop, table: str, files_per_batch: int | None = None) -> DataFrame:
     """One of the shop's tables as a stream of the Parquet files that are added to it."""
-    if table not in shop.locations:
-        raise ValueError(f"{table} must be stored in files to be read as a stream")
     reader = file_reader(shop.spark, files_per_batch).schema(model.schema_of(table))
-    return reader.parquet(as_pattern(shop.locations[table]))
+    return reader.parquet(as_pattern(arrival_location(shop, table)))
 
 
 def process_batches(

@@ -14,7 +14,12 @@ from galleria.plans.tenancy.scoping import with_owner
 from galleria.session import run_together
 from galleria.shop import Shop, Source, read_shop
 from galleria.sources.scratch import materialize, materialize_and_measure
-from galleria.streaming.runner import process_batches, read_arrivals, stream_folder
+from galleria.streaming.runner import (
+    arrival_location,
+    process_batches,
+    read_arrivals,
+    stream_folder,
+)
 from galleria.streaming.tables import BatchTable, KeyedTable, having_keys
 
 _VERDICT_KEY = ("session_tenant_id", "issued_date", "entity")
@@ -52,7 +57,8 @@ def stream_route_tenant_writes(
     ``denied``. Returns the counts per session tenant, UTC day and entity.
     """
     shop = read_shop(spark, source)
-    folder = stream_folder(spark, target, "stream_route_tenant_writes")
+    followed = arrival_location(shop, model.WRITES)
+    folder = stream_folder(spark, target, "stream_route_tenant_writes", followed)
     allowed, denied = routed_writes(spark, folder)
     counts = KeyedTable(
         spark, f"{folder}/counts", _VERDICT_COUNTS, _VERDICT_KEY, summed=["allowed", "denied"]
@@ -109,7 +115,8 @@ def stream_stock_levels(
     kept in ``movements``, because a late recount must be applied beneath newer checkouts.
     """
     shop = read_shop(spark, source)
-    folder = stream_folder(spark, target, "stream_stock_levels")
+    followed = arrival_location(shop, model.WRITES)
+    folder = stream_folder(spark, target, "stream_stock_levels", followed)
     movements = BatchTable(spark, f"{folder}/movements", _MOVEMENTS)
     levels = KeyedTable(spark, f"{folder}/stock_levels", _STOCK_LEVELS, ["article_id"])
     owners = with_owner(shop, model.ARTICLES)

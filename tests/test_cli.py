@@ -66,3 +66,8 @@ def test_a_failed_check_and_wrong_input_have_their_own_exit_codes(run, tiny_shop
     assert code == 1
     assert "refused_rows" in printed
     assert run("tenant_delete", "--source", tmp_path, *options)[0] == 2
+
+
+@pytest.mark.parametrize("condition, code", [("inconsistent > 0", 1), ("undecided > 0", 0)])
+def test_a_result_can_decide_the_exit_code(run, tiny_shop, condition, code):
+    assert run("consistency_audit", "--source", tiny_shop, "--fail-where", condition)[0] == code

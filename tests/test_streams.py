@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from galleria import model
+from galleria import model, read_shop
 from galleria.operators.frames import literal_rows
 from galleria.sources.scratch import shared_folder
 from galleria.streaming import sql
@@ -102,6 +102,17 @@ def test_consistency_alerts(spark, tmp_path, target):
     assert_matches_sql(alerts, shop.folder, sql.STREAM_CONSISTENCY_ALERTS)
 
 
+def test_a_stream_refuses_to_continue_on_a_rewritten_table(spark, tiny_shop, target):
+    shop = read_shop(spark, tiny_shop)
+    assert stream_consistency_alerts(spark, shop, target).count() == 4
+    with shop.next_version(None, "rewrite") as snapshot:
+        snapshot.write(model.POSITIONS, shop.positions)
+    with pytest.raises(ValueError, match="new target"):
+        stream_consistency_alerts(spark, snapshot.folder, target)
+    with pytest.raises(ValueError, match="new target"):
+        stream_daily_revenue(spark, shop, target)
+
+
 def test_the_last_dump_file_wins_even_if_it_arrives_first(spark, tmp_path, target, stopping_at):
     # Made-up dump files, each with one deliberately broken line.
     header = "COPY shop.stock (id, count) FROM stdin;"
