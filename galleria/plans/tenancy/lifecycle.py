@@ -12,7 +12,7 @@ from galleria import model
 from galleria.operators.frames import constants, named, stacked, union_all
 from galleria.operators.graphs import follow_chains
 from galleria.operators.joins import attach
-from galleria.plans.tenancy.scoping import scope_shop
+from galleria.plans.tenancy.scoping import fetch_scoped
 from galleria.session import run_together
 from galleria.shop import Shop, Source, read_shop
 from galleria.sources.scratch import materialize
@@ -111,7 +111,7 @@ def _customers_in_reach(shop: Shop, customers: DataFrame, addresses: DataFrame)
 
 
 def _owned_rows(shop: Shop, tenant: int) -> DataFrame:
-    owned = scope_shop(shop, tenant).only(model.PROTECTED_TABLES)
+    owned = {table: fetch_scoped(shop, table, tenant) for table in model.PROTECTED_TABLES}
     return materialize(stacked(owned, "id"), partition_by=["table_name"])
 
 

@@ -14,9 +14,14 @@ from pyspark.sql import functions as F
 from galleria import model
 from galleria.operators.joins import attach
 from galleria.shop import Shop, Source, read_shop
+from galleria.sources import storage
+from galleria.sources.scratch import materialize
 
 Tenant = int | Column | None
 
+# A smaller table is shuffled sooner than its parents are stored.
+LARGE_TABLE_BYTES = 64 * 2**20
+
 
 def with_owner(
     shop: Shop, table: str, rows: DataFrame | None = None, carry: Sequence[str] = ()
@@ -58,6 +63,27 @@ def scope_shop(shop: Shop, tenant: Tenant) -> Shop:
     return Shop(shop.spark, {table: scope_table(shop, table, tenant) for table in tables})
 
 
+def fetch_scoped(shop: Shop, table: str, tenant: int | None) -> DataFrame:
+    """Like ``scope_table``, but first stores the tenant's parent keys if the table is large.
+
+    Spark doesn't foresee how few of the parents are the tenant's, and would shuffle the whole
+    table. Stored keys have a known size, so it broadcasts them if they are few enough.
+    """
+    location = None if table in shop.by_owner else shop.locations.get(table)
+    if location and table in model.OWNER_LINKS:
+        if storage.size_of(shop.spark, location) >= LARGE_TABLE_BYTES:
+            shop = _with_own_parents(shop, table, tenant)
+    return scope_table(shop, table, tenant)
+
+
+def _with_own_parents(shop: Shop, table: str, tenant: int | None) -> Shop:
+    parent, owner_key = model.OWNER_LINKS[table].parent, "tenant_id"
+    if link := model.OWNER_LINKS.get(parent):
+        shop, owner_key = _with_own_parents(shop, parent, tenant), link.column
+    keys = scope_table(shop, parent, tenant).select("id", owner_key)
+    return shop.replace({parent: materialize(keys)})
+
+
 def of_listed_tenants(rows: DataFrame, shop: Shop) -> DataFrame:
     """The rows whose tenant_id is in the shop's list of tenants."""
     return attach(rows, "tenant_id", shop.tenants, "left_semi")
@@ -65,24 +91,24 @@ def of_listed_tenants(rows: DataFrame, shop: Shop) -> DataFrame:
 
 def scope_customers(spark: SparkSession, source: Source, tenant: int | None = 1) -> DataFrame:
     """The customers that carry the tenant's id. Labels, products and orders are scoped alike."""
-    return scope_table(read_shop(spark, source), model.CUSTOMERS, tenant)
+    return fetch_scoped(read_shop(spark, source), model.CUSTOMERS, tenant)
 
 
 def scope_articles(spark: SparkSession, source: Source, tenant: int | None = 2) -> DataFrame:
     """The articles of the tenant's products, whatever their own tenant_id says."""
-    return scope_table(read_shop(spark, source), model.ARTICLES, tenant)
+    return fetch_scoped(read_shop(spark, source), model.ARTICLES, tenant)
 
 
 def scope_stock(spark: SparkSession, source: Source, tenant: int | None = 3) -> DataFrame:
     """The stock of the articles of the tenant's products."""
-    return scope_table(read_shop(spark, source), model.STOCK, tenant)
+    return fetch_scoped(read_shop(spark, source), model.STOCK, tenant)
 
 
 def scope_addresses(spark: SparkSession, source: Source, tenant: int | None = 2) -> DataFrame:
     """The addresses of the tenant's customers."""
-    return scope_table(read_shop(spark, source), model.ADDRESSES, tenant)
+    return fetch_scoped(read_shop(spark, source), model.ADDRESSES, tenant)
 
 
 def scope_order_positions(spark: SparkSession, source: Source, tenant: int | None = 1) -> DataFrame:
     """The lines of the tenant's orders, whoever owns the articles."""
-    return scope_table(read_shop(spark, source), model.POSITIONS, tenant)
+    return fetch_scoped(read_shop(spark, source), model.POSITIONS, tenant)

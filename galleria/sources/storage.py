@@ -43,6 +43,12 @@ def children(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.globStatus(path) or ())
 
 
+def size_of(spark: SparkSession, location: str) -> int:
+    """The bytes in a file or below a folder."""
+    file_system, path = locate(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def fingerprint(spark: SparkSession, location: str) -> list[int]:
     """File count, bytes and modification time: enough to notice that an input was replaced."""
     file_system, path = locate(spark, location)

@@ -11,7 +11,7 @@ from galleria.plans.quality.constraints import check_foreign_keys
 from galleria.plans.reports.demo import tenant_demo_session
 from galleria.plans.reports.facts import order_line_facts, read_order_line_facts
 from galleria.plans.reports.tenants import product_catalog, revenue_by_tenant
-from galleria.plans.tenancy import isolation
+from galleria.plans.tenancy import isolation, scoping
 from galleria.plans.tenancy.export import export_tenant_folders
 from galleria.plans.tenancy.lifecycle import offboard_tenant, tenant_extract_closure
 from galleria.plans.tenancy.views import tenant_sql
@@ -110,6 +110,25 @@ def test_the_tenant_condition_reaches_the_scan(spark, tiny_shop, settings):
     assert "FileScan" not in plan_of(tenant_sql(spark, tiny_shop, "SELECT * FROM shop_stock"))
 
 
+@pytest.mark.parametrize("table", model.OWNER_LINKS)
+def test_storing_the_parents_first_changes_no_view(spark, messy_shop, monkeypatch, table):
+    monkeypatch.setattr(scoping, "LARGE_TABLE_BYTES", 0)
+    shop = read_shop(spark, messy_shop)
+    for tenant in (1, None):
+        fetched, scoped = scoping.fetch_scoped(shop, table, tenant), scope_shop(shop, tenant)[table]
+        assert_same_rows(dicts(fetched), dicts(scoped))
+
+
+def test_a_small_tenants_lines_are_found_without_a_shuffle(
+    spark, medium_shop, settings, monkeypatch
+):
+    monkeypatch.setattr(scoping, "LARGE_TABLE_BYTES", 0)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    shop = read_shop(spark, medium_shop)
+    assert "hashpartitioning" in plan_of(scope_shop(shop, 5).positions)
+    assert "hashpartitioning" not in plan_of(scoping.scope_order_positions(spark, shop, 5))
+
+
 def test_the_isolation_suite_notices_a_broken_policy(spark, tiny_shop, target, monkeypatch):
     with_owner = isolation.with_owner
     monkeypatch.setattr(
