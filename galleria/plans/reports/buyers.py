@@ -50,6 +50,7 @@ def customer_cohorts(spark: SparkSession, source: Source) -> DataFrame:
     """Of the customers who first ordered from their tenant in a month, how many return later."""
     shop = read_shop(spark, source)
     customer = ["customer_id", "tenant_id"]
+    # A customer has a row per month here, however many orders they placed.
     active_months = (
         shop.orders.dropna(subset=[*customer, "order_timestamp"])
         .select(*customer, utc_month("order_timestamp").alias("month"))

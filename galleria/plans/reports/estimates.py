@@ -75,6 +75,7 @@ def approx_tenant_overlap(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("tenant_a", "tenant_b")
         .agg(F.sum("emails").alias("shared_emails"))
     )
+    # The result lists every two tenants, so each is paired with those at the places before it.
     tenants = shop.tenants.join(audiences, "id", "left")
     tenants = tenants.withColumn("place", F.row_number().over(Window.orderBy("id")))
     higher = tenants.where("place > 1").selectExpr(

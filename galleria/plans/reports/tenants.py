@@ -20,7 +20,7 @@ LIST_LENGTH = 10
 
 
 def list_tenants(shop: Shop, by: str = "name") -> DataFrame:
-    """All tenants with their ``place`` in the order of one column."""
+    """The short list of all tenants, each with its ``place`` in the order of one column."""
     place = F.row_number().over(Window.orderBy(F.asc_nulls_last(by), "id"))
     return shop.tenants.withColumn("place", place)
 

@@ -94,7 +94,7 @@ class Shop(Mapping[str, DataFrame]):
     def as_stored(self, name: str) -> DataFrame:
         """A table with the columns that its files have, rather than the declared ones."""
         location = self.locations.get(name)
-        return self.spark.read.parquet(location) if location else self[name]
+        return self.spark.read.parquet(location).drop("owner_id") if location else self[name]
 
     def replace(self, tables: Mapping[str, DataFrame | str]) -> Shop:
         """A shop with these tables added or exchanged."""
@@ -108,8 +108,11 @@ class Shop(Mapping[str, DataFrame]):
         self, target: str | None, job: str, *inputs: str | None, **settings: Any
     ) -> AbstractContextManager[Snapshot]:
         """A snapshot for the outputs of a job that reads this shop and any further ``inputs``."""
-        own_inputs = map(self.locations.get, self)
-        return publishing(self.spark, target, job, *own_inputs, *inputs, **settings)
+        if target is not None:
+            inside = storage.absolute(self.spark, str(target)) + "/"
+            if any(location.startswith(inside) for location in self.locations.values()):
+                raise ValueError(f"The outputs of {job} would hide the shop in {target}")
+        return publishing(self.spark, target, job, *self._inputs(), *inputs, **settings)
 
     @contextmanager
     def next_version(
@@ -119,7 +122,7 @@ class Shop(Mapping[str, DataFrame]):
 
         Stored tables that the job doesn't write are taken over where they lie, not copied.
         """
-        with self.publishing(target, job, *inputs, **settings) as snapshot:
+        with publishing(self.spark, target, job, *self._inputs(), *inputs, **settings) as snapshot:
             yield snapshot
             lasting = self.only([*model.SHOP_TABLES, model.HANDLED_WRITES])
             rest = [name for name in lasting if name not in snapshot]
@@ -127,6 +130,9 @@ class Shop(Mapping[str, DataFrame]):
             snapshot.taken_over.update(stored)
             snapshot.write_all({name: self[name] for name in rest if name not in stored})
 
+    def _inputs(self) -> list[str | None]:
+        return [self.locations.get(name) for name in self]
+
 
 Source = str | Shop
 

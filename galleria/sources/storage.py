@@ -37,6 +37,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether an existing location is a file rather than a folder."""
+    file_system, path = locate(spark, location)
+    return file_system.getFileStatus(path).isFile()
+
+
 def children(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """Sorted names of the folder's entries that match a glob; none if there is no folder."""
     file_system, path = locate(spark, f"{folder}/{pattern}")

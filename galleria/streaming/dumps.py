@@ -25,7 +25,7 @@ from galleria.sources.text_lines import (
     number_lines,
     with_splits,
 )
-from galleria.streaming.runner import as_pattern, file_reader, process_batches, stream_folder
+from galleria.streaming.runner import file_reader, process_batches, stream_folder, streamable
 from galleria.streaming.tables import BatchTable, KeyedTable
 
 
@@ -56,11 +56,11 @@ def stream_dump_ingest(
             *(partial(upsert, latest, batch_id, dumped) for dumped in tables),
         )
 
-    reader = file_reader(spark, files_per_batch)
+    reader, arriving = file_reader(spark, files_per_batch), streamable(spark, location)
     if is_line_table(location):
-        files = reader.schema(model.schema_of(model.DUMP_LINES)).parquet(as_pattern(location))
+        files = reader.schema(model.schema_of(model.DUMP_LINES)).parquet(arriving)
     else:
-        files = with_splits(reader.text(as_pattern(location), recursiveFileLookup=True))
+        files = with_splits(reader.text(arriving, recursiveFileLookup=True))
     process_batches(files, folder, ingest)
     ingested = {dumped: table.read() for dumped, table in tables.items()}
     return stacked(ingested, "id", *LINE_KEY, "versions")

@@ -41,16 +41,17 @@ def file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamR
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def as_pattern(location: str) -> str:
-    """A glob for exactly this location. A file stream accepts a single file only in this form."""
+def streamable(spark: SparkSession, location: str) -> str:
+    """A folder as it is, and a single file as a glob, the only form in which a stream takes one."""
     folder, _, name = location.rpartition("/")
-    return f"{folder}/{{{name}}}"
+    return f"{folder}/{{{name}}}" if storage.is_file(spark, location) else location
 
 
 def read_arrivals(shop: Shop, table: str, files_per_batch: int | None = None) -> DataFrame:
     """One of the shop's tables as a stream of the Parquet files that are added to it."""
     reader = file_reader(shop.spark, files_per_batch).schema(model.schema_of(table))
-    return reader.parquet(as_pattern(arrival_location(shop, table)))
+    files = reader.parquet(streamable(shop.spark, arrival_location(shop, table)))
+    return files.select(*model.COLUMNS[table])
 
 
 def process_batches(

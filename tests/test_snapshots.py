@@ -71,6 +71,11 @@ def test_a_new_version_takes_stored_tables_over_and_writes_the_others(spark, tar
     assert (after.stock.count(), after.labels.count(), after.orders.count()) == (0, 1, 5)
 
 
+def test_a_report_may_not_be_published_over_its_shop(spark, tiny_shop):
+    with pytest.raises(ValueError, match="would hide the shop"):
+        read_shop(spark, tiny_shop).publishing(tiny_shop, "report")
+
+
 def test_a_missing_shop_or_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="neither shop tables"):
         read_shop(spark, str(tmp_path))

@@ -102,6 +102,13 @@ def test_consistency_alerts(spark, tmp_path, target):
     assert_matches_sql(alerts, shop.folder, sql.STREAM_CONSISTENCY_ALERTS)
 
 
+def test_files_may_arrive_in_partition_folders(spark, messy_shop, tmp_path):
+    orders = read_shop(spark, messy_shop).orders.selectExpr("*", "id % 2 AS delivery")
+    orders.write.partitionBy("delivery", "tenant_id").parquet(f"{tmp_path}/{model.ORDERS}.parquet")
+    days = stream_daily_revenue(spark, str(tmp_path))
+    assert_matches_sql(days, messy_shop, sql.STREAM_DAILY_REVENUE)
+
+
 def test_a_stream_refuses_to_continue_on_a_rewritten_table(spark, tiny_shop, target):
     shop = read_shop(spark, tiny_shop)
     assert stream_consistency_alerts(spark, shop, target).count() == 4
