@@ -11,6 +11,7 @@ from galleria import model
 from galleria.operators.frames import constants, union_all
 from galleria.plans.tenancy.scoping import with_owner
 from galleria.shop import Shop, Source, read_shop
+from galleria.sources.dump_layout import DUMP_TABLES, database_name
 
 _DECLARATIONS = (
     "DECLARE OR REPLACE VARIABLE tenant_setting STRING",
@@ -41,12 +42,18 @@ class TenantSession:
     A query keeps the tenant that was current when it was submitted. A Spark session has one
     current tenant, so give each concurrent user a shop read in a ``spark.newSession()``. A
     TenantSession that is opened within another gives the views and the tenant back on closing.
+
+    With ``database_names``, the tables are also offered as a dumped database names them, such
+    as ``customer`` with ``firstname``, so that SQL written for that database carries over.
     """
 
-    def __init__(self, shop: Shop, tables: Iterable[str] = model.SHOP_TABLES):
+    def __init__(
+        self, shop: Shop, tables: Iterable[str] = model.SHOP_TABLES, database_names: bool = False
+    ):
         self.spark = shop.spark
         self._shop = shop
         self._tables = [table for table in tables if table in shop]
+        self._aliases = _database_views(self._tables) if database_names else {}
         self._outer = _open_sessions.get(self.spark)
         if self._outer:
             self._outer_state = self.sql("SELECT tenant_setting, tenant_scoping").first()
@@ -65,6 +72,8 @@ class TenantSession:
                     SELECT * EXCEPT (owner_id) FROM unscoped_{table}
                     WHERE owner_id = get_current_tenant() OR NOT session.tenant_scoping"""
             )
+        for name, query in self._aliases.items():
+            self.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS {query}")
         _open_sessions[self.spark] = self
 
     def sql(self, text: str, **arguments: object) -> DataFrame:
@@ -102,6 +111,8 @@ class TenantSession:
         for table in self._tables:
             self.spark.catalog.dropTempView(table)
             self.spark.catalog.dropTempView(f"unscoped_{table}")
+        for name in self._aliases:
+            self.spark.catalog.dropTempView(name)
         _open_sessions.pop(self.spark, None)
         if self._outer:
             self._outer._declare()
@@ -115,11 +126,26 @@ class TenantSession:
         self.close()
 
 
+def _database_views(offered: Sequence[str]) -> dict[str, str]:
+    """Queries that give the offered views under a dumped database's table and column names."""
+    views = {}
+    for name, table in DUMP_TABLES.items():
+        kind = model.LOOKUP_KINDS.get(table)
+        if (model.LOOKUPS if kind else table) in offered:
+            rows = f"{model.LOOKUPS} WHERE kind = '{kind}'" if kind else table
+            columns = (f"{old} AS `{database_name(table, old)}`" for old in model.COLUMNS[table])
+            views[name] = f"SELECT {', '.join(columns)} FROM {rows}"
+    return views
+
+
 def tenant_sql(
     spark: SparkSession, source: Source, query: str, tenant: int | None = None
 ) -> DataFrame:
-    """Run a SQL query on the shop's tables as one tenant sees them."""
-    with TenantSession(read_shop(spark, source)) as session:
+    """Run a SQL query on the shop's tables as one tenant sees them.
+
+    The query may use the shop's names or, without a schema, those of a dumped database.
+    """
+    with TenantSession(read_shop(spark, source), database_names=True) as session:
         if tenant is not None:
             session.set_tenant(tenant)
         return session.sql(query)

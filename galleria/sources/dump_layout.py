@@ -37,18 +37,24 @@ _SPELLINGS = {
     (model.ARTICLES, "size_id"): ("sizeid", "size"),
     (model.STOCK, "stock_count"): ("count", "stockcount"),
     (model.ORDERS, "customer_id"): ("customerid", "customer"),
-    (model.TENANTS, "tenant_key"): ("tenantkey", "key"),
-    (model.TENANTS, "domain_name"): ("domainname", "domain"),
-    **{(table, "tenant_id"): ("tenantid", "tenant_id") for table in model.TENANT_COLUMN_TABLES},
 }
 
+# What a database calls the columns that tenancy adds. Dumps may use these names too.
+_TENANCY_NAMES = {"tenant_id": "tenant_id", "tenant_key": "key", "domain_name": "domain"}
+
 # A possibly qualified, possibly quoted table name; the group is its last part.
 TABLE_NAME_PATTERN = r'(?:(?:"[^"]*"|[^\s".(]+)\.)*("[^"]*"|[^\s(]+)'
 
 
 def spellings(table: str, column: str) -> tuple[str, ...]:
     """The names under which a dump may hold a column."""
-    return _SPELLINGS.get((table, column), (column.replace("_", ""),))
+    names = _SPELLINGS.get((table, column), (column.replace("_", ""),))
+    return (*names, _TENANCY_NAMES[column]) if column in _TENANCY_NAMES else names
+
+
+def database_name(table: str, column: str) -> str:
+    """A column's name in the database that a dump comes from."""
+    return _TENANCY_NAMES.get(column, spellings(table, column)[0])
 
 
 def header_names_sql(column_list: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from galleria import model
-from galleria.shop import Shop
+from galleria.shop import MissingTable, Shop
 from galleria.sources import scratch, storage
 
 
@@ -30,6 +30,8 @@ def stream_folder(spark: SparkSession, target: str | None, job: str, *followed:
 
 def arrival_location(shop: Shop, table: str) -> str:
     """Where the files of one of the shop's tables arrive."""
+    if table not in shop:
+        raise MissingTable(table)
     if table not in shop.locations:
         raise ValueError(f"{table} must be stored in files to be read as a stream")
     return storage.absolute(shop.spark, shop.locations[table])

@@ -83,6 +83,26 @@ def test_sql_follows_the_current_tenant(spark, tiny_shop):
     assert not spark.catalog.tableExists(model.STOCK)
 
 
+def test_sql_may_use_the_names_of_a_dumped_database(spark, tiny_shop):
+    query = """
+        SELECT t.key, c.lastName, sum(s.count)
+        FROM order o
+        JOIN tenants t ON t.id = o.tenant_id
+        JOIN customer c ON c.id = o.customerId
+        JOIN order_positions l ON l.orderId = o.id
+        LEFT JOIN stock s USING (articleId)
+        GROUP BY ALL"""
+    with TenantSession(read_shop(spark, tiny_shop), database_names=True) as session:
+        results = {}
+        for tenant in ("", 1, 3):
+            session.set_tenant(tenant)
+            results[tenant] = tuples(session.sql(query))
+        assert session.sql("SELECT * FROM colors").columns == ["id", "name", "rgb"]
+    first = [("k1", "No. 5", 10), ("k1", "No. 7", 5)]
+    assert results == {"": [], 1: first, 3: [("k3", "No. 8", None)]}
+    assert not spark.catalog.tableExists("customer")
+
+
 def test_sessions_do_not_share_a_tenant(spark, tiny_shop):
     first, second = (
         TenantSession(read_shop(spark.newSession(), tiny_shop), [model.ORDERS]) for _ in range(2)
