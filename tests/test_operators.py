@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import pyarrow as pa
 import pytest
@@ -123,6 +123,13 @@ def test_each_group_gives_its_share_rounded_up(frame, grouped_rows):
     assert Counter(team for team, _ in tuples(drawn)) == {t: -(-n // 7) for t, n in sizes.items()}
 
 
+def test_samples_favor_neither_low_ids_nor_a_pattern_of_ids(spark):
+    rows = spark.range(12_000).selectExpr("id % 2 AS team", "id")
+    for drawn in (sample_rows(rows, "id", 3_000, 1), sample_each_group(rows, "team", "id", 4, 1)):
+        cells = ((row_id // 3_000, row_id % 8) for _, row_id in tuples(drawn))
+        assert_frequencies(cells, evenly(product(range(4), range(8))))
+
+
 @pytest.mark.parametrize("edges_held", [4, 10_000])
 def test_components_of_a_path_a_star_and_random_edges(frame, edges_held):
     rng = random.Random(5)
