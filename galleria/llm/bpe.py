@@ -110,7 +110,7 @@ class _Codec:
         special = vocabulary.special_ids.items()
         self._special = {token.encode(): struct.pack("<I", id) for token, id in special}
         longest_first = sorted(self._special, key=len, reverse=True)
-        self._find_special = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)").finditer
+        self._special_spelling = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = unpack(texts)
@@ -146,7 +146,7 @@ class _Codec:
         cut[1:-1] = (before == _LETTER) & (blank | (after == _MARK)) | (before == _MARK) & blank
         content = data.tobytes()
         for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-            for token in self._find_special(content, start, end):
+            for token in self._special_spelling.finditer(content, start, end):
                 cut[token.start() : token.end()] = False
                 cut[list(token.span())] = True
         cut[offsets] = True

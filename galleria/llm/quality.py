@@ -116,7 +116,8 @@ def drop_low_quality(
 
 def _spread(rows: DataFrame, kept: str) -> DataFrame:
     """One column, and each of the ``statistics`` as a column of its own."""
-    return rows.selectExpr(kept, *(f"statistics[{at}] {name}" for at, name in enumerate(STATISTICS)))
+    columns = (f"statistics[{at}] AS {name}" for at, name in enumerate(STATISTICS))
+    return rows.selectExpr(kept, *columns)
 
 
 def _paths(node: JavaObject, above: tuple[Condition, ...] = ()) -> Iterator[tuple[Condition, ...]]:

@@ -45,6 +45,7 @@ _SUFFIX = ".warc.zst"
 _DICTIONARY_BYTES = 2**16
 _SAMPLE_BYTES = 2**14
 _MEGABYTE = 2**20
+_HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _RECORDS = (
     "archive string, offset bigint, record_id string, record_type string, url string, "
     "fields map<string,string>, payload binary, payload_digest string, error string"
@@ -164,8 +165,7 @@ def _record(page: dict, date: str) -> bytes:
     if revisits:
         fields["WARC-Profile"] = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
         fields["WARC-Refers-To"] = record_id(response_id)
-    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
-    return format_record(fields, http % len(payload) + (b"" if revisits else payload))
+    return format_record(fields, _HTTP % len(payload) + (b"" if revisits else payload))
 
 
 def _train(records: list[bytes]) -> bytes:

@@ -33,7 +33,8 @@ def skippable_frame(magic: int, content: bytes = b"") -> bytes:
 def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """A record with those of the fields that aren't None."""
     header = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
-    return f"WARC/1.1\r\n{header}Content-Length: {len(block)}\r\n\r\n".encode() + block + _BLANK_LINE
+    header = f"WARC/1.1\r\n{header}Content-Length: {len(block)}"
+    return header.encode() + _BLANK_LINE + block + _BLANK_LINE
 
 
 def read_frames(archive: bytes, largest_record: int) -> Iterator[tuple[int, bytes | Damaged]]:

@@ -65,7 +65,8 @@ def test_the_report(spark, medium_shop):
 
 
 def test_a_share_tilts_every_source_by_the_same_factor(spark):
-    rows = dicts(plan_mix(uneven_corpus(spark), WEIGHTS, 0.2, 50, [(F.col("doc_id") % 4 == 0, 0.5)]))
+    shares = [(F.col("doc_id") % 4 == 0, 0.5)]
+    rows = dicts(plan_mix(uneven_corpus(spark), WEIGHTS, scale=0.2, max_copies=50, shares=shares))
     words = Counter()
     for row in rows:
         words.update(dict.fromkeys([row["source"], row["doc_id"] % 4], row["rate"] * row["size"]))

@@ -48,7 +48,7 @@ def test_the_report_matches_its_sql(spark, medium_shop):
 
 
 def test_every_file_starts_with_the_dictionary_and_suits_a_plain_decoder(spark, target):
-    rows = [(n, f"http://a.example/{n}", random.Random(n).randbytes(9000).hex()) for n in range(300)]
+    rows = [(n, f"http://{n}.example", random.Random(n).randbytes(9000).hex()) for n in range(300)]
     write_archives(spark.createDataFrame(pages(rows)).coalesce(1), target, archive_megabytes=1)
     files, records = list(Path(target).glob("*.warc.zst")), 0
     for content in map(Path.read_bytes, files):
