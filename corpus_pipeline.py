@@ -29,8 +29,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks, and bring ``n_chars`` up to date."""
-    return redact_personal_data(docs).withColumn("n_chars", F.length(whole_text()).cast("bigint"))
+    """Replace personal data by marks, and change ``n_chars`` by as much as the text's length."""
+    length = F.length(whole_text())
+    redacted = redact_personal_data(docs.withColumn("n_chars", F.col("n_chars") - length))
+    return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
