@@ -26,6 +26,7 @@ CATEGORIES = (
     "Luggage",
     "Cosmetics",
 )
+DECLARED_VALUES = {"gender": GENDERS, "category": CATEGORIES}
 
 TENANTS = "shop_tenants"
 LOOKUPS = "shop_lookups"
@@ -176,6 +177,9 @@ COLUMNS: dict[str, dict[str, str]] = {
 # Dumps keep colors and sizes as tables of their own; a shop keeps them in its lookups.
 LOOKUP_KINDS = {COLORS: "color", SIZES: "size"}
 
+# The kinds of lookups from which product names are drawn. Dumps don't hold them.
+WORD_LISTS = ("model", "product_type")
+
 REQUIRED_COLUMNS = {
     TENANTS: ("tenant_key", "name", "slug"),
     **{table: ("tenant_id",) for table in TENANT_COLUMN_TABLES},

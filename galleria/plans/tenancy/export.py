@@ -33,6 +33,7 @@ def export_tenant_folders(
     if compact:
         owned = {table: rows.hint("rebalance", "owner_id") for table, rows in owned.items()}
     with shop.publishing(target, "export_tenant_folders") as snapshot:
+        snapshot.by_owner.update(owned)
         written, _, source_sizes = run_together(
             spark,
             partial(snapshot.write_all, owned, partition_by=["owner_id"]),

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
+from functools import partial
 from operator import itemgetter
 from typing import Any
 
@@ -12,8 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from galleria import model
+from galleria.operators.ordering import highest_id
 from galleria.sources import storage
-from galleria.sources.snapshot import Snapshot, find_snapshot, publishing
+from galleria.sources.parts import Part, read_parts
+from galleria.sources.snapshot import Rows, Snapshot, find_snapshot, publishing
+
+# Once a table lies in this many folders, the next append joins all but the first into one.
+MOST_PARTS = 32
+
+Table = DataFrame | str | Sequence[Part]
 
 
 class MissingTable(KeyError):
@@ -28,6 +36,7 @@ class Shop(Mapping[str, DataFrame]):
 
     ``by_owner`` names the stored tables that lie in one folder per owner, as in an export. A
     shop that is derived from this one forgets that, because its rows' owners may differ.
+    ``counters`` has the last id issued for each table of a shop that was restored from a dump.
     """
 
     tenants = property(itemgetter(model.TENANTS))
@@ -45,14 +54,20 @@ class Shop(Mapping[str, DataFrame]):
     def __init__(
         self,
         spark: SparkSession,
-        tables: Mapping[str, DataFrame | str],
+        tables: Mapping[str, Table],
         by_owner: Iterable[str] = (),
+        counters: Mapping[str, int] | None = None,
     ):
         self.spark = spark
         self.by_owner = frozenset(by_owner)
-        self.locations = {name: table for name, table in tables.items() if isinstance(table, str)}
+        self.counters = dict(counters or {})
         self._given = dict(tables)
-        self._frames = {name: table for name, table in tables.items() if name not in self.locations}
+        self._frames = {name: rows for name, rows in tables.items() if isinstance(rows, DataFrame)}
+        self.parts = {
+            name: [Part(table)] if isinstance(table, str) else list(table)
+            for name, table in tables.items()
+            if name not in self._frames
+        }
 
     def __getitem__(self, name: str) -> DataFrame:
         rows = self.with_folders(name)
@@ -70,7 +85,13 @@ class Shop(Mapping[str, DataFrame]):
     @property
     def dump(self) -> str | DataFrame:
         """The dump lines that lie beside the tables, waiting to be imported."""
-        return self.locations.get(model.DUMP_LINES) or self[model.DUMP_LINES]
+        stored = self.parts.get(model.DUMP_LINES)
+        return stored[0].location if stored else self[model.DUMP_LINES]
+
+    def last_id(self, name: str) -> int:
+        """The id after which a table's new rows are numbered."""
+        highest = highest_id(self[name])
+        return max(highest, self.counters.get(name, highest))
 
     def lookup(self, kind: str) -> DataFrame:
         """One of the lookup lists: color, size, model or product_type."""
@@ -85,24 +106,24 @@ class Shop(Mapping[str, DataFrame]):
         if name not in self:
             raise MissingTable(name)
         if name not in self._frames:
-            schema = StructType.fromDDL(model.schema_of(name))
-            if name in self.by_owner:
-                schema.add("owner_id", "long")
-            self._frames[name] = storage.read_table(self.spark, self.locations[name], schema)
+            self._frames[name] = self._read(name, self.parts[name], name in self.by_owner)
         return self._frames[name]
 
     def as_stored(self, name: str) -> DataFrame:
         """A table with the columns that its files have, rather than the declared ones."""
-        location = self.locations.get(name)
-        return self.spark.read.parquet(location).drop("owner_id") if location else self[name]
+        if name not in self.parts:
+            return self[name]
+        schema = self.spark.read.parquet(self.parts[name][0].location).drop("owner_id").schema
+        return read_parts(partial(storage.read_table, self.spark), self.parts[name], schema)
 
-    def replace(self, tables: Mapping[str, DataFrame | str]) -> Shop:
+    def replace(self, tables: Mapping[str, Table]) -> Shop:
         """A shop with these tables added or exchanged."""
-        return Shop(self.spark, {**self._given, **tables})
+        return Shop(self.spark, {**self._given, **tables}, counters=self.counters)
 
     def only(self, names: Iterable[str]) -> Shop:
         """A shop with those of the named tables that this one has, in the order named."""
-        return Shop(self.spark, {name: self._given[name] for name in names if name in self})
+        tables = {name: self._given[name] for name in names if name in self}
+        return Shop(self.spark, tables, counters=self.counters)
 
     def publishing(
         self, target: str | None, job: str, *inputs: str | None, **settings: Any
@@ -110,7 +131,7 @@ class Shop(Mapping[str, DataFrame]):
         """A snapshot for the outputs of a job that reads this shop and any further ``inputs``."""
         if target is not None:
             inside = storage.absolute(self.spark, str(target)) + "/"
-            if any(location.startswith(inside) for location in self.locations.values()):
+            if any(location.startswith(inside) for location in filter(None, self._inputs())):
                 raise ValueError(f"The outputs of {job} would hide the shop in {target}")
         return publishing(self.spark, target, job, *self._inputs(), *inputs, **settings)
 
@@ -123,15 +144,51 @@ class Shop(Mapping[str, DataFrame]):
         Stored tables that the job doesn't write are taken over where they lie, not copied.
         """
         with publishing(self.spark, target, job, *self._inputs(), *inputs, **settings) as snapshot:
+            snapshot.counters.update(self.counters)
             yield snapshot
             lasting = self.only([*model.SHOP_TABLES, model.HANDLED_WRITES])
             rest = [name for name in lasting if name not in snapshot]
-            stored = {name: self.locations[name] for name in rest if name in self.locations}
-            snapshot.taken_over.update(stored)
+            stored = {name: self.parts[name] for name in rest if name in self.parts}
+            snapshot.kept.update(stored)
             snapshot.write_all({name: self[name] for name in rest if name not in stored})
 
+    def append(self, snapshot: Snapshot, name: str, rows: Rows) -> DataFrame:
+        """Add rows to a table in the next version, and return the whole table.
+
+        The table's stored rows stay where they lie, so only the new ones are written.
+        """
+        parts, by_owner = self.parts.get(name, []), name in snapshot.by_owner
+        kept = snapshot.kept[name] = parts if len(parts) < MOST_PARTS else parts[:1]
+
+        def written() -> DataFrame:
+            new = rows if isinstance(rows, DataFrame) else rows()
+            if kept != parts:
+                return self._read(name, parts[1:], by_owner).unionByName(new)
+            return self[name].unionByName(new) if name in self and not parts else new
+
+        figures = {"max_id": F.max("id")} if name in self.counters else None
+        whole = snapshot.write(name, written, ["owner_id"] if by_owner else [], figures)
+        if figures:
+            issued = snapshot.figures(name)["max_id"] or 0
+            snapshot.counters[name] = max(self.counters[name], issued)
+        return whole
+
+    def replace_owner(self, snapshot: Snapshot, name: str, owner: int, rows: DataFrame) -> None:
+        """In the next version of an export, let ``rows`` be all that an owner has in a table."""
+        others = [Part(at, sorted({*without, owner})) for at, without in self.parts[name]]
+        rows = rows.withColumn("owner_id", F.lit(owner).cast("bigint"))
+        self.replace({name: others}).append(snapshot, name, rows)
+
+    def _read(self, name: str, parts: Sequence[Part], by_owner: bool) -> DataFrame:
+        schema = StructType.fromDDL(model.schema_of(name))
+        if by_owner:
+            schema.add("owner_id", "long")
+        return read_parts(partial(storage.read_table, self.spark), parts, schema)
+
     def _inputs(self) -> list[str | None]:
-        return [self.locations.get(name) for name in self]
+        """The locations of the stored tables, and None for each table that isn't stored."""
+        stored = [part.location for parts in self.parts.values() for part in parts]
+        return [*stored, *(None for name in self if name not in self.parts)]
 
 
 Source = str | Shop
@@ -146,13 +203,14 @@ def read_shop(spark: SparkSession, source: Source) -> Shop:
     if isinstance(source, Shop):
         return source
     folder = storage.absolute(spark, str(source))
+    by_owner, counters = (), None
     if snapshot := find_snapshot(spark, folder):
-        locations, by_owner = snapshot.locations, snapshot.partitioned_by("owner_id")
+        found = {name: snapshot.parts(name) for name in (*snapshot.kept, *snapshot.locations)}
+        by_owner, counters = snapshot.by_owner, snapshot.counters
     else:
         files = storage.children(spark, folder, model.TABLE_FILES)
-        locations = {name.removesuffix(".parquet"): f"{folder}/{name}" for name in files}
-        by_owner = []
-    tables = {name: location for name, location in locations.items() if name in model.COLUMNS}
+        found = {name.removesuffix(".parquet"): f"{folder}/{name}" for name in files}
+    tables = {name: table for name, table in found.items() if name in model.COLUMNS}
     if not tables:
         raise FileNotFoundError(f"{source} holds neither shop tables nor a published shop")
-    return Shop(spark, tables, by_owner)
+    return Shop(spark, tables, by_owner, counters)

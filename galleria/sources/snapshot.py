@@ -29,6 +29,7 @@ from pyspark.sql.types import StructType
 from galleria.functions.dates import instant
 from galleria.session import run_together
 from galleria.sources import scratch, storage
+from galleria.sources.parts import Part, read_parts
 
 Rows = DataFrame | Callable[[], DataFrame]
 
@@ -47,7 +48,10 @@ class CheckFailed(RuntimeError):
 class Snapshot:
     """One version below a target folder; ``snapshot[name]`` reads a finished table.
 
-    ``taken_over`` locates what belongs to this version but was not copied into it.
+    ``taken_over`` locates what belongs to this version but was not copied into it. ``kept`` does
+    so for the earlier parts of a shop's tables, to which an output of the same name adds rows.
+    ``by_owner`` names the tables whose folders tell each row's owner, and ``counters`` has the
+    last id that was issued for a table, where that is known.
     """
 
     def __init__(self, spark: SparkSession, folder: str, run: Mapping[str, Any]):
@@ -55,6 +59,10 @@ class Snapshot:
         self.folder = folder
         self.started_at = datetime.fromisoformat(run["started_at"])
         self.taken_over: dict[str, str] = dict(run.get("taken_over", {}))
+        kept = run.get("kept", {}).items()
+        self.kept = {name: [Part(*part) for part in parts] for name, parts in kept}
+        self.by_owner: set[str] = set(run.get("by_owner", ()))
+        self.counters: dict[str, int] = dict(run.get("counters", {}))
         self._outputs: dict[str, dict[str, Any]] = dict(run.get("outputs", {}))
         self._run = run
 
@@ -63,7 +71,7 @@ class Snapshot:
 
     def __getitem__(self, name: str) -> DataFrame:
         schema = StructType.fromJson(self._outputs[name]["schema"])
-        return storage.read_table(self.spark, self.location(name), schema)
+        return read_parts(partial(storage.read_table, self.spark), self.parts(name), schema)
 
     @property
     def now(self) -> Column:
@@ -79,10 +87,10 @@ class Snapshot:
         """Where a finished output lies."""
         return f"{self.folder}/{self._outputs[name]['folder']}"
 
-    def partitioned_by(self, column: str) -> list[str]:
-        """The outputs that lie in one folder per value of a column."""
-        outputs = self._outputs.items()
-        return [name for name, output in outputs if column in output.get("partition_by", ())]
+    def parts(self, name: str) -> list[Part]:
+        """All folders of a table: those kept from earlier versions, then this version's own."""
+        own = [Part(self.locations[name])] if name in self.locations else []
+        return [*self.kept.get(name, ()), *own]
 
     def figures(self, name: str) -> dict[str, Any]:
         """What was measured while an output was written; ``rows`` is its row count."""
@@ -135,6 +143,7 @@ class Snapshot:
     def publish(self) -> None:
         """Make this the version that readers see."""
         manifest = {**self._run, "taken_over": self.taken_over, "outputs": self._outputs}
+        manifest.update(kept=self.kept, by_owner=sorted(self.by_owner), counters=self.counters)
         storage.write_record(self.spark, f"{self.folder}/{_MANIFEST}", manifest)
         _log.info("Published %s", self.folder)
 

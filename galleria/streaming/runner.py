@@ -6,10 +6,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.types import StructType
 
 from galleria import model
 from galleria.shop import MissingTable, Shop
 from galleria.sources import scratch, storage
+from galleria.sources.parts import read_parts
 
 
 def stream_folder(spark: SparkSession, target: str | None, job: str, *followed: str) -> str:
@@ -28,13 +30,15 @@ def stream_folder(spark: SparkSession, target: str | None, job: str, *followed:
     return folder
 
 
-def arrival_location(shop: Shop, table: str) -> str:
-    """Where the files of one of the shop's tables arrive."""
-    if table not in shop:
-        raise MissingTable(table)
-    if table not in shop.locations:
-        raise ValueError(f"{table} must be stored in files to be read as a stream")
-    return storage.absolute(shop.spark, shop.locations[table])
+def arrival_locations(shop: Shop, *tables: str) -> list[str]:
+    """Where the files of some of the shop's tables arrive."""
+    for table in tables:
+        if table not in shop:
+            raise MissingTable(table)
+        if table not in shop.parts:
+            raise ValueError(f"{table} must be stored in files to be read as a stream")
+    parts = (part for table in tables for part in shop.parts[table])
+    return [storage.absolute(shop.spark, part.location) for part in parts]
 
 
 def file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -51,9 +55,13 @@ def streamable(spark: SparkSession, location: str) -> str:
 
 def read_arrivals(shop: Shop, table: str, files_per_batch: int | None = None) -> DataFrame:
     """One of the shop's tables as a stream of the Parquet files that are added to it."""
-    reader = file_reader(shop.spark, files_per_batch).schema(model.schema_of(table))
-    files = reader.parquet(streamable(shop.spark, arrival_location(shop, table)))
-    return files.select(*model.COLUMNS[table])
+
+    def read(location: str, schema: StructType) -> DataFrame:
+        files = streamable(shop.spark, storage.absolute(shop.spark, location))
+        reader = file_reader(shop.spark, files_per_batch).schema(schema)
+        return reader.parquet(files).select(*schema.names)
+
+    return read_parts(read, shop.parts[table], StructType.fromDDL(model.schema_of(table)))
 
 
 def process_batches(

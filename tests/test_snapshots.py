@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from galleria import CheckFailed, Shop, model, open_snapshot, read_shop
+from galleria.plans.writes.policy import append_rows
 from galleria.session import run_together
 from galleria.shop import MissingTable
 from galleria.sources import scratch
@@ -67,10 +68,23 @@ def test_a_new_version_takes_stored_tables_over_and_writes_the_others(spark, tar
         snapshot.write(model.STOCK, shop.stock.where("false"))
     after = read_shop(spark, target)
     assert set(after) == set(model.SHOP_TABLES)
-    assert after.locations[model.ORDERS] == stored.locations[model.ORDERS]
+    assert after.parts[model.ORDERS][0].location == stored.parts[model.ORDERS][0].location
     assert (after.stock.count(), after.labels.count(), after.orders.count()) == (0, 1, 5)
 
 
+def test_appends_write_only_their_rows_and_keep_few_parts(spark, target, tiny_shop, monkeypatch):
+    monkeypatch.setattr("galleria.shop.MOST_PARTS", 3)
+    shop, written = read_shop(spark, tiny_shop), []
+    for number in range(3, 7):
+        with shop.next_version(target, "append") as snapshot:
+            whole = append_rows(snapshot, shop, model.LABELS, spark.range(number, number + 1))
+        shop = read_shop(spark, target)
+        written.append((snapshot.figures(model.LABELS)["rows"], len(shop.parts[model.LABELS])))
+    assert written == [(1, 2), (1, 3), (3, 2), (1, 3)]
+    for labels in (whole, shop.labels, shop.as_stored(model.LABELS)):
+        assert tuples(labels, "id") == [(n,) for n in range(1, 7)]
+
+
 def test_a_report_may_not_be_published_over_its_shop(spark, tiny_shop):
     with pytest.raises(ValueError, match="would hide the shop"):
         read_shop(spark, tiny_shop).publishing(tiny_shop, "report")
