@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galleria import model
-from galleria.operators.frames import constants, literal_rows, named, union_all
-from galleria.operators.joins import attach
-from galleria.plans.tenancy.scoping import of_listed_tenants, scope_shop, visible_to, with_owner
+from galleria.operators.frames import constants, named, stacked, union_all
+from galleria.operators.joins import attach, splittable
+from galleria.plans.tenancy.scoping import scope_shop, visible_to, with_owner
 from galleria.plans.tenancy.views import TenantSession
+from galleria.session import run_together
 from galleria.shop import Shop, Source, read_shop
+from galleria.sources.scratch import materialize
 from galleria.sources.snapshot import CheckFailed
 
 _ROW_COUNTS = {
@@ -23,7 +28,9 @@ _ROW_COUNTS = {
     model.ORDERS: "n_orders",
     model.POSITIONS: "n_positions",
 }
-_MEASURES = (*_ROW_COUNTS.values(), "joined_positions", "consistent_positions", "leaked_products")
+_SIGHTING = ("table_name", "owner_id", "article_owner", "carried")
+_IS_FOREIGN = "(carried = viewer) IS NOT TRUE"
+_SET_SESSION = "set"
 
 
 def isolation_test_suite(
@@ -31,70 +38,94 @@ def isolation_test_suite(
 ) -> DataFrame:
     """Count what each tenant, an unset session and a cleared session see; fail on any leak.
 
-    All tenants are counted in one pass over the ownership that scoping filters on. The two
-    sessions without a tenant are counted through the SQL views. Publishes ``visible_rows`` and
-    ``verdicts``, and then raises CheckFailed if a check did not pass.
+    One pass counts the rows by their owner and by the tenant_id that they carry. The tenant policy
+    then decides which of these counts each context sees, and a product that carries another id
+    than the viewer's is a leak. A session's products are also counted through the SQL views.
+    Publishes ``visible_rows`` and ``verdicts``, then raises CheckFailed if a check did not pass.
     """
     shop = read_shop(spark, source)
     failed = F.collect_list(F.when(F.col("verdict") == "fail", F.col("check_name")))
     with shop.publishing(target, "isolation_test_suite") as snapshot:
-        counts = snapshot.write("visible_rows", _count_per_context(shop))
-        snapshot.write("verdicts", _verdicts(shop, counts), figures={"failed": failed})
+        owned, sessions, shared = run_together(
+            spark,
+            lambda: materialize(_count_per_owner(shop)),
+            lambda: materialize(_count_in_sessions(shop)),
+            lambda: materialize(_parents_with_two_owners(shop)),
+        )
+        viewers = shop.tenants.selectExpr("string(id) AS context", "id AS viewer")
+        viewers = viewers.unionByName(sessions.drop("in_views"))
+        seen = materialize(viewers.join(owned, visible_to("viewer"), "left"))
+        verdicts = partial(_verdicts, seen, sessions, shared)
+        run_together(
+            spark,
+            partial(snapshot.write, "visible_rows", partial(_count_per_context, seen)),
+            partial(snapshot.write, "verdicts", verdicts, figures={"failed": failed}),
+        )
     if checks := snapshot.figures("verdicts")["failed"]:
         raise CheckFailed(f"Tenant isolation is broken: {', '.join(sorted(checks))}")
-    return counts
+    return snapshot["visible_rows"]
 
 
-def _count_per_context(shop: Shop) -> DataFrame:
-    tenants = shop.tenants.select(*named(viewer="id", context=F.col("id").cast("string")))
+def _count_per_owner(shop: Shop) -> DataFrame:
+    """Rows per table and owner. Products and lines also count by the id that their goods carry."""
     owned = {table: with_owner(shop, table) for table in model.PROTECTED_TABLES}
-    counts = [_count_per_owner(owned).join(tenants, visible_to(F.col("viewer"))).drop("viewer")]
-    with TenantSession(shop, model.PROTECTED_TABLES) as session:
-        counts.append(_count_in_session(session, "unset"))
-        session.set_tenant(1)
+    goods = {"article_owner": "owner_id", "carried": "tenant_id"}
+    lines = attach(owned[model.POSITIONS], "article_id", owned[model.ARTICLES], **goods)
+    details = {
+        model.PRODUCTS: ("NULL", "tenant_id"),
+        model.POSITIONS: ("article_owner", "if(carried = owner_id, carried, NULL)"),
+    }
+    sightings = (
+        rows.selectExpr(f"'{table}'", "owner_id", *details.get(table, ("NULL", "NULL")))
+        for table, rows in {**owned, model.POSITIONS: lines}.items()
+    )
+    return union_all(rows.toDF(*_SIGHTING) for rows in sightings).groupBy(*_SIGHTING).count()
+
+
+def _count_in_sessions(shop: Shop) -> DataFrame:
+    """A session's viewer and the products in its views: unset, set to a tenant, and cleared."""
+    tenant = shop.tenants.agg(F.min("id")).first()[0]
+    query = f"""SELECT :context AS context, get_current_tenant() AS viewer, in_views
+                FROM (SELECT count(*) AS in_views FROM {model.PRODUCTS})"""
+    with TenantSession(shop, [model.PRODUCTS]) as session:
+        counts = [session.sql(query, context="unset")]
+        session.set_tenant(1 if tenant is None else tenant)
+        counts.append(session.sql(query, context=_SET_SESSION))
         session.clear_tenant()
-        counts.append(_count_in_session(session, "cleared"))
-    totals = (f"sum(if(measure = '{name}', count, 0)) AS {name}" for name in _MEASURES)
-    wide = union_all(counts).groupBy("context").agg(*map(F.expr, totals))
-    sessions = literal_rows(shop.spark, [["unset"], ["cleared"]], "context string")
-    return tenants.select("context").union(sessions).join(wide, "context", "left").fillna(0)
+        counts.append(session.sql(query, context="cleared"))
+    return union_all(counts)
 
 
-def _count_in_session(session: TenantSession, context: str) -> DataFrame:
-    seen = {
-        table: session.sql(f"SELECT *, get_current_tenant() AS owner_id FROM {table}")
-        for table in model.PROTECTED_TABLES
-    }
-    return _count_per_owner(seen).withColumn("context", F.lit(context))
-
-
-def _count_per_owner(owned: dict[str, DataFrame]) -> DataFrame:
-    lines = owned[model.POSITIONS].select("article_id", "owner_id")
-    articles = owned[model.ARTICLES].selectExpr("id AS article_id", "owner_id", "tenant_id")
-    joined = "'joined_positions', if(tenant_id = owner_id, 'consistent_positions', NULL)"
-    sightings = [
-        *(owned[table].selectExpr("owner_id", f"'{name}'") for table, name in _ROW_COUNTS.items()),
-        lines.join(articles, ["article_id", "owner_id"]).selectExpr(
-            "owner_id", f"explode(array({joined}))"
-        ),
-        owned[model.PRODUCTS]
-        .where("(tenant_id = owner_id) IS NOT TRUE")
-        .selectExpr("owner_id", "'leaked_products'"),
-    ]
-    stacked = union_all(rows.toDF("owner_id", "measure") for rows in sightings)
-    return stacked.groupBy("owner_id", "measure").count()
+def _rows_where(table: str, *conditions: Column) -> Column:
+    counted = reduce(and_, conditions, F.col("table_name") == table)
+    return F.sum(F.when(counted, F.col("count")).otherwise(0))
+
+
+def _count_per_context(seen: DataFrame) -> DataFrame:
+    joined, consistent = visible_to("viewer", "article_owner"), F.expr("carried = owner_id")
+    measures = named(
+        **{name: _rows_where(table) for table, name in _ROW_COUNTS.items()},
+        joined_positions=_rows_where(model.POSITIONS, joined),
+        consistent_positions=_rows_where(model.POSITIONS, joined, consistent),
+        leaked_products=_rows_where(model.PRODUCTS, F.expr(_IS_FOREIGN)),
+    )
+    return seen.where(F.col("context") != _SET_SESSION).groupBy("context").agg(*measures)
 
 
-def _verdicts(shop: Shop, counts: DataFrame) -> DataFrame:
-    def check(name: str, rows: DataFrame, violations: str) -> DataFrame:
+def _verdicts(seen: DataFrame, sessions: DataFrame, shared_parents: DataFrame) -> DataFrame:
+    def check(name: str, rows: DataFrame, violations: str = "sum(count)") -> DataFrame:
         return rows.selectExpr(f"'{name}' AS check_name", f"nvl({violations}, 0) AS violations")
 
-    seen = f"sum({' + '.join(_ROW_COUNTS.values())})"
+    products = seen.where(F.col("table_name") == model.PRODUCTS)
+    by_policy = seen.groupBy("context").agg(_rows_where(model.PRODUCTS).alias("by_policy"))
+    sighted = seen.where(f"count > 0 AND context != '{_SET_SESSION}'").groupBy(*_SIGHTING, "count")
     checks = [
-        check("unset_session_sees_nothing", counts.where("context = 'unset'"), seen),
-        check("cleared_session_sees_nothing", counts.where("context = 'cleared'"), seen),
-        check("no_foreign_products", counts, "sum(leaked_products)"),
-        check("no_row_has_two_owners", _parents_with_two_owners(shop), "count(*)"),
+        check("unset_session_sees_nothing", seen.where("context = 'unset'")),
+        check("cleared_session_sees_nothing", seen.where("context = 'cleared'")),
+        check("no_foreign_products", products.where(_IS_FOREIGN)),
+        check("no_row_has_two_viewers", sighted.agg(F.count("*").alias("n")).where("n > 1")),
+        check("no_row_has_two_owners", shared_parents, "count(*)"),
+        check("views_agree", sessions.join(by_policy, "context"), "sum(abs(in_views - by_policy))"),
     ]
     return union_all(checks).selectExpr("*", "if(violations = 0, 'pass', 'fail') AS verdict")
 
@@ -129,7 +160,7 @@ def scoped_consistency(spark: SparkSession, source: Source) -> DataFrame:
     articles = with_owner(shop, model.ARTICLES)
     lines = attach(lines, "article_id", articles, owner_id="owner_id", carried="tenant_id")
     counts = (
-        lines.where(visible_to(F.col("tenant_id")))
+        lines.where(visible_to("tenant_id"))
         .groupBy("tenant_id")
         .agg(
             F.count("*").alias("visible_positions"),
@@ -145,13 +176,12 @@ def isolation_probe(spark: SparkSession, source: Source) -> DataFrame:
     A product that carries another id is a leak. An article that does has a stale column.
     """
     shop = read_shop(spark, source)
-    seen = union_all(
-        with_owner(shop, table).select(
-            *named(tenant_id="owner_id", table_name=F.lit(table), carried_tenant_id="tenant_id")
-        )
-        for table in (model.PRODUCTS, model.ARTICLES)
-    )
-    return of_listed_tenants(seen.groupBy(*seen.columns).agg(F.count("*").alias("row_count")), shop)
+    owned = {table: with_owner(shop, table) for table in (model.PRODUCTS, model.ARTICLES)}
+    rows = stacked(owned, "owner_id", *named(carried_tenant_id="tenant_id"))
+    viewers = shop.tenants.select(*named(tenant_id="id"))
+    seen = viewers.join(splittable(rows.groupBy(*rows.columns).count()), visible_to("tenant_id"))
+    per_viewer = seen.groupBy("tenant_id", "table_name", "carried_tenant_id")
+    return per_viewer.agg(F.sum("count").alias("row_count"))
 
 
 def unowned_rows(spark: SparkSession, source: Source) -> DataFrame:

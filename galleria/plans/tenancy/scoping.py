@@ -14,13 +14,10 @@ from pyspark.sql import functions as F
 from galleria import model
 from galleria.operators.joins import attach
 from galleria.shop import Shop, Source, read_shop
-from galleria.sources import storage
 from galleria.sources.scratch import materialize
 
-Tenant = int | Column | None
-
-# A smaller table is shuffled sooner than its parents are stored.
-LARGE_TABLE_BYTES = 64 * 2**20
+# A tenant's id, the name of a column that holds one, or nobody.
+Tenant = int | str | None
 
 
 def with_owner(
@@ -44,10 +41,14 @@ def with_owner(
     return joined.select(*rows.columns, *added)
 
 
-def visible_to(tenant: Tenant) -> Column:
-    """Whether a row of ``with_owner`` is the tenant's. Never null; nothing is no tenant's."""
-    owner, tenant = F.col("owner_id"), F.lit(tenant)
-    return owner.isNotNull() & tenant.isNotNull() & (owner == tenant)
+def policy_sql(tenant: str, owner: str = "owner_id") -> str:
+    """The tenant policy, for DataFrames, SQL views and the isolation suite alike. Never null."""
+    return f"({owner} IS NOT NULL AND {tenant} IS NOT NULL AND {owner} = {tenant})"
+
+
+def visible_to(tenant: Tenant, owner: str = "owner_id") -> Column:
+    """Whether the tenant sees a row of ``with_owner``. Without a tenant, no row is seen."""
+    return F.expr(policy_sql("NULL" if tenant is None else str(tenant), owner))
 
 
 def scope_table(shop: Shop, table: str, tenant: Tenant) -> DataFrame:
@@ -64,15 +65,13 @@ def scope_shop(shop: Shop, tenant: Tenant) -> Shop:
 
 
 def fetch_scoped(shop: Shop, table: str, tenant: int | None) -> DataFrame:
-    """Like ``scope_table``, but first stores the tenant's parent keys if the table is large.
+    """Like ``scope_table``, but first stores the tenant's parent keys.
 
     Spark doesn't foresee how few of the parents are the tenant's, and would shuffle the whole
     table. Stored keys have a known size, so it broadcasts them if they are few enough.
     """
-    location = None if table in shop.by_owner else shop.locations.get(table)
-    if location and table in model.OWNER_LINKS:
-        if storage.size_of(shop.spark, location) >= LARGE_TABLE_BYTES:
-            shop = _with_own_parents(shop, table, tenant)
+    if table in model.OWNER_LINKS and table not in shop.by_owner:
+        shop = _with_own_parents(shop, table, tenant)
     return scope_table(shop, table, tenant)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from galleria import model
 from galleria.operators.frames import constants, union_all
-from galleria.plans.tenancy.scoping import with_owner
+from galleria.plans.tenancy import scoping
 from galleria.shop import Shop, Source, read_shop
 from galleria.sources.dump_layout import DUMP_TABLES, database_name
 
@@ -62,15 +62,16 @@ class TenantSession:
     def _declare(self) -> None:
         for statement in _DECLARATIONS:
             self.sql(statement)
+        policy = scoping.policy_sql("get_current_tenant()")
         for table in self._tables:
             if table in model.SHARED_TABLES:
                 self._shop[table].createOrReplaceTempView(table)
                 continue
-            with_owner(self._shop, table).createOrReplaceTempView(f"unscoped_{table}")
+            scoping.with_owner(self._shop, table).createOrReplaceTempView(f"unscoped_{table}")
             self.sql(
                 f"""CREATE OR REPLACE TEMPORARY VIEW {table} AS
                     SELECT * EXCEPT (owner_id) FROM unscoped_{table}
-                    WHERE owner_id = get_current_tenant() OR NOT session.tenant_scoping"""
+                    WHERE {policy} OR NOT session.tenant_scoping"""
             )
         for name, query in self._aliases.items():
             self.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS {query}")

@@ -131,37 +131,51 @@ def test_the_tenant_condition_reaches_the_scan(spark, tiny_shop, settings):
 
 
 @pytest.mark.parametrize("table", model.OWNER_LINKS)
-def test_storing_the_parents_first_changes_no_view(spark, messy_shop, monkeypatch, table):
-    monkeypatch.setattr(scoping, "LARGE_TABLE_BYTES", 0)
+def test_storing_the_parents_first_changes_no_view(spark, messy_shop, table):
     shop = read_shop(spark, messy_shop)
     for tenant in (1, None):
         fetched, scoped = scoping.fetch_scoped(shop, table, tenant), scope_shop(shop, tenant)[table]
         assert_same_rows(dicts(fetched), dicts(scoped))
 
 
-def test_a_small_tenants_lines_are_found_without_a_shuffle(
-    spark, medium_shop, settings, monkeypatch
-):
-    monkeypatch.setattr(scoping, "LARGE_TABLE_BYTES", 0)
+def test_a_small_tenants_lines_are_found_without_a_shuffle(spark, medium_shop, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "10k"})
     shop = read_shop(spark, medium_shop)
     assert "hashpartitioning" in plan_of(scope_shop(shop, 5).positions)
     assert "hashpartitioning" not in plan_of(scoping.scope_order_positions(spark, shop, 5))
 
 
-def test_the_isolation_suite_notices_a_broken_policy(spark, tiny_shop, target, monkeypatch):
+def failed_checks(spark, source, target):
+    with pytest.raises(CheckFailed):
+        isolation.isolation_test_suite(spark, source, target)
+    verdicts = tuples(open_snapshot(spark, target)["verdicts"], "check_name verdict")
+    return {name for name, verdict in verdicts if verdict == "fail"}
+
+
+def test_a_widened_policy_leaks_and_fails_the_suite(spark, tiny_shop, target, monkeypatch):
+    monkeypatch.setattr(scoping, "policy_sql", lambda tenant, owner=None: f"{tenant} IS NOT NULL")
+    assert scope_shop(read_shop(spark, tiny_shop), 2).products.count() == 4
+    assert tenant_sql(spark, tiny_shop, "SELECT * FROM shop_products", tenant=2).count() == 4
+    failed = failed_checks(spark, tiny_shop, target)
+    assert failed == {"no_foreign_products", "no_row_has_two_viewers"}
+    leaks = dict(tuples(open_snapshot(spark, target)["visible_rows"], "context leaked_products"))
+    assert leaks == {"1": 2, "2": 3, "3": 3, "unset": 0, "cleared": 0}
+    assert (2, model.PRODUCTS, 1, 2) in tuples(isolation.isolation_probe(spark, tiny_shop))
+
+
+def test_the_isolation_suite_notices_wrong_owners_and_a_tenant_that_stays_set(
+    spark, tiny_shop, target, monkeypatch
+):
     with_owner = isolation.with_owner
     monkeypatch.setattr(
         isolation, "with_owner", lambda *given: with_owner(*given).withColumn("owner_id", F.lit(1))
     )
     monkeypatch.setattr(TenantSession, "clear_tenant", lambda session: None)
-    with pytest.raises(CheckFailed):
-        isolation.isolation_test_suite(spark, tiny_shop, target)
-    assert dict(tuples(open_snapshot(spark, target)["verdicts"], "check_name verdict")) == {
-        "unset_session_sees_nothing": "pass",
-        "cleared_session_sees_nothing": "fail",
-        "no_foreign_products": "fail",
-        "no_row_has_two_owners": "pass",
+    assert failed_checks(spark, tiny_shop, target) == {
+        "cleared_session_sees_nothing",
+        "no_foreign_products",
+        "no_row_has_two_viewers",
+        "views_agree",
     }
 
 
