@@ -11,8 +11,8 @@ from galleria import model
 from galleria.functions.text import email_key
 from galleria.operators.frames import constants, named, union_all
 from galleria.operators.joins import attach
-from galleria.operators.ordering import best_per_group, highest_id, number_rows
-from galleria.plans.writes.policy import append_rows
+from galleria.operators.ordering import best_per_group, number_rows
+from galleria.plans.writes.policy import with_defaults
 from galleria.shop import Shop, Source, read_shop
 from galleria.sources.copy_blocks import read_blocks
 from galleria.sources.copy_rows import decode_rows, refused_lines, store_checked_lines
@@ -67,7 +67,7 @@ def _changes(shop: Shop, dumped: DataFrame, tenant: int) -> DataFrame:
         .withColumns({name: F.coalesce(f"new_{name}", name) for name in _NAMES})
     )
     unmatched = winners.join(own.select("key").distinct(), "key", "left_anti")
-    inserted = number_rows(unmatched, LINE_KEY, "id", highest_id(shop.customers))
+    inserted = number_rows(unmatched, LINE_KEY, "id", shop.last_id(model.CUSTOMERS))
     return union_all(
         rows.select("id", *_NAMES, "email", *constants(outcome=outcome))
         for outcome, rows in {"updated": updated, "inserted": inserted}.items()
@@ -80,6 +80,5 @@ def _apply(shop: Shop, changes: DataFrame, tenant: int, now: Column) -> DataFram
     renamed = renamed.withColumns(
         {name: F.expr(f"if(new IS NULL, {name}, new.{name})") for name in (*_NAMES, "updated")}
     )
-    existing = shop.replace({model.CUSTOMERS: renamed.drop("new")})
     newcomers = changes.where("outcome = 'inserted'").withColumn("tenant_id", F.lit(tenant))
-    return append_rows(existing, model.CUSTOMERS, newcomers, now)
+    return renamed.drop("new").unionByName(with_defaults(newcomers, model.CUSTOMERS, now))

@@ -49,23 +49,27 @@ def onboard_dump_as_tenant(
     target: str | None = None,
     dump: Dump | None = None,
     name: str = "Imported shop",
+    slug: str | None = None,
 ) -> DataFrame:
     """Import a dumped shop as a new tenant; return each row's old id, new id and new parent.
 
     New ids continue each table's own, in the order of the old ones, and are kept in ``id_map``.
     Keys among the imported rows are rewritten; one whose row was not imported becomes null and
     is listed in ``nulled_references``. Colors and sizes map to equal lookups, which are added
-    if need be. Refused lines go to ``quarantine``.
+    if need be. Refused lines go to ``quarantine``. The slug, by default ``imported-<id>``, must be
+    one that no tenant has.
     """
     shop = read_shop(spark, source)
     dump = shop.dump if dump is None else dump
     location = dump_location(spark, dump)
     last_ids = _highest_ids(shop)
     tenant = last_ids[model.TENANTS] + 1
-    new_tenant = literal_rows(
-        spark, [(tenant, name, f"imported-{tenant}")], "id bigint, name string, slug string"
-    )
-    with shop.next_version(target, "onboard_dump_as_tenant", location, name=name) as snapshot:
+    slug = f"imported-{tenant}" if slug is None else slug
+    if not shop.tenants.where(F.col("slug") == slug).isEmpty():
+        raise ValueError(f"A tenant has the slug {slug} already; pass another")
+    new_tenant = literal_rows(spark, [(tenant, name, slug)], "id bigint, name string, slug string")
+    settings = {"name": name, "slug": slug}
+    with shop.next_version(target, "onboard_dump_as_tenant", location, **settings) as snapshot:
         blocks = read_blocks(spark, dump).of(*CORE_DUMP_TABLES)
         checked = refuse_repeated_ids(store_checked_lines(blocks))
         run_together(
@@ -77,19 +81,20 @@ def onboard_dump_as_tenant(
         import_table = partial(_import_table, snapshot, shop, checked, tenant)
         imports = run_together(spark, *(partial(import_table, t) for t in model.PROTECTED_TABLES))
         new_lookups = snapshot["lookup_map"].where("is_new").withColumn("id", F.col("new_id"))
-        snapshot.write_all(
-            {
-                model.TENANTS: append_rows(shop, model.TENANTS, new_tenant, snapshot.now),
-                model.LOOKUPS: append_rows(shop, model.LOOKUPS, new_lookups),
-                "nulled_references": _nulled_references(dict(zip(model.PROTECTED_TABLES, imports))),
-            }
+        nulled = _nulled_references(dict(zip(model.PROTECTED_TABLES, imports)))
+        run_together(
+            spark,
+            partial(append_rows, snapshot, shop, model.TENANTS, new_tenant, snapshot.now),
+            partial(append_rows, snapshot, shop, model.LOOKUPS, new_lookups),
+            partial(snapshot.write, "nulled_references", nulled),
         )
     return _imported_rows(snapshot, last_ids).withColumn("tenant_id", F.lit(tenant).cast("bigint"))
 
 
 def _highest_ids(shop: Shop) -> dict[str, int]:
     highest = stacked(shop.only(model.SHOP_TABLES), "id").groupBy("table_name").max("id")
-    return {**dict.fromkeys(model.SHOP_TABLES, 0), **dict(highest.collect())}
+    found = {**dict.fromkeys(model.SHOP_TABLES, 0), **dict(highest.collect())}
+    return {table: max(last, shop.counters.get(table, last)) for table, last in found.items()}
 
 
 def _map_ids(checked: DataFrame, last_ids: dict[str, int]) -> DataFrame:
@@ -125,7 +130,7 @@ def _new_ids(snapshot: Snapshot, table: str, kind: str | None = None) -> DataFra
 def _import_table(
     snapshot: Snapshot, shop: Shop, checked: DataFrame, tenant: int, table: str
 ) -> DataFrame:
-    """Write a table with its imported rows; return those with their old and ``new_`` keys."""
+    """Append a table's imported rows; return those with their old and ``new_`` keys."""
     keys = [key for key in _REWRITTEN_KEYS if key.child == table]
     rows = decode_rows(checked, DUMP_NAMES[table])
     rows = attach(rows, "id", _new_ids(snapshot, table), new_id="new_id")
@@ -135,7 +140,7 @@ def _import_table(
     rows = materialize(rows)
     rewritten = {column: F.col(f"new_{column}") for column in ["id", *(k.column for k in keys)]}
     imported = rows.withColumns({**rewritten, "tenant_id": F.lit(tenant)})
-    snapshot.write(table, append_rows(shop, table, imported))
+    append_rows(snapshot, shop, table, imported)
     return rows
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galleria import model
-from galleria.operators.ordering import highest_id, number_rows
+from galleria.operators.ordering import number_rows
 from galleria.plans.dumps.restore import as_lookups
 from galleria.plans.writes.policy import append_rows
 from galleria.session import run_together
@@ -91,12 +91,16 @@ def append_labels_with_ids(
         tuples, last_id = run_together(
             spark,
             lambda: materialize(read_tuples(read_dump_lines(spark, dump), ["labels"])),
-            partial(highest_id, shop.labels),
+            partial(shop.last_id, model.LABELS),
         )
 
-        def all_labels() -> DataFrame:
+        def new_labels() -> DataFrame:
             new = type_tuples(tuples, "labels", snapshot.now).select(*LINE_KEY, "name", "slug_name")
-            return append_rows(shop, model.LABELS, number_rows(new, LINE_KEY, "id", last_id))
+            return number_rows(new, LINE_KEY, "id", last_id)
 
-        snapshot.write_all({model.LABELS: all_labels, "quarantine": refused_lines(tuples)})
+        run_together(
+            spark,
+            partial(append_rows, snapshot, shop, model.LABELS, new_labels),
+            partial(snapshot.write, "quarantine", refused_lines(tuples)),
+        )
     return snapshot[model.LABELS].drop("icon").withColumn("is_new", F.col("id") > last_id)

@@ -12,13 +12,13 @@ from galleria.functions.draws import DEFAULT_SEED, Draws
 from galleria.functions.money import MAX_DISCOUNT, TAX_RATE, discounted
 from galleria.operators.frames import named
 from galleria.operators.joins import attach
-from galleria.operators.ordering import highest_id, number_rows
+from galleria.operators.ordering import number_rows
 from galleria.operators.sampling import Pool
 from galleria.plans.generation.keys import Keys, ids_of, inputs_of
 from galleria.plans.writes.policy import append_rows, with_defaults
 from galleria.session import run_together
 from galleria.shop import Shop, Source, read_shop
-from galleria.sources.snapshot import Snapshot
+from galleria.sources.snapshot import CheckFailed, Snapshot
 
 # Whole prices run from 51 to 151, drawn discounts up to 50 percent before they are capped,
 # article numbers up to eight digits, opening stock from 0 to 9, and colors from 1 to 6.
@@ -41,6 +41,9 @@ def draw_products(shop: Shop, ids: DataFrame, seed: int) -> DataFrame:
     pools = run_together(
         shop.spark, *(partial(Pool, rows, f"{purpose}_id") for purpose, rows in members.items())
     )
+    empty = [name for name, pool in zip(members, pools) if name != "label" and not pool.size]
+    if empty and not ids.isEmpty():
+        raise CheckFailed(f"There are no {' and no '.join(empty)} names; run load_word_lists first")
     draws, products = Draws(seed, "id"), ids
     for purpose, pool in zip(members, pools):
         products = pool.draw_one(products, draws, purpose)
@@ -129,7 +132,8 @@ def build_catalog(
 
     ``keys`` are the products' ids or their number, by default the ids of the source's products.
     Labels and lookups are the source's. Its orders are left out, since they name the articles
-    that this replaces. One seed gives the same catalog however the input is split.
+    that this replaces. One seed gives the same catalog however the input is split. An empty list
+    of model names or product types stops the job with CheckFailed.
     """
     shop = read_shop(spark, source)
     shop = shop.only(name for name in shop if name not in (model.ORDERS, model.POSITIONS))
@@ -162,10 +166,10 @@ def derive_stock(
 ) -> DataFrame:
     """Append an opening stock row with a drawn count for every article; return the new rows."""
     shop = read_shop(spark, source)
-    last_id = highest_id(shop.stock)
+    last_id = shop.last_id(model.STOCK)
     with shop.next_version(target, "derive_stock", seed=seed) as snapshot:
         articles = shop.articles.select(*named(article_id="id"))
         rows = number_rows(articles, ["article_id"], "id", last_id)
         rows = rows.withColumn("stock_count", _opening_count(seed))
-        stock = snapshot.write(model.STOCK, append_rows(shop, model.STOCK, rows, snapshot.now))
+        stock = append_rows(snapshot, shop, model.STOCK, rows, snapshot.now)
     return stock.where(F.col("id") > last_id).select("id", "article_id", "stock_count")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from galleria import model
 from galleria.functions.draws import DEFAULT_SEED
-from galleria.operators.frames import named, stacked
+from galleria.operators.frames import literal_rows, named
 from galleria.operators.joins import attach
 from galleria.operators.sampling import sample_each_group
 from galleria.plans.dumps.seeds import write_seeded_tables
@@ -54,11 +54,10 @@ def build_sample_shop(
         shop = write_orders(snapshot, shop, order_ids, seed, end_time)
         dangling = snapshot.write("dangling_references", check_foreign_keys(spark, shop))
 
-    def per_table(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("table_name").agg(F.count("*").alias(name))
-
-    sizes = per_table(stacked(shop.only(model.PROTECTED_TABLES)), "row_count")
-    return sizes.join(per_table(dangling, "dangling_references"), "table_name", "left").fillna(0)
+    counted = ((table, snapshot.figures(table)["rows"]) for table in model.PROTECTED_TABLES)
+    sizes = literal_rows(spark, counted, "table_name string, row_count bigint")
+    dangling = dangling.groupBy("table_name").agg(F.count("*").alias("dangling_references"))
+    return sizes.join(dangling, "table_name", "left").fillna(0)
 
 
 def sample_customers_per_tenant(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from galleria import model
 from galleria.operators.frames import named, stacked
 from galleria.operators.joins import attach
-from galleria.operators.ordering import highest_id, number_rows
+from galleria.operators.ordering import number_rows
 from galleria.plans.tenancy.scoping import with_owner
 from galleria.shop import Shop, Source, read_shop
 
@@ -60,7 +60,7 @@ def _needed(shop: Shop, key: model.ForeignKey, children: DataFrame) -> DataFrame
     )
     uses = attach(uses, "id", parents, "inner", holder_id="owner_id")
     foreign = uses.where("NOT holder_id <=> owner_id").drop("holder_id")
-    return number_rows(foreign, ["id", "owner_id"], "new_id", highest_id(shop[key.parent]))
+    return number_rows(foreign, ["id", "owner_id"], "new_id", shop.last_id(key.parent))
 
 
 def _pointing_at(copies: DataFrame, key: model.ForeignKey, children: DataFrame) -> DataFrame:

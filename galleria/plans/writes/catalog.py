@@ -11,7 +11,7 @@ from galleria import model
 from galleria.functions.money import discounted
 from galleria.operators.frames import named
 from galleria.operators.joins import attach, splittable
-from galleria.operators.ordering import best_per_group, highest_id, number_rows
+from galleria.operators.ordering import best_per_group, number_rows
 from galleria.plans.tenancy.scoping import with_owner
 from galleria.plans.writes.policy import delete_rows, requests, update_rows
 from galleria.shop import Shop, Source, read_shop
@@ -76,33 +76,42 @@ def merge_stock_writes(spark: SparkSession, source: Source, target: str | None =
     counts. Merging the same requests again leaves the table as it is.
     """
     shop = read_shop(spark, source)
-    asked = requests(shop, "stock", "upsert", "delete").select(
-        "write_id", "issued_at", "session_tenant_id", "op", "article_id", "quantity"
-    )
-    owners = with_owner(shop, model.ARTICLES)
-    judged = splittable(attach(asked, "article_id", owners, owner_id="owner_id")).selectExpr(
-        *asked.columns,
-        """CASE WHEN session_tenant_id IS NULL THEN 'no_session'
-                WHEN owner_id = session_tenant_id THEN 'accepted'
-                ELSE 'not_visible' END AS outcome""",
-    )
+    judged = judge_stock_writes(shop)
     accepted, refused = judged.where("outcome = 'accepted'"), judged.where("outcome != 'accepted'")
     with shop.next_version(target, "merge_stock_writes") as snapshot:
         changes = snapshot.write_all(
             {
-                "changes": partial(_stock_changes, shop, accepted),
+                "changes": partial(stock_changes, shop, accepted),
                 "refused_requests": refused.distinct(),
             }
         )["changes"]
-        untouched = shop.stock.join(changes, "id", "left_anti")
-        changed = changes.where("outcome != 'deleted'").drop("outcome")
-        stock = snapshot.write(model.STOCK, untouched.unionByName(changed))
+        stock = snapshot.write(model.STOCK, merged_stock(shop, changes))
     return attach(stock, "id", changes, outcome="outcome").selectExpr(
         "id", "article_id", "stock_count", "nvl(outcome, 'untouched') AS outcome"
     )
 
 
-def _stock_changes(shop: Shop, accepted: DataFrame) -> DataFrame:
+def judge_stock_writes(shop: Shop) -> DataFrame:
+    """Stock requests with their ``outcome``: no_session, not_visible or accepted."""
+    asked = requests(shop, "stock", "upsert", "delete").select(
+        "write_id", "issued_at", "session_tenant_id", "op", "article_id", "quantity"
+    )
+    owners = with_owner(shop, model.ARTICLES)
+    return splittable(attach(asked, "article_id", owners, owner_id="owner_id")).selectExpr(
+        *asked.columns,
+        """CASE WHEN session_tenant_id IS NULL THEN 'no_session'
+                WHEN owner_id = session_tenant_id THEN 'accepted'
+                ELSE 'not_visible' END AS outcome""",
+    )
+
+
+def merged_stock(shop: Shop, changes: DataFrame) -> DataFrame:
+    """The stock table after its ``stock_changes``."""
+    changed = changes.where("outcome != 'deleted'").drop("outcome")
+    return shop.stock.join(changes, "id", "left_anti").unionByName(changed)
+
+
+def stock_changes(shop: Shop, accepted: DataFrame) -> DataFrame:
     """The stock rows that the requests insert, update or delete, in their new state."""
     latest = best_per_group(accepted, ["article_id"], [F.desc("issued_at"), F.desc("write_id")])
     latest = materialize(latest)
@@ -120,5 +129,5 @@ def _stock_changes(shop: Shop, accepted: DataFrame) -> DataFrame:
     new = unstocked.select(
         "article_id", *named(stock_count="quantity", created="issued_at", outcome=F.lit("inserted"))
     )
-    inserted = number_rows(new, ["article_id"], "id", highest_id(shop.stock))
+    inserted = number_rows(new, ["article_id"], "id", shop.last_id(model.STOCK))
     return existing.unionByName(inserted, allowMissingColumns=True)

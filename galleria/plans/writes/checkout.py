@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 from galleria import model
 from galleria.functions.money import money_sum, selling_price, shipping_cost
 from galleria.operators.joins import attach
-from galleria.operators.ordering import highest_id, number_rows
-from galleria.plans.writes.policy import append_rows, new_requests, with_handled
+from galleria.operators.ordering import number_rows
+from galleria.plans.writes.policy import append_rows, remember_requests, requests, unhandled
+from galleria.session import run_together
 from galleria.shop import Shop, Source, read_shop
 from galleria.sources.scratch import materialize
+from galleria.sources.snapshot import Snapshot
+
+_COMPUTED = ("amount", "price", "total")
 
 
 def place_basket_orders(
@@ -26,23 +30,19 @@ def place_basket_orders(
     numbered first and pass their ids down. Orders and positions are published together, and the
     shop remembers the requests, so a later run on it passes over them.
 
-    An amount or price too large for its table's column is stored there as null. The outputs
-    ``placed_orders`` and ``placed_lines`` have wider columns and always hold the exact figures.
+    If an amount, price or total doesn't fit its table's column, the job lists those lines in
+    ``oversized_lines``, raises CheckFailed and publishes nothing.
     """
     shop = read_shop(spark, source)
     with shop.next_version(target, "place_basket_orders") as snapshot:
-        lines = materialize(_priced_lines(shop))
-        baskets = materialize(_judge_baskets(shop, lines))
-        refused = baskets.where("reason IS NOT NULL")
-        headers = snapshot.write("placed_orders", partial(_number_headers, shop, baskets))
-        placed = snapshot.write("placed_lines", partial(_number_lines, shop, headers, lines))
-        snapshot.write_all(
-            {
-                model.ORDERS: _all_orders(shop, headers),
-                model.POSITIONS: _all_positions(shop, placed),
-                model.HANDLED_WRITES: with_handled(shop, lines),
-                "refused_baskets": refused.select("basket_ref", "first_write_id", "reason"),
-            }
+        lines = materialize(priced_lines(shop))
+        baskets = materialize(judge_baskets(shop, lines))
+        refused = baskets.select("basket_ref", "first_write_id", "reason").dropna(subset="reason")
+        (headers, placed), *_ = run_together(
+            spark,
+            partial(place_orders, snapshot, shop, baskets, lines, "first_write_id"),
+            partial(remember_requests, snapshot, shop, lines),
+            partial(snapshot.write, "refused_baskets", refused),
         )
     return placed.join(headers, "order_id").select(
         "write_id",
@@ -59,8 +59,28 @@ def place_basket_orders(
     )
 
 
-def _priced_lines(shop: Shop) -> DataFrame:
-    asked = new_requests(shop, "basket").where("basket_ref IS NOT NULL")
+def place_orders(
+    snapshot: Snapshot, shop: Shop, baskets: DataFrame, lines: DataFrame, turn: str
+) -> tuple[DataFrame, DataFrame]:
+    """Append the accepted baskets as orders, numbered by ``turn``; return headers and lines."""
+    headers = snapshot.write("placed_orders", partial(_number_headers, shop, baskets, turn))
+    placed = snapshot.write("placed_lines", partial(_number_lines, shop, headers, lines))
+    types = {**model.COLUMNS[model.ORDERS], **model.COLUMNS[model.POSITIONS]}
+    fits = (f"{name} <=> try_cast({name} AS {types[name]})" for name in _COMPUTED)
+    snapshot.require_empty("oversized_lines", placed.where(f"NOT ({' AND '.join(fits)})"))
+    orders = headers.withColumn("id", F.col("order_id"))
+    positions = placed.withColumn("id", F.col("position_id"))
+    run_together(
+        shop.spark,
+        partial(append_rows, snapshot, shop, model.ORDERS, orders, now=F.col("created")),
+        partial(append_rows, snapshot, shop, model.POSITIONS, positions),
+    )
+    return headers, placed.drop("total")
+
+
+def priced_lines(shop: Shop) -> DataFrame:
+    """The lines of all baskets that are not yet handled, each once and with today's price."""
+    asked = unhandled(shop, requests(shop, "basket")).where("basket_ref IS NOT NULL")
     lines = asked.selectExpr(
         "basket_ref",
         "write_id",
@@ -74,11 +94,13 @@ def _priced_lines(shop: Shop) -> DataFrame:
     return priced.withColumn("price", F.expr("amount * unit_price").cast(model.MONEY_SUM))
 
 
-def _judge_baskets(shop: Shop, lines: DataFrame) -> DataFrame:
+def judge_baskets(shop: Shop, lines: DataFrame) -> DataFrame:
+    """A header per basket, with the ``moment`` of its last line and any ``reason`` to refuse it."""
     agreed = "if(count({0}) = count(*) AND min({0}) = max({0}), min({0}), NULL)"
     baskets = lines.groupBy("basket_ref").agg(
         F.min("write_id").alias("first_write_id"),
         F.max("issued_at").alias("created"),
+        F.max(F.struct("issued_at", "write_id")).alias("moment"),
         F.expr(agreed.format("session_tenant_id")).alias("tenant_id"),
         F.expr(agreed.format("customer_id")).alias("customer_id"),
         F.expr("count(found) < count(*) AS lacks_article"),
@@ -95,26 +117,13 @@ def _judge_baskets(shop: Shop, lines: DataFrame) -> DataFrame:
     )
 
 
-def _number_headers(shop: Shop, baskets: DataFrame) -> DataFrame:
+def _number_headers(shop: Shop, baskets: DataFrame, turn: str) -> DataFrame:
     accepted = baskets.where("reason IS NULL").drop("reason")
-    return number_rows(accepted, ["first_write_id"], "order_id", highest_id(shop.orders))
+    return number_rows(accepted, [turn], "order_id", shop.last_id(model.ORDERS))
 
 
 def _number_lines(shop: Shop, headers: DataFrame, lines: DataFrame) -> DataFrame:
-    placed = lines.join(headers.select("basket_ref", "order_id", "created"), "basket_ref")
-    placed = placed.select("write_id", "order_id", "article_id", "amount", "price", "created")
-    return number_rows(placed, ["write_id"], "position_id", highest_id(shop.positions))
-
-
-def _all_orders(shop: Shop, headers: DataFrame) -> DataFrame:
-    stored = {"id": F.col("order_id"), "total": F.col("total").try_cast(model.MONEY)}
-    return append_rows(shop, model.ORDERS, headers.withColumns(stored), now=F.col("created"))
-
-
-def _all_positions(shop: Shop, placed: DataFrame) -> DataFrame:
-    stored = {
-        "id": F.col("position_id"),
-        "amount": F.col("amount").try_cast("smallint"),
-        "price": F.col("price").try_cast(model.MONEY),
-    }
-    return append_rows(shop, model.POSITIONS, placed.withColumns(stored))
+    of_order = ["order_id", "created", "total"]
+    placed = lines.join(headers.select("basket_ref", *of_order), "basket_ref")
+    placed = placed.select("write_id", "article_id", "amount", "price", *of_order)
+    return number_rows(placed, ["write_id"], "position_id", shop.last_id(model.POSITIONS))

@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 from galleria import model
 from galleria.operators.frames import named
 from galleria.operators.joins import attach, splittable
-from galleria.operators.ordering import highest_id, number_rows, number_within, with_previous
+from galleria.operators.ordering import number_rows, number_within, with_previous
 from galleria.plans.writes.policy import (
     append_rows,
     count_children,
     judge_inserts,
-    new_requests,
+    remember_requests,
     requests,
-    with_handled,
+    unhandled,
 )
+from galleria.session import run_together
 from galleria.shop import Shop, Source, read_shop
 from galleria.sources.scratch import materialize
 
@@ -40,23 +41,23 @@ def tenant_insert_customers(
     later run on it passes over them.
     """
     shop = read_shop(spark, source)
-    asked = new_requests(shop, "customer", "insert").select(*_REQUEST, "tenant_id", *_FIELDS)
-    judged = judge_inserts(shop, model.CUSTOMERS, asked.distinct(), F.col("session_tenant_id"))
+    asked = unhandled(shop, requests(shop, "customer", "insert"))
+    asked = asked.select(*_REQUEST, "tenant_id", *_FIELDS)
+    judged = judge_inserts(shop, model.CUSTOMERS, asked.distinct(), "session_tenant_id")
 
     def with_ids() -> DataFrame:
         accepted = judged.where("outcome = 'inserted'").withColumn("created", F.col("issued_at"))
-        return number_rows(accepted, ["write_id"], "id", highest_id(shop.customers))
+        return number_rows(accepted, ["write_id"], "id", shop.last_id(model.CUSTOMERS))
 
     refusals = judged.where("outcome != 'inserted'")
     with shop.next_version(target, "tenant_insert_customers") as snapshot:
         inserted, refused = snapshot.write_all(
             {"accepted_requests": with_ids, "refused_requests": refusals}
         ).values()
-        snapshot.write_all(
-            {
-                model.CUSTOMERS: append_rows(shop, model.CUSTOMERS, inserted),
-                model.HANDLED_WRITES: with_handled(shop, asked),
-            }
+        run_together(
+            spark,
+            partial(append_rows, snapshot, shop, model.CUSTOMERS, inserted),
+            partial(remember_requests, snapshot, shop, asked),
         )
     return inserted.unionByName(refused, allowMissingColumns=True).selectExpr(
         "write_id", "outcome", "id AS customer_id", "tenant_id", "email", "created"
@@ -86,28 +87,34 @@ def tenant_update_customers(
     """
     shop = read_shop(spark, source)
     judged = splittable(judge_updates(shop))
-    last = "max_by({0}, struct(issued_at, write_id)) FILTER (WHERE {0} IS NOT NULL) AS new_{0}"
-    changes = (
-        judged.where("outcome = 'accepted'")
-        .groupBy(*named(id="customer_id"))
-        .agg(
-            *(F.expr(last.format(field)) for field in _FIELDS),
-            F.max("issued_at").alias("new_updated"),
-            F.count("*").alias("applied"),
-        )
-    )
+    changes = last_changes(judged.where("outcome = 'accepted'"))
     refused = judged.where("outcome != 'accepted'")
     with shop.next_version(target, "tenant_update_customers") as snapshot:
         changes = snapshot.write_all({"changes": changes, "refused_requests": refused})["changes"]
-        updated = shop.customers.join(changes, "id", "left").withColumns(
-            {field: F.coalesce(f"new_{field}", field) for field in (*_FIELDS, "updated")}
-        )
-        customers = snapshot.write(model.CUSTOMERS, updated.select(*shop.customers.columns))
+        customers = snapshot.write(model.CUSTOMERS, with_changes(shop.customers, changes))
     return attach(customers, "id", changes, applied="applied").selectExpr(
         "id", *_FIELDS, "tenant_id", "updated", "nvl(applied, 0) AS applied"
     )
 
 
+def last_changes(accepted: DataFrame) -> DataFrame:
+    """Per customer ``id``, the last value that the updates give each field, and their number."""
+    last = "max_by({0}, struct(issued_at, write_id)) FILTER (WHERE {0} IS NOT NULL) AS new_{0}"
+    return accepted.groupBy(*named(id="customer_id")).agg(
+        *(F.expr(last.format(field)) for field in _FIELDS),
+        F.max("issued_at").alias("new_updated"),
+        F.count("*").alias("applied"),
+    )
+
+
+def with_changes(customers: DataFrame, changes: DataFrame) -> DataFrame:
+    """The customers after their ``last_changes``."""
+    updated = customers.join(changes, "id", "left").withColumns(
+        {field: F.coalesce(f"new_{field}", field) for field in (*_FIELDS, "updated")}
+    )
+    return updated.select(*model.COLUMNS[model.CUSTOMERS])
+
+
 def tenant_delete_customers(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:

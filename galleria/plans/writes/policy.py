@@ -8,15 +8,18 @@ job writes the next snapshot.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galleria import model
-from galleria.operators.frames import named
+from galleria.operators.frames import named, union_all
 from galleria.operators.joins import attach, splittable
 from galleria.plans.tenancy.scoping import Tenant, visible_to, with_owner
 from galleria.shop import Shop
+from galleria.sources.snapshot import Rows, Snapshot
 
 
 def requests(shop: Shop, entity: str, *ops: str) -> DataFrame:
@@ -25,22 +28,20 @@ def requests(shop: Shop, entity: str, *ops: str) -> DataFrame:
     return chosen.where(F.col("op").isin(*ops)) if ops else chosen
 
 
-def new_requests(shop: Shop, entity: str, *ops: str) -> DataFrame:
-    """The requests that no earlier version of the shop has handled.
+def unhandled(shop: Shop, asked: DataFrame) -> DataFrame:
+    """Those of the requests that no earlier version of the shop has handled.
 
     Requests that add rows must not take effect twice, even if a copy arrives runs later. A job
-    that handles such requests therefore writes ``with_handled`` into the shop's next version.
+    that handles such requests therefore calls ``remember_requests`` for the shop's next version.
     """
-    asked = requests(shop, entity, *ops)
     if model.HANDLED_WRITES not in shop:
         return asked
     return splittable(asked.join(shop[model.HANDLED_WRITES], "write_id", "left_anti"))
 
 
-def with_handled(shop: Shop, handled: DataFrame) -> DataFrame:
-    """The shop's list of handled requests, with some of ``new_requests`` added."""
-    ids = handled.select("write_id").distinct()
-    return shop[model.HANDLED_WRITES].union(ids) if model.HANDLED_WRITES in shop else ids
+def remember_requests(snapshot: Snapshot, shop: Shop, handled: DataFrame) -> None:
+    """Add requests that were ``unhandled`` to the shop's list of handled ones."""
+    shop.append(snapshot, model.HANDLED_WRITES, handled.select("write_id").distinct())
 
 
 def with_defaults(rows: DataFrame, table: str, now: Column | None = None) -> DataFrame:
@@ -58,20 +59,26 @@ def with_defaults(rows: DataFrame, table: str, now: Column | None = None) -> Dat
     return rows.withColumns(omitted).selectExpr(*typed)
 
 
-def append_rows(shop: Shop, table: str, rows: DataFrame, now: Column | None = None) -> DataFrame:
-    """The table followed by new rows, which bring their ids and take the defaults."""
-    return shop[table].unionByName(with_defaults(rows, table, now))
+def append_rows(
+    snapshot: Snapshot, shop: Shop, table: str, rows: Rows, now: Column | None = None
+) -> DataFrame:
+    """Write new rows, which bring their ids and take the defaults; return the whole table."""
+
+    def complete() -> DataFrame:
+        return with_defaults(rows if isinstance(rows, DataFrame) else rows(), table, now)
+
+    return shop.append(snapshot, table, complete)
 
 
-def judge_inserts(shop: Shop, table: str, rows: DataFrame, tenant: Tenant) -> DataFrame:
+def judge_inserts(shop: Shop, table: str, rows: DataFrame, tenant: str) -> DataFrame:
     """New rows with their ``outcome``: no_session, policy, unknown_tenant or inserted.
 
-    ``tenant`` may be a column, if the rows come from many sessions. A tenant_id has no default,
+    ``tenant`` names the column that has each row's session tenant. A tenant_id has no default,
     so a row that leaves it null fails the policy.
     """
     owned = with_owner(shop, table, rows)
     outcome = (
-        F.when(F.lit(tenant).isNull(), "no_session")
+        F.when(F.isnull(tenant), "no_session")
         .when(~visible_to(tenant), "policy")
         .when(F.col("_listed").isNull(), "unknown_tenant")
         .otherwise("inserted")
@@ -100,9 +107,7 @@ def update_rows(
         F.struct(*named(**changes)).alias("_new"),
         F.lit(True).alias("_allowed"),
     )
-    link = model.OWNER_LINKS.get(table)
-    deciding = link.column if link else "tenant_id"
-    if deciding in changes:
+    if (deciding := _owner_column(table)) in changes:
         moved = rows.withColumns({deciding: F.col("_new")[deciding], "_old": F.col(deciding)})
         rows = with_owner(shop, table, moved).withColumns(
             {deciding: F.col("_old"), "_allowed": visible_to(tenant)}
@@ -117,6 +122,53 @@ def update_rows(
     return rows.selectExpr(*values, outcome)
 
 
+def with_violation(
+    shop: Shop, table: str, rows: DataFrame, tenant: Tenant, changed: Mapping[str, Column]
+) -> DataFrame:
+    """Rows as a statement would leave them, with the first ``violation`` of each, if any.
+
+    That is domain, policy, not_null or key. ``changed`` tells for each assigned column whether a
+    row's value changes, and only such values are judged. If ids change, ``old.id`` has the old one.
+    """
+    judged, broken = rows, {"domain": [], "policy": [], "not_null": [], "key": []}
+    for name, changes in changed.items():
+        if name in model.DECLARED_VALUES:
+            broken["domain"].append(changes & ~F.col(name).isin(*model.DECLARED_VALUES[name]))
+        if name in ("id", *model.REQUIRED_COLUMNS.get(table, ())):
+            broken["not_null"].append(changes & F.isnull(name))
+    if _owner_column(table) in changed:
+        judged = splittable(with_owner(shop, table, judged))
+        broken["policy"].append(~visible_to(tenant))
+    for key in model.FOREIGN_KEYS:
+        if key.child == table and key.column in changed and key.parent in shop:
+            judged = attach(judged, key.column, shop.parents(key), **{f"_{key.column}": "id"})
+            dangles = F.expr(f"NOT {key.column} <=> _{key.column}")
+            broken["key"].append(changed[key.column] & dangles)
+    if "id" in changed:
+        judged = _with_id_conflicts(shop, table, rows, judged)
+        broken["key"].append(changed["id"] & F.col("_conflicts"))
+    found = (F.when(reduce(or_, tests), name) for name, tests in broken.items() if tests)
+    violation = F.coalesce(*found, F.lit(None).cast("string"))
+    return judged.select(*rows.columns, violation.alias("violation"))
+
+
+def _with_id_conflicts(shop: Shop, table: str, rows: DataFrame, judged: DataFrame) -> DataFrame:
+    """Add ``_conflicts``: the row's new id repeats afterwards, or any row points at its old one."""
+    others = shop[table].select("id").join(rows.select("old.id"), "id", "left_anti")
+    repeated = others.union(rows.select("id")).groupBy("id").count().where("count > 1")
+    judged = attach(judged, "id", splittable(repeated), _conflicts=F.lit(True))
+    if keys := [key for key in model.PROTECTED_KEYS if key.parent == table]:
+        needed = union_all(count_children(shop, key, "n") for key in keys).select("id").distinct()
+        judged = attach(judged.withColumn("_old", F.col("old.id")), "_old", needed, _needed="id")
+        judged = judged.withColumn("_conflicts", F.expr("_conflicts OR _needed IS NOT NULL"))
+    return judged
+
+
+def _owner_column(table: str) -> str:
+    link = model.OWNER_LINKS.get(table)
+    return link.column if link else "tenant_id"
+
+
 def count_children(shop: Shop, key: model.ForeignKey, into: str) -> DataFrame:
     """Per parent ``id``, how many rows of any tenant point at it through the key."""
     children = shop[key.child].select(*named(id=key.column)).where("id IS NOT NULL")

@@ -1,5 +1,7 @@
 """The write jobs' results in DuckDB SQL, with their default arguments."""
 
+from galleria.plans.tenancy.sql import OWNERS
+
 _REQUESTS = "requests AS (SELECT DISTINCT * FROM shop_writes)"
 
 _ACCEPTED_UPDATES = f"""
@@ -133,3 +135,38 @@ SELECT write_id,
        3.90::DECIMAL(19, 2) AS shipping_cost
 FROM lines JOIN baskets USING (basket_ref)
 """
+
+TRY_UPDATES = f"""
+WITH {OWNERS},
+own AS (SELECT table_name, id FROM owners WHERE owner_id = 1),
+hits(statement_no, table_name, id, before, after, violation) AS (
+    SELECT 1, 'shop_stock', id, stock_count::TEXT, (stock_count + 10)::TEXT, NULL
+    FROM shop_stock WHERE stock_count < 3
+    UNION ALL
+    SELECT 2, 'shop_products', id, NULL, 'Apparel', NULL FROM shop_products WHERE category IS NULL
+    UNION ALL
+    SELECT 3, 'shop_customers', id, NULL, 'robot', 'domain' FROM shop_customers WHERE gender IS NULL
+    UNION ALL
+    SELECT 4, 'shop_articles', id, tenant_id::TEXT, NULL, if(tenant_id IS NULL, NULL, 'not_null')
+    FROM shop_articles
+    UNION ALL
+    SELECT 5, 'shop_labels', id, tenant_id::TEXT, '2', 'policy' FROM shop_labels
+    UNION ALL
+    SELECT 6, 'shop_addresses', a.id, customer_id::TEXT, (customer_id + 1)::TEXT,
+           if(c.tenant_id = 1, NULL, 'policy')
+    FROM shop_addresses a LEFT JOIN shop_customers c ON c.id = customer_id + 1
+    UNION ALL
+    SELECT 7, 'shop_order_positions', id, article_id::TEXT, (article_id + 1)::TEXT,
+           if(article_id + 1 IN (SELECT id FROM shop_articles), NULL, 'key')
+    FROM shop_order_positions WHERE article_id IS NOT NULL
+    UNION ALL
+    SELECT 8, 'shop_orders', id, id::TEXT, (-id)::TEXT,
+           if(id != 0 AND (id IN (SELECT order_id FROM shop_order_positions)
+               OR -id IN (SELECT id FROM shop_orders WHERE tenant_id IS DISTINCT FROM 1)),
+              'key', NULL)
+    FROM shop_orders
+)
+SELECT statement_no, id, violation, committed, if(committed, after, before) AS value_text
+FROM (SELECT *, count(violation) OVER (PARTITION BY statement_no) = 0 AS committed
+      FROM hits SEMI JOIN own USING (table_name, id))
+"""

@@ -1,25 +1,54 @@
 """One tenant's insert, update or delete on any protected table, applied whole or not at all.
 
-Like a statement in a database, each fails if a single row breaks the tenant policy or a foreign
-key. It then raises CheckFailed, which says where the offending rows are listed, and publishes
-nothing. Conditions and assignments are Spark SQL.
+Like a statement in a database, each fails if a single row breaks the tenant policy, a key, the
+declared values or a required column. It then raises StatementRefused, which says where the
+offending rows are listed, and publishes nothing. Conditions and assignments are Spark SQL.
+
+An insert writes only its rows. On an export, an update or delete rewrites only the tenant's
+folder of the table, and the next version is an export again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galleria import model
 from galleria.operators.frames import union_all
-from galleria.operators.ordering import highest_id, number_rows
-from galleria.plans.quality.constraints import dangling_values
-from galleria.plans.writes.policy import delete_rows, judge_inserts, update_rows, with_defaults
+from galleria.operators.joins import attach
+from galleria.operators.ordering import number_rows
+from galleria.plans.tenancy.scoping import scope_table
+from galleria.plans.writes.policy import delete_rows, with_defaults, with_violation
+from galleria.session import run_together
 from galleria.shop import Shop, Source, read_shop
 from galleria.sources.scratch import materialize
-from galleria.sources.snapshot import Snapshot
+from galleria.sources.snapshot import CheckFailed, Snapshot
+
+# A table, an assignment and a condition.
+Update = tuple[str, str, str]
+
+# Two routine corrections, and an attempt on each kind of rule.
+TRIAL_UPDATES: tuple[Update, ...] = (
+    (model.STOCK, "stock_count = stock_count + 10", "stock_count < 3"),
+    (model.PRODUCTS, "category = 'Apparel'", "category IS NULL"),
+    (model.CUSTOMERS, "gender = 'robot'", "gender IS NULL"),
+    (model.ARTICLES, "tenant_id = NULL", "true"),
+    (model.LABELS, "tenant_id = 2", "true"),
+    (model.ADDRESSES, "customer_id = customer_id + 1", "true"),
+    (model.POSITIONS, "article_id = article_id + 1", "article_id IS NOT NULL"),
+    (model.ORDERS, "id = -id", "true"),
+)
+
+
+class StatementRefused(CheckFailed):
+    """Some rows break a rule. ``hit_rows`` has all of the statement's, with their violation."""
+
+    def __init__(self, message: str, hit_rows: DataFrame):
+        super().__init__(message)
+        self.hit_rows = hit_rows
 
 
 def tenant_insert(
@@ -27,7 +56,7 @@ def tenant_insert(
     source: Source,
     table: str,
     rows: DataFrame | str,
-    tenant: int,
+    tenant: int | None,
     target: str | None = None,
 ) -> DataFrame:
     """Insert rows, or those in a Parquet location, for a tenant; return them with their ids.
@@ -38,19 +67,22 @@ def tenant_insert(
     location = rows if isinstance(rows, str) else None
     rows = spark.read.parquet(location) if location else rows
     _require_writable(table, rows.columns)
+    if "id" in rows.columns:
+        raise ValueError("New rows get their ids from the table")
     settings = {"table": table, "tenant": tenant}
     with shop.next_version(target, "tenant_insert", location, **settings) as snapshot:
 
-        def with_ids() -> DataFrame:
+        def judged() -> DataFrame:
             arrival = rows.withColumn("id", F.monotonically_increasing_id())
             complete = materialize(with_defaults(arrival, table, snapshot.now))
-            return number_rows(complete, ["id"], "id", highest_id(shop[table]))
-
-        new = snapshot.write("changed_rows", with_ids)
-        judged = judge_inserts(shop, table, new, tenant)
-        snapshot.require_empty("refused_rows", judged.where("outcome != 'inserted'"))
-        _require_parents(snapshot, shop, table, new, rows.columns)
-        snapshot.write(table, shop[table].unionByName(new))
+            numbered = number_rows(complete, ["id"], "id", shop.last_id(table))
+            given = {name: F.lit(True) for name in model.COLUMNS[table] if name != "id"}
+            return with_violation(shop, table, numbered, tenant, given)
+
+        new = _unless_refused(snapshot, snapshot.write("changed_rows", judged))
+        _keep_owner_folders(snapshot, shop, table, new)
+        owned = new.withColumn("owner_id", F.lit(tenant).cast("bigint"))
+        shop.append(snapshot, table, owned if table in snapshot.by_owner else new)
     return new
 
 
@@ -60,23 +92,14 @@ def tenant_update(
     table: str,
     assignments: Sequence[str],
     where: str,
-    tenant: int,
+    tenant: int | None,
     target: str | None = None,
 ) -> DataFrame:
-    """Apply assignments such as ``stock_count = 0`` to a tenant's rows; return them as changed."""
-    shop = read_shop(spark, source)
-    sides = (assignment.partition("=") for assignment in assignments)
-    changes = {column.strip(): F.expr(value) for column, _, value in sides}
-    _require_writable(table, changes)
-    rows = update_rows(shop, table, tenant, F.expr(where), changes)
-    settings = {"table": table, "assignments": list(assignments), "where": where, "tenant": tenant}
-    with shop.next_version(target, "tenant_update", **settings) as snapshot:
-        hit = snapshot.write("changed_rows", rows.where("outcome != 'untouched'"))
-        snapshot.require_empty("refused_rows", hit.where("outcome = 'refused'"))
-        _require_parents(snapshot, shop, table, hit, changes)
-        untouched = shop[table].join(hit, "id", "left_anti")
-        snapshot.write(table, untouched.unionByName(hit.drop("outcome")))
-    return hit.drop("outcome")
+    """Apply assignments such as ``stock_count = 0`` to a tenant's rows; return them as changed.
+
+    Only values that change are judged. Without a tenant, no row is hit.
+    """
+    return _update(read_shop(spark, source), table, assignments, where, tenant, target).drop("old")
 
 
 def tenant_delete(
@@ -84,32 +107,114 @@ def tenant_delete(
     source: Source,
     table: str,
     where: str,
-    tenant: int,
+    tenant: int | None,
     target: str | None = None,
 ) -> DataFrame:
     """Delete a tenant's rows that meet a condition, if nothing points at them; return them."""
     shop = read_shop(spark, source)
     _require_writable(table, [])
-    rows = delete_rows(shop, table, tenant, F.expr(where))
+    rows = delete_rows(shop, table, tenant, F.expr(where)).where("outcome != 'untouched'")
+    rows = rows.selectExpr("* EXCEPT (outcome)", "if(outcome = 'blocked', 'key', NULL) violation")
     settings = {"table": table, "where": where, "tenant": tenant}
     with shop.next_version(target, "tenant_delete", **settings) as snapshot:
-        hit = snapshot.write("changed_rows", rows.where("outcome != 'untouched'"))
-        snapshot.require_empty("refused_rows", hit.where("outcome = 'blocked'"))
-        snapshot.write(table, shop[table].join(hit, "id", "left_anti"))
-    return hit.drop("outcome")
+        hit = _unless_refused(snapshot, snapshot.write("changed_rows", rows))
+        _exchange_rows(snapshot, shop, table, tenant, hit, hit.limit(0))
+    return hit
+
+
+def try_updates(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    tenant: int | None = 1,
+    updates: Iterable[Update] = TRIAL_UPDATES,
+) -> DataFrame:
+    """Run a tenant's updates, each alone on the same shop, and show what became of every hit row.
+
+    An update that commits publishes its version in ``statement_<number>`` below the target.
+    ``value_text`` is the assigned column as it is stored afterwards.
+    """
+    shop = read_shop(spark, source)
+
+    def attempt(number: int, table: str, assignment: str, where: str) -> DataFrame:
+        column = assignment.partition("=")[0].strip()
+        own_target = target and f"{target}/statement_{number}"
+        try:
+            rows = _update(shop, table, [assignment], where, tenant, own_target)
+            outcome = "string(NULL) AS violation", "true AS committed", f"string({column})"
+        except StatementRefused as refusal:
+            rows = refusal.hit_rows
+            outcome = "violation", "false AS committed", f"string(old.{column})"
+        shown = rows.selectExpr(str(number), "old.id", *outcome)
+        return shown.toDF("statement_no", "id", "violation", "committed", "value_text")
+
+    attempts = (partial(attempt, number, *update) for number, update in enumerate(updates, 1))
+    return union_all(run_together(spark, *attempts))
+
+
+def _update(
+    shop: Shop,
+    table: str,
+    assignments: Sequence[str],
+    where: str,
+    tenant: int | None,
+    target: str | None,
+) -> DataFrame:
+    """The hit rows as changed, with their id and assigned columns from before in ``old``."""
+    sides = (assignment.partition("=") for assignment in assignments)
+    values = {column.strip(): F.expr(value) for column, _, value in sides}
+    _require_writable(table, values)
+    typed = {name: value.cast(model.COLUMNS[table][name]) for name, value in values.items()}
+    rows = scope_table(shop, table, tenant).where(where)
+    rows = rows.withColumns({**typed, "old": F.struct(*dict.fromkeys(["id", *values]))})
+    changed = {name: F.expr(f"NOT {name} <=> old.{name}") for name in values}
+
+    def judged() -> DataFrame:
+        return with_violation(shop, table, materialize(rows), tenant, changed)
+
+    settings = {"table": table, "assignments": list(assignments), "where": where, "tenant": tenant}
+    with shop.next_version(target, "tenant_update", **settings) as snapshot:
+        hit = _unless_refused(snapshot, snapshot.write("changed_rows", judged))
+        _exchange_rows(snapshot, shop, table, tenant, hit.select("old.id"), hit.drop("old"))
+    return hit
 
 
 def _require_writable(table: str, columns: Iterable[str]) -> None:
     if table not in model.PROTECTED_TABLES:
         raise ValueError(f"Tenants write only to {', '.join(model.PROTECTED_TABLES)}")
-    if wrong := [name for name in columns if name == "id" or name not in model.COLUMNS[table]]:
-        raise ValueError(f"Cannot set {', '.join(wrong)} in {table}")
+    if unknown := [name for name in columns if name not in model.COLUMNS[table]]:
+        raise ValueError(f"Cannot set {', '.join(unknown)} in {table}")
+
+
+def _unless_refused(snapshot: Snapshot, hit: DataFrame) -> DataFrame:
+    try:
+        snapshot.require_empty("refused_rows", hit.where("violation IS NOT NULL"))
+    except CheckFailed as failure:
+        raise StatementRefused(str(failure), hit) from None
+    return hit.drop("violation")
 
 
-def _require_parents(
-    snapshot: Snapshot, shop: Shop, table: str, rows: DataFrame, columns: Iterable[str]
+def _exchange_rows(
+    snapshot: Snapshot, shop: Shop, table: str, tenant: int | None, gone: DataFrame, new: DataFrame
 ) -> None:
-    keys = [key for key in model.FOREIGN_KEYS if key.child == table and key.column in columns]
-    if keys:
-        findings = union_all(dangling_values(shop, key, rows) for key in keys)
-        snapshot.require_empty("dangling_references", findings)
+    """Write the table, or only the tenant's folder of it, with ``new`` rows for those ``gone``."""
+    _keep_owner_folders(snapshot, shop, table, new)
+    if not snapshot.figures("changed_rows")["rows"]:
+        return
+    if table in snapshot.by_owner:
+        own = scope_table(shop, table, tenant).join(gone, "id", "left_anti").unionByName(new)
+        shop.replace_owner(snapshot, table, tenant, own)
+    else:
+        snapshot.write(table, shop[table].join(gone, "id", "left_anti").unionByName(new))
+
+
+def _keep_owner_folders(snapshot: Snapshot, shop: Shop, table: str, new: DataFrame) -> None:
+    """A statement moves no row to another owner, unless an orphan points at one of its new ids."""
+    snapshot.by_owner.update(shop.by_owner)
+    for child, link in model.OWNER_LINKS.items():
+        if link.parent == table and child in shop.by_owner:
+            orphans = shop.with_folders(child).where("owner_id IS NULL")
+            if not attach(orphans, link.column, new, "left_semi").isEmpty():
+                snapshot.by_owner.discard(child)
+        elif link.parent not in snapshot.by_owner:
+            snapshot.by_owner.discard(child)

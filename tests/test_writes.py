@@ -4,9 +4,14 @@ from decimal import Decimal
 
 import pytest
 
-from galleria import CheckFailed, model, open_snapshot, read_shop
+from galleria import CheckFailed, model, open_snapshot, read_shop, scope_shop
 from galleria.operators.frames import literal_rows
+from galleria.plans.dumps.onboarding import onboard_dump_as_tenant
+from galleria.plans.dumps.seeds import append_labels_with_ids
+from galleria.plans.generation.catalog import derive_stock
 from galleria.plans.quality.audits import reconcile_order_totals
+from galleria.plans.tenancy.admission import add_tenants
+from galleria.plans.tenancy.export import export_tenant_folders
 from galleria.plans.writes.catalog import merge_stock_writes, tenant_bulk_discount
 from galleria.plans.writes.checkout import place_basket_orders
 from galleria.plans.writes.customers import (
@@ -16,7 +21,7 @@ from galleria.plans.writes.customers import (
 )
 from galleria.plans.writes.statements import tenant_delete, tenant_insert, tenant_update
 from galleria.sources.snapshot import find_snapshot
-from tests.support import assert_same_rows, dicts, stored, tuples, utc, write_shop
+from tests.support import assert_same_rows, dicts, files_in, stored, tuples, utc, write_shop
 from tests.tiny_shop import tiny_tables
 
 
@@ -166,47 +171,117 @@ def test_statements_build_on_each_other(spark, tiny_shop, target):
     ]
 
 
+def violations(refusal):
+    return {violation for (violation,) in tuples(refusal.value.hit_rows, "violation")} - {None}
+
+
 @pytest.mark.parametrize(
-    "table, column, value, findings",
+    "table, schema, row, violation",
     [
-        (model.STOCK, "article_id", 200, "refused_rows"),
-        (model.LABELS, "tenant_id", None, "refused_rows"),
+        (model.STOCK, "article_id bigint", [200], "policy"),
+        (model.LABELS, "tenant_id bigint", [None], "policy"),
+        (model.ARTICLES, "product_id bigint", [10], "not_null"),
+        (model.CUSTOMERS, "tenant_id bigint, gender string", [1, "robot"], "domain"),
     ],
 )
-def test_a_row_that_the_tenant_would_not_see_is_not_inserted(
-    spark, tiny_shop, target, table, column, value, findings
+def test_a_row_that_breaks_a_rule_is_not_inserted(
+    spark, tiny_shop, target, table, schema, row, violation
 ):
-    rows = literal_rows(spark, [(value,)], f"{column} bigint")
-    with pytest.raises(CheckFailed, match=findings):
-        tenant_insert(spark, tiny_shop, table, rows, 1, target)
+    with pytest.raises(CheckFailed, match="refused_rows") as refusal:
+        tenant_insert(spark, tiny_shop, table, literal_rows(spark, [row], schema), 1, target)
+    assert violations(refusal) == {violation}
     assert find_snapshot(spark, target) is None
 
 
 @pytest.mark.parametrize(
-    "table, assignment, findings",
+    "table, assignment, violation",
     [
-        (model.ORDERS, "tenant_id = 2", "refused_rows"),
-        (model.ARTICLES, "product_id = 20", "refused_rows"),
-        (model.POSITIONS, "article_id = 999", "dangling_references"),
+        (model.ORDERS, "tenant_id = 2", "policy"),
+        (model.ARTICLES, "product_id = 20", "policy"),
+        (model.POSITIONS, "article_id = 999", "key"),
+        (model.STOCK, "id = 1", "key"),
+        (model.CUSTOMERS, "gender = 'robot'", "domain"),
+        (model.ARTICLES, "tenant_id = NULL", "not_null"),
     ],
 )
-def test_an_update_may_neither_give_rows_away_nor_break_a_key(
-    spark, tiny_shop, target, table, assignment, findings
+def test_an_update_that_breaks_a_rule_publishes_nothing(
+    spark, tiny_shop, target, table, assignment, violation
 ):
-    with pytest.raises(CheckFailed, match=findings):
+    with pytest.raises(CheckFailed, match="refused_rows") as refusal:
         tenant_update(spark, tiny_shop, table, [assignment], "true", 1, target)
+    assert violations(refusal) == {violation}
+    assert find_snapshot(spark, target) is None
+
+
+def test_without_a_tenant_no_row_is_hit(spark, tiny_shop, target):
+    assert tenant_update(spark, tiny_shop, model.STOCK, ["id = 1"], "true", None, target).isEmpty()
+    assert model.STOCK not in open_snapshot(spark, target)
+
+
+def test_statements_on_an_export_leave_other_tenants_files_alone(spark, tmp_path, target):
+    tables = tiny_tables(migrated=True)
+    tables["stock"].append({"id": 1, "article_id": 401})
+    export_tenant_folders(spark, write_shop(tmp_path / "shop", **tables), target)
+    exported = files_in(target)
+    tenant_update(spark, target, model.STOCK, ["stock_count = 9"], "true", 2, target)
+    tenant_delete(spark, target, model.STOCK, "id = 100", 1, target)
+    written = {path.parent.name for path in files_in(target).keys() - exported.keys()}
+    assert {name for name in written if "=" in name} == {"owner_id=1", "owner_id=2"}
+    assert exported.items() <= files_in(target).items()
+    shop = read_shop(spark, target)
+    assert shop.by_owner == set(model.PROTECTED_TABLES)
+    assert dict(tuples(shop.stock, "id stock_count")) == {1: None, 101: 5, 200: 9, 350: 5, 400: 5}
+
+    article = literal_rows(spark, [(35, 3)], "product_id bigint, tenant_id bigint")
+    tenant_insert(spark, target, model.ARTICLES, article, 3, target)
+    third = scope_shop(read_shop(spark, target), 3)
+    assert tuples(third.articles, "id") == [(350,), (401,)]
+    assert tuples(third.stock, "id") == [(1,), (350,)]
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (place_basket_orders, model.POSITIONS),
+        (tenant_insert_customers, model.CUSTOMERS),
+        (derive_stock, model.STOCK),
+        (append_labels_with_ids, model.LABELS),
+        (onboard_dump_as_tenant, model.ORDERS),
+    ],
+)
+def test_an_appending_job_writes_only_new_rows(spark, messy_shop, target, job, table):
+    job(spark, messy_shop, target)
+    written = open_snapshot(spark, target).figures(table)["rows"]
+    assert 0 < written == read_shop(spark, target)[table].count() - len(stored(messy_shop, table))
+
+
+def test_an_amount_that_does_not_fit_stops_the_checkout(spark, tmp_path, target):
+    writes = [checkout(1, 1, 1, "a", article_id=100, quantity=40_000)]
+    source = write_shop(tmp_path / "shop", **tiny_tables(migrated=True), writes=writes)
+    with pytest.raises(CheckFailed, match="1 findings in .*oversized_lines"):
+        place_basket_orders(spark, source, target)
     assert find_snapshot(spark, target) is None
 
 
+def test_tenants_are_added_once_under_unique_slugs_and_keys(spark, tiny_shop, target):
+    rows = [("A", "a", None), ("B", "a", None), ("C", "s1", None), ("D", "d", "k2")]
+    rows += [("E", "e", "own"), ("F", "f", "own"), (None, "g", None)]
+    asked = literal_rows(spark, rows, "name string, slug string, tenant_key string")
+    asked = asked.selectExpr("name AS asker", "*")
+    outcomes = tuples(add_tenants(spark, tiny_shop, asked, target), "asker outcome")
+    expected = "not_null added slug_taken slug_taken key_taken added key_taken"
+    assert [outcome for _, outcome in outcomes] == expected.split()
+    added = read_shop(spark, target).tenants.where("created IS NOT NULL AND updated IS NULL")
+    assert tuples(added, "id name active") == [(4, "A", True), (5, "E", True)]
+    assert add_tenants(spark, target, asked, target).where("outcome = 'added'").isEmpty()
+
+
 def test_rows_that_the_tenant_cannot_see_block_a_delete(spark, tiny_shop, target):
     with pytest.raises(CheckFailed, match="1 findings"):
         tenant_delete(spark, tiny_shop, model.LABELS, "id = 2", 1, target)
 
 
-@pytest.mark.parametrize(
-    "table, assignment",
-    [(model.TENANTS, "name = ''"), (model.STOCK, "id = 1"), (model.STOCK, "x=1")],
-)
-def test_shared_tables_ids_and_unknown_columns_cannot_be_set(spark, tiny_shop, table, assignment):
+@pytest.mark.parametrize("table, assignment", [(model.TENANTS, "name = ''"), (model.STOCK, "x=1")])
+def test_shared_tables_and_unknown_columns_cannot_be_set(spark, tiny_shop, table, assignment):
     with pytest.raises(ValueError):
         tenant_update(spark, tiny_shop, table, [assignment], "true", 1)
