@@ -18,6 +18,8 @@ from galleria.sources.copy_rows import (
     store_checked_lines,
 )
 from galleria.sources.dump_layout import CORE_DUMP_TABLES, DUMP_TABLES
+from galleria.sources.scratch import materialize
+from galleria.sources.snapshot import CheckFailed
 from galleria.sources.text_lines import (
     LINE_KEY,
     dump_location,
@@ -37,16 +39,28 @@ def stream_dump_ingest(
     ``dump`` is a folder of text files, or a table of lines in which each file arrives whole. Of
     the lines with one id, the last by file name and line number wins, whenever it arrives;
     ``versions`` counts them. Invalid lines go to the quarantine table.
+
+    Lines need their file's headers. So the job stops with an error if a batch brings more lines of
+    a file that an earlier batch began, as when ``files_per_batch`` cuts a table of lines.
     """
     location = dump_location(spark, dump)
     folder = stream_folder(spark, target, "stream_dump_ingest", location)
     tables = {dumped: ingested_table(spark, folder, dumped) for dumped in CORE_DUMP_TABLES}
     quarantine = ingest_quarantine(spark, folder)
+    begun = BatchTable(spark, f"{folder}/files", "file_name string")
+
+    def require_whole_files(lines: DataFrame, batch_id: int) -> None:
+        names = materialize(lines.select("file_name").distinct())
+        if split := names.join(begun.read(batch_id), "file_name", "left_semi").first():
+            raise CheckFailed(f"The lines of {split[0]} are split over several micro-batches")
+        begun.append(batch_id, names)
 
     def upsert(latest: DataFrame, batch_id: int, dumped: str) -> None:
         tables[dumped].upsert(batch_id, decode_rows(latest, dumped, keep=[*LINE_KEY, "versions"]))
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
+        if is_line_table(location):
+            require_whole_files(batch, batch_id)
         lines = batch if is_line_table(location) else number_lines(batch, location)
         checked = store_checked_lines(read_blocks(spark, lines).of(*CORE_DUMP_TABLES))
         latest = refuse_repeated_ids(checked, keep_last=True)

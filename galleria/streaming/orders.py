@@ -19,12 +19,12 @@ from galleria.shop import Source, read_shop
 from galleria.sources.scratch import materialize
 from galleria.streaming.runner import (
     append_to_table,
-    arrival_location,
+    arrival_locations,
     process_batches,
     read_arrivals,
     stream_folder,
 )
-from galleria.streaming.tables import BatchTable, KeyedTable, having_keys
+from galleria.streaming.tables import BatchTable, KeyedTable, Keys
 
 _DAILY_REVENUE = (
     "tenant_id bigint, order_date date,"
@@ -49,8 +49,8 @@ def stream_daily_revenue(
     per tenant and day. Orders without a timestamp are set aside in ``undated_orders``.
     """
     shop = read_shop(spark, source)
-    followed = arrival_location(shop, model.ORDERS)
-    folder = stream_folder(spark, target, "stream_daily_revenue", followed)
+    followed = arrival_locations(shop, model.ORDERS)
+    folder = stream_folder(spark, target, "stream_daily_revenue", *followed)
     orders = read_arrivals(shop, model.ORDERS, files_per_batch)
     day = ["tenant_id", "order_date"]
     table = KeyedTable(spark, f"{folder}/daily_revenue", _DAILY_REVENUE, day)
@@ -85,15 +85,14 @@ def stream_order_completion(
 ) -> DataFrame:
     """Keep in ``order_status`` whether the lines stored within an hour add up to each order.
 
-    Either side may arrive first. Lines that are ahead of their header wait in ``early_lines``.
-    A stream-stream join would need a watermark, which drops late rows and holds back the newest
-    orders, so each micro-batch is joined with these two tables instead.
+    Either side may arrive first. Lines that are ahead of their header wait in ``early_lines``
+    until it comes. A stream-stream join would need a watermark, which drops late rows and holds
+    back the newest orders, so each micro-batch is joined with its ranges of these tables instead.
     """
     shop = read_shop(spark, source)
-    followed = (arrival_location(shop, table) for table in (model.ORDERS, model.POSITIONS))
+    followed = arrival_locations(shop, model.ORDERS, model.POSITIONS)
     folder = stream_folder(spark, target, "stream_order_completion", *followed)
-    status = KeyedTable(spark, f"{folder}/order_status", _ORDER_STATUS, ["order_id"])
-    early_lines = BatchTable(spark, f"{folder}/early_lines", _EARLY_LINES)
+    status, early_lines = completion_tables(spark, folder)
     headers = read_arrivals(shop, model.ORDERS, files_per_batch).selectExpr(
         "id AS order_id", "tenant_id", "created", "total", "true AS is_header"
     )
@@ -103,17 +102,18 @@ def stream_order_completion(
 
     def update_status(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch)
-        touched = having_keys(batch, "order_id")
+        touched, headed = Keys(batch, "order_id"), Keys(batch.where("is_header"), "order_id")
         new_lines = batch.where("NOT is_header").select("order_id", "line_created", "price")
         orders = status.read(batch_id, touched).unionByName(
             batch.where("is_header").select("order_id", "tenant_id", "created", "total"),
             allowMissingColumns=True,
         )
-        waited = having_keys(batch.where("is_header"), "order_id")(early_lines.read(batch_id))
+        lines = new_lines.unionByName(early_lines.read(batch_id, headed))
+        unmatched = lines.join(splittable(orders), "order_id", "left_anti")
         run_together(
             spark,
-            partial(status.upsert, batch_id, _add_timely_lines(orders, new_lines.union(waited))),
-            partial(early_lines.append, batch_id, new_lines.join(orders, "order_id", "left_anti")),
+            partial(status.upsert, batch_id, _add_timely_lines(orders, lines)),
+            partial(early_lines.append, batch_id, unmatched, replacing=headed),
         )
 
     lines = lines.dropna(subset=["order_id", "line_created"])
@@ -121,6 +121,13 @@ def stream_order_completion(
     return status.read().drop("created", "total")
 
 
+def completion_tables(spark: SparkSession, target: str) -> tuple[KeyedTable, BatchTable]:
+    """The tables ``order_status`` and ``early_lines`` below a completion job's target."""
+    key = "order_id"
+    status = KeyedTable(spark, f"{target}/order_status", _ORDER_STATUS, [key], ranged_by=key)
+    return status, BatchTable(spark, f"{target}/early_lines", _EARLY_LINES, ranged_by=key)
+
+
 def _add_timely_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     added = (
         splittable(lines.join(orders, "order_id"))
@@ -145,7 +152,7 @@ def stream_consistency_alerts(
 ) -> DataFrame:
     """Append to ``alerts`` each arriving line whose article and order carry different tenants."""
     shop = read_shop(spark, source)
-    followed = arrival_location(shop, model.POSITIONS)
-    folder = stream_folder(spark, target, "stream_consistency_alerts", followed)
+    followed = arrival_locations(shop, model.POSITIONS)
+    folder = stream_folder(spark, target, "stream_consistency_alerts", *followed)
     positions = read_arrivals(shop, model.POSITIONS, files_per_batch)
     return append_to_table(mismatched_positions(shop, positions), folder, "alerts")

@@ -3,80 +3,152 @@
 A batch writes its rows into folders named after its attempt, then records which attempts make
 up the table. A repeated batch finds its record and writes nothing, and the files of a failed
 attempt are in no record, so they are never read.
+
+A table that batches look rows up in lies in folders by ranges of that key, and a batch opens only
+the ranges of its own keys. Within a range, ``compact_after`` attempts of one generation are merged
+into one of the next. So a range has logarithmically many attempts, and a row is rewritten
+logarithmically often.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galleria.operators.joins import splittable
 from galleria.sources import storage
 
-Narrow = Callable[[DataFrame], DataFrame]
+KEYS_PER_RANGE = 2**14
+
+# Ranges wrap around, so that sparse keys don't get a folder each.
+_RANGES = 4096
+_SPANS_PUSHED_DOWN = 32
+
+# The attempts of each range, oldest first, each with its generation.
+Folders = dict[str, list[tuple[str, int]]]
+
+
+def _range_of(key: str | None) -> Column:
+    return F.expr(f"string(pmod(nvl({key or 0}, 0) DIV {KEYS_PER_RANGE}, {_RANGES}))")
+
+
+class Keys:
+    """The values that a batch has in a column, and the ``ranges`` in which they lie."""
+
+    def __init__(self, batch: DataFrame, key: str):
+        known = batch.select(key).dropna()
+        found = known.groupBy(_range_of(key)).agg(F.min(key), F.max(key)).collect()
+        spans = [(low, high) for _, low, high in found]
+        if len(spans) > _SPANS_PUSHED_DOWN:
+            spans = [(min(low for low, _ in spans), max(high for _, high in spans))]
+        self.ranges = {row[0] for row in found}
+        self._key, self._values = key, splittable(known.distinct())
+        self._near = " OR ".join(f"{key} BETWEEN {low}L AND {high}L" for low, high in spans)
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys. Their spans let the scan skip other files."""
+        near = rows.where(self._near or "false")
+        return splittable(near.join(self._values, self._key, "left_semi"))
 
 
 class BatchTable:
-    """A table that micro-batches append to."""
+    """A table that micro-batches append to, optionally in folders by ranges of ``ranged_by``."""
 
     def __init__(
-        self, spark: SparkSession, location: str, schema: str, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        ranged_by: str | None = None,
+        compact_after: int = 32,
     ):
         self._spark = spark
         self._location = location
         self._partition_by = partition_by
+        self._ranged_by = ranged_by
+        self._compact_after = compact_after
         nothing = F.lit(None).cast(f"struct<{schema}, attempt string>").alias("row")
         self._empty = spark.range(0).select(nothing).select("row.*").limit(0)
         self._columns = self._empty.columns[:-1]
 
-    def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Add a batch's rows, unless it did so before a stop; return them as written."""
-        record = self._commit(batch_id, rows, self._attempts(before=batch_id))
-        return self._read(record["added"]).drop("attempt")
+    def append(self, batch_id: int, rows: DataFrame, replacing: Keys | None = None) -> None:
+        """Add a batch's rows, unless it did so before a stop.
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it was before a batch."""
-        return self._read(self._attempts(before)).drop("attempt")
-
-    def _commit(self, batch_id: int, rows: DataFrame, kept: list[str]) -> dict[str, list[str]]:
+        They take the place of all earlier rows in the ranges of ``replacing``.
+        """
         place = f"{self._location}/_batches/{batch_id:012d}.json"
         if storage.exists(self._spark, place):
-            return storage.read_record(self._spark, place)
+            return
+        folders = self._folders(before=batch_id)
+        for key_range in replacing.ranges if replacing else ():
+            folders.pop(key_range, None)
+        due = self._take_due(folders)
+
         attempt = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         rows = rows.select(*self._columns, F.lit(attempt).alias("attempt"))
-        if self._partition_by:
-            rows = rows.hint("rebalance", *self._partition_by)
-        observed, observation = storage.with_figures(rows)
-        observed.write.parquet(self._location, "append", [*self._partition_by, "attempt"])
-        added = [attempt] if observation.get["rows"] else []
-        record = {"added": added, "attempts": kept + added}
-        storage.write_record(self._spark, place, record)
-        return record
-
-    def _attempts(self, before: int | None) -> list[str]:
+        if due:
+            rows = self._merge(rows.unionByName(self._read(due)))
+        for key_range in self._write(rows, attempt):
+            generation = due[key_range][0][1] + 1 if key_range in due else 0
+            folders.setdefault(key_range, []).append((attempt, generation))
+        storage.write_record(self._spark, place, folders)
+
+    def read(self, before: int | None = None, near: Keys | None = None) -> DataFrame:
+        """The table now or before a batch; with ``near``, only the ranges of those keys."""
+        return self._read(self._folders(before, near)).drop("attempt")
+
+    def _take_due(self, folders: Folders) -> Folders:
+        """Remove the attempts that are to be merged now, and return them."""
+        due = {}
+        for key_range, attempts in folders.items():
+            newest = attempts[-self._compact_after :]
+            if len(newest) == self._compact_after and newest[0][1] == newest[-1][1]:
+                due[key_range] = newest
+                del attempts[-self._compact_after :]
+        return due
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _write(self, rows: DataFrame, attempt: str) -> list[str]:
+        """Write an attempt, and return the ranges that got rows."""
+        folder = {"key_range": _range_of(self._ranged_by), "attempt": F.lit(attempt)}
+        rows = rows.withColumns(folder)
+        if self._partition_by or self._ranged_by:
+            rows = rows.hint("rebalance", *self._partition_by, "key_range")
+        observed, observation = storage.with_figures(rows, {"ranges": F.collect_set("key_range")})
+        observed.write.parquet(self._location, "append", [*self._partition_by, *folder])
+        return observation.get["ranges"]
+
+    def _folders(self, before: int | None, near: Keys | None = None) -> Folders:
         folder = f"{self._location}/_batches"
         pattern = "*.json" if before is None else f"{before - 1:012d}.json"
         records = storage.children(self._spark, folder, pattern)
-        if not records:
-            return []
-        return storage.read_record(self._spark, f"{folder}/{records[-1]}")["attempts"]
-
-    def _read(self, attempts: list[str]) -> DataFrame:
-        if not attempts:
+        folders = storage.read_record(self._spark, f"{folder}/{records[-1]}") if records else {}
+        return {name: own for name, own in folders.items() if not near or name in near.ranges}
+
+    def _read(self, folders: Folders) -> DataFrame:
+        above = self._location + "/*" * len(self._partition_by)
+        paths = [
+            f"{above}/key_range={key_range}/attempt={attempt}"
+            for key_range, attempts in folders.items()
+            for attempt, _ in attempts
+        ]
+        if not paths:
             return self._empty
-        rows = storage.read_table(self._spark, self._location, self._empty.schema)
-        return rows.where(f"attempt IN ({', '.join(map(repr, attempts))})")
+        reader = self._spark.read.schema(self._empty.schema).option("basePath", self._location)
+        return reader.parquet(*paths).select(*self._empty.columns)
 
 
 class KeyedTable(BatchTable):
     """A table with one row per ``key``, which micro-batches upsert.
 
-    A batch writes only its own rows, one per key, and the batches are merged on reading: the
-    row that is last by ``order_by``, by default the newest, wins, and the ``summed`` columns add
-    up. After ``compact_after`` batches the table is written afresh, so that reading stays cheap.
+    A batch writes only its own rows, one per key, and the batches are merged on reading: the row
+    that is last by ``order_by``, by default the newest, wins, and the ``summed`` columns add up.
     """
 
     def __init__(
@@ -87,27 +159,24 @@ class KeyedTable(BatchTable):
         key: Sequence[str],
         order_by: Sequence[str] = ("attempt",),
         summed: Sequence[str] = (),
+        ranged_by: str | None = None,
         compact_after: int = 32,
     ):
-        super().__init__(spark, location, schema)
+        super().__init__(spark, location, schema, (), ranged_by, compact_after)
         self._key = key
         self._order_by = order_by
         self._summed = summed
-        self._compact_after = compact_after
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Merge a batch's rows into the table, unless it did so before a stop."""
-        attempts = self._attempts(before=batch_id)
-        if len(attempts) >= self._compact_after:
-            newest = rows.select(*self._columns, F.lit(f"{batch_id:012d}").alias("attempt"))
-            rows, attempts = self._merge(newest.unionByName(self._read(attempts))), []
-        self._commit(batch_id, rows, attempts)
-
-    def read(self, before: int | None = None, narrow: Narrow | None = None) -> DataFrame:
-        """The table now, or as it was before a batch. ``narrow`` picks keys before the merge."""
-        attempts = self._attempts(before)
-        rows = narrow(self._read(attempts)) if narrow else self._read(attempts)
-        return self._merge(rows) if len(attempts) > 1 else rows.select(*self._columns)
+        self.append(batch_id, rows)
+
+    def read(self, before: int | None = None, near: Keys | None = None) -> DataFrame:
+        """The table now or before a batch; with ``near``, only the rows of those keys."""
+        folders = self._folders(before, near)
+        rows = near.narrow(self._read(folders)) if near else self._read(folders)
+        is_merged = all(len(attempts) <= 1 for attempts in folders.values())
+        return rows.select(*self._columns) if is_merged else self._merge(rows)
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         order = f"struct({', '.join(self._order_by)})"
@@ -117,14 +186,3 @@ class KeyedTable(BatchTable):
             if name not in self._key
         )
         return rows.groupBy(*self._key).agg(*map(F.expr, merged)).select(*self._columns)
-
-
-def having_keys(batch: DataFrame, key: str) -> Narrow:
-    """Narrows a stored table to a batch's keys. Their range lets the scan skip older files."""
-    keys = splittable(batch.select(key).distinct())
-    low, high = batch.agg(F.min(key), F.max(key)).first()
-
-    def narrow(rows: DataFrame) -> DataFrame:
-        return splittable(rows.where(F.col(key).between(low, high)).join(keys, key, "left_semi"))
-
-    return narrow

@@ -15,12 +15,12 @@ from galleria.session import run_together
 from galleria.shop import Shop, Source, read_shop
 from galleria.sources.scratch import materialize, materialize_and_measure
 from galleria.streaming.runner import (
-    arrival_location,
+    arrival_locations,
     process_batches,
     read_arrivals,
     stream_folder,
 )
-from galleria.streaming.tables import BatchTable, KeyedTable, having_keys
+from galleria.streaming.tables import BatchTable, KeyedTable, Keys
 
 _VERDICT_KEY = ("session_tenant_id", "issued_date", "entity")
 _VERDICT_COUNTS = (
@@ -35,14 +35,15 @@ _STOCK_LEVELS = (
 )
 
 
-def _first_deliveries(batch: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Each request of a batch once, unless it is among the ``earlier`` ones.
+def _seen_requests(spark: SparkSession, folder: str) -> BatchTable:
+    """A job's memory of request ids. Unlike a state store, it doesn't grow in the executors."""
+    return BatchTable(spark, f"{folder}/seen", "write_id bigint", ranged_by="write_id")
 
-    The job's own output is the memory of what it has seen. Unlike a state store without a
-    watermark, that doesn't grow in the executors, and copies are combined before the shuffle.
-    """
-    seen = having_keys(batch, "write_id")(earlier)
-    return batch.distinct().join(seen, "write_id", "left_anti")
+
+def _first_deliveries(batch: DataFrame, batch_id: int, seen: BatchTable) -> DataFrame:
+    """Each request of a batch once, unless an earlier batch has seen it."""
+    ids = Keys(batch, "write_id")
+    return batch.distinct().join(ids.narrow(seen.read(batch_id, ids)), "write_id", "left_anti")
 
 
 def stream_route_tenant_writes(
@@ -57,16 +58,16 @@ def stream_route_tenant_writes(
     ``denied``. Returns the counts per session tenant, UTC day and entity.
     """
     shop = read_shop(spark, source)
-    followed = arrival_location(shop, model.WRITES)
-    folder = stream_folder(spark, target, "stream_route_tenant_writes", followed)
+    followed = arrival_locations(shop, model.WRITES)
+    folder = stream_folder(spark, target, "stream_route_tenant_writes", *followed)
     allowed, denied = routed_writes(spark, folder)
+    seen = _seen_requests(spark, folder)
     counts = KeyedTable(
         spark, f"{folder}/counts", _VERDICT_COUNTS, _VERDICT_KEY, summed=["allowed", "denied"]
     )
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        fresh = _first_deliveries(batch, allowed.read(batch_id).union(denied.read(batch_id)))
-        judged = materialize(_judge(shop, fresh))
+        judged = materialize(_judge(shop, _first_deliveries(batch, batch_id, seen)))
         verdicts = (
             judged.withColumn("issued_date", utc_date("issued_at"))
             .groupBy(*_VERDICT_KEY)
@@ -76,6 +77,7 @@ def stream_route_tenant_writes(
             spark,
             partial(allowed.append, batch_id, judged.where("passes")),
             partial(denied.append, batch_id, judged.where("NOT passes")),
+            partial(seen.append, batch_id, judged),
             partial(counts.upsert, batch_id, verdicts),
         )
 
@@ -115,20 +117,26 @@ def stream_stock_levels(
     kept in ``movements``, because a late recount must be applied beneath newer checkouts.
     """
     shop = read_shop(spark, source)
-    followed = arrival_location(shop, model.WRITES)
-    folder = stream_folder(spark, target, "stream_stock_levels", followed)
-    movements = BatchTable(spark, f"{folder}/movements", _MOVEMENTS)
-    levels = KeyedTable(spark, f"{folder}/stock_levels", _STOCK_LEVELS, ["article_id"])
+    followed = arrival_locations(shop, model.WRITES)
+    folder = stream_folder(spark, target, "stream_stock_levels", *followed)
+    seen, key = _seen_requests(spark, folder), "article_id"
+    movements = BatchTable(spark, f"{folder}/movements", _MOVEMENTS, ranged_by=key)
+    levels = KeyedTable(spark, f"{folder}/stock_levels", _STOCK_LEVELS, [key], ranged_by=key)
     owners = with_owner(shop, model.ARTICLES)
     owners = owners.selectExpr("id AS article_id", "owner_id AS session_tenant_id")
 
     def update_levels(batch: DataFrame, batch_id: int) -> None:
-        earlier = movements.read(batch_id)
-        fresh = _first_deliveries(batch, earlier).join(owners, owners.columns, "left_semi")
-        fresh = movements.append(batch_id, fresh)
-        touched = having_keys(fresh, "article_id")
-        known = levels.read(batch_id, touched)
-        levels.upsert(batch_id, _next_levels(known, touched(shop.stock), fresh, earlier))
+        fresh = _first_deliveries(batch, batch_id, seen).join(owners, owners.columns, "left_semi")
+        fresh = materialize(fresh.drop("session_tenant_id"))
+        touched = Keys(fresh, key)
+        known, earlier = levels.read(batch_id, touched), movements.read(batch_id, touched)
+        stock = touched.narrow(shop.stock)
+        run_together(
+            spark,
+            partial(seen.append, batch_id, fresh),
+            partial(movements.append, batch_id, fresh),
+            lambda: levels.upsert(batch_id, _next_levels(known, stock, fresh, earlier)),
+        )
 
     writes = read_arrivals(shop, model.WRITES, files_per_batch)
     arrivals = writes.where("entity IN ('stock', 'basket')").selectExpr(

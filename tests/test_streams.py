@@ -12,14 +12,15 @@ from galleria.sources.scratch import shared_folder
 from galleria.streaming import sql
 from galleria.streaming.dumps import ingest_quarantine, ingested_table, stream_dump_ingest
 from galleria.streaming.orders import (
+    completion_tables,
     stream_consistency_alerts,
     stream_daily_revenue,
     stream_order_completion,
 )
-from galleria.streaming.tables import BatchTable, KeyedTable
+from galleria.streaming.tables import BatchTable, KeyedTable, Keys
 from galleria.streaming.writes import routed_writes, stream_route_tenant_writes, stream_stock_levels
 from tests.messy_shop import messy_tables
-from tests.support import arrow_table, assert_matches_sql, files_in, tuples, write_files
+from tests.support import arrow_table, assert_matches_sql, dump_lines, files_in, tuples, write_files
 
 SECOND_BATCH = "_batches/000000000001.json"
 
@@ -70,10 +71,12 @@ def test_daily_revenue(spark, tmp_path, target, run_with_a_stop):
     assert tuples(spark.read.parquet(f"{target}/undated_orders"), "id") == undated
 
 
-def test_order_completion(tmp_path, run_with_a_stop):
+def test_order_completion(spark, tmp_path, target, run_with_a_stop):
     shop = ArrivingShop(tmp_path / "shop", model.ORDERS, model.POSITIONS)
     orders = run_with_a_stop(stream_order_completion, shop, "early_lines")
     assert_matches_sql(orders, shop.folder, sql.STREAM_ORDER_COMPLETION)
+    _, early_lines = completion_tables(spark, target)
+    assert set(tuples(early_lines.read(), "order_id")) == {(-99,)}
 
 
 def test_routed_writes(spark, tmp_path, target, run_with_a_stop):
@@ -136,6 +139,34 @@ def test_the_last_dump_file_wins_even_if_it_arrives_first(spark, tmp_path, targe
     assert refused == [("a.sql", "field_count"), ("b.sql", "bad_value")]
 
 
+def test_a_dump_file_that_is_split_over_batches_stops_the_stream(spark, tmp_path):
+    lines = dump_lines({"a.sql": ["COPY shop.stock (id) FROM stdin;", "1", "2", "\\."]})
+    folder = tmp_path / f"{model.DUMP_LINES}.parquet"
+    folder.mkdir()
+    for name, half in (("one", lines[:2]), ("two", lines[2:])):
+        pq.write_table(arrow_table(model.DUMP_LINES, half), folder / f"{name}.parquet")
+    with pytest.raises(Exception, match="a.sql are split over several micro-batches"):
+        stream_dump_ingest(spark, str(tmp_path), files_per_batch=1)
+
+
+def test_a_late_key_opens_only_its_own_range_of_a_long_history(spark, target, monkeypatch):
+    monkeypatch.setattr("galleria.streaming.tables.KEYS_PER_RANGE", 100)
+    table = KeyedTable(spark, target, "id bigint", ["id"], ranged_by="id")
+    for batch_id in range(3):
+        table.upsert(batch_id, spark.range(1000 * batch_id, 1000 * (batch_id + 1)))
+    found = table.read(near=Keys(literal_rows(spark, [[7], [2999]], "id bigint"), "id"))
+    assert tuples(found) == [(7,), (2999,)]
+    assert {Path(file).parts[-3] for file in found.inputFiles()} == {"key_range=0", "key_range=29"}
+
+
+def test_the_attempts_of_a_table_stay_few(spark, target):
+    table = BatchTable(spark, target, "id bigint, odd bigint", ["odd"], compact_after=2)
+    for n in range(12):
+        table.append(n, literal_rows(spark, [(n, n % 2)], "id bigint, odd bigint"))
+    assert tuples(table.read()) == [(n, n % 2) for n in range(12)]
+    assert len({Path(file).parent.name for file in table.read().inputFiles()}) <= 4
+
+
 def test_a_repeated_batch_is_appended_once(spark, target):
     table = BatchTable(spark, target, "id bigint")
     for batch_id, size in [(0, 2), (1, 0), (2, 1), (2, 1)]:
