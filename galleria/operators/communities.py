@@ -26,9 +26,13 @@ def find_communities(
     A community is named after one of its nodes. ``within`` is a column that tells separate
     graphs apart, so that a small one is divided as finely as if it stood alone.
     """
-    edges = edges.select(side, other, "weight", *named(graph=within or F.lit(0)))
-    totals = edges.groupBy("graph").agg(F.sum("weight").alias("total"))
-    weighted = edges.join(splittable(totals), "graph").drop("graph")
+    if within:
+        edges = edges.select(side, other, "weight", *named(graph=within))
+        totals = edges.groupBy("graph").agg(F.sum("weight").alias("total"))
+        weighted = edges.join(splittable(totals), "graph").drop("graph")
+    else:
+        total = edges.agg(F.sum("weight")).first()[0] or 1
+        weighted = edges.select(side, other, "weight", F.lit(total).alias("total"))
     for end in (side, other):
         degrees = edges.groupBy(end).agg(F.sum("weight").alias(f"{end}_degree"))
         weighted = weighted.join(splittable(degrees), end)

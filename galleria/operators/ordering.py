@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from galleria.operators.frames import literal_numbers, named
-from galleria.operators.joins import splittable
-from galleria.sources.scratch import materialize_and_measure
+from galleria.sources.scratch import materialize, materialize_and_measure
 
 # monotonically_increasing_id() holds the partition above these bits and the row within them.
 _ROW_BITS = 33
+ROWS_PER_TASK = 2**_ROW_BITS
 
 Keys = Sequence[Column | str]
 
@@ -45,7 +45,7 @@ def number_and_count(
         last=F.max(into),
     )
     range_no = F.shiftright(into, _ROW_BITS).cast("int")
-    place_in_range = F.col(into).bitwiseAND(2**_ROW_BITS - 1)
+    place_in_range = F.col(into).bitwiseAND(ROWS_PER_TASK - 1)
     last_range = (figures["last"] or 0) >> _ROW_BITS
     sizes = dict(placed.groupBy(range_no).count().collect()) if last_range else {}
     starts = accumulate((sizes.get(number, 0) for number in range(last_range)), initial=after + 1)
@@ -62,7 +62,7 @@ def number_within(rows: DataFrame, group: Sequence[str], order_by: Keys, into: s
     )
     same_group = [F.col(name).eqNullSafe(F.col(key)) for key, name in keys.items()]
     return (
-        numbered.join(splittable(groups), same_group)
+        numbered.join(materialize(groups), same_group)
         .withColumn(into, F.col(into) - F.col("_first") + 1)
         .drop(*keys, "_first")
     )

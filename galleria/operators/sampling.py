@@ -33,6 +33,13 @@ class Pool:
         """Give each row a uniformly drawn member, with replacement; nulls if there is none."""
         return self._fetch(rows, draws.below(purpose, self.size))
 
+    def draw_for_all(self, rows: DataFrame, seed: int, purpose: str) -> DataFrame:
+        """Give all rows the same drawn member, as constants; nulls if there is none."""
+        drawn = self._members.where(F.col("_slot") == Draws(seed).below(purpose, self.size)).first()
+        fields = self._members.drop("_slot").schema
+        values = (F.lit(drawn and drawn[field.name]).cast(field.dataType) for field in fields)
+        return rows.withColumns(dict(zip(fields.names, values)))
+
     def draw_distinct(
         self, rows: DataFrame, draws: Draws, purpose: str, count: Column
     ) -> DataFrame:

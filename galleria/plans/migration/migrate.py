@@ -11,15 +11,19 @@ from pyspark.sql import functions as F
 from galleria import model
 from galleria.functions.draws import DEFAULT_SEED
 from galleria.operators.frames import constants, literal_rows, named, union_all
+from galleria.operators.joins import attach
 from galleria.operators.sampling import Pool
 from galleria.plans.migration import steps
 from galleria.plans.quality.audits import mismatched_positions
+from galleria.plans.quality.constraints import check_foreign_keys
 from galleria.plans.writes.policy import with_defaults
 from galleria.session import run_together
 from galleria.shop import Shop, Source, read_shop
 from galleria.sources.scratch import materialize
 from galleria.sources.snapshot import Snapshot
 
+_FINDINGS = "table_name string, column_name string, id bigint, missing_id bigint"
+
 
 def starter_tenants(spark: SparkSession, now: Column) -> DataFrame:
     """Three active tenants with fresh keys, for a shop that has none yet."""
@@ -51,6 +55,8 @@ def migrate_shop(
 
     Every written row has a tenant; rows left without one go to ``quarantine_<table>``. Moving
     customers doesn't unmix their orders, so ``mismatched_positions`` lists what remains.
+    ``dangling_references`` has every key of the migrated shop that names no row, and
+    ``orphaned_rows`` those among them whose row went into quarantine.
     """
     tenants = steps.tenant_pool(shop.tenants)
 
@@ -78,7 +84,26 @@ def migrate_shop(
     ranges = named(row_count=F.count("*"), min_id=F.min("id"), max_id=F.max("id"))
     per_tenant = _assignments(snapshot).groupBy("table_name", "tenant_id").agg(*ranges)
     mismatched = mismatched_positions(migrated, shop.positions)
-    snapshot.write_all({"rows_per_tenant": per_tenant, "mismatched_positions": mismatched})
+    snapshot.write_all(
+        {
+            "rows_per_tenant": per_tenant,
+            "mismatched_positions": mismatched,
+            "dangling_references": partial(check_foreign_keys, shop.spark, migrated),
+            "orphaned_rows": partial(_orphaned_rows, snapshot, migrated),
+        }
+    )
+
+
+def _orphaned_rows(snapshot: Snapshot, migrated: Shop) -> DataFrame:
+    found = [literal_rows(snapshot.spark, [[None] * 4], _FINDINGS).limit(0)]
+    for key in model.PROTECTED_KEYS:
+        quarantine = f"quarantine_{key.parent}"
+        lost_rows = quarantine in snapshot and snapshot.figures(quarantine)["rows"]
+        if lost_rows and key.child in migrated:
+            rows = attach(migrated[key.child], key.column, snapshot[quarantine], "left_semi")
+            place = constants(table_name=key.child, column_name=key.column)
+            found.append(rows.select(*place, "id", *named(missing_id=key.column)))
+    return union_all(found)
 
 
 def _deal_and_move_customers(snapshot: Snapshot, shop: Shop, tenants: Pool) -> None:

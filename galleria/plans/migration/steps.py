@@ -38,7 +38,9 @@ def tenant_pool(tenants: DataFrame) -> Pool:
 
 def draw_tenants(rows: DataFrame, tenants: Pool, seed: int, each_row: bool) -> DataFrame:
     """Give rows a random tenant: one draw for all of them, or one for each row."""
-    return tenants.draw_one(rows, Draws(seed, "id") if each_row else Draws(seed), "tenant")
+    if each_row:
+        return tenants.draw_one(rows, Draws(seed, "id"), "tenant")
+    return tenants.draw_for_all(rows, seed, "tenant")
 
 
 def deal_to_ids(rows: DataFrame, tenant_ids: Sequence[int] = CATALOG_TENANTS) -> DataFrame:

@@ -12,6 +12,7 @@ from galleria.plans.migration.migrate import (
 from galleria.plans.migration.planning import balanced_tenant_split
 from galleria.plans.migration.untangling import copy_shared_goods
 from galleria.plans.quality.audits import consistency_audit
+from galleria.plans.quality.constraints import check_foreign_keys
 from galleria.plans.reports.tenants import product_catalog
 from galleria.plans.tenancy.isolation import cross_tenant_references
 from tests.support import (
@@ -58,6 +59,10 @@ def test_no_row_is_lost_and_a_second_migration_changes_nothing(
         written = (first.figures(name)["rows"] for name in (table, f"quarantine_{table}"))
         assert sum(written) == len(stored(messy_shop, table))
     assert first.figures("quarantine_shop_orders")["rows"] > 0
+    before, after = (tuples(check_foreign_keys(spark, shop)) for shop in (messy_shop, target))
+    assert tuples(first["dangling_references"]) == after
+    made = [row for row in after if row not in before and row[1] != "tenant_id"]
+    assert tuples(first["orphaned_rows"]) == made != []
     assert tuples(migrate_to_tenants(spark, target, target, seed=7)) == assigned
     assert_same_rows(dicts(read_shop(spark, target).labels), dicts(first[model.LABELS]))
 
