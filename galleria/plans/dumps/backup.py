@@ -25,8 +25,8 @@ def write_dump(shop: Shop, target: str | None = None, schema: str = DEFAULT_SCHE
     """Publish a shop as COPY text that ``restore`` reads back without loss.
 
     There is an output for each protected table, one for the tenants if the shop has any,
-    ``base`` for colors and sizes, and ``sequences`` for every table's highest id. The word
-    lists from which catalogs are generated are not shop data, and are not dumped.
+    ``base`` for colors and sizes, and ``sequences`` for every table's last issued id. The
+    word lists from which catalogs are generated are not shop data, and are not dumped.
     """
     outputs: dict[str, dict[str, DataFrame]] = {}
     for table, rows in _dumped_tables(shop).items():
@@ -38,12 +38,11 @@ def write_dump(shop: Shop, target: str | None = None, schema: str = DEFAULT_SCHE
             snapshot.produce(name, partial(write_blocks, outputs[name], schema))
 
         def write_sequences(location: str) -> dict[str, Any]:
-            lines = [["-- The last id issued for each table"]] + [
-                [sequence_line(table, schema, figures["max_id"])]
-                for name in outputs
-                for table, figures in snapshot.figures(name).items()
-                if figures["rows"]
-            ]
+            lines = [["-- The last id issued for each table"]]
+            for name in outputs:
+                for table, figures in snapshot.figures(name).items():
+                    if issued := {figures["max_id"], shop.counters.get(table)} - {None}:
+                        lines.append([sequence_line(table, schema, max(issued))])
             literal_rows(shop.spark, lines, "line_text string").write.text(location)
             return {"figures": {"rows": len(lines)}}
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,15 +104,18 @@ def check_dump_sequences(
 
 
 def _id_counters(blocks: CopyBlocks, schema: str) -> dict[str, int | None]:
-    setval = (
-        rf"\ASELECT pg_catalog\.setval\('{re.escape(schema)}\.(\w+)_id_seq', "
-        rf"({INTEGER_PATTERN})(, true|, false)?\);"
-    )
-    text = F.col("line_text")
-    table_name, number = (F.regexp_extract(text, setval, group) for group in (1, 2))
-    lines = blocks.outside(text.startswith("SELECT ") & table_name.isin(*CORE_DUMP_TABLES))
-    highest = lines.groupBy(table_name).agg(F.max(number.try_cast("bigint")))
-    return {**dict.fromkeys(CORE_DUMP_TABLES), **dict(highest.collect())}
+    highest = dict(blocks.id_counters(schema).groupBy("table_name").max("counter").collect())
+    return {table: highest.get(table) for table in CORE_DUMP_TABLES}
+
+
+def dump_totals(spark: SparkSession, dump: Dump, schema: str = DEFAULT_SCHEMA) -> DataFrame:
+    """Each table's ``dumped_counter``, its number of data lines and their highest id."""
+    blocks = read_blocks(spark, dump)
+    counters = _id_counters(blocks, schema).items()
+    lines = check_lines(blocks.of(*CORE_DUMP_TABLES)).groupBy("table_name")
+    lines = lines.agg(F.count("*").alias("row_count"), F.max("id").alias("max_id"))
+    tables = literal_rows(spark, counters, "table_name string, dumped_counter bigint")
+    return tables.join(lines, "table_name", "left").fillna(0, ["row_count"])
 
 
 def check_primary_keys(spark: SparkSession, dump: Dump) -> DataFrame:

@@ -23,11 +23,11 @@ from galleria.sources.copy_rows import (
     refused_lines,
     store_checked_lines,
 )
-from galleria.sources.dump_layout import CORE_DUMP_TABLES, DUMP_NAMES, DUMP_TABLES
+from galleria.sources.dump_layout import CORE_DUMP_TABLES, DEFAULT_SCHEMA, DUMP_NAMES, DUMP_TABLES
 from galleria.sources.snapshot import CheckFailed, Snapshot, publishing
 from galleria.sources.text_lines import Dump, dump_location
 
-_LINE_REPORTS = ("quarantine", "line_counts", "cut_off_blocks", "missing_tables")
+_LINE_REPORTS = ("quarantine", "line_counts", "cut_off_blocks", "missing_tables", "dumped_counters")
 
 
 def restore(
@@ -36,6 +36,7 @@ def restore(
     target: str | None = None,
     multi_tenant: bool = False,
     seed: int = DEFAULT_SEED,
+    schema: str = DEFAULT_SCHEMA,
 ) -> Snapshot:
     """Load a dump's COPY blocks into typed tables and publish them as a shop.
 
@@ -44,23 +45,30 @@ def restore(
     that break them load, and are listed in ``dangling_references`` and ``undeclared_values``.
     ``missing_tables`` and ``cut_off_blocks`` tell whether the dump was complete.
 
+    The shop keeps the id counters of the database ``schema``, so that later inserts issue no id
+    twice. ``id_counters`` lists them, and those that were absent or behind their table's ids.
+
     With ``multi_tenant``, three tenants are added and all rows are migrated to them. The tables
-    that this changes are first loaded as ``as_dumped_<table>``.
+    that this changes are first loaded as ``as_dumped_<table>``; keys are checked after the split.
     """
     outputs = {table: table for table in DUMP_NAMES}
     if multi_tenant:
         changed = (model.TENANTS, *model.TENANT_COLUMN_TABLES)
         outputs.update({table: f"as_dumped_{table}" for table in changed})
-    settings = {"multi_tenant": multi_tenant, "seed": seed}
+    settings = {"multi_tenant": multi_tenant, "seed": seed, "schema": schema}
     with publishing(spark, target, "restore", dump_location(spark, dump), **settings) as snapshot:
-        shop = _load_tables(snapshot, dump, outputs)
+        shop = _load_tables(snapshot, dump, outputs, schema)
         stages = [
-            partial(_write_findings, snapshot, shop),
+            partial(snapshot.write, "undeclared_values", partial(check_domains, spark, shop)),
+            partial(_keep_counters, snapshot, outputs),
             partial(_write_summary, snapshot, outputs),
             partial(snapshot.write, model.LOOKUPS, shop.lookups),
         ]
         if multi_tenant:
             stages.append(partial(_split_among_tenants, snapshot, shop, seed))
+        else:
+            dangling = partial(check_foreign_keys, spark, shop)
+            stages.append(partial(snapshot.write, "dangling_references", dangling))
         run_together(spark, *stages)
     return snapshot
 
@@ -90,11 +98,19 @@ def as_lookups(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _load_tables(snapshot: Snapshot, dump: Dump, outputs: Mapping[str, str]) -> Shop:
+def _load_tables(snapshot: Snapshot, dump: Dump, outputs: Mapping[str, str], schema: str) -> Shop:
     """Write each table under its name in ``outputs``, and the reports on the dump's lines."""
     if wanted := _tables_to_read(snapshot, outputs):
         blocks = read_blocks(snapshot.spark, dump)
-        checked = refuse_repeated_ids(store_checked_lines(blocks.of(*wanted)))
+        counters = {
+            dumped: F.max(F.when(F.col("table_name") == dumped, F.col("counter")))
+            for dumped in DUMP_TABLES
+        }
+        checked, _ = run_together(
+            snapshot.spark,
+            lambda: refuse_repeated_ids(store_checked_lines(blocks.of(*wanted))),
+            lambda: snapshot.write("dumped_counters", blocks.id_counters(schema), figures=counters),
+        )
         tables = {
             outputs[DUMP_TABLES[dumped]]: partial(decode_rows, checked, dumped)
             for dumped in wanted
@@ -142,13 +158,20 @@ def _missing(snapshot: Snapshot) -> list[str]:
     return snapshot.figures("missing_tables")["names"]
 
 
-def _write_findings(snapshot: Snapshot, shop: Shop) -> None:
-    snapshot.write_all(
-        {
-            "dangling_references": partial(check_foreign_keys, shop.spark, shop),
-            "undeclared_values": partial(check_domains, shop.spark, shop),
-        }
-    )
+def _keep_counters(snapshot: Snapshot, outputs: Mapping[str, str]) -> None:
+    """Give each loaded table a counter that is at least 0, its highest id and its dumped one."""
+    rows = []
+    for dumped, table in DUMP_TABLES.items():
+        if outputs[table] in snapshot:
+            given = snapshot.figures("dumped_counters")[dumped]
+            highest = snapshot.figures(outputs[table])["max_id"]
+            snapshot.counters[table] = max(0, given or 0, highest or 0)
+            rows.append((dumped, given, highest, snapshot.counters[table]))
+    schema = "table_name string, dumped_counter bigint, max_id bigint, restored_counter bigint"
+    finding = """CASE WHEN dumped_counter IS NULL THEN 'absent'
+                      WHEN dumped_counter < max_id THEN 'behind' END AS finding"""
+    counters = literal_rows(snapshot.spark, rows, schema).selectExpr("*", finding)
+    snapshot.write("id_counters", counters)
 
 
 def _write_summary(snapshot: Snapshot, outputs: Mapping[str, str]) -> None:

@@ -6,11 +6,13 @@ so neither a file nor a block has to fit into one task.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from galleria.functions.copy_text import INTEGER_PATTERN
 from galleria.sources.dump_layout import DUMP_TABLES, TABLE_NAME_PATTERN, header_layout_sql
 from galleria.sources.scratch import materialize_and_measure
 from galleria.sources.text_lines import Dump, read_dump_lines
@@ -45,6 +47,17 @@ class CopyBlocks:
         """The lines that meet a condition and are not data lines."""
         return self._join(self.lines.where(condition), self.index, "left_anti")
 
+    def id_counters(self, schema: str) -> DataFrame:
+        """``table_name`` and ``counter`` of each setval line for a table of the database schema."""
+        setval = (
+            rf"\ASELECT pg_catalog\.setval\('{re.escape(schema)}\.(\w+)_id_seq', "
+            rf"({INTEGER_PATTERN})(, true|, false)?\);"
+        )
+        text = F.col("line_text")
+        table, number = (F.regexp_extract(text, setval, group) for group in (1, 2))
+        lines = self.outside(text.startswith("SELECT ") & table.isin(*DUMP_TABLES))
+        return lines.select(table.alias("table_name"), number.try_cast("bigint").alias("counter"))
+
     def _join(self, lines: DataFrame, blocks: DataFrame, how: str) -> DataFrame:
         """A range join, as an equi-join on stretches of a file as long as an average block.
 

@@ -6,16 +6,16 @@ table is dumped without a shuffle, and its files restore in any order.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from typing import Any
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from galleria import model
 from galleria.functions.copy_text import encode_sql
 from galleria.operators.frames import literal_rows, union_all
+from galleria.operators.ordering import ROWS_PER_TASK
 from galleria.sources import storage
 from galleria.sources.copy_blocks import TERMINATOR
 from galleria.sources.dump_layout import DUMP_NAMES, spellings
@@ -56,10 +56,9 @@ def write_blocks(tables: Mapping[str, DataFrame], schema: str, location: str) ->
 
 
 def _as_blocks(lines: DataFrame, header: str) -> DataFrame:
-    def frame(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"line_text": [header]})
-        for batch in batches:
-            yield pa.record_batch({"line_text": batch.column(0).cast(pa.string())})
-        yield pa.record_batch({"line_text": [TERMINATOR]})
-
-    return lines.mapInArrow(frame, "line_text string")
+    """A task's first line brings the header and the terminator along, and the task sorts them."""
+    numbered = lines.withColumn("is_first", F.monotonically_increasing_id() % ROWS_PER_TASK == 0)
+    framed = F.array(F.col("line_text"), F.lit(TERMINATOR), F.lit(header))
+    parts = F.when(F.col("is_first"), framed).otherwise(F.array("line_text"))
+    placed = numbered.select(F.posexplode(parts).alias("part", "line_text"))
+    return placed.sortWithinPartitions((F.col("part") + 1) % 3).select("line_text")

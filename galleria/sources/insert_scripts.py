@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from galleria import model
@@ -70,6 +70,29 @@ def read_tuples(lines: DataFrame, tables: Iterable[str] | None = None) -> DataFr
     )
 
 
+def read_value_lists(spark: SparkSession, script: str) -> DataFrame:
+    """The tuples of INSERT statements that are laid out freely, with their ``table_name``.
+
+    Tuples may share a line and texts may span lines, so each file is read whole: this is for short
+    lists. ``place`` orders a file's tuples. ``contents`` is null for a malformed ``tuple_text``.
+    """
+    opening = rf"(?i:INSERT\s+INTO)\s+{TABLE_NAME_PATTERN}\s*(?:\([^()]*\)\s*)?(?i:VALUES)"
+    values = rf"\(\s*(?:{_VALUE})(?:\s*,\s*(?:{_VALUE}))*+\s*\)"
+    token = rf"{opening}|{values}(?=\s*(?:[,;]|\z))|\([^\n)]*+\)?|--[^\n]*+|;"
+    tokens = spark.read.text(script, wholetext=True).select(
+        F.col("_metadata.file_name"),
+        F.posexplode(F.regexp_extract_all("value", F.lit(token), 0)).alias("place", "tuple_text"),
+    )
+    text = F.col("tuple_text")
+    opens = F.when(~text.rlike(r"\A[(-]"), F.translate(F.regexp_extract(text, opening, 1), '"', ""))
+    table_name = F.last(opens, True).over(Window.partitionBy("file_name").orderBy("place"))
+    literals = F.when(text.rlike(rf"\A{values}\z"), F.regexp_extract_all(text, F.lit(_VALUE), 0))
+    tuples = tokens.withColumn("table_name", F.lower(table_name)).where(text.startswith("("))
+    return tuples.withColumn("literals", literals).selectExpr(
+        "* EXCEPT (literals)", f"{_CONTENTS} AS contents"
+    )
+
+
 def _scripts(lines: DataFrame) -> DataFrame:
     headers = lines.where((F.col("line_no") == 1) & F.col("line_text").rlike(_HEADER))
     return headers.select(

@@ -9,15 +9,18 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from galleria import model, open_snapshot, read_shop, scope_shop
+from galleria import CheckFailed, model, open_snapshot, read_shop, scope_shop
 from galleria.plans.dumps import sql
 from galleria.plans.dumps.backup import verify_dump, write_dump
 from galleria.plans.dumps.customers import merge_dump_customers
 from galleria.plans.dumps.inspection import check_dump_sequences, read_dump_blocks
+from galleria.plans.dumps.lookups import load_word_lists
 from galleria.plans.dumps.onboarding import onboard_dump_as_tenant
 from galleria.plans.dumps.restore import restore
 from galleria.plans.dumps.seeds import append_labels_with_ids, load_insert_scripts
+from galleria.plans.generation.catalog import build_catalog
 from galleria.plans.quality.constraints import check_foreign_keys
+from galleria.plans.writes.statements import tenant_delete, tenant_insert
 from galleria.sources.text_lines import read_dump_lines
 from tests.support import (
     assert_matches_sql,
@@ -154,6 +157,7 @@ def test_a_restore_resumes_at_the_stage_that_failed(spark, dump, target, stoppin
     assert tuples(shop.customers, "id tenant_id") == [(5, 1), (6, 1), (7, 3)]
     assert tuples(shop.orders, "id tenant_id") == [(1, 1)]
     assert tuples(snapshot["quarantine_shop_orders"], "id") == [(4,)]
+    assert tuples(snapshot["dangling_references"]) == tuples(check_foreign_keys(spark, shop))
     ids, keys, slugs, active = zip(*tuples(shop.tenants, "id tenant_key slug active"))
     assert (ids, len(set(keys)), len(set(slugs)), all(active)) == ((1, 2, 3), 3, 3, True)
 
@@ -258,6 +262,47 @@ def test_labels_are_appended_once_despite_a_stop(spark, tiny_shop, tmp_path, tar
     ]
 
 
+def test_no_id_is_issued_twice_after_a_restore(spark, tmp_path, target):
+    lines = ["COPY shop.tenants (id) FROM stdin;", "1", "\\."]
+    lines += ["COPY shop.labels (id) FROM stdin;", "3", "\\."]
+    lines += ["SELECT pg_catalog.setval('shop.labels_id_seq', 9, true);"]
+    lines += ["SELECT pg_catalog.setval('shop.tenants_id_seq', 0, true);"]
+    report = restore(spark, write_files(tmp_path / "dump", {"a.sql": lines}), target)["id_counters"]
+    findings = set(tuples(report, "table_name restored_counter finding"))
+    assert {("labels", 9, None), ("tenants", 1, "behind"), ("stock", 0, "absent")} < findings
+    label = spark.range(1, 2).toDF("tenant_id")
+    assert tuples(tenant_insert(spark, target, model.LABELS, label, 1, target), "id") == [(10,)]
+    tenant_delete(spark, target, model.LABELS, "id = 10", 1, target)
+    dumped = write_dump(read_shop(spark, target).only([model.LOOKUPS, model.LABELS])).folder
+    counters = tuples(check_dump_sequences(spark, dumped), "table_name sequence_value max_id")
+    assert ("labels", 10, 3) in counters
+
+
+def test_a_restored_shop_gets_a_catalog_only_with_word_lists(spark, restored, tmp_path, target):
+    with pytest.raises(CheckFailed, match="load_word_lists"):
+        build_catalog(spark, restored.folder)
+    lines = [
+        "CREATE TABLE names (name TEXT); -- one ('comment')",
+        "INSERT INTO names VALUES ('O''Neil'), ('a, (b);",
+        "c'), ('x', 'y'), (open), (null);",
+        "INSERT INTO categories VALUES",
+        "('Apparel', 'Coat'),",
+        "('Toys', 'Ball');",
+    ]
+    script = write_files(tmp_path / "script", {"words.sql": lines})
+    assert tuples(load_word_lists(spark, restored.folder, script, target).where("id > 1")) == [
+        ("model", 2, "O'Neil", None),
+        ("model", 3, "a, (b);\nc", None),
+        ("model", 4, None, None),
+        ("product_type", 5, "Coat", "Apparel"),
+    ]
+    snapshot = open_snapshot(spark, target)
+    reasons = [reason for (reason,) in tuples(snapshot["quarantine"], "reason")]
+    assert reasons == ["field_count", "malformed", "undeclared_category"]
+    assert snapshot["empty_lists"].isEmpty()
+    assert set(tuples(build_catalog(spark, target, keys=30), "category")) == {("Apparel",)}
+
+
 def test_an_onboarded_shop_is_a_closed_tenant(spark, tiny_shop, dump, target):
     onboard_dump_as_tenant(spark, tiny_shop, target, dump, name="Newcomer")
     shop = read_shop(spark, target)
