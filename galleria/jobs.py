@@ -6,17 +6,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from galleria.plans.dumps import backup, inspection, onboarding, restore, seeds
+from galleria.plans.dumps import backup, inspection, lookups, onboarding, restore, seeds
 from galleria.plans.dumps import customers as dumped_customers
 from galleria.plans.generation import catalog, orders, shops
 from galleria.plans.migration import migrate, planning, untangling
 from galleria.plans.models import categories, demand, recommendations
 from galleria.plans.models import customers as customer_models
-from galleria.plans.quality import audits, constraints, duplicates, profiling, repairs
+from galleria.plans.quality import audits, constraints, duplicates, enforcement, profiling, repairs
 from galleria.plans.reports import buyers, demo, estimates, facts, sales, tenants
-from galleria.plans.tenancy import export, isolation, lifecycle, scoping, views
+from galleria.plans.tenancy import admission, export, isolation, lifecycle, scoping, views
 from galleria.plans.writes import catalog as catalog_writes
-from galleria.plans.writes import checkout, statements
+from galleria.plans.writes import checkout, replay, statements
 from galleria.plans.writes import customers as customer_writes
 from galleria.streaming import dumps as dump_streams
 from galleria.streaming import orders as order_streams
@@ -32,6 +32,8 @@ AREAS: dict[str, tuple[Job, ...]] = {
         backup.verify_dump,
         seeds.load_insert_scripts,
         seeds.append_labels_with_ids,
+        lookups.load_word_lists,
+        lookups.add_lookups,
         onboarding.onboard_dump_as_tenant,
         dumped_customers.merge_dump_customers,
         inspection.read_dump_blocks,
@@ -57,6 +59,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         isolation.unowned_rows,
         isolation.cross_tenant_references,
         export.export_tenant_folders,
+        admission.add_tenants,
         lifecycle.tenant_extract_closure,
         lifecycle.offboard_tenant,
     ),
@@ -64,6 +67,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         statements.tenant_insert,
         statements.tenant_update,
         statements.tenant_delete,
+        statements.try_updates,
         customer_writes.tenant_insert_customers,
         customer_writes.tenant_update_customers,
         customer_writes.tenant_delete_customers,
@@ -72,6 +76,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         catalog_writes.tenant_purge_articles,
         catalog_writes.merge_stock_writes,
         checkout.place_basket_orders,
+        replay.apply_write_log,
     ),
     "Migration to tenants": (
         migrate.migrate_to_tenants,
@@ -98,6 +103,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         audits.expand_product_variants,
         duplicates.double_submitted_orders,
         duplicates.customer_identity_groups,
+        enforcement.enforce_constraints,
         repairs.clear_dangling_references,
         repairs.merge_duplicate_customers,
     ),

@@ -1,6 +1,6 @@
 """Connected components and distances along chains.
 
-Both take a number of passes that is logarithmic in the longest path, and store their state
+All take a number of passes that is logarithmic in the longest path, and store their state
 after every pass, so a lost executor costs one pass at most.
 """
 
@@ -136,3 +136,23 @@ def follow_chains(starts: DataFrame, links: DataFrame, link_length: int = 1) ->
             break
     reached = starts.unionByName(state.select("id", "depth").dropna())
     return reached.groupBy("id").agg(F.min("depth").alias("depth"))
+
+
+def distance_to_marks(marks: DataFrame, links: DataFrame, link_length: int = 1) -> DataFrame:
+    """The ``depth`` of every id whose chain of links leads to one of ``marks (id, depth)``.
+
+    That is the first mark's depth plus the way to it. ``links`` are as in ``follow_chains``, and
+    every pass doubles their reach, until one brings no further id to a mark.
+    """
+    state, figures = materialize_and_measure(links.join(marks, "id", "full"), done=F.count("depth"))
+    done = 0
+    while figures["done"] > done:
+        done = figures["done"]
+        walking = state.where("depth IS NULL")
+        jumped = attach(walking, "next_id", state, "inner", further="next_id", ahead="depth")
+        jumped = jumped.select("id", *named(next_id="further", depth=F.col("ahead") + link_length))
+        state, figures = materialize_and_measure(
+            state.where("depth IS NOT NULL").unionByName(jumped), done=F.count("depth")
+        )
+        link_length *= 2
+    return state.select("id", "depth").dropna()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galleria import model
-from galleria.operators.frames import constants, named, union_all
+from galleria.operators.frames import constants, literal_rows, named, union_all
 from galleria.operators.joins import attach
 from galleria.plans.tenancy.scoping import with_owner
 from galleria.plans.writes.policy import count_children
@@ -23,8 +23,6 @@ UNIQUE_COLUMNS = (
     (model.ARTICLES, "ean"),
 )
 
-_DECLARED_VALUES = {"gender": model.GENDERS, "category": model.CATEGORIES}
-
 
 def check_table_ids(spark: SparkSession, source: Source) -> DataFrame:
     """Whether ``id`` is a primary key of each stored table: never null and never repeated.
@@ -38,7 +36,7 @@ def check_table_ids(spark: SparkSession, source: Source) -> DataFrame:
         )
         for table in shop.only(model.SHOP_TABLES)
     )
-    return (
+    counts = (
         ids.groupBy("table_name", "kind", "id")
         .count()
         .groupBy("table_name")
@@ -47,8 +45,10 @@ def check_table_ids(spark: SparkSession, source: Source) -> DataFrame:
             F.expr("sum(if(id IS NULL, count, 0)) AS null_ids"),
             F.expr("count_if(id IS NOT NULL AND count > 1) AS repeated_ids"),
         )
-        .selectExpr("*", "null_ids = 0 AND repeated_ids = 0 AS passed")
     )
+    names = ([table] for table in shop.only(model.SHOP_TABLES))
+    tables = literal_rows(spark, names, "table_name string").join(counts, "table_name", "left")
+    return tables.fillna(0).selectExpr("*", "null_ids = 0 AND repeated_ids = 0 AS passed")
 
 
 def check_unique_values(
@@ -112,8 +112,8 @@ def check_domains(spark: SparkSession, source: Source) -> DataFrame:
     for table in shop.only(model.SHOP_TABLES):
         for column, data_type in model.COLUMNS[table].items():
             value = F.col(column)
-            if column in _DECLARED_VALUES:
-                offends, text = ~value.isin(*_DECLARED_VALUES[column]), value
+            if column in model.DECLARED_VALUES:
+                offends, text = ~value.isin(*model.DECLARED_VALUES[column]), value
             elif data_type == model.RANGE:
                 offends = value["lower"] > value["upper"]
                 text = F.format_string("[%s,%s)", value["lower"], value["upper"])

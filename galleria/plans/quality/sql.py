@@ -14,12 +14,11 @@ def _parents(key: model.ForeignKey) -> str:
 
 
 CHECK_TABLE_IDS = _union(
-    f"""SELECT '{table}' AS table_name, sum(copies)::BIGINT AS row_count,
+    f"""SELECT '{table}' AS table_name, coalesce(sum(copies), 0)::BIGINT AS row_count,
                coalesce(sum(copies) FILTER (id IS NULL), 0)::BIGINT AS null_ids,
                count(id) FILTER (copies > 1) AS repeated_ids, null_ids + repeated_ids = 0 AS passed
         FROM (SELECT id, count(*) AS copies FROM {table}
-              GROUP BY {"kind, id" if table == model.LOOKUPS else "id"})
-        HAVING count(*) > 0"""
+              GROUP BY {"kind, id" if table == model.LOOKUPS else "id"})"""
     for table in model.SHOP_TABLES
 )
 
@@ -65,6 +64,30 @@ FROM shop_lookups UNPIVOT (bounds FOR column_name IN (size_us, size_uk, size_eu)
 WHERE bounds.lower > bounds.upper
 """
 
+_REFERENCES = _union(
+    f"""SELECT '{key.child}' AS table_name, id, '{key.parent}' AS parent, {key.column} AS parent_id
+        FROM {key.child}"""
+    for key in model.PROTECTED_KEYS
+)
+
+ENFORCE_CONSTRAINTS = f"""
+WITH RECURSIVE offending AS (
+    SELECT table_name, id, max(reason) AS reason
+    FROM (SELECT table_name, id, 'domain' AS reason FROM ({CHECK_DOMAINS})
+          UNION ALL SELECT table_name, id, 'dangling' FROM ({CHECK_FOREIGN_KEYS}))
+    WHERE table_name != 'shop_lookups' GROUP BY ALL
+), links AS ({_REFERENCES}
+), ways AS (
+    SELECT table_name, id, [table_name || id] AS path FROM offending
+    UNION ALL
+    SELECT l.table_name, l.id, list_append(path, l.table_name || l.id)
+    FROM ways w JOIN links l ON l.parent = w.table_name AND l.parent_id = w.id
+    WHERE NOT list_contains(path, l.table_name || l.id)
+)
+SELECT table_name, id, coalesce(reason, 'dependent') AS reason, min(len(path) - 1)::INT AS depth
+FROM ways LEFT JOIN offending USING (table_name, id) GROUP BY ALL
+"""
+
 CHECK_RESTRICT_DELETE = """
 SELECT *, stock_rows + position_rows = 0 AS deletable
 FROM (SELECT a.id AS article_id, p.tenant_id AS owner_id,
