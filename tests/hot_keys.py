@@ -4,7 +4,8 @@
 
 Nothing is broadcast, and Spark's size thresholds are scaled down with the data, so the plans are
 those of a large cluster. The event log then tells whether any task had to read a hot key's rows
-on its own. Prints those stages for each job as JSON. Without job names, all jobs run.
+on its own, and whether any executed plan had a forbidden operator. Prints those stages and
+operators for each job as JSON. Without job names, all jobs run.
 """
 
 import json
@@ -20,7 +21,7 @@ from galleria.jobs import JOBS
 from galleria.operators.frames import literal_rows, union_all
 from galleria.plans.writes.policy import with_defaults
 from galleria.sources.copy_writer import copy_header, encode_rows
-from tests.support import needs_only_a_source
+from tests.support import FORBIDDEN_OPERATORS, needs_only_a_source
 
 ROWS = 24_000
 PARTITIONS = 32
@@ -119,13 +120,19 @@ def plain_window(spark, source):
 
 
 def overloaded_stages(event_log):
-    """Per job, the largest and the total rows of each stage in which one task got a hot key."""
+    """Per job, its forbidden operators and each stage in which one task got a hot key."""
     job_of_stage, rows_read = {}, defaultdict(list)
+    job_of_plan, forbidden = {}, defaultdict(set)
     with event_log.open() as lines:
         for line in lines:
             if line.startswith('{"Event":"SparkListenerJobStart"'):
                 event = json.loads(line)
                 job_of_stage |= dict.fromkeys(event["Stage IDs"], event["Properties"].get("job"))
+                plan = event["Properties"].get("spark.sql.execution.id")
+                job_of_plan[plan] = event["Properties"].get("job")
+            elif '"sparkPlanInfo"' in line:
+                if found := [operator for operator in FORBIDDEN_OPERATORS if operator in line]:
+                    forbidden[str(json.loads(line)["executionId"])].update(found)
             elif line.startswith('{"Event":"SparkListenerTaskEnd"'):
                 event = json.loads(line)
                 shuffled = event.get("Task Metrics", {}).get("Shuffle Read Metrics", {})
@@ -134,6 +141,9 @@ def overloaded_stages(event_log):
     for stage, tasks in rows_read.items():
         if job_of_stage[stage] and max(tasks) > max(ROWS / 5, 5 * sum(tasks) / PARTITIONS):
             overloaded[job_of_stage[stage]].append((stage, max(tasks), sum(tasks)))
+    for plan, operators in forbidden.items():
+        if job_of_plan.get(plan):
+            overloaded[job_of_plan[plan]].extend(sorted(operators))
     return overloaded
 
 

@@ -15,6 +15,10 @@ JOBS = (
     "quarantine_dump_lines",
     "recent_orders",
     "stream_stock_levels",
+    "sample_customers_per_tenant",
+    "onboard_dump_as_tenant",
+    "migrate_to_tenants",
+    "balanced_tenant_split",
 )
 
 

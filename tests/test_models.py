@@ -29,11 +29,11 @@ GROUP BY ALL
 """
 
 
-def purchase_history(folder):
+def purchase_history(folder, cutoff=CUTOFF):
     """Per past buyer, the products new to them, best sellers first, and their later purchases."""
     past, later, buyers = defaultdict(set), defaultdict(set), Counter()
     for row in run_sql(folder, PURCHASES).to_pylist():
-        is_past = row["first_bought"] < CUTOFF
+        is_past = row["first_bought"] < cutoff
         (past if is_past else later)[row["customer_id"]].add(row["product_id"])
         buyers[row["product_id"]] += is_past
     customers, catalogs = by_id(folder, model.CUSTOMERS), defaultdict(list)
@@ -46,9 +46,9 @@ def purchase_history(folder):
     return unbought, later
 
 
-def checked_offers(spark, folder, unbought):
+def checked_offers(spark, folder, unbought, cutoff=CUTOFF):
     offers = defaultdict(list)
-    for buyer, *offer in tuples(recommend_products(spark, folder)):
+    for buyer, *offer in tuples(recommend_products(spark, folder, cutoff.date())):
         offers[buyer].append(offer)
     assert offers.keys() == {buyer for buyer in unbought if unbought[buyer]}
     for buyer, listed in offers.items():
@@ -63,13 +63,15 @@ def test_offers_are_new_own_products_until_the_catalog_runs_out(spark, messy_sho
     assert checked_offers(spark, messy_shop, purchase_history(messy_shop)[0])
 
 
-def test_offers_beat_the_best_sellers(spark, medium_shop):
-    unbought, later = purchase_history(medium_shop)
+# The model's constants were chosen at the first cutoff only.
+@pytest.mark.parametrize("cutoff, margin", [(CUTOFF, 1.1), (utc(2025, 7, 1), 1.0)])
+def test_offers_beat_the_best_sellers(spark, medium_shop, cutoff, margin):
+    unbought, later = purchase_history(medium_shop, cutoff)
 
     def hits(offers):
         return sum(not later[buyer].isdisjoint(listed[:5]) for buyer, listed in offers.items())
 
-    assert hits(checked_offers(spark, medium_shop, unbought)) > 1.1 * hits(unbought)
+    assert hits(checked_offers(spark, medium_shop, unbought, cutoff)) > margin * hits(unbought)
 
 
 def test_categories_are_told_as_well_as_by_the_first_word(spark, medium_shop):

@@ -6,10 +6,17 @@ from pathlib import Path
 import pytest
 
 from galleria.jobs import JOBS
-from tests.support import assert_same_table, needs_only_a_source, plan_of, run_sql, sql_of
+from tests.support import (
+    FORBIDDEN_OPERATORS,
+    assert_same_table,
+    needs_only_a_source,
+    plan_of,
+    run_sql,
+    sql_of,
+)
 
 DATA_SETS = ("messy_shop", "medium_shop", "empty_shop")
-FORBIDDEN_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+ROW_PER_TABLE = {"check_table_ids": 10, "build_sample_shop": 8}
 NAMES = [name for name, job in JOBS.items() if needs_only_a_source(job)]
 
 
@@ -47,13 +54,15 @@ def test_result(request, runs, name, data_set):
     assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
     assert rows.column_names == documented_columns(name)
     assert rows.num_rows or data_set == "empty_shop"
+    assert rows.num_rows == ROW_PER_TABLE.get(name, rows.num_rows)
     if sql := sql_of(JOBS[name]):
         assert_same_table(rows, run_sql(request.getfixturevalue(data_set), sql))
 
 
-def test_only_draws_estimates_and_models_go_without_sql():
+def test_only_the_replay_draws_estimates_and_models_go_without_sql():
     kinds = ("approx_", "build_", "sample", "predict_")
     assert [name for name in NAMES if not sql_of(JOBS[name]) and not name.startswith(kinds)] == [
+        "apply_write_log",
         "spread_labels_randomly",
         "balanced_tenant_split",
         "derive_stock",
