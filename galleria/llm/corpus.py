@@ -35,7 +35,7 @@ def keyed(docs: DataFrame) -> DataFrame:
     """
     return docs.select(
         F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("key"),
-        F.hash(whole_text()).alias("variant"),
+        F.xxhash64(whole_text()).alias("variant"),
         F.struct("*").alias("row"),
     )
 

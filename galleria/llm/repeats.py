@@ -41,7 +41,7 @@ from galleria.operators.frames import named
 PASSAGE_BYTES = 400
 RUNS_PER_BUCKET = 4096
 
-_WINDOWS = "key bigint, variant int, start int, count int"
+_WINDOWS = "key bigint, variant bigint, start int, count int"
 _BYTES_PER_STEP = 2**20
 _WINDOWS_PER_SCAN = 2**15
 

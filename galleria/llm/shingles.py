@@ -25,7 +25,7 @@ BLOCK_BYTES = 2**22
 
 _BYTES_PER_STEP = 2**18
 _COUNTS = "block bigint, bucket bigint, shingles binary, counts binary"
-_SETS = "key bigint, variant int, size bigint, digest binary, shared array<bigint>"
+_SETS = "key bigint, variant bigint, size bigint, digest binary, shared array<bigint>"
 _HALF = np.uint64(32)
 _LOW_HALF = np.uint64(2**32 - 1)
 
