@@ -1,24 +1,26 @@
-"""Groups of near duplicates, by an exact Jaccard join of word shingles.
+"""Pairs and groups of near duplicates, by an exact Jaccard join of word shingles.
 
 The join is size-aware (Deng, Tao and Li, SIGMOD 2018). With shingles in order of rarity, two
 similar sets have two shingles in common within their *prefixes*. Sets with a small prefix list
 its subsets of two and meet on equal subsets. Sets with a large one scan the inverted lists of its
 shingles and count whom they meet. The boundary is where the counted work of both is least.
 
-Copies never turn into all their pairs. Equal sets are combined before the join. Members of a
-long list are first compared with its hub, and the join then skips pairs that are already
-connected, which changes no group. Lists are kept in *shelves* of equal set size, so that a set
-visits only shelves on which it can have a partner, and a long shelf is salted.
+Copies never turn into all their pairs: equal sets are combined before the join. Lists are kept in
+*shelves* of equal set size, so that a set visits only shelves on which it can have a partner, and
+a long shelf is salted. Where only groups are wanted, members of a long list are first compared
+with its hub, and the join then skips pairs that are already connected, which changes no group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from galleria.functions.draws import DEFAULT_SEED, Draws
 from galleria.llm.corpus import (
     NO_ID,
     ROW_KEY,
@@ -46,6 +48,48 @@ _SUBSET_SIZE = 2
 _TIERS = range(1, 7)
 
 
+class JaccardJoin(NamedTuple):
+    """Every link of a corpus. A *class* is the rows with equal sets, named by its lowest doc_id.
+
+    ``members`` has doc_id, n_shingles, class_id and n_links for each row; n_links counts the other
+    rows that it links with, its copies included. ``pairs`` has class_a, class_b, overlap and
+    similarity, once for every two classes that link and with the lower one first.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
+def jaccard_join(
+    docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT
+) -> JaccardJoin:
+    """All links between the rows of ``docs``, with sets and odd rows as in their groups.
+
+    The work grows with the number of pairs, so with the square of a family of different, similar
+    texts. ``near_duplicate_groups`` avoids that where the groups are enough.
+    """
+    members, sets = _distinct_sets(keyed(docs), words, percent)
+    prefixes = _prefixes(sets, percent).withColumns(_unconnected())
+    links = store(_similar(_size_aware_pairs(prefixes, percent), sets, percent, "first", "copies"))
+    overlap = F.col("overlap")
+    pairs = links.select(
+        _doc_id(F.least("a_first.key", "b_first.key")).alias("class_a"),
+        _doc_id(F.greatest("a_first.key", "b_first.key")).alias("class_b"),
+        overlap,
+        (overlap / (F.col("a_size") + F.col("b_size") - overlap)).alias("similarity"),
+    )
+
+    ends = links.selectExpr("stack(2, a, b_copies, b, a_copies) AS (id, partners)")
+    partners = ends.groupBy("id").agg(F.sum("partners").alias("partners"))
+    n_links = F.col("copies") - 1 + F.zeroifnull("partners")
+    classes = sets.join(partners, "id", "left").select("digest", "first", *named(n_links=n_links))
+    counted = members.join(classes, "digest", "left").select(
+        *named(doc_id=_doc_id(F.col("key")), n_shingles="size"),
+        *named(class_id=_doc_id(F.coalesce("first.key", "key")), n_links=F.zeroifnull("n_links")),
+    )
+    return JaccardJoin(counted, pairs)
+
+
 def near_duplicate_groups(
     docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT
 ) -> DataFrame:
@@ -60,7 +104,7 @@ def near_duplicate_groups(
     each by its own text. A null doc_id names a group only if the group has no other.
     """
     groups = _groups(keyed(docs), words, percent)
-    doc_id, component_id = (F.nullif(name, F.lit(NO_ID)) for name in ("key", "first.key"))
+    doc_id, component_id = (_doc_id(F.col(name)) for name in ("key", "first.key"))
     return groups.select(*named(doc_id=doc_id, n_shingles="size", component_id=component_id))
 
 
@@ -82,20 +126,33 @@ def cheapest_boundary(subsets: Sequence[int], scanned: Sequence[int]) -> int:
     return costs.index(min(costs))
 
 
-def _groups(rows: DataFrame, words: int, percent: int) -> DataFrame:
-    """Each row's key and set size, and the key of its group's ``first`` row."""
+def _doc_id(key: Column) -> Column:
+    return F.nullif(key, F.lit(NO_ID))
+
+
+def _distinct_sets(rows: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Each row's set; and the different sets that can link, with ``first`` row and ``copies``."""
     if not (50 < percent <= 100 and words > 0):
         raise ValueError("Shingles need a word, and the similarity must be above 50 percent")
     texts = rows.select(*ROW_KEY, whole_text("row.text").cast("binary").alias("data"))
     members = store(ordered_sets(texts, words, percent))
     alike = members.where(F.col("shared").isNotNull()).groupBy("digest", "size")
-    sets = alike.agg(*named(first=F.min(F.struct(*ROW_KEY)), shared=F.first("shared")))
-    sets = store(sets.withColumn("id", F.monotonically_increasing_id()))
+    first = F.min(F.struct(*ROW_KEY))
+    sets = alike.agg(*named(first=first, shared=F.first("shared"), copies=F.count("*")))
+    return members, store(sets.withColumn("id", F.monotonically_increasing_id()))
+
+
+def _groups(rows: DataFrame, words: int, percent: int) -> DataFrame:
+    """Each row's key and set size, and the key of its group's ``first`` row."""
+    members, sets = _distinct_sets(rows, words, percent)
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        return _similar(pairs, sets, percent).select("a", "b")
 
     prefixes = _prefixes(sets, percent)
-    links, hubs = store_and_measure(_similar(_pairs_with_hubs(prefixes, percent), sets, percent))
+    links, hubs = store_and_measure(confirmed(_pairs_with_hubs(prefixes, percent)))
     candidates = _size_aware_pairs(_with_components(prefixes, links, hubs["rows"]), percent)
-    links, both = store_and_measure(_similar(candidates, sets, percent).union(links))
+    links, both = store_and_measure(confirmed(candidates).union(links))
 
     grouped = _with_components(sets.select("id", "digest", "first"), links, both["rows"])
     firsts = grouped.groupBy("component").agg(F.min("first").alias("first"))
@@ -164,9 +221,13 @@ def _size_aware_pairs(prefixes: DataFrame, percent: int) -> DataFrame:
 
 
 def _lists(postings: DataFrame) -> DataFrame:
-    """The postings of lists that span components. Those of a list's largest one are ``settled``."""
+    """The postings of lists that span components. Those of a list's largest one are ``settled``.
+
+    Two settled components would never meet, so a task that is run again must break ties alike.
+    """
+    weight = F.col("component_size") + Draws(DEFAULT_SEED, "component").uniform("tie")
     lists = postings.groupBy("signature").agg(
-        F.max_by("component", "component_size").alias("largest"),
+        F.max_by("component", weight).alias("largest"),
         F.ceil(F.count("*") / SETS_PER_SALT).alias("salts"),
         (F.min("component") != F.max("component")).alias("spans"),
     )
@@ -203,19 +264,24 @@ def _meetings(visits: DataFrame, lists: DataFrame) -> DataFrame:
     return met.selectExpr("least(a, id) AS a", "greatest(a, id) AS b")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose whole sets are similar."""
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int, *carried: str) -> DataFrame:
+    """The pairs whose whole sets are similar, with overlap, sizes and the sets' ``carried``."""
     for side in "ab":
-        columns = {f"{side}_size": "size", f"{side}_shared": "shared"}
+        columns = {f"{side}_{name}": name for name in ("size", "shared", *carried)}
         pairs = attach(pairs, side, sets, "inner", **columns)
     overlap = F.size(F.array_intersect("a_shared", "b_shared")).cast("bigint")
     similar = (100 + percent) * overlap >= percent * (F.col("a_size") + F.col("b_size"))
-    return pairs.where(similar).select("a", "b")
+    return pairs.where(similar).withColumn("overlap", overlap).drop("a_shared", "b_shared")
+
+
+def _unconnected() -> dict[str, Column]:
+    """The component of a set that is not known to link with any other."""
+    return {"component": F.col("id"), "component_size": F.lit(1)}
 
 
 def _with_components(sets: DataFrame, links: DataFrame, link_count: int) -> DataFrame:
     """Store sets with their ``component`` and ``component_size``."""
     tasks = link_count // EDGES_HELD_PER_TASK + 1
     found = sets.join(connected_components(links.coalesce(tasks)), "id", "left")
-    alone = {"component": F.col("id"), "component_size": F.lit(1)}
-    return store(found.withColumns({name: F.coalesce(name, own) for name, own in alone.items()}))
+    alone = _unconnected().items()
+    return store(found.withColumns({name: F.coalesce(name, own) for name, own in alone}))

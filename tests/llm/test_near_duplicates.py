@@ -65,6 +65,37 @@ def test_groups_are_exact_wherever_the_boundary_lies(spark, monkeypatch, width,
     assert tuples(groups) == brute_force(texts, width, percent)
 
 
+@pytest.mark.parametrize("boundary", [0, 3])
+def test_the_join_lists_and_counts_every_link(spark, monkeypatch, boundary):
+    monkeypatch.setattr(join, "cheapest_boundary", lambda *work: boundary)
+    monkeypatch.setattr(join, "SETS_PER_SALT", 20)
+    texts = families()
+    sets = [plain_set(text, 5) for text in texts]
+    classes = [sets.index(own) if own else number for number, own in enumerate(sets)]
+    pairs, n_links = set(), [0] * len(sets)
+    for (a, x), (b, y) in combinations(enumerate(sets), 2):
+        overlap = len(x & y)
+        union = len(x) + len(y) - overlap
+        if x and 100 * overlap >= 75 * union:
+            n_links[a] += 1
+            n_links[b] += 1
+            if x != y:
+                pairs.add((*sorted((classes[a], classes[b])), overlap, overlap / union))
+
+    found = join.jaccard_join(with_clashing_columns(documents(spark, texts)))
+    assert tuples(found.pairs) == sorted(pairs)
+    assert tuples(found.members) == list(zip(range(len(sets)), map(len, sets), classes, n_links))
+
+
+def test_the_join_of_repeated_rows_null_ids_and_no_rows(spark):
+    text = prose(1, 13)
+    docs = documents(spark, [text, text, text + " end", None], ids=[4, 4, None, 5])
+    members, pairs = join.jaccard_join(docs)
+    assert tuples(members) == [(None, 10, None, 2), (4, 9, 4, 2), (4, 9, 4, 2), (5, 0, 5, 0)]
+    assert tuples(pairs) == [(4, None, 9, 0.9)]
+    assert [table.count() for table in join.jaccard_join(documents(spark, []))] == [0, 0]
+
+
 def test_the_boundary_is_where_the_work_is_least():
     assert join.cheapest_boundary([10, 100, 10_000], [500, 5000, 9000]) == 2
     assert join.cheapest_boundary([10, 100, 10_000], [5, 50, 900]) == 0
