@@ -35,6 +35,8 @@ _FUNCTION_WORDS = (
 ).split()
 # Corpus paragraphs with these words might be notices, so they aren't taught as unknown.
 _LEGAL_WORDS = r"(?i)licen[cs]|rights?\b|rechte|droits|derechos|permi|public|gpl|\bcc|apache|bsd"
+# A line break, except after a wrapped line.
+_PARAGRAPH_BREAK = r"(?dm)\n(?<!^.{59,99}[^.;!?\r\n]\r?\n)"
 _VARIANTS_OF_NOTICE = 3
 _VARIANTS_OF_PASSAGE = 24
 _WORDS_LOST = 0.15
@@ -57,10 +59,10 @@ def fit_license_model(
 ) -> LicenseModel:
     """Train on variants of the standard notices, with a third held out for calibration.
 
-    Up to ``background_paragraphs`` of the corpus serve as examples of ordinary text.
+    Up to ``background_paragraphs`` from all over the corpus serve as examples of ordinary text.
     """
-    paragraphs = docs.select(F.explode(_paragraphs(whole_text())).alias("text"))
-    background = paragraphs.limit(background_paragraphs).where(~F.col("text").rlike(_LEGAL_WORDS))
+    paragraphs = sample_paragraphs(docs, background_paragraphs, seed)
+    background = paragraphs.where(~F.col("text").rlike(_LEGAL_WORDS))
     background = background.withColumn("variant", Draws(seed, "text").below("variant", 3))
     examples = _notices(docs.sparkSession, seed).unionByName(background, allowMissingColumns=True)
     examples = examples.select(
@@ -84,6 +86,17 @@ def fit_license_model(
     )
 
 
+def sample_paragraphs(docs: DataFrame, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The ``text`` of one paragraph each of ``count`` drawn rows, however the rows are split."""
+    draws = Draws(seed, "doc_id", "text")
+    paragraph = let(
+        _paragraphs(whole_text()),
+        lambda paragraphs: paragraphs[draws.below("paragraph", F.size(paragraphs))],
+    )
+    drawn = docs.select(*named(turn=draws.bits("background"), text=paragraph))
+    return drawn.orderBy("turn", "text").limit(count).select("text")
+
+
 def scan_licenses(
     docs: DataFrame,
     model: LicenseModel,
@@ -92,10 +105,11 @@ def scan_licenses(
 ) -> DataFrame:
     """Add or replace ``notices``, the paragraphs that the model gives a family, and ``license``.
 
-    A paragraph is a line of the text. A notice has its paragraph's number from 1, the family, its
-    probability, the similarity to the family's nearest template, and whether both are high enough
-    for it to be ``confirmed``. ``license`` is the family of the likeliest confirmed notice, the
-    first on a tie. Without one, as for a null or empty text, it is ``unknown``.
+    A paragraph ends with its line, unless that was wrapped: it has 60 to 100 characters and stops
+    within a sentence. A notice has its paragraph's number from 1, the family, its probability, the
+    similarity to the family's nearest template, and whether both are high enough for it to be
+    ``confirmed``. ``license`` is the family of the likeliest confirmed notice, the first on a tie.
+    Without one, as for a null or empty text, it is ``unknown``. Each row is handled on its own.
     """
 
     def notice(paragraph: Column, at: Column) -> Column:
@@ -128,7 +142,7 @@ def scan_licenses(
 
 
 def _paragraphs(text: Column) -> Column:
-    return F.split(text, "\n")
+    return F.split(text, _PARAGRAPH_BREAK)
 
 
 def _words(paragraph: Column) -> Column:

@@ -2,10 +2,10 @@
 
 import pytest
 
-from galleria.llm.licenses import fit_license_model, scan_licenses
+from galleria.llm.licenses import fit_license_model, sample_paragraphs, scan_licenses
 from galleria.llm.queries import document_licenses
 from tests.llm.support import by_doc, documents, prose, with_clashing_columns
-from tests.support import stored
+from tests.support import stored, tuples
 
 HELD_OUT = {
     'Licensed to you under the Apache License, Version 2.0 (the "License");': "Apache",
@@ -50,6 +50,25 @@ def test_odd_rows_and_a_notice_at_the_end_of_a_long_text(spark, model):
     assert scan_licenses(documents(spark, []), model).count() == 0
 
 
+@pytest.mark.parametrize("line_break", ["\n", "\r\n"])
+def test_a_name_that_is_wrapped_over_two_lines(spark, model, line_break):
+    lines = [
+        "# Small tools for gardeners",
+        "# This program and its manual are released under the terms of the GNU Lesser",
+        "# General Public License, version 3.",
+    ]
+    (row,) = scan_licenses(documents(spark, [line_break.join(lines)]), model).collect()
+    assert [(n.paragraph, n.family, n.confirmed) for n in row.notices] == [(2, "LGPL", True)]
+
+
+def test_background_comes_from_the_whole_corpus_however_it_is_split(spark):
+    docs = documents(spark, [f"{n} first\n{n} last" for n in range(300)])
+    drawn = tuples(sample_paragraphs(docs.orderBy("doc_id"), 40))
+    assert len(drawn) == 40 and drawn == tuples(sample_paragraphs(docs.repartition(7), 40))
+    numbers, places = zip(*(text.split() for (text,) in drawn))
+    assert {int(n) // 100 for n in numbers} == {0, 1, 2} and set(places) == {"first", "last"}
+
+
 def test_a_prediction_needs_a_template_to_confirm_it(spark, model):
     docs = documents(spark, ["Released under the MIT License."])
     (row,) = scan_licenses(docs, model, min_similarity=1.1).collect()
