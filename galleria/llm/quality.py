@@ -68,14 +68,16 @@ def fit_rules(
 
     At most ``training_rows`` labelled documents are used, drawn by a hash of their id. Labels
     that are null, or name no document, are ignored; an id with several counts as its lowest.
-    If only one class occurs, every document gets that class; without labels, all count as good.
+    Rows that repeat an id give one example, the one with the lowest statistics. If only one class
+    occurs, every document gets that class; without labels, all count as good.
     """
     draw = Draws(seed, "doc_id").bits("training")
     usable = labels.where(F.col("quality").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "semi")
     usable = usable.groupBy("doc_id").agg(F.min("quality").cast("double").alias("label"))
     drawn = store(usable.orderBy(draw).limit(training_rows))
     examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    examples = examples.select("label", statistics_of(F.col("text")).alias("statistics"))
+    examples = examples.withColumn("statistics", statistics_of(F.col("text")))
+    examples = examples.groupBy("doc_id", "label").agg(F.min("statistics").alias("statistics"))
     examples, seen = store_and_measure(
         examples.repartition(1).sortWithinPartitions("statistics", "label"), good=F.sum("label")
     )

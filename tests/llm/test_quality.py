@@ -53,3 +53,10 @@ def test_nothing_to_tell_apart(spark, labels, score):
     assert tuples(score_quality(docs, fit_rules(docs, labels_of(spark, labels))), "score") == [
         (score,)
     ]
+
+
+def test_a_repeated_row_is_one_example(spark):
+    texts = [prose(n, 40 + n).upper() if n % 3 else prose(n, 40 + n) for n in range(30)]
+    labels = labels_of(spark, ((n, int(n % 3 == 0)) for n in range(30)))
+    repeated = documents(spark, texts + texts[:1] * 500, ids=[*range(30), *[0] * 500])
+    assert fit_rules(repeated, labels) == fit_rules(documents(spark, texts), labels)
