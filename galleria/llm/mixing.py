@@ -65,7 +65,8 @@ def plan_mix(
     documents of one source and traits miss their part by half a document at most. Rows that are
     equal in doc_id, source and text are rounded together. A source without words takes nothing.
     """
-    planned = _plan(docs, weigh, scale, max_copies, shares, seed)
+    sized, rounded = _plan(docs, weigh, scale, max_copies, shares, seed)
+    planned = sized.join(rounded, ["draw", "cell"])
     figures = ("size", "source_size", "target", "rate", "copies")
     return planned.select("doc_id", "cell.source", *figures)
 
@@ -79,8 +80,8 @@ def mix_sources(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Each row, unchanged, as often as ``plan_mix`` says."""
-    planned = _plan(docs, weigh, scale, max_copies, shares, seed)
-    copies = planned.where("copies > 0").select("cell", "draw", "copies").distinct()
+    _, rounded = _plan(docs, weigh, scale, max_copies, shares, seed)
+    copies = rounded.where("copies > 0").select("cell", "draw", "copies")
     rows = docs.select(*_identity(shares, seed), F.struct("*").alias("row"))
     taken = rows.join(copies, ["draw", "cell"])
     return unpacked(taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))))
@@ -95,7 +96,8 @@ def _identity(shares: Shares, seed: int) -> list[Column]:
 
 def _plan(
     docs: DataFrame, weigh: Weighing, scale: float, max_copies: int, shares: Shares, seed: int
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``size``; and for each cell and draw, the ``copies`` and what led to them."""
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint")
     sized = store(docs.select("doc_id", *_identity(shares, seed), size.alias("size")))
     cells = sized.groupBy("cell").agg(*named(size=F.sum("size"), docs=F.count("*")))
@@ -106,7 +108,8 @@ def _plan(
     sources, figures = store_and_measure(sources, words=F.sum("source_size"))
     sources = _with_targets(weigh(sources), scale * (figures["words"] or 0), max_copies)
     rates = _balance(sources, np.array([share for _, share in shares]), max_copies)
-    return _rounded(sized.join(store(rates), "cell"))
+    different = sized.groupBy("cell", "draw").agg(F.sum("size").alias("size"))
+    return sized, _rounded(splittable(different.join(store(rates), "cell"))).drop("size")
 
 
 def _with_targets(sources: DataFrame, budget: float, max_copies: int) -> DataFrame:
@@ -223,8 +226,7 @@ def _rounded(rated: DataFrame) -> DataFrame:
     before = F.sum("words").over(Window.partitionBy("cell").orderBy("bucket")) - F.col("words")
     placed = rated.join(splittable(buckets.withColumn("before", before)), ["cell", "bucket"])
     in_bucket = Window.partitionBy("cell", "bucket").orderBy("draw")
-    own = F.sum("size").over(in_bucket.rangeBetween(Window.currentRow, Window.currentRow))
-    middle = F.col("before") + F.sum("size").over(in_bucket) - own / 2
+    middle = F.col("before") + F.sum("size").over(in_bucket) - F.col("size") / 2
     fraction = F.col("rate") - F.floor("rate")
     rounds_up = middle < fraction * F.col("cell_size")
     return placed.withColumn("copies", F.floor("rate") + rounds_up.cast("int"))

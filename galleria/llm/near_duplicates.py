@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galleria.functions.draws import DEFAULT_SEED, Draws
@@ -34,6 +34,7 @@ from galleria.llm.shingles import ordered_sets
 from galleria.operators.frames import named
 from galleria.operators.graphs import EDGES_HELD_PER_TASK, connected_components
 from galleria.operators.joins import attach, splittable
+from galleria.operators.ordering import best_per_group
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
@@ -68,7 +69,7 @@ def jaccard_join(
     The work grows with the number of pairs, so with the square of a family of different, similar
     texts. ``near_duplicate_groups`` avoids that where the groups are enough.
     """
-    members, sets = _distinct_sets(keyed(docs), words, percent)
+    _, members, sets = corpus = _combine_copies(keyed(docs), words, percent)
     prefixes = _prefixes(sets, percent).withColumns(_unconnected())
     links = store(_similar(_size_aware_pairs(prefixes, percent), sets, percent, "first", "copies"))
     overlap = F.col("overlap")
@@ -83,9 +84,11 @@ def jaccard_join(
     partners = ends.groupBy("id").agg(F.sum("partners").alias("partners"))
     n_links = F.col("copies") - 1 + F.zeroifnull("partners")
     classes = sets.join(partners, "id", "left").select("digest", "first", *named(n_links=n_links))
-    counted = members.join(classes, "digest", "left").select(
+    own_repeats = F.when(F.col("size") > 0, F.col("copies") - 1).otherwise(0)
+    counted = corpus.per_row(members.join(classes, "digest", "left")).select(
         *named(doc_id=_doc_id(F.col("key")), n_shingles="size"),
-        *named(class_id=_doc_id(F.coalesce("first.key", "key")), n_links=F.zeroifnull("n_links")),
+        _doc_id(F.coalesce("first.key", "key")).alias("class_id"),
+        F.coalesce("n_links", own_repeats).alias("n_links"),
     )
     return JaccardJoin(counted, pairs)
 
@@ -103,7 +106,8 @@ def near_duplicate_groups(
     A text that is null or has no words links with nothing. Rows that repeat a doc_id are judged
     each by its own text. A null doc_id names a group only if the group has no other.
     """
-    groups = _groups(keyed(docs), words, percent)
+    corpus = _combine_copies(keyed(docs), words, percent)
+    groups = corpus.per_row(_groups(corpus, percent))
     doc_id, component_id = (_doc_id(F.col(name)) for name in ("key", "first.key"))
     return groups.select(*named(doc_id=doc_id, n_shingles="size", component_id=component_id))
 
@@ -113,10 +117,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The row with the lowest doc_id of each group, unchanged; of repeated rows, one."""
     rows = keyed(docs)
-    groups = _groups(rows, words, percent)
-    firsts = store(groups.where(F.struct(*ROW_KEY) == F.col("first")).select(*ROW_KEY))
-    place = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy("key"))
-    return unpacked(rows.join(firsts, ROW_KEY, "semi").withColumn("at", place).where("at = 1"))
+    groups = _groups(_combine_copies(rows, words, percent), percent)
+    firsts = store(groups.where(F.struct(*ROW_KEY) == F.col("first")).select(*ROW_KEY, "copies"))
+    single = rows.join(firsts.where("copies = 1"), ROW_KEY, "semi")
+    return unpacked(single.unionByName(_one_of_each(rows, store(firsts.where("copies > 1")))))
 
 
 def cheapest_boundary(subsets: Sequence[int], scanned: Sequence[int]) -> int:
@@ -130,21 +134,49 @@ def _doc_id(key: Column) -> Column:
     return F.nullif(key, F.lit(NO_ID))
 
 
-def _distinct_sets(rows: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Each row's set; and the different sets that can link, with ``first`` row and ``copies``."""
+class _Corpus(NamedTuple):
+    """A corpus at three grains, each of them stored.
+
+    ``keys`` has the key of every row. ``members`` has each different key once, with its set and
+    its number of ``copies``. ``sets`` has the different sets that may link with another key's, each
+    with an ``id``, its ``first`` key and the ``copies`` of all its members.
+    """
+
+    keys: DataFrame
+    members: DataFrame
+    sets: DataFrame
+
+    def per_row(self, per_member: DataFrame) -> DataFrame:
+        return self.keys.join(per_member, ROW_KEY)
+
+
+def _combine_copies(rows: DataFrame, words: int, percent: int) -> _Corpus:
     if not (50 < percent <= 100 and words > 0):
         raise ValueError("Shingles need a word, and the similarity must be above 50 percent")
     texts = rows.select(*ROW_KEY, whole_text("row.text").cast("binary").alias("data"))
-    members = store(ordered_sets(texts, words, percent))
+    keys, total = store_and_measure(
+        texts.select(*ROW_KEY, F.length("data").alias("bytes")), bytes=F.sum("bytes")
+    )
+    repeated = store(keys.groupBy(*ROW_KEY).agg(F.count("*").alias("copies")).where("copies > 1"))
+    different = texts.join(repeated, ROW_KEY, "anti").unionByName(_one_of_each(texts, repeated))
+    members = store(ordered_sets(different, total["bytes"] or 0, words, percent))
+    members = members.join(repeated, ROW_KEY, "left").fillna(1, ["copies"])
+
     alike = members.where(F.col("shared").isNotNull()).groupBy("digest", "size")
     first = F.min(F.struct(*ROW_KEY))
-    sets = alike.agg(*named(first=first, shared=F.first("shared"), copies=F.count("*")))
-    return members, store(sets.withColumn("id", F.monotonically_increasing_id()))
+    sets = alike.agg(*named(first=first, shared=F.first("shared"), copies=F.sum("copies")))
+    return _Corpus(keys, members, store(sets.withColumn("id", F.monotonically_increasing_id())))
+
+
+def _one_of_each(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """A row for each of the keys, the same one in every run. Each task sends only its own pick."""
+    content = F.xxhash64(F.struct("*").cast("string"))
+    return best_per_group(splittable(rows.join(keys, ROW_KEY, "semi")), ROW_KEY, [content])
 
 
-def _groups(rows: DataFrame, words: int, percent: int) -> DataFrame:
-    """Each row's key and set size, and the key of its group's ``first`` row."""
-    members, sets = _distinct_sets(rows, words, percent)
+def _groups(corpus: _Corpus, percent: int) -> DataFrame:
+    """Each member's key, set size and copies, and the key of its group's ``first`` row."""
+    _, members, sets = corpus
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         return _similar(pairs, sets, percent).select("a", "b")
@@ -157,8 +189,8 @@ def _groups(rows: DataFrame, words: int, percent: int) -> DataFrame:
     grouped = _with_components(sets.select("id", "digest", "first"), links, both["rows"])
     firsts = grouped.groupBy("component").agg(F.min("first").alias("first"))
     firsts = grouped.select("digest", "component").join(splittable(firsts), "component")
-    found = members.join(firsts, "digest", "left")
-    return found.select(*ROW_KEY, "size", F.coalesce("first", F.struct(*ROW_KEY)).alias("first"))
+    first = F.coalesce("first", F.struct(*ROW_KEY)).alias("first")
+    return members.join(firsts, "digest", "left").select(*ROW_KEY, "size", "copies", first)
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:

@@ -37,6 +37,7 @@ from galleria.llm.arrays import (
 from galleria.llm.corpus import ROW_KEY, keyed, let, store, unpacked, whole_text
 from galleria.llm.suffix_arrays import longest_previous_factors, sort_suffixes
 from galleria.operators.frames import named
+from galleria.operators.joins import splittable
 
 PASSAGE_BYTES = 400
 RUNS_PER_BUCKET = 4096
@@ -77,9 +78,8 @@ def remove_repeats(
     split_up = _fresh_single_windows(runs.join(crowded, "core", "semi"), finder)
     fresh = store(_per_document(sorted_out.unionByName(split_up)))
 
-    found = rows.join(lone, ROW_KEY, "left").join(
-        fresh.withColumnsRenamed({"starts": "more_starts", "ends": "more_ends"}), ROW_KEY, "left"
-    )
+    fresh = fresh.withColumnsRenamed({"starts": "more_starts", "ends": "more_ends"})
+    found = rows.join(splittable(lone.join(fresh, ROW_KEY, "full")), ROW_KEY, "left")
     starts, ends = (_merged(name, f"more_{name}") for name in ("starts", "ends"))
     found = found.select("row", _spans(starts, ends, F.length(data), length).alias("removed"))
     return unpacked(found.withColumn("kept", _outside(F.col("removed"), data)), "removed", "kept")

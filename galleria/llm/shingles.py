@@ -31,16 +31,16 @@ _LOW_HALF = np.uint64(2**32 - 1)
 
 
 def ordered_sets(
-    texts: DataFrame, width: int, percent: int, block_bytes: int = BLOCK_BYTES
+    texts: DataFrame, total_bytes: int, width: int, percent: int, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """For each row of ``texts (key, variant, data)``, its set's ``size`` and 128-bit ``digest``.
 
     ``shared`` lists the shingles that other rows may have too, rarest first. It is null if they
-    are fewer than ``percent`` of the set, which then cannot be that similar to any other.
+    are fewer than ``percent`` of the set, which then cannot be that similar to any other. Blocks
+    are even if no key and variant repeat and the texts have about ``total_bytes``.
     """
-    total = texts.agg(F.sum(F.length("data"))).first()[0] or 0
     parallelism = texts.sparkSession.sparkContext.defaultParallelism
-    parts = max(math.ceil(total / block_bytes), 4 * parallelism)
+    parts = max(math.ceil(total_bytes / block_bytes), 4 * parallelism)
 
     def sets_in(block: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for data in block["data"].chunks:

@@ -89,9 +89,10 @@ def test_the_join_lists_and_counts_every_link(spark, monkeypatch, boundary):
 
 def test_the_join_of_repeated_rows_null_ids_and_no_rows(spark):
     text = prose(1, 13)
-    docs = documents(spark, [text, text, text + " end", None], ids=[4, 4, None, 5])
+    docs = documents(spark, [text + " end", *[text, None, "alone"] * 2], [None, *[4, 5, 6] * 2])
     members, pairs = join.jaccard_join(docs)
-    assert tuples(members) == [(None, 10, None, 2), (4, 9, 4, 2), (4, 9, 4, 2), (5, 0, 5, 0)]
+    twice = sorted([(4, 9, 4, 2), (5, 0, 5, 0), (6, 1, 6, 1)] * 2)
+    assert tuples(members) == [(None, 10, None, 2), *twice]
     assert tuples(pairs) == [(4, None, 9, 0.9)]
     assert [table.count() for table in join.jaccard_join(documents(spark, []))] == [0, 0]
 
