@@ -7,12 +7,16 @@ queries is answered by brute force, and the width is the least that reaches the
 
 Ranks are cut into pages of equal size, so a dense region makes no large task. Of equal vectors,
 only as many are ranked as can appear in a result, and equal queries are answered once.
+
+A pass searches a few curves and stores the best hits so far, so only that many copies of the
+vectors lie in shuffle files at once. Later passes skip what cannot beat the stored hits.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +33,7 @@ from galleria.operators.joins import splittable
 from galleria.operators.ordering import first_per_group, number_rows
 
 CURVES = 12
+CURVES_PER_PASS = 3
 RECALL = 0.95
 FITTING_VECTORS = 2000
 TRIAL_QUERIES = 200
@@ -56,7 +61,7 @@ def nearest_neighbors(
     component that isn't finite. Shorter vectors count as padded with zeros. Of rows that repeat
     an id, the one with the greatest vector counts.
     """
-    square = F.aggregate("vector", F.lit(0.0), lambda total, part: total + part * part)
+    square = F.aggregate("vector", F.lit(0.0), lambda total, part: total + F.pow(part, 2))
     indexed, figures = store_and_measure(
         first_per_group(_usable(vectors), ["vector"], ["id"], k + 1).drop("place"),
         radius=F.sqrt(F.max(square)),
@@ -75,7 +80,10 @@ def nearest_neighbors(
     ranks = _ranks(indexed, searches, Curves.fit(fitting, figures["radius"], curves, seed))
     truth = _brute_force(indexed, sample(searches, TRIAL_QUERIES), k + 1, dimension)
     width = max(_width_for(recall, truth, ranks), 2 * (k + 1))
-    hits = _best(_search_windows(indexed, searches, ranks, width, k + 1, dimension), k + 1)
+    placed, hits = store(_with_ranks(indexed, searches, ranks)), truth.limit(0)
+    for some in batched(range(curves), CURVES_PER_PASS):
+        found = _search_windows(_with_bars(placed, hits, k + 1), some, width, k + 1, dimension)
+        hits = store(_best(found.unionByName(hits), k + 1))
 
     asked = asked.join(searches.withColumnRenamed("id", "search_id"), "vector")
     answers = asked.select(*named(query_id="id"), "search_id").join(splittable(hits), "search_id")
@@ -85,7 +93,8 @@ def nearest_neighbors(
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    vector = F.col("embedding").cast("array<double>")
+    is_single = dict(rows.dtypes)["embedding"] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     finite = F.forall(vector, lambda part: F.coalesce(F.abs(part) < math.inf, F.lit(False)))
     usable = F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda part: part != 0)
     ids = rows.where(usable).groupBy(F.col("vec_id").cast("bigint").alias("id"))
@@ -113,7 +122,7 @@ def _ranks(indexed: DataFrame, searches: DataFrame, curves: Curves) -> DataFrame
 def _brute_force(indexed: DataFrame, trials: pa.Table, k: int, dimension: int) -> DataFrame:
     def compare(batches: Batches) -> Batches:
         for batch in batches:
-            yield from _top_products(trials, batch, k, dimension)
+            yield from _top_products(trials, np.full(len(trials), -np.inf), batch, k, dimension)
 
     return _best(indexed.mapInArrow(compare, _HITS), k)
 
@@ -128,22 +137,39 @@ def _width_for(recall: float, truth: DataFrame, ranks: DataFrame) -> int:
     return math.ceil(distances.agg(F.percentile("distance", recall)).first()[0] or 0)
 
 
+def _with_ranks(indexed: DataFrame, searches: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Vectors and searches, each with its ``ranks`` in the order of the curves."""
+    listed = F.sort_array(F.collect_list("rank")).alias("ranks")
+    both = indexed.withColumn("asks", F.lit(False))
+    both = both.unionByName(searches.withColumn("asks", F.lit(True)))
+    return both.join(ranks.groupBy("id", "asks").agg(listed), ["id", "asks"])
+
+
+def _with_bars(placed: DataFrame, hits: DataFrame, k: int) -> DataFrame:
+    """Give the searches that have ``k`` hits a ``bar``: the score of the worst one."""
+    bars = hits.groupBy(*named(id="search_id")).agg(
+        F.when(F.count("*") == k, F.min("score")).alias("bar")
+    )
+    barred = placed.where("asks").join(bars, "id", "left")
+    return placed.where("NOT asks").unionByName(barred, allowMissingColumns=True)
+
+
 def _search_windows(
-    indexed: DataFrame, searches: DataFrame, ranks: DataFrame, width: int, k: int, dimension: int
+    placed: DataFrame, curves: Sequence[int], width: int, k: int, dimension: int
 ) -> DataFrame:
     """Send each search to the pages that its windows touch, and keep each page's best."""
     page_size = int(np.clip(width, *_PAGE_SIZES))
-    extent = F.when(F.col("asks"), width).otherwise(0)
-    ends = (F.floor((F.col("rank") + side * extent) / page_size) for side in (-1, 1))
-    pages = ranks.select("id", "asks", "curve", F.sequence(*ends).alias("pages"))
+    rank, extent = F.col("ranks")[F.col("curve")], F.when(F.col("asks"), width).otherwise(0)
+    ends = (F.floor((rank + side * extent) / page_size) for side in (-1, 1))
 
     def compare(page: pa.Table) -> pa.Table:
         asking, offered = page.filter(page["asks"]), page.filter(pc.invert(page["asks"]))
-        return pa.Table.from_batches(_top_products(asking, offered, k, dimension))
+        bars = asking["bar"].fill_null(-math.inf).to_numpy()
+        return pa.Table.from_batches(_top_products(asking, bars, offered, k, dimension))
 
-    both = indexed.withColumn("asks", F.lit(False))
-    both = both.unionByName(searches.withColumn("asks", F.lit(True))).join(pages, ["id", "asks"])
-    paged = both.select("curve", F.explode("pages").alias("page"), "id", "asks", "vector")
+    paged = placed.withColumn("curve", F.explode(F.lit(list(curves)))).select(
+        "curve", F.explode(F.sequence(*ends)).alias("page"), "id", "asks", "vector", "bar"
+    )
     return paged.groupBy("curve", "page").applyInArrow(compare, _HITS)
 
 
@@ -153,9 +179,9 @@ def _best(hits: DataFrame, k: int) -> DataFrame:
 
 
 def _top_products(
-    searches: pa.Table, block: pa.Table | pa.RecordBatch, k: int, dimension: int
+    searches: pa.Table, bars: np.ndarray, block: pa.Table | pa.RecordBatch, k: int, dimension: int
 ) -> Iterator[pa.RecordBatch]:
-    """Each search's best ``k`` in a block of vectors.
+    """Each search's best ``k`` among those vectors of a block that reach its bar.
 
     A matrix product rounds differently from place to place. So it only shortlists, with a margin,
     and the scores are added up again in the order of the components.
@@ -165,7 +191,9 @@ def _top_products(
     for first in range(0, len(asking) + 1, _QUERIES_PER_PRODUCT):
         some = asking[first : first + _QUERIES_PER_PRODUCT]
         products = some @ vectors.T
-        bar = np.partition(products, -k, axis=1)[:, -k, None] if len(vectors) > k else -np.inf
+        bar = bars[first : first + _QUERIES_PER_PRODUCT, None].copy()
+        if (crowded := np.count_nonzero(products >= bar, axis=1) > k).any():
+            bar[crowded] = np.partition(products[crowded], -k, axis=1)[:, -k, None]
         margin = 1e-12 * abs(some).sum(axis=1, keepdims=True) * abs(vectors).max(initial=0)
         rows, columns = np.nonzero(products >= bar - margin)
         scores = np.zeros(len(rows))

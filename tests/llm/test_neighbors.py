@@ -68,3 +68,13 @@ def test_unusable_vectors_ties_and_too_few_candidates(spark):
     for indexed, asking in [(table.limit(0), table), (table, table.limit(0))]:
         nothing = neighbors.nearest_neighbors(indexed, asking, 20)
         assert nothing.count() == 0 and nothing.dtypes == found.dtypes
+
+
+def test_the_number_of_passes_changes_no_result(spark, monkeypatch):
+    tied = np.random.default_rng(2).integers(-2, 3, size=(1500, 6))
+    table, results = embeddings(spark, tied.tolist()), []
+    for per_pass in (4, 1):
+        monkeypatch.setattr(neighbors, "CURVES_PER_PASS", per_pass)
+        found = neighbors.nearest_neighbors(table, table.where("vec_id % 20 = 0"), 10, curves=4)
+        results.append(tuples(found))
+    assert results[0] == results[1] and recall(results[0], tied, 10) >= 0.9
