@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galleria import model
@@ -91,17 +91,41 @@ def check_not_null(
 
 
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """Every non-null foreign key value that names no row. Keys into absent tables are skipped."""
+    """Every non-null foreign key value that names no row. Keys into absent tables are skipped.
+
+    A table is read once for all its keys. Values are first matched with the short lists, tenants
+    and lookups, and only the rest go into the join with the tables that grow.
+    """
     shop = read_shop(spark, source)
-    keys = (key for key in model.FOREIGN_KEYS if key.child in shop and key.parent in shop)
-    return union_all(dangling_values(shop, key, shop[key.child]) for key in keys)
+    keys = [key for key in model.FOREIGN_KEYS if key.child in shop and key.parent in shop]
+    parents = {(key.parent, key.kind): shop.parents(key) for key in keys}
 
+    def of_key(values: Iterable[object]) -> Column:
+        return F.lit(list(values))[F.col("key_no")]
 
-def dangling_values(shop: Shop, key: model.ForeignKey, rows: DataFrame) -> DataFrame:
-    """The findings of ``check_foreign_keys`` for one key and some rows of its table."""
-    values = rows.selectExpr("id", f"{key.column} AS missing_id").where("missing_id IS NOT NULL")
-    return attach(values, "missing_id", shop.parents(key), "left_anti").selectExpr(
-        f"'{key.child}' AS table_name", f"'{key.column}' AS column_name", "id", "missing_id"
+    def values_of(table: str) -> DataFrame:
+        own = (f"{number}, {key.column}" for number, key in enumerate(keys) if key.child == table)
+        return shop[table].selectExpr("id", f"map({', '.join(own)}) AS by_key")
+
+    children = union_all(map(values_of, dict.fromkeys(key.child for key in keys)))
+    unmatched = (
+        children.select("id", F.explode("by_key").alias("key_no", "missing_id"))
+        .where("missing_id IS NOT NULL")
+        .withColumn("parent_no", of_key(list(parents).index((k.parent, k.kind)) for k in keys))
+    )
+    for growing in (False, True):
+        ids = [
+            rows.selectExpr(f"{number} AS parent_no", "id AS missing_id")
+            for number, ((table, _), rows) in enumerate(parents.items())
+            if (table in model.PROTECTED_TABLES) == growing
+        ]
+        if ids:
+            unmatched = unmatched.join(union_all(ids), ["parent_no", "missing_id"], "left_anti")
+    return unmatched.select(
+        of_key(key.child for key in keys).alias("table_name"),
+        of_key(key.column for key in keys).alias("column_name"),
+        "id",
+        "missing_id",
     )
 
 
