@@ -6,10 +6,13 @@ equi-join, so the work grows with the number of draws and not with rows times po
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galleria.functions.draws import Draws
+from galleria.operators.frames import literal_numbers
 from galleria.operators.ordering import number_and_count, number_within
 from galleria.sources.scratch import materialize
 
@@ -64,6 +67,28 @@ class Pool:
         return rows.withColumn("_slot", slot).join(members, "_slot", "left").drop("_slot")
 
 
+class LiteralPool:
+    """A few ids spelled out in the code. It draws as a ``Pool`` of them would, without a join."""
+
+    def __init__(self, ids: Iterable[int], key: str):
+        self._ids, self._key = sorted(ids), key
+
+    def deal(self, rows: DataFrame, turn: str) -> DataFrame:
+        """Give the rows with ``turn`` 1, 2, ... the ids in order, over and over."""
+        return self._fetch(rows, F.pmod(F.col(turn) - 1, len(self._ids)))
+
+    def draw_one(self, rows: DataFrame, draws: Draws, purpose: str) -> DataFrame:
+        """Give each row a uniformly drawn id, with replacement."""
+        return self._fetch(rows, draws.below(purpose, len(self._ids)))
+
+    def draw_for_all(self, rows: DataFrame, seed: int, purpose: str) -> DataFrame:
+        """Give all rows the same drawn id."""
+        return self.draw_one(rows, Draws(seed), purpose)
+
+    def _fetch(self, rows: DataFrame, slot: Column) -> DataFrame:
+        return rows.withColumn(self._key, literal_numbers(self._ids)[slot.cast("int")])
+
+
 def sample_rows(rows: DataFrame, key: str, count: int, seed: int) -> DataFrame:
     """A small uniform sample of ``count`` rows without replacement, or all if there are fewer."""
     return rows.orderBy(Draws(seed, key).bits("sample"), key).limit(count)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from galleria import model
 from galleria.functions.draws import DEFAULT_SEED
 from galleria.operators.frames import constants, literal_rows, union_all
-from galleria.plans.migration.migrate import add_tenancy, migrate_shop, starter_tenants
+from galleria.plans.migration.migrate import migrate_shop
 from galleria.plans.quality.constraints import check_domains, check_foreign_keys
 from galleria.plans.writes.policy import with_defaults
 from galleria.session import run_together
@@ -21,7 +21,7 @@ from galleria.sources.copy_rows import (
     decode_rows,
     refuse_repeated_ids,
     refused_lines,
-    store_checked_lines,
+    store_and_count_lines,
 )
 from galleria.sources.dump_layout import CORE_DUMP_TABLES, DEFAULT_SCHEMA, DUMP_NAMES, DUMP_TABLES
 from galleria.sources.snapshot import CheckFailed, Snapshot, publishing
@@ -106,11 +106,13 @@ def _load_tables(snapshot: Snapshot, dump: Dump, outputs: Mapping[str, str], sch
             dumped: F.max(F.when(F.col("table_name") == dumped, F.col("counter")))
             for dumped in DUMP_TABLES
         }
-        checked, _ = run_together(
+        (stored, data_lines), *_ = run_together(
             snapshot.spark,
-            lambda: refuse_repeated_ids(store_checked_lines(blocks.of(*wanted))),
+            lambda: store_and_count_lines(blocks.of(*wanted)),
             lambda: snapshot.write("dumped_counters", blocks.id_counters(schema), figures=counters),
+            partial(_write_block_reports, snapshot, blocks),
         )
+        checked = refuse_repeated_ids(stored)
         tables = {
             outputs[DUMP_TABLES[dumped]]: partial(decode_rows, checked, dumped)
             for dumped in wanted
@@ -119,7 +121,7 @@ def _load_tables(snapshot: Snapshot, dump: Dump, outputs: Mapping[str, str], sch
         run_together(
             snapshot.spark,
             partial(snapshot.write_all, tables, figures={"max_id": F.max("id")}),
-            partial(_write_line_reports, snapshot, blocks, checked),
+            partial(_write_line_reports, snapshot, checked, data_lines),
         )
     loaded = {table: snapshot[name] for table, name in outputs.items() if name in snapshot}
     return Shop(snapshot.spark, {**loaded, model.LOOKUPS: as_lookups(loaded)})
@@ -133,7 +135,7 @@ def _tables_to_read(snapshot: Snapshot, outputs: Mapping[str, str]) -> list[str]
     return [dumped for dumped in expected if outputs[DUMP_TABLES[dumped]] not in snapshot]
 
 
-def _write_line_reports(snapshot: Snapshot, blocks: CopyBlocks, checked: DataFrame) -> None:
+def _write_block_reports(snapshot: Snapshot, blocks: CopyBlocks) -> None:
     known = literal_rows(snapshot.spark, ([dumped] for dumped in DUMP_TABLES), "table_name string")
     snapshot.write(
         "missing_tables",
@@ -141,17 +143,27 @@ def _write_line_reports(snapshot: Snapshot, blocks: CopyBlocks, checked: DataFra
         figures={"names": F.collect_list("table_name")},
     )
     cut_off = blocks.index.where("NOT is_terminated")
-    snapshot.write_all(
-        {
-            "quarantine": refused_lines(checked),
-            "cut_off_blocks": cut_off.select("file_name", "header_line", "table_name"),
-            "line_counts": checked.groupBy("table_name").agg(
-                F.expr("count(*) AS data_lines"),
-                F.expr("count_if(reason != 'repeated_id') AS invalid_lines"),
-                F.expr("count_if(reason = 'repeated_id') AS repeated_lines"),
-            ),
-        }
+    snapshot.write("cut_off_blocks", cut_off.select("file_name", "header_line", "table_name"))
+
+
+def _write_line_reports(
+    snapshot: Snapshot, checked: DataFrame, data_lines: Mapping[str, int]
+) -> None:
+    """Write the refused lines, and count them on the way so that no line is read again."""
+    refusals = {"invalid": "reason != 'repeated_id'", "repeated": "reason = 'repeated_id'"}
+    counts = {
+        f"{kind}_{dumped}": F.expr(f"count_if(table_name = '{dumped}' AND {applies})")
+        for dumped in DUMP_TABLES
+        for kind, applies in refusals.items()
+    }
+    snapshot.write("quarantine", refused_lines(checked), figures=counts)
+    refused = snapshot.figures("quarantine")
+    rows = (
+        (dumped, data_lines.get(dumped, 0), *(refused[f"{kind}_{dumped}"] for kind in refusals))
+        for dumped in DUMP_TABLES
     )
+    schema = "table_name string, data_lines bigint, invalid_lines bigint, repeated_lines bigint"
+    snapshot.write("line_counts", literal_rows(snapshot.spark, rows, schema))
 
 
 def _missing(snapshot: Snapshot) -> list[str]:
@@ -199,6 +211,5 @@ def _write_summary(snapshot: Snapshot, outputs: Mapping[str, str]) -> None:
 
 
 def _split_among_tenants(snapshot: Snapshot, shop: Shop, seed: int) -> None:
-    tenants = snapshot.write(model.TENANTS, starter_tenants(shop.spark, snapshot.now))
-    single = shop.replace({name: shop[name].drop("tenant_id") for name in model.PROTECTED_TABLES})
-    migrate_shop(snapshot, add_tenancy(single, tenants), seed)
+    tables = {name: shop[name].drop("tenant_id") for name in model.PROTECTED_TABLES}
+    migrate_shop(snapshot, Shop(shop.spark, {**tables, model.LOOKUPS: shop.lookups}), seed)

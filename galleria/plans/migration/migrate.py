@@ -12,7 +12,7 @@ from galleria import model
 from galleria.functions.draws import DEFAULT_SEED
 from galleria.operators.frames import constants, literal_rows, named, union_all
 from galleria.operators.joins import attach
-from galleria.operators.sampling import Pool
+from galleria.operators.sampling import LiteralPool
 from galleria.plans.migration import steps
 from galleria.plans.quality.audits import mismatched_positions
 from galleria.plans.quality.constraints import check_foreign_keys
@@ -56,9 +56,15 @@ def migrate_shop(
     Every written row has a tenant; rows left without one go to ``quarantine_<table>``. Moving
     customers doesn't unmix their orders, so ``mismatched_positions`` lists what remains.
     ``dangling_references`` has every key of the migrated shop that names no row, and
-    ``orphaned_rows`` those among them whose row went into quarantine.
+    ``orphaned_rows`` those among them whose row went into quarantine. A shop without a tenants
+    table gets the ``starter_tenants``.
     """
-    tenants = steps.tenant_pool(shop.tenants)
+    if model.TENANTS in shop:
+        listed, tenants = shop.tenants, steps.tenant_pool(shop.tenants)
+    else:
+        listed = snapshot.write(model.TENANTS, starter_tenants(shop.spark, snapshot.now))
+        tenants = LiteralPool(steps.CATALOG_TENANTS, "tenant_id")
+    shop = add_tenancy(shop, listed)
 
     def pending(table: str) -> bool:
         return table not in snapshot or f"quarantine_{table}" not in snapshot
@@ -106,7 +112,7 @@ def _orphaned_rows(snapshot: Snapshot, migrated: Shop) -> DataFrame:
     return union_all(found)
 
 
-def _deal_and_move_customers(snapshot: Snapshot, shop: Shop, tenants: Pool) -> None:
+def _deal_and_move_customers(snapshot: Snapshot, shop: Shop, tenants: steps.Tenants) -> None:
     conflicts = steps.order_conflicts(shop.orders, shop.positions, snapshot[model.ARTICLES])
     dealt, moves = run_together(
         shop.spark,
@@ -157,11 +163,7 @@ def migrate_to_tenants(
         "move_customers": move_customers,
     }
     with shop.next_version(target, "migrate_to_tenants", **settings) as snapshot:
-        if model.TENANTS in shop:
-            tenants = shop.tenants
-        else:
-            tenants = snapshot.write(model.TENANTS, starter_tenants(spark, snapshot.now))
-        migrate_shop(snapshot, add_tenancy(shop, tenants), **settings)
+        migrate_shop(snapshot, shop, **settings)
     return _assignments(snapshot).where(F.col("table_name") != model.LABELS)
 
 

@@ -15,11 +15,13 @@ from galleria.functions.draws import Draws
 from galleria.operators.frames import literal_numbers, named
 from galleria.operators.joins import attach
 from galleria.operators.ordering import number_rows
-from galleria.operators.sampling import Pool
+from galleria.operators.sampling import LiteralPool, Pool
 
 # The tenants that share out an unassigned catalog, in the order of their turns.
 CATALOG_TENANTS = (1, 2, 3)
 
+Tenants = Pool | LiteralPool
+
 
 def unassigned(rows: DataFrame) -> DataFrame:
     """The rows that have no tenant, without that column."""
@@ -36,7 +38,7 @@ def tenant_pool(tenants: DataFrame) -> Pool:
     return Pool(tenants.select(*named(tenant_id="id")), "tenant_id")
 
 
-def draw_tenants(rows: DataFrame, tenants: Pool, seed: int, each_row: bool) -> DataFrame:
+def draw_tenants(rows: DataFrame, tenants: Tenants, seed: int, each_row: bool) -> DataFrame:
     """Give rows a random tenant: one draw for all of them, or one for each row."""
     if each_row:
         return tenants.draw_one(rows, Draws(seed, "id"), "tenant")
@@ -49,7 +51,7 @@ def deal_to_ids(rows: DataFrame, tenant_ids: Sequence[int] = CATALOG_TENANTS) ->
     return number_rows(rows, ["id"], "deal_no").withColumn("tenant_id", tenant)
 
 
-def deal_to_pool(rows: DataFrame, tenants: Pool) -> DataFrame:
+def deal_to_pool(rows: DataFrame, tenants: Tenants) -> DataFrame:
     """Add ``deal_no`` in id order, and the tenant whose turn that is among the listed ones."""
     return tenants.deal(number_rows(rows, ["id"], "deal_no"), "deal_no")
 

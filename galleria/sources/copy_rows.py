@@ -15,6 +15,7 @@ from galleria import model
 from galleria.functions.copy_text import NULL_FIELD, decode_sql, is_safe_line_sql, is_valid_sql
 from galleria.operators.frames import named
 from galleria.operators.joins import splittable
+from galleria.sources import storage
 from galleria.sources.copy_blocks import CopyBlocks
 from galleria.sources.dump_layout import DUMP_TABLES, header_names_sql
 from galleria.sources.scratch import materialize
@@ -94,8 +95,16 @@ def _mark_safe_lines(blocks: CopyBlocks) -> DataFrame:
 
 def store_checked_lines(blocks: CopyBlocks) -> DataFrame:
     """``check_lines`` stored by table, so that loading a table reads only its own lines."""
-    several = len(blocks.tables) > 1
-    return materialize(check_lines(blocks), partition_by=["table_name"] if several else [])
+    return store_and_count_lines(blocks)[0]
+
+
+def store_and_count_lines(blocks: CopyBlocks) -> tuple[DataFrame, dict[str, int]]:
+    """Like ``store_checked_lines``; the same pass counts the data lines of each table."""
+    counts = {table: F.expr(f"count_if(table_name = '{table}')") for table in blocks.tables}
+    checked, observation = storage.with_figures(check_lines(blocks), counts)
+    stored = materialize(checked, partition_by=["table_name"] if len(counts) > 1 else [])
+    figures = observation.get
+    return stored, {table: figures[table] for table in counts}
 
 
 def refuse_repeated_ids(checked: DataFrame, keep_last: bool = False) -> DataFrame:

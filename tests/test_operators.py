@@ -19,7 +19,7 @@ from galleria.operators.ordering import (
     number_within,
     with_previous,
 )
-from galleria.operators.sampling import Pool, sample_each_group, sample_rows
+from galleria.operators.sampling import LiteralPool, Pool, sample_each_group, sample_rows
 from tests.support import assert_frequencies, evenly, plan_of, tuples
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -198,3 +198,15 @@ def test_communities_stay_apart_although_everybody_shares_a_hub(frame):
     members = find_communities(frame("buyer item weight", edges), "buyer", "item", turns=5)
     communities = ids_by_team(tuples(members, "community id"))
     assert sorted(communities.values()) == [list(range(taste, 90, 3)) for taste in range(3)]
+
+
+def test_a_literal_pool_draws_like_a_stored_one(spark):
+    rows = spark.range(1, 40)
+
+    def outcomes(pool):
+        each = pool.draw_one(rows, Draws(5, "id"), "member")
+        shared = (pool.draw_for_all(rows, seed, "member") for seed in range(3))
+        return [tuples(drawn) for drawn in (pool.deal(rows, "id"), each, *shared)]
+
+    members = spark.range(10, 40, 10).toDF("member")
+    assert outcomes(LiteralPool([30, 10, 20], "member")) == outcomes(Pool(members, "member"))
