@@ -1,40 +1,16 @@
 """Jobs give the same results when the shuffle output that they wrote keeps getting lost."""
 
-from contextlib import contextmanager
-from itertools import count
-from threading import Event, Thread
-
 import pytest
 
 from galleria.plans.generation.orders import build_orders
 from galleria.plans.migration.migrate import migrate_to_tenants
 from galleria.plans.quality.duplicates import customer_identity_groups
+from tests.lost_executors import losing_the_executor
 from tests.support import assert_matches_sql, sql_of, tuples
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
 
-@contextmanager
-def losing_the_executor(spark):
-    """Every so often, Spark forgets the only executor's shuffle output, as when that is lost."""
-    environment, finished = spark._jvm.org.apache.spark.SparkEnv.get(), Event()
-
-    def lose():
-        # The pauses grow, so that a job gets through on a machine of any speed.
-        for tenths in count(1):
-            if finished.wait(tenths / 10):
-                return
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    thread = Thread(target=lose)
-    thread.start()
-    try:
-        yield
-    finally:
-        finished.set()
-        thread.join()
-
-
 @pytest.mark.parametrize("job", [migrate_to_tenants, customer_identity_groups])
 def test_results_stay_exact(spark, messy_shop, job):
     with losing_the_executor(spark):
