@@ -108,19 +108,18 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
         return shop[table].selectExpr("id", f"map({', '.join(own)}) AS by_key")
 
     children = union_all(map(values_of, dict.fromkeys(key.child for key in keys)))
-    unmatched = (
-        children.select("id", F.explode("by_key").alias("key_no", "missing_id"))
-        .where("missing_id IS NOT NULL")
-        .withColumn("parent_no", of_key(list(parents).index((k.parent, k.kind)) for k in keys))
-    )
+    values = children.select("id", F.explode("by_key").alias("key_no", "missing_id"))
+    unmatched = values.where("missing_id IS NOT NULL")
     for growing in (False, True):
-        ids = [
-            rows.selectExpr(f"{number} AS parent_no", "id AS missing_id")
-            for number, ((table, _), rows) in enumerate(parents.items())
-            if (table in model.PROTECTED_TABLES) == growing
-        ]
-        if ids:
-            unmatched = unmatched.join(union_all(ids), ["parent_no", "missing_id"], "left_anti")
+        chosen = (parent for parent in parents if (parent[0] in model.PROTECTED_TABLES) == growing)
+        # Each join numbers its own parents: Spark splits no hot key that two joins share.
+        if numbers := {parent: number for number, parent in enumerate(chosen)}:
+            ids = union_all(
+                parents[parent].selectExpr(f"{number} AS parent_no", "id AS missing_id")
+                for parent, number in numbers.items()
+            )
+            parent_no = of_key(numbers.get((key.parent, key.kind), -1) for key in keys)
+            unmatched = unmatched.withColumn("parent_no", parent_no).join(ids, ids.columns, "anti")
     return unmatched.select(
         of_key(key.child for key in keys).alias("table_name"),
         of_key(key.column for key in keys).alias("column_name"),
