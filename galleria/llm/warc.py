@@ -1,7 +1,7 @@
 """Reading and writing web archives as Zstandard-compressed WARC files (.warc.zst).
 
 Files go through Spark's own sources and sinks, so they can lie in any store, and a retried task
-leaves no partial or doubled archive. One task decodes one file, whose compressed bytes it holds.
+leaves no partial or doubled archive. A task streams its files, so they may have any size.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ import string
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime, timezone
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -46,6 +48,15 @@ _DICTIONARY_BYTES = 2**16
 _SAMPLE_BYTES = 2**14
 _MEGABYTE = 2**20
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+# With these options the text source hands over a file's own bytes, cut at each frame's magic number.
+_RAW_PIECES = {
+    "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+    "io.compress.passthrough.extension": _SUFFIX,
+    # The same setting, as Hadoop's shaded client names it.
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension": _SUFFIX,
+    "encoding": "ISO-8859-1",
+    "lineSep": zstandard.FRAME_HEADER.decode("ISO-8859-1"),
+}
 _RECORDS = (
     "archive string, offset bigint, record_id string, record_type string, url string, "
     "fields map<string,string>, payload binary, payload_digest string, error string"
@@ -61,13 +72,14 @@ def read_archives(
     ``url``; all header ``fields`` by lower-case name; the ``payload``, null for a revisit; and
     ``payload_digest`` as ``algorithm:hex``. Whatever fails a check of frame, header, length or
     digest, or exceeds ``largest_record`` bytes, gives a row with its place and an ``error``, and
-    reading goes on with the next frame. An empty file has no rows.
+    reading goes on with the next frame. An empty file has no rows. A task's memory depends on the
+    size of the records, not on that of the files.
     """
     schema = StructType.fromDDL(_RECORDS)
     arrow_schema = to_arrow_schema(schema)
 
-    def records_in(name: str, archive: bytes) -> Iterator[dict]:
-        for offset, content in read_frames(archive, largest_record):
+    def records_in(name: str, pieces: Iterable[bytes]) -> Iterator[dict]:
+        for offset, content in read_frames(pieces, largest_record):
             try:
                 if isinstance(content, Damaged):
                     raise content
@@ -77,14 +89,15 @@ def read_archives(
             yield {"archive": name, "offset": offset, **record}
 
     def decode(batches: Batches) -> Batches:
-        for batch in batches:
-            for name, content in zip(batch["path"], batch["content"]):
-                records = records_in(name.as_py(), content.as_py())
-                for some in _megabytes(records, lambda row: 512 + len(row.get("payload") or b"")):
-                    yield pa.RecordBatch.from_pylist(some, arrow_schema)
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for (name, size), own in groupby(rows, itemgetter("file_path", "file_size")):
+            records = records_in(name, _with_magic((row["value"] for row in own), size))
+            for some in _megabytes(records, lambda row: 512 + len(row.get("payload") or b"")):
+                yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    files = spark.read.format("binaryFile").load(location, pathGlobFilter=f"*{_SUFFIX}")
-    return files.select("path", "content").mapInArrow(decode, schema)
+    files = spark.read.options(**_RAW_PIECES).text(location, pathGlobFilter=f"*{_SUFFIX}")
+    pieces = files.selectExpr("_metadata.file_path", "_metadata.file_size", "binary(value) value")
+    return pieces.mapInArrow(decode, schema)
 
 
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
@@ -147,6 +160,14 @@ def write_archives(
             raise OSError(f"{folder}/{name} could not be given its suffix")
 
 
+def _with_magic(pieces: Iterable[bytes], file_size: int) -> Iterator[bytes]:
+    """Put back the magic numbers at which a file was cut. Its size tells whether it ends in one."""
+    for piece in pieces:
+        restored = (piece + zstandard.FRAME_HEADER)[:file_size]
+        file_size -= len(restored)
+        yield restored
+
+
 def _record(page: dict, date: str) -> bytes:
     def record_id(page_id: int | None) -> str:
         return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{page_id}/{page['content']}').urn}>"

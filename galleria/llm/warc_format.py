@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 import zstandard
 
@@ -19,6 +19,9 @@ _VERSIONS = ("WARC/1.0", "WARC/1.1")
 _MANDATORY_FIELDS = ("warc-record-id", "warc-type", "warc-date", "content-length")
 _BLANK_LINE = b"\r\n\r\n"
 _RUN_LENGTH_BLOCK = 1
+_LONGEST_FRAME_HEADER = 18
+# The format asks every reader to accept a dictionary of this size.
+_DICTIONARY_LIMIT = 2**23
 
 
 class Damaged(ValueError):
@@ -37,24 +40,29 @@ def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     return header.encode() + _BLANK_LINE + block + _BLANK_LINE
 
 
-def read_frames(archive: bytes, largest_record: int) -> Iterator[tuple[int, bytes | Damaged]]:
-    """The offset and content of each record's frame. After damage, the next frame is sought."""
-    view, at, decoder = memoryview(archive), 0, zstandard.ZstdDecompressor()
-    while at < len(archive):
+def read_frames(
+    pieces: Iterable[bytes], largest_record: int
+) -> Iterator[tuple[int, bytes | Damaged]]:
+    """The offset and content of each record's frame, in a file that is cut into pieces anywhere.
+
+    One frame is held at a time. After damage, the next frame is sought.
+    """
+    stream = _Stream(pieces, reach=largest_record + _DICTIONARY_LIMIT)
+    decoder = zstandard.ZstdDecompressor()
+    while stream.head(1):
         try:
-            magic = _integer(view, at, 4)
+            magic = stream.integer(0, 4)
             if magic & ~0xF == SKIPPABLE_MAGIC:
-                end = _within(view, at + 8 + _integer(view, at + 4, 4))
-                if (at, magic) == (0, DICTIONARY_MAGIC):
-                    decoder = _with_dictionary(view[8:end], largest_record)
+                frame = stream.peek(0, 8 + stream.integer(4, 4))
+                if (stream.offset, magic) == (0, DICTIONARY_MAGIC):
+                    decoder = _with_dictionary(frame[8:], stream.reach)
             else:
-                end = _frame_end(view, at)
-                yield at, _decompress(decoder, view[at:end], largest_record)
+                frame = stream.peek(0, _frame_size(stream))
+                yield stream.offset, _decompress(decoder, frame, largest_record)
+            stream.skip(len(frame))
         except (Damaged, zstandard.ZstdError) as damage:
-            yield at, Damaged(str(damage))
-            following = archive.find(zstandard.FRAME_HEADER, at + 1)
-            end = following if following > 0 else len(archive)
-        at = end
+            yield stream.offset, Damaged(str(damage))
+            stream.skip_to_next(zstandard.FRAME_HEADER)
 
 
 def parse_record(record: bytes) -> dict[str, object]:
@@ -122,34 +130,70 @@ def _checked_digest(declared: str | None, content: bytes | None) -> str | None:
     return f"{actual.name}:{value}"
 
 
-def _with_dictionary(content: memoryview, largest: int) -> zstandard.ZstdDecompressor:
-    if content[:4] == zstandard.FRAME_HEADER:
+def _with_dictionary(content: bytes, largest: int) -> zstandard.ZstdDecompressor:
+    if content.startswith(zstandard.FRAME_HEADER):
         content = _decompress(zstandard.ZstdDecompressor(), content, largest)
-    return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(bytes(content)))
+    return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(content))
 
 
-def _decompress(decoder: zstandard.ZstdDecompressor, frame: memoryview, largest: int) -> bytes:
+def _decompress(decoder: zstandard.ZstdDecompressor, frame: bytes, largest: int) -> bytes:
     if zstandard.frame_content_size(frame) > largest:
         raise Damaged(f"the frame holds more than {largest} bytes")
     return decoder.decompress(frame, max_output_size=largest)
 
 
-def _frame_end(view: memoryview, start: int) -> int:
-    """Where a frame ends, from the headers of its blocks."""
-    has_checksum = zstandard.get_frame_parameters(view[start:]).has_checksum
-    at, is_last = start + zstandard.frame_header_size(view[start:]), False
+def _frame_size(stream: _Stream) -> int:
+    """The length of the next frame, from the headers of its blocks."""
+    header = stream.head(_LONGEST_FRAME_HEADER)
+    has_checksum = zstandard.get_frame_parameters(header).has_checksum
+    size, is_last = zstandard.frame_header_size(header), False
     while not is_last:
-        header = _integer(view, at, 3)
-        at += 3 + (1 if header >> 1 & 3 == _RUN_LENGTH_BLOCK else header >> 3)
-        is_last = header & 1
-    return _within(view, at + 4 * has_checksum)
-
-
-def _integer(view: memoryview, at: int, size: int) -> int:
-    return int.from_bytes(view[at : _within(view, at + size)], "little")
-
-
-def _within(view: memoryview, end: int) -> int:
-    if end > len(view):
-        raise Damaged("the file ends inside a frame")
-    return end
+        block = stream.integer(size, 3)
+        size += 3 + (1 if block >> 1 & 3 == _RUN_LENGTH_BLOCK else block >> 3)
+        is_last = block & 1
+    return size + 4 * has_checksum
+
+
+class _Stream:
+    """A file from ``offset`` on. Pieces are fetched on demand, up to ``reach`` bytes ahead."""
+
+    def __init__(self, pieces: Iterable[bytes], reach: int):
+        self.offset = 0
+        self.reach = reach
+        self._pieces = iter(pieces)
+        self._held = bytearray()
+
+    def head(self, size: int) -> bytes:
+        """The next bytes; fewer at the file's end."""
+        self._fetch(size)
+        return bytes(self._held[:size])
+
+    def peek(self, ahead: int, size: int) -> bytes:
+        """Bytes that the current frame must have."""
+        if ahead + size > self.reach:
+            raise Damaged(f"the frame is longer than {self.reach} bytes")
+        if not self._fetch(ahead + size):
+            raise Damaged("the file ends inside a frame")
+        return bytes(self._held[ahead : ahead + size])
+
+    def integer(self, ahead: int, size: int) -> int:
+        return int.from_bytes(self.peek(ahead, size), "little")
+
+    def skip(self, size: int) -> None:
+        del self._held[:size]
+        self.offset += size
+
+    def skip_to_next(self, marker: bytes) -> None:
+        """Move on to where the marker next starts, or else to the file's end."""
+        self.skip(1)
+        while self._fetch(len(marker)):
+            if (found := self._held.find(marker)) >= 0:
+                self.skip(found)
+                return
+            self.skip(len(self._held) - len(marker) + 1)
+        self.skip(len(self._held))
+
+    def _fetch(self, size: int) -> bool:
+        while len(self._held) < size and (piece := next(self._pieces, None)) is not None:
+            self._held += piece
+        return len(self._held) >= size

@@ -2,6 +2,7 @@
 
 import io
 import random
+from itertools import accumulate, chain, islice, repeat
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,7 +12,13 @@ import zstandard
 from galleria.llm import sql
 from galleria.llm.queries import archive_pages
 from galleria.llm.warc import read_archives, write_archives
-from galleria.llm.warc_format import DICTIONARY_MAGIC, format_record, skippable_frame
+from galleria.llm.warc_format import (
+    DICTIONARY_MAGIC,
+    SKIPPABLE_MAGIC,
+    format_record,
+    read_frames,
+    skippable_frame,
+)
 from tests.llm.support import prose, run_sql, write_tables
 from tests.support import assert_same_table, tuples
 
@@ -88,3 +95,42 @@ def test_damage_is_reported_and_later_records_are_read(spark, tmp_path):
             assert error in row.error
         else:
             assert (row.error, row.payload, row.fields["note"]) == (None, b"body", "one two")
+
+
+def test_magic_numbers_inside_a_frame_and_at_the_end_of_a_file(spark, tmp_path, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    draw, magic = random.Random(1), zstandard.FRAME_HEADER
+    marks = [magic, magic * 2, magic[:1] + magic, magic[:3], b"\n"]
+    payloads = [
+        b"".join(draw.randbytes(draw.randrange(9000)) + mark for mark in marks) for _ in range(60)
+    ]
+    frames = [zstandard.compress(format_record(FIELDS, payload)) for payload in payloads]
+    assert b"".join(frames).count(magic) > len(frames)
+    for length in range(5):
+        (tmp_path / f"{length}.warc.zst").write_bytes(b"".join(frames) + magic[:length])
+
+    found = tuples(read_archives(spark, str(tmp_path)).coalesce(1), "archive offset payload")
+    expected = list(zip(accumulate(map(len, frames), initial=0), [*payloads, None]))
+    for length in range(5):
+        own = [row[1:] for row in found if row[0].endswith(f"/{length}.warc.zst")]
+        assert own == (expected if length else expected[:-1])
+
+
+@pytest.mark.parametrize("size", [1, 3, 50])
+def test_frames_do_not_depend_on_how_the_file_is_cut(size):
+    frame = zstandard.compress(b"content")
+    archive = frame + b"junk" * 30 + frame + skippable_frame(SKIPPABLE_MAGIC, frame) + frame[:-1]
+
+    def frames(pieces):
+        return [(offset, repr(content)) for offset, content in read_frames(pieces, 100)]
+
+    whole = frames([archive])
+    assert [content.startswith("Damaged") for _, content in whole] == [False, True, False, True]
+    assert frames(archive[at : at + size] for at in range(0, len(archive), size)) == whole
+
+
+def test_an_endless_file_is_streamed_even_after_a_wrong_length():
+    wrong_length = SKIPPABLE_MAGIC.to_bytes(4, "little") + b"\xff" * 4
+    frames = read_frames(chain([wrong_length], repeat(zstandard.compress(b"content"))), 100)
+    assert "longer than" in str(next(frames)[1])
+    assert {content for _, content in islice(frames, 1000)} == {b"content"}
