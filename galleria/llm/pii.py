@@ -27,6 +27,44 @@ _SPANS = "array<struct<start:int,rank:int,end:int,kind:string,score:double>>"
 _SCAN_BLOCK = 128
 _UTF32_MARK = b"\x00\x00\xfe\xff"
 
+# The countries of the IBAN registry, by the length of their account numbers.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+# The check letter of a Spanish identity number, by the number's remainder modulo 23.
+_DNI_LETTERS = "TRWAGMYFPDXBNJZSQVHLCKE"
+
+# Context words in English, German, French and Spanish.
+_CARD_WORDS = "card|credit|debit|visa|mastercard|amex|payment|(?:kredit)?karte|carte|tarjeta"
+_PHONE_WORDS = "phone|telephone|tel|mobile|call|fax|telefon|handy|téléphone|tél|teléfono|móvil"
+_HOST_WORDS = "ip|ipv[46]|address|host|server|client|adresse|serveur|dirección|servidor"
+_TRADE_WORDS = (
+    "order|invoice|serial|tracking|isbn|sku|bestellung|rechnung|commande|facture|pedido|factura"
+)
+
+# A card number as it is printed: whole, or in groups that aren't part of a row of equal ones.
+_PRINTED_CARD = (
+    r"(?:[0-9]{14,19}|[0-9]{4}[\x20-][0-9]{6}[\x20-][0-9]{4,5}"
+    r"|(?<!\b[0-9]{4}[\x20-])[0-9]{4}(?:[\x20-][0-9]{4}){3}(?![\x20-][0-9]{4}\b))(?!\w)"
+)
+
 
 @dataclass(frozen=True)
 class Recognizer:
@@ -37,7 +75,7 @@ class Recognizer:
     confirms: Callable[[Column], Column]
     score: float
     supporting: str
-    doubting: str = "order|invoice|serial|tracking|isbn|sku"
+    doubting: str = _TRADE_WORDS
     trigger: str = "[0-9]"
 
 
@@ -71,8 +109,34 @@ def _is_card(match: Column) -> Column:
 
 
 def _is_iban(match: Column) -> Column:
-    compact = F.replace(match, F.lit(" "))
-    return let(compact, lambda iban: F.length(iban).between(15, 34) & passes_mod_97(iban))
+    return let(F.replace(match, F.lit(" ")), passes_mod_97)
+
+
+def _is_ipv6(match: Column) -> Column:
+    """Eight groups, or fewer around one ``::``. Two groups are too much like program text."""
+    groups, gaps = (F.regexp_count(match, F.lit(part)) for part in ("[^:]+", ":(?=:)"))
+    return F.when(gaps == 0, groups == 8).otherwise((gaps == 1) & groups.between(3, 7))
+
+
+def _is_dni(match: Column) -> Column:
+    """A foreigner's number starts with X, Y or Z, which count as 0, 1 and 2."""
+    number = _digits(F.translate(F.left(match, F.lit(8)), "XYZ", "012")).cast("int")
+    return match.endswith(F.substring(F.lit(_DNI_LETTERS), number % 23 + 1, 1))
+
+
+def _is_nir(match: Column) -> Column:
+    """A French social security number ends in what its first 13 digits lack to a multiple of 97."""
+    number, key = (F.substring(_digits(match), *part).cast("bigint") for part in ((1, 13), (14, 2)))
+    return key == 97 - number % 97
+
+
+def _iban_pattern() -> str:
+    """The country tells where the number ends, so a following word is never taken for a part."""
+    forms = (
+        rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in _IBAN_COUNTRIES.items()
+    )
+    return rf"(?=[A-Z]{{2}}[0-9])(?<!\w)(?:{'|'.join(forms)})(?!\w)"
 
 
 # These four score high enough to stay whatever their context says.
@@ -82,7 +146,7 @@ BASE_RECOGNIZERS = (
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         lambda match: F.lit(True),
         score=0.9,
-        supporting="e-?mail|mailto|contact|write",
+        supporting="e-?mail|mailto|contact|write|kontakt|courriel|correo",
         doubting="example|placeholder",
         trigger="@",
     ),
@@ -91,7 +155,7 @@ BASE_RECOGNIZERS = (
         r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
         lambda match: F.forall(F.split(match, r"\."), lambda part: part.cast("double") <= 255),
         score=0.75,
-        supporting="ip|address|host|server|client",
+        supporting=_HOST_WORDS,
         doubting="version|release|build|section",
     ),
     Recognizer(
@@ -99,25 +163,47 @@ BASE_RECOGNIZERS = (
         r"[0-9](?:[\x20-]?[0-9])++",
         _is_card,
         score=0.8,
-        supporting="card|credit|debit|visa|mastercard|amex|payment",
+        supporting=_CARD_WORDS,
     ),
     Recognizer(
         "phone",
         r"\+[0-9][\x20().0-9-]+[0-9]",
         lambda match: F.length(_digits(match)).between(10, 15),
         score=0.75,
-        supporting="phone|telephone|tel|mobile|call|fax",
+        supporting=_PHONE_WORDS,
     ),
 )
 
 RECOGNIZERS = (
     *BASE_RECOGNIZERS,
+    # Next to a date or another number, a card is part of a longer run that fails as a whole.
+    Recognizer(
+        "embedded_card",
+        rf"(?=[0-9])(?:(?<=[0-9][\x20-]){_PRINTED_CARD}|(?<![\w.]){_PRINTED_CARD}(?=[\x20-][0-9]))",
+        _is_card,
+        score=0.6,
+        supporting=_CARD_WORDS,
+    ),
     Recognizer(
         "iban",
-        r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?!\w)",
+        _iban_pattern(),
         _is_iban,
         score=0.85,
-        supporting="iban|account|bank|transfer",
+        supporting="iban|account|bank|transfer|konto|compte|virement|cuenta",
+    ),
+    Recognizer(
+        "dni",
+        r"[0-9XYZ](?<![\w-].)[0-9]{7}-?[A-Z](?![\w-])",
+        _is_dni,
+        score=0.4,
+        supporting="dni|nie|nif|documento|identidad|identity",
+    ),
+    Recognizer(
+        "nir",
+        r"[12](?<!\w.)(?:\x20?[0-9]{2}){3}(?:\x20?[0-9]{3}){2}\x20?[0-9]{2}(?!\w)",
+        _is_nir,
+        score=0.4,
+        supporting="nir|insee|sécurité sociale|sécu|vitale|social security",
     ),
     Recognizer(
         "ssn",
@@ -131,7 +217,15 @@ RECOGNIZERS = (
         r"[(0-9](?<![\w+(.-].)(?<![0-9]\x20.)[0-9]{2,3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?!\w)",
         lambda match: F.length(_digits(match)) == 10,
         score=0.3,
-        supporting="phone|telephone|tel|mobile|call|fax",
+        supporting=_PHONE_WORDS,
+    ),
+    Recognizer(
+        "ipv6",
+        r"\p{XDigit}(?<![\w:].)\p{XDigit}{0,3}+(?:::?\p{XDigit}{1,4}+){2,7}+(?:::)?+(?!:?\w)",
+        _is_ipv6,
+        score=0.6,
+        supporting=_HOST_WORDS,
+        doubting="fingerprint|checksum|digest",
     ),
 )
 
@@ -205,7 +299,7 @@ def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
     context = F.concat_ws(" ", F.right(before, reach), F.left(after, reach))
 
     def mentions(words: str) -> Column:
-        return context.rlike(rf"(?i)\b(?:{words})\b").cast("int")
+        return context.rlike(rf"(?iU)\b(?:{words})\b").cast("int")
 
     bonus = SUPPORT_BONUS * mentions(recognizer.supporting)
     penalty = DOUBT_PENALTY * mentions(recognizer.doubting)

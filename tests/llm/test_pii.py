@@ -36,6 +36,16 @@ def base_spans(text):
     return sorted(found, key=lambda span: span[1])
 
 
+def embedded_cards(text):
+    pattern, is_card = PLAIN_RULES["card"]
+    return [
+        ("embedded_card", *number.span())
+        for run in re.finditer(pattern, text or "")
+        for number in re.compile("[0-9]+").finditer(text, *run.span())
+        if number[0] != run[0] and is_card(number[0])
+    ]
+
+
 def spans_of(spark, texts):
     found = by_doc(find_personal_data(with_clashing_columns(documents(spark, texts))))
     return [[(s["kind"], s["start"], s["end"]) for s in found[n]["spans"]] for n in sorted(found)]
@@ -66,11 +76,35 @@ def test_checksums_and_context_decide_the_added_kinds(spark):
         "(555) 010-9999 is my phone": ["local_phone"],
         "phone order 555-010-9999": [],
         "version 1.2.3.4": ["ip"],
+        "TÉLÉPHONE 555-010-9999": ["local_phone"],
+        "Telefon zur Rechnung 555-010-9999": [],
+        "DNI 12345678Z, NIE X1234567-L": ["dni", "dni"],
+        "DNI 12345678A": [],
+        "part 12345678Z": [],
+        "sécurité sociale 2 69 05 49 588 157 80": ["nir"],
+        "sécurité sociale 2 69 05 49 588 157 81": [],
+        "2001:db8::8a2e:370:7334, [2001:db8:0:0:0:0:2:1]:80, 2001:db8:1::": ["ipv6"] * 3,
+        "12:30:45, a[1::2], 1::2::3, 00:1a:2b:3c:4d:5e, 1:2:3:4:5:6:7:8:9": [],
     }
     found = spans_of(spark, list(cases))
     assert [[span[0] for span in spans] for spans in found] == list(cases.values())
 
 
+def test_neighbors_do_not_hide_a_card_or_an_account(spark):
+    cases = {
+        "4111111111111111 5555555555554444": "[EMBEDDED_CARD] [EMBEDDED_CARD]",
+        "4111 1111 1111 1111 12/29": "[EMBEDDED_CARD] 12/29",
+        "no. 7 3782 822463 10005": "no. 7 [EMBEDDED_CARD]",
+        "BE68 5390 0754 7034 BIC GKCCBEBB": "[IBAN] BIC GKCCBEBB",
+        "AT611904300234573201 100 EUR": "[IBAN] 100 EUR",
+        "BE68 5390 0754 7034 NO93 8601 1117 947": "[IBAN] [IBAN]",
+    }
+    harmless = ["4111111111111112 12", "4111 1111 1111 1111 1111", "0.4111111111111111 12"]
+    cases |= {text: text for text in harmless}
+    redacted = redact_personal_data(documents(spark, list(cases)))
+    assert tuples(redacted, "doc_id text") == list(enumerate(cases.values()))
+
+
 def test_redaction_merges_overlaps_and_leaves_the_rest(spark):
     cases = {
         "😀 a@b.co﻿ and 1.2.3.4": "😀 [EMAIL]﻿ and [IP]",
@@ -86,10 +120,13 @@ def test_redaction_merges_overlaps_and_leaves_the_rest(spark):
 
 
 def test_the_report(spark, medium_shop):
+    def listed(spans):
+        return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+
     found = by_doc(personal_data(spark, medium_shop))
     for doc in stored(medium_shop, "documents"):
-        spans = base_spans(doc["text"])
-        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
-        counts = [sum(span[0] == kind for span in spans) for kind in PLAIN_RULES]
-        expected = [*counts, hashlib.sha256(listed.encode()).hexdigest(), listed]
+        base = base_spans(doc["text"])
+        spans = sorted(base + embedded_cards(doc["text"]), key=lambda span: span[1])
+        counts = [sum(span[0] == kind for span in base) for kind in PLAIN_RULES]
+        expected = [*counts, hashlib.sha256(listed(base).encode()).hexdigest(), listed(spans)]
         assert list(found[doc["doc_id"]].values())[1:] == expected
