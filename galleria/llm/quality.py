@@ -8,11 +8,11 @@ those that remain are compiled into one column expression. Only the text goes in
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from py4j.java_gateway import JavaObject
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -25,6 +25,9 @@ from galleria.llm.text_statistics import STATISTICS, statistics_of
 TRAINING_ROWS = 20_000
 KEEP_FROM_SCORE = 0.7
 
+# A branch in MLlib's description of a forest. Each level is indented by one more space.
+_BRANCH = re.compile(r"^ {4}( *)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
+
 
 class Condition(NamedTuple):
     """A statistic is above a threshold, or is not."""
@@ -88,8 +91,7 @@ def fit_rules(
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=64, seed=seed).fit(
         examples.select("label", array_to_vector("statistics").alias("features"))
     )
-    paths = (path for tree in forest.trees for path in _paths(tree._java_obj.rootNode()))
-    rules = sorted({" AND ".join(map(str, sorted(path))) for path in paths})
+    rules = sorted(set(rules_of(forest.toDebugString)))
     holding = F.expr(f"array({', '.join(rules or ['true'])})").cast("array<double>")
     lasso = LogisticRegression(regParam=penalty, elasticNetParam=1.0, maxIter=40, tol=1e-4).fit(
         _spread(examples, "label").select("label", array_to_vector(holding).alias("features"))
@@ -98,6 +100,19 @@ def fit_rules(
     return RuleEnsemble(lasso.intercept, {rule: weight for rule, weight in weights if weight})
 
 
+def rules_of(description: str) -> Iterator[str]:
+    """The path to each branch of the described trees, with only its tightest bounds.
+
+    Paths that differ only in looser bounds thus give the same rule, and don't split a weight.
+    """
+    path: list[Condition] = []
+    for indent, feature, comparison, threshold in _BRANCH.findall(description):
+        condition = Condition(STATISTICS[int(feature)], comparison == ">", float(threshold))
+        path[len(indent) :] = [condition]
+        tightest = {(step.statistic, step.above): step for step in path}
+        yield " AND ".join(map(str, sorted(tightest.values())))
+
+
 def score_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
     """Add or replace ``score``, the chance from 0 to 1 that a document is good.
 
@@ -120,14 +135,3 @@ def _spread(rows: DataFrame, kept: str) -> DataFrame:
     """One column, and each of the ``statistics`` as a column of its own."""
     columns = (f"statistics[{at}] AS {name}" for at, name in enumerate(STATISTICS))
     return rows.selectExpr(kept, *columns)
-
-
-def _paths(node: JavaObject, above: tuple[Condition, ...] = ()) -> Iterator[tuple[Condition, ...]]:
-    """The conditions that lead to each node below a tree's node."""
-    if node.getClass().getSimpleName() == "InternalNode":
-        split = node.split()
-        statistic, threshold = STATISTICS[split.featureIndex()], split.threshold()
-        for child, is_above in ((node.leftChild(), False), (node.rightChild(), True)):
-            path = (*above, Condition(statistic, is_above, threshold))
-            yield path
-            yield from _paths(child, path)

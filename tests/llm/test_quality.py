@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from galleria.llm.quality import drop_low_quality, fit_rules, score_quality
+from galleria.llm.quality import drop_low_quality, fit_rules, rules_of, score_quality
 from galleria.llm.queries import quality_scores
 from galleria.llm.text_statistics import STATISTICS, statistics_of
 from tests.llm.support import by_doc, documents, prose, with_clashing_columns
@@ -24,6 +24,29 @@ def test_statistics_of_a_known_text(spark):
     assert {name: known[name] for name in expected} == pytest.approx(expected)
 
 
+def test_every_branch_is_a_rule_without_needless_bounds():
+    description = """
+  Tree 0 (weight 1.0):
+    If (feature 6 <= 50.5)
+     If (feature 6 <= 9.5)
+      Predict: 0.0
+     Else (feature 6 > 9.5)
+      Predict: 1.0
+    Else (feature 6 > 50.5)
+     Predict: 1.0
+  Tree 1 (weight 1.0):
+    If (feature 2 <= 1.0E-4)
+     Predict: 1.0
+"""
+    assert list(rules_of(description)) == [
+        "words <= 50.5D",
+        "words <= 9.5D",
+        "words <= 50.5D AND words > 9.5D",
+        "words > 50.5D",
+        "digit_share <= 0.0001D",
+    ]
+
+
 def test_held_out_accuracy(spark, medium_shop):
     found = by_doc(quality_scores(spark, medium_shop))
     labels = [row for row in stored(medium_shop, "labels") if found[row["doc_id"]]["held_out"]]
