@@ -19,8 +19,11 @@ from galleria.llm.queries import SOURCE_WEIGHTS, load_tokenizer, quality_model
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that rules learned from the folder's labels reject."""
-    return drop_low_quality(docs, quality_model(docs, sf_dir))
+    """Drop the documents that rules learned from the folder's labelled documents reject.
+
+    The labels describe the folder's own texts, so ``docs`` may be any batch, under any ids.
+    """
+    return drop_low_quality(docs, quality_model(read_table(spark, sf_dir, "documents"), sf_dir))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
