@@ -20,7 +20,7 @@ def test_each_stage_takes_effect(spark, tmp_path):
     docs = documents(spark, [*good, *junk, *extra], ids, ["a"] * 40 + [None] * 55)
     docs = with_clashing_columns(docs)
     labels = pa.table({"doc_id": range(90), "quality": [1] * 60 + [0] * 30}, LABELS)
-    folder = write_tables(tmp_path, labels=labels)
+    folder = write_tables(tmp_path, documents=docs.toArrow(), labels=labels)
 
     after, columns = {}, docs.columns
     for name, stage in corpus_pipeline.STAGES:
@@ -37,6 +37,15 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert after["tokens"] == after["mix"]
 
 
+def test_a_new_batch_is_judged_by_the_labelled_corpus(spark, tmp_path):
+    texts = [prose(n, 60).upper() if n % 2 else prose(n, 60) for n in range(64)]
+    labels = pa.table({"doc_id": range(60), "quality": [1, 0] * 30}, LABELS)
+    folder = write_tables(tmp_path, documents=documents(spark, texts[:60]).toArrow(), labels=labels)
+    batch = documents(spark, texts[60:], ids=[1, 0, 700, 701])
+    kept = corpus_pipeline.keep_good_quality(spark, batch, folder)
+    assert tuples(kept, "doc_id") == [(1,), (700,)]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     folder = write_tables(tmp_path, documents=DOCUMENTS.empty_table(), labels=LABELS.empty_table())
     tokens = corpus_pipeline.run(spark, folder)
