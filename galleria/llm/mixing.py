@@ -10,7 +10,7 @@ the slopes is solved locally. Rates are then rounded into copies. Only column ex
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import product
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from galleria.functions.draws import DEFAULT_SEED, Draws
-from galleria.llm.corpus import store, store_and_measure, unpacked, whole_text
+from galleria.llm.corpus import literal, store, store_and_measure, unpacked, whole_text
 from galleria.llm.words import WORD
 from galleria.operators.frames import named
 from galleria.operators.joins import splittable
@@ -36,6 +36,18 @@ _MOST_STEPS = 100
 _NEVER = -1000.0
 
 
+def named_weights(weights: Mapping[str, float], others: float = 0.0) -> Weighing:
+    """Weigh sources by their names. Those that aren't named, null too, each weigh ``others``."""
+    if not all(0 <= weight < math.inf for weight in (*weights.values(), others)):
+        raise ValueError("A weight must be finite and not negative")
+
+    def weigh(sources: DataFrame) -> DataFrame:
+        given = F.try_element_at(literal(dict(weights), "map<string, double>"), "source")
+        return sources.withColumn("weight", F.coalesce(given, F.lit(others)))
+
+    return weigh
+
+
 def cycling_weights(*weights: float) -> Weighing:
     """Deal the weights to the sources in turn, by code point and with the null source last."""
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from galleria.llm import mixing
-from galleria.llm.mixing import cycling_weights, mix_sources, plan_mix
+from galleria.llm.mixing import cycling_weights, mix_sources, named_weights, plan_mix
 from galleria.llm.queries import source_mix
 from tests.llm.support import by_doc, documents, with_clashing_columns
 from tests.support import dicts, stored, tuples
@@ -86,3 +86,12 @@ def test_a_share_that_cannot_be_met(spark, monkeypatch):
 def test_repeated_rows_and_null_ids(spark):
     docs = documents(spark, ["a b", "a b", "c"], ids=[1, 1, None])
     assert tuples(mix_sources(docs, WEIGHTS, scale=2), "doc_id") == [(None,)] * 2 + [(1,)] * 4
+
+
+def test_weights_by_name(spark):
+    docs = documents(spark, ["w"] * 40, sources=["books", "web", "spam", None] * 10)
+    weigh = named_weights({"books": 4, "web": 3, "spam": 0, "absent": 9}, others=1)
+    taken = Counter(source for (source,) in tuples(mix_sources(docs, weigh), "source"))
+    assert taken == {"books": 20, "web": 15, None: 5}
+    with pytest.raises(ValueError, match="negative"):
+        named_weights({"web": -1})
