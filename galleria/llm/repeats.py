@@ -45,6 +45,7 @@ RUNS_PER_BUCKET = 4096
 _WINDOWS = "key bigint, variant bigint, start int, count int"
 _BYTES_PER_STEP = 2**20
 _WINDOWS_PER_SCAN = 2**15
+_MOST_CONTINUATION_BYTES = 3
 
 
 def remove_repeats(
@@ -85,6 +86,33 @@ def remove_repeats(
     return unpacked(found.withColumn("kept", _outside(F.col("removed"), data)), "removed", "kept")
 
 
+def drop_repeated_passages(
+    docs: DataFrame, length: int = PASSAGE_BYTES, keep_first: bool = True
+) -> DataFrame:
+    """The same rows and columns, with the spans of ``remove_repeats`` cut out of ``text``.
+
+    A character that a span covers only in part stays, so the text remains valid UTF-8. A null
+    text stays null, and one that is repeated whole becomes empty.
+    """
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    data = F.col("text").cast("binary")
+
+    def to_boundary(at: Column, step: int) -> Column:
+        def move(at: Column, _: Column) -> Column:
+            continues = F.substring(data, at + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf"))
+            return F.when(continues, at + step).otherwise(at)
+
+        return F.aggregate(F.array_repeat(F.lit(0), _MOST_CONTINUATION_BYTES), at, move)
+
+    def narrowed(span: Column) -> Column:
+        start, end = to_boundary(span["start"], 1), to_boundary(span["end"], -1)
+        return F.struct(*named(start=start, end=end))
+
+    text = _outside(F.transform("removed", narrowed), data).cast("string")
+    cleaned = F.col("row").withField("text", F.when(data.isNotNull(), text))
+    return unpacked(remove_repeats(rows, length, keep_first).withColumn("row", cleaned))
+
+
 def _lone_runs(texts: DataFrame, finder: _Finder) -> DataFrame:
     cores = texts.mapInArrow(finder.cores, f"{_WINDOWS}, core bigint")
     only = [F.first(name).alias(name) for name in (*ROW_KEY, "start", "count")]

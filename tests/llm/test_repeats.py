@@ -9,12 +9,13 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from galleria.llm.queries import repeated_passages
-from galleria.llm.repeats import remove_repeats
+from galleria.llm.repeats import drop_repeated_passages, remove_repeats
 from galleria.llm.suffix_arrays import longest_previous_factors
 from tests.llm.support import CLASHING, by_doc, documents, prose, with_clashing_columns
-from tests.support import dicts, stored
+from tests.support import dicts, stored, tuples
 
 
 def brute_force(texts, length, keep_first):
@@ -87,3 +88,22 @@ def test_the_report_removes_every_copy(spark, small_shop):
         size = len(doc["text"].encode())
         figures = [size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()]
         assert list(found[doc["doc_id"]].values())[1:] == figures
+
+
+def test_cleaned_texts_keep_whole_characters(spark):
+    # é and ĩ end in the same byte, and the two faces begin with the same three.
+    passage = "a passage that repeats"
+    cases = [
+        (f"é{passage}😀", f"é{passage}😀"),
+        (f"ĩ{passage}😁", "ĩ😁"),
+        (f"é{passage}😀", ""),
+        (f"1{passage}2{passage}3", "123"),
+        ("", ""),
+        (None, None),
+    ]
+    docs = with_clashing_columns(documents(spark, [text for text, _ in cases]))
+    docs = docs.withColumn("removed", F.lit(7))
+    cleaned = drop_repeated_passages(docs, length=12)
+    assert cleaned.columns == docs.columns
+    expected = [(n, text, "mine", 7) for n, (_, text) in enumerate(cases)]
+    assert tuples(cleaned, "doc_id text row removed") == expected
