@@ -40,14 +40,28 @@ def number_and_count(
     The sorted rows are stored, so every later use sees the same numbers. One count per range
     is collected, to tell where each range's numbers start.
     """
-    placed, figures = materialize_and_measure(
-        rows.orderBy(*order_by).withColumn(into, F.monotonically_increasing_id()),
-        last=F.max(into),
-    )
+    placed = rows.orderBy(*order_by).withColumn(into, F.monotonically_increasing_id())
+    return _without_gaps(placed, into, after, F.lit(1))
+
+
+def reserve_numbers(rows: DataFrame, order_by: Keys, count: str, into: str) -> DataFrame:
+    """Let each row in turn take ``count`` numbers from 1 on, and add its first one as ``into``.
+
+    Rows that take none are left out. Only the rows are sorted and stored, not their numbers.
+    """
+    taking = rows.where(F.col(count) > 0).orderBy(*order_by)
+    turns = taking.withColumn("_turn", F.explode(F.sequence(F.lit(1), count)))
+    firsts = turns.withColumn(into, F.monotonically_increasing_id()).where("_turn = 1")
+    return _without_gaps(firsts.drop("_turn"), into, 0, F.col(count))[0]
+
+
+def _without_gaps(rows: DataFrame, into: str, after: int, taken: Column) -> tuple[DataFrame, int]:
+    """Store rows that are numbered within ranges, and let each range continue the one before."""
+    placed, figures = materialize_and_measure(rows, last=F.max(into))
     range_no = F.shiftright(into, _ROW_BITS).cast("int")
     place_in_range = F.col(into).bitwiseAND(ROWS_PER_TASK - 1)
     last_range = (figures["last"] or 0) >> _ROW_BITS
-    sizes = dict(placed.groupBy(range_no).count().collect()) if last_range else {}
+    sizes = dict(placed.groupBy(range_no).agg(F.sum(taken)).collect()) if last_range else {}
     starts = accumulate((sizes.get(number, 0) for number in range(last_range)), initial=after + 1)
     numbered = placed.withColumn(into, literal_numbers(starts)[range_no] + place_in_range)
     return numbered, figures["rows"]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from galleria.functions.draws import Draws
 from galleria.operators.frames import literal_numbers
-from galleria.operators.ordering import number_and_count, number_within
+from galleria.operators.ordering import Keys, number_and_count, number_within, reserve_numbers
 from galleria.sources.scratch import materialize
 
 
@@ -50,15 +50,36 @@ class Pool:
 
         A row whose stratum is null or empty stays once, with nulls.
         """
-        if self._stratum:
-            strata = self._members.groupBy(self._stratum).agg(
-                F.min("_slot").alias("_first"), F.count("*").alias("_size")
-            )
-            rows = rows.join(materialize(strata), self._stratum, "left")
-        else:
-            rows = rows.withColumns({"_first": F.lit(0), "_size": F.lit(self.size)})
         offsets = draws.distinct_below(purpose, count, F.col("_size"))
-        drawn = rows.withColumn("_offset", F.explode_outer(offsets))
+        drawn = self._with_stratum(rows).withColumn("_offset", F.explode_outer(offsets))
+        return self._fetch_in_stratum(drawn)
+
+    def draw_numbered(
+        self, rows: DataFrame, draws: Draws, purpose: str, count: Column, order_by: Keys, into: str
+    ) -> DataFrame:
+        """Like ``draw_distinct``, with ``into`` counting from 1 by ``order_by`` and then by key.
+
+        Rows reserve their numbers before they draw, so the drawn rows are never sorted or stored.
+        A row that draws nothing is left out.
+        """
+        sized = self._with_stratum(rows).withColumn("_count", F.least(count, F.zeroifnull("_size")))
+        offsets = F.sort_array(draws.distinct_below(purpose, count, F.col("_size")))
+        drawn = reserve_numbers(sized, order_by, "_count", into).select(
+            "*", F.posexplode(offsets).alias("_place", "_offset")
+        )
+        numbered = drawn.withColumn(into, F.col(into) + F.col("_place"))
+        return self._fetch_in_stratum(numbered.drop("_count", "_place"))
+
+    def _with_stratum(self, rows: DataFrame) -> DataFrame:
+        """Add the ``_first`` slot and the ``_size`` of each row's stratum."""
+        if not self._stratum:
+            return rows.withColumns({"_first": F.lit(0), "_size": F.lit(self.size)})
+        strata = self._members.groupBy(self._stratum).agg(
+            F.min("_slot").alias("_first"), F.count("*").alias("_size")
+        )
+        return rows.join(materialize(strata), self._stratum, "left")
+
+    def _fetch_in_stratum(self, drawn: DataFrame) -> DataFrame:
         fetched = self._fetch(drawn, F.col("_first") + F.col("_offset"))
         return fetched.drop("_first", "_size", "_offset")
 

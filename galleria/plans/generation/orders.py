@@ -14,7 +14,6 @@ from galleria.functions.draws import DEFAULT_SEED, Draws
 from galleria.functions.money import money_sum, selling_price, shipping_cost
 from galleria.operators.frames import named
 from galleria.operators.joins import attach
-from galleria.operators.ordering import number_rows
 from galleria.operators.sampling import Pool
 from galleria.plans.generation.keys import Keys, ids_of, inputs_of
 from galleria.plans.quality.audits import reconcile_order_totals
@@ -56,9 +55,8 @@ def draw_baskets(headers: DataFrame, articles: Pool, seed: int) -> DataFrame:
     draws = Draws(seed, "order_id")
     size = draws.below("basket_size", _LARGEST_BASKET) + 1
     orders = headers.select("gender", *named(order_id="id"))
-    lines = articles.draw_distinct(orders, draws, "basket", size).where("article_id IS NOT NULL")
-    numbered = number_rows(lines.drop("gender"), ["order_id", "article_id"], "id")
-    return numbered.withColumn("amount", F.lit(1))
+    lines = articles.draw_numbered(orders, draws, "basket", size, ["order_id"], "id")
+    return lines.withColumn("amount", F.lit(1))
 
 
 def roll_up(headers: DataFrame, lines: DataFrame) -> DataFrame:

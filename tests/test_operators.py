@@ -99,6 +99,15 @@ def test_an_empty_pool_gives_nulls(frame):
     assert tuples(pool.draw_distinct(rows, draws, "some", F.lit(3))) == [(1, None)]
 
 
+def test_numbered_draws_equal_sorted_draws(frame, grouped_rows):
+    members = [(1, member) for member in (50, 20, 30, 40, 10)] + [(2, 60), (None, 70)]
+    pool = Pool(frame("team member", members), "member", stratum="team")
+    drawing = frame("team id", grouped_rows), Draws(1, "id"), "some", F.pmod("id", F.lit(4))
+    drawn = tuples(pool.draw_distinct(*drawing).where("member IS NOT NULL"), "id member")
+    numbered = pool.draw_numbered(*drawing, ["id"], "no")
+    assert tuples(numbered, "no id member") == [(no, *row) for no, row in enumerate(drawn, 1)]
+
+
 def test_every_subset_of_a_stratum_is_equally_likely(frame):
     members = [(1, member) for member in (10, 20, 30, 40, 50)] + [(2, 60), (None, 70)]
     rows = [(1, row_id) for row_id in range(3_000)] + [(2, -1), (3, -2), (None, -3)]
