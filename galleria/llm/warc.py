@@ -48,7 +48,7 @@ _DICTIONARY_BYTES = 2**16
 _SAMPLE_BYTES = 2**14
 _MEGABYTE = 2**20
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
-# With these options the text source hands over a file's own bytes, cut at each frame's magic number.
+# These make the text source hand over a file's own bytes, cut at each frame's magic number.
 _RAW_PIECES = {
     "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
     "io.compress.passthrough.extension": _SUFFIX,
