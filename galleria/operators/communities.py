@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from galleria.functions.draws import DEFAULT_SEED, Draws
 from galleria.operators.frames import named
-from galleria.operators.joins import attach, splittable
+from galleria.operators.joins import attach, shuffled, splittable, stored_lookup
 from galleria.sources.scratch import materialize
 
 _TIE_BREAK = 1e-7
@@ -29,13 +29,13 @@ def find_communities(
     if within:
         edges = edges.select(side, other, "weight", *named(graph=within))
         totals = edges.groupBy("graph").agg(F.sum("weight").alias("total"))
-        weighted = edges.join(splittable(totals), "graph").drop("graph")
+        weighted = edges.join(stored_lookup(totals), "graph").drop("graph")
     else:
         total = edges.agg(F.sum("weight")).first()[0] or 1
         weighted = edges.select(side, other, "weight", F.lit(total).alias("total"))
     for end in (side, other):
         degrees = edges.groupBy(end).agg(F.sum("weight").alias(f"{end}_degree"))
-        weighted = weighted.join(splittable(degrees), end)
+        weighted = weighted.join(shuffled(splittable(degrees)), end)
     weighted = materialize(weighted)
 
     moving, settled = (side, other) if turns % 2 else (other, side)
@@ -45,7 +45,7 @@ def find_communities(
     for _ in range(turns - 1):
         moving, settled = settled, moving
         volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
-        members = members.join(splittable(volumes), "community")
+        members = shuffled(members.join(shuffled(splittable(volumes)), "community"))
         pulls = (
             attach(weighted, settled, members, "inner", community="community", volume="volume")
             .groupBy(moving, f"{moving}_degree", "community", "volume", "total")
@@ -70,17 +70,18 @@ def _absorb_fragments(members: DataFrame, pulls: DataFrame, node: str) -> DataFr
     Nodes that move one by one can settle in two halves of what should be a single community.
     """
     ends = named(low=F.least("own", "community"), high=F.greatest("own", "community"))
-    between = attach(pulls, node, members, "inner", own="community").groupBy(*ends)
+    between = attach(pulls, node, shuffled(members), "inner", own="community").groupBy(*ends)
     between = materialize(between.agg(F.sum("weight").alias("weight")))
     inner = between.where("low = high").selectExpr("low AS id", "struct(weight, low) AS strength")
     for end in ("low", "high"):
-        between = attach(between, end, inner, "inner", **{f"{end}_strength": "strength"})
+        strength = {f"{end}_strength": "strength"}
+        between = attach(between, end, shuffled(inner), "inner", **strength)
     weaker, stronger = (pick("low_strength", "high_strength") for pick in (F.least, F.greatest))
     hosts = (
         between.where((F.col("low") != F.col("high")) & (F.col("weight") >= weaker["weight"]))
         .groupBy(weaker["low"].alias("id"))
         .agg(F.max_by(stronger["low"], F.struct("weight", stronger)).alias("host"))
     )
-    merged = attach(members, "community", splittable(hosts), host="host")
+    merged = attach(members, "community", shuffled(splittable(hosts)), host="host")
     community = F.coalesce("host", "community").alias("community")
     return materialize(merged.select("id", community, "degree"))

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from galleria.operators.frames import literal_numbers, named
-from galleria.sources.scratch import materialize, materialize_and_measure
+from galleria.operators.joins import stored_lookup
+from galleria.sources.scratch import materialize_and_measure
 
 # monotonically_increasing_id() holds the partition above these bits and the row within them.
 _ROW_BITS = 33
@@ -76,7 +77,7 @@ def number_within(rows: DataFrame, group: Sequence[str], order_by: Keys, into: s
     )
     same_group = [F.col(name).eqNullSafe(F.col(key)) for key, name in keys.items()]
     return (
-        numbered.join(materialize(groups), same_group)
+        numbered.join(stored_lookup(groups), same_group)
         .withColumn(into, F.col(into) - F.col("_first") + 1)
         .drop(*keys, "_first")
     )

@@ -13,7 +13,7 @@ from galleria.functions.dates import instant
 from galleria.model import GENDERS
 from galleria.operators.communities import find_communities
 from galleria.operators.frames import named
-from galleria.operators.joins import splittable
+from galleria.operators.joins import shuffled, stored_lookup
 from galleria.operators.ordering import first_per_group, number_within
 from galleria.plans.reports.sales import purchases
 from galleria.session import run_together
@@ -59,17 +59,17 @@ def recommend_products(
         partial(find_communities, bought, "customer_id", "product_id", _TURNS, within="tenant_id"),
         partial(_best_sellers, shop, bought, customers),
     )
-    buyers = tastes.join(customers, "id").withColumn("last_rank", F.col("degree") + count)
+    buyers = tastes.join(shuffled(customers), "id").withColumn("last_rank", F.col("degree") + count)
     buyers = materialize(buyers.withColumnRenamed("id", "customer_id"))
     offers = _leading(_favorites(bought, buyers, best_sellers), _CIRCLE, buyers)
-    new = offers.join(bought, ["customer_id", "product_id"], "left_anti")
+    new = offers.join(shuffled(bought), ["customer_id", "product_id"], "left_anti")
     best = first_per_group(new, ["customer_id"], ["rank"], count)
     return best.select("customer_id", "place", "product_id", "score")
 
 
 def _best_sellers(shop: Shop, bought: DataFrame, customers: DataFrame) -> DataFrame:
     """Each audience's ranking of its tenant's whole catalog, by the ``share`` that has bought."""
-    customers = customers.withColumnRenamed("id", "customer_id")
+    customers = shuffled(customers.withColumnRenamed("id", "customer_id"))
     buyers = bought.select("customer_id").distinct().join(customers, "customer_id")
     sizes = buyers.groupBy(*_AUDIENCE).agg(F.count("*").alias("size"))
     sales = bought.drop("tenant_id").join(customers, "customer_id")
@@ -77,8 +77,8 @@ def _best_sellers(shop: Shop, bought: DataFrame, customers: DataFrame) -> DataFr
     genders = F.explode(F.lit([*GENDERS, _OTHER_GENDER]))
     shares = (
         shop.products.select("tenant_id", *named(product_id="id", gender=genders))
-        .join(splittable(sizes), _AUDIENCE)
-        .join(sales, [*_AUDIENCE, "product_id"], "left")
+        .join(stored_lookup(sizes), _AUDIENCE)
+        .join(shuffled(sales), [*_AUDIENCE, "product_id"], "left")
         .selectExpr(*_AUDIENCE, "product_id", "nvl(count, 0) / size AS share")
     )
     return materialize(number_within(shares, _AUDIENCE, [F.desc("share"), "product_id"], "rank"))
@@ -92,15 +92,16 @@ def _favorites(bought: DataFrame, buyers: DataFrame, best_sellers: DataFrame) ->
     circles = buyers.groupBy(*_CIRCLE).agg(
         *named(members=F.count("*"), last_rank=F.max("last_rank"))
     )
-    own = bought.drop("tenant_id").join(buyers, "customer_id")
+    circles = stored_lookup(circles)
+    own = bought.drop("tenant_id").join(shuffled(buyers), "customer_id")
     borrowed = _leading(best_sellers, _AUDIENCE, circles).withColumn("weight", F.lit(0))
     score = f"(owners + {_BORROWED_MEMBERS} * share) / (members + {_BORROWED_MEMBERS})"
     scored = (
         own.unionByName(borrowed, allowMissingColumns=True)
         .groupBy(*_CIRCLE, "product_id")
         .agg(F.sum("weight").alias("owners"))
-        .join(best_sellers, [*_AUDIENCE, "product_id"])
-        .join(splittable(circles), _CIRCLE)
+        .join(shuffled(best_sellers), [*_AUDIENCE, "product_id"])
+        .join(circles, _CIRCLE)
         .selectExpr(*_CIRCLE, "product_id", f"{score} AS score")
     )
     return number_within(scored, _CIRCLE, [F.desc("score"), "product_id"], "rank")
@@ -111,4 +112,5 @@ def _leading(ranking: DataFrame, group: Sequence[str], askers: DataFrame) -> Dat
     firsts = f"sequence(1, last_rank, {_RANKS_PER_ROW})"
     ranks = f"sequence(first, least(first + {_RANKS_PER_ROW - 1}, last_rank))"
     wanted = askers.selectExpr("*", f"explode({firsts}) AS first")
-    return wanted.selectExpr("*", f"explode({ranks}) AS rank").join(ranking, [*group, "rank"])
+    wanted = wanted.selectExpr("*", f"explode({ranks}) AS rank")
+    return wanted.join(shuffled(ranking), [*group, "rank"])

@@ -12,7 +12,7 @@ from galleria.functions.dates import instant
 from galleria.functions.money import money_or_zero
 from galleria.operators.cooccurrence import repeated_pairs
 from galleria.operators.frames import named
-from galleria.operators.joins import attach, splittable
+from galleria.operators.joins import attach, shuffled, splittable
 from galleria.operators.ordering import first_per_group
 from galleria.plans.tenancy.scoping import with_owner
 from galleria.shop import Shop, Source, read_shop
@@ -36,14 +36,15 @@ def purchases(shop: Shop) -> DataFrame:
 
     It has both their ids and tenants, and the order's timestamp.
     """
-    goods = attach(shop.articles, "product_id", shop.products, "inner", owner_id="tenant_id")
+    products, customers = shuffled(shop.products), shuffled(shop.customers)
+    goods = attach(shop.articles, "product_id", products, "inner", owner_id="tenant_id")
     goods = goods.selectExpr("id AS article_id", "product_id", "owner_id AS product_tenant_id")
-    orders = attach(shop.orders, "customer_id", shop.customers, "inner", owner_id="tenant_id")
+    orders = attach(shop.orders, "customer_id", customers, "inner", owner_id="tenant_id")
     orders = orders.selectExpr(
         "id AS order_id", "customer_id", "owner_id AS customer_tenant_id", "order_timestamp"
     )
     lines = shop.positions.select("order_id", "article_id")
-    return lines.join(orders, "order_id").join(goods, "article_id")
+    return lines.join(shuffled(orders), "order_id").join(shuffled(goods), "article_id")
 
 
 def _own_goods(shop: Shop) -> DataFrame:

@@ -5,11 +5,11 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from galleria.sources import storage
 from tests.messy_shop import messy_tables
-from tests.support import write_shop
+from tests.support import plan_of, write_shop
 from tests.tiny_shop import tiny_tables
 
 # Thousands of small queries generate more code than the JVM has room for by default.
@@ -65,6 +65,20 @@ def like_a_cluster(settings):
     )
 
 
+@pytest.fixture
+def written_plans(monkeypatch, settings):
+    """Collects the physical plan of every Parquet table that is written during a test."""
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def small_shop():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

@@ -1,5 +1,6 @@
 """Each model on held-out data, against a plain rule of thumb."""
 
+import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -14,7 +15,7 @@ from galleria.plans.models.categories import predict_product_category
 from galleria.plans.models.customers import predict_repeat_purchase, segment_customers
 from galleria.plans.models.demand import forecast_tenant_orders
 from galleria.plans.models.recommendations import recommend_products
-from tests.support import by_id, run_sql, stored, tuples, utc
+from tests.support import by_id, plan_of, run_sql, stored, tuples, utc
 
 CUTOFF = utc(2025, 10, 1)
 
@@ -63,6 +64,13 @@ def test_offers_are_new_own_products_until_the_catalog_runs_out(spark, messy_sho
     assert checked_offers(spark, messy_shop, purchase_history(messy_shop)[0])
 
 
+def test_offers_need_no_broadcast_of_buyers_goods_or_ranks(spark, messy_shop, written_plans):
+    offers = recommend_products(spark, messy_shop)
+    plans = "".join([*written_plans, plan_of(offers)])
+    keys = " ".join(re.findall(r"BroadcastHashJoin \[(.*?)\]", plans))
+    assert set(re.findall(r"(\w+)#", keys)) == {"graph", "tenant_id", "gender", "community"}
+
+
 # The model's constants were chosen at the first cutoff only.
 @pytest.mark.parametrize("cutoff, margin", [(CUTOFF, 1.1), (utc(2025, 7, 1), 1.0)])
 def test_offers_beat_the_best_sellers(spark, medium_shop, cutoff, margin):

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from galleria.functions.draws import Draws
+from galleria.operators import joins
 from galleria.operators.balancing import fill_evenly
 from galleria.operators.communities import find_communities
 from galleria.operators.cooccurrence import repeated_pairs
@@ -219,3 +220,15 @@ def test_a_literal_pool_draws_like_a_stored_one(spark):
 
     members = spark.range(10, 40, 10).toDF("member")
     assert outcomes(LiteralPool([30, 10, 20], "member")) == outcomes(Pool(members, "member"))
+
+
+@pytest.mark.parametrize("size, is_broadcast", [(50, True), (51, False)])
+def test_a_lookup_with_many_values_is_not_broadcast(
+    spark, settings, monkeypatch, size, is_broadcast
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    monkeypatch.setattr(joins, "MOST_BROADCAST_VALUES", 100)
+    lookup = joins.stored_lookup(spark.range(size).selectExpr("id", "2 * id AS twice"))
+    joined = spark.range(1_000).join(lookup, "id")
+    assert tuples(joined) == [(number, 2 * number) for number in range(size)]
+    assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
