@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,6 +19,8 @@ from galleria.plans.tenancy.scoping import with_owner
 from galleria.shop import Shop, Source, read_shop
 from galleria.sources.scratch import materialize
 
+LINES_PER_TASK = 400_000
+
 
 def sold_lines(shop: Shop) -> DataFrame:
     """Positions whose order and product both have a tenant.
@@ -68,22 +71,21 @@ def category_sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
     groups = ["tenant_id", "category", "gender"]
     goods = with_owner(shop, model.ARTICLES, carry=["category", "gender"])
     goods = goods.selectExpr("id AS article_id", "owner_id AS tenant_id", "category", "gender")
-    # With one row per order and group, distinct orders are counted by marking an order's first
-    # row and the first of each of its categories. No line is repeated for each level.
-    in_order = Window.partitionBy("order_id", "tenant_id").orderBy("category")
-    before = F.lag(F.struct("category")).over(in_order)
+    # Distinct orders are counted by marking an order's first row, and the first of each of its
+    # categories and genders. No line is repeated for each level.
+    in_order = Window.partitionBy("order_id", "tenant_id").orderBy("category", "gender")
+    before = F.lag(F.struct("category", "gender")).over(in_order)
+    new_category = "before IS NULL OR NOT before.category <=> category"
     finest = (
-        shop.positions.join(goods, "article_id")
-        .groupBy("order_id", *groups)
-        .agg(*named(lines=F.count("*"), amount=F.sum("amount"), price=F.sum("price")))
+        _sums_by_order(shop.positions, goods, groups)
+        .withColumn("before", before)
         .transform(attach, "order_id", shop.orders, "inner", seller_id="tenant_id")
         .where("tenant_id = seller_id")
-        .withColumn("before", before)
         .groupBy(*groups)
         .agg(
             *(F.sum(name).alias(name) for name in ("lines", "amount", "price")),
-            F.expr("count(*) AS orders_of_gender"),
-            F.expr("count_if(NOT before <=> struct(category)) AS orders_of_category"),
+            F.expr(f"count_if({new_category} OR NOT before.gender <=> gender) AS orders_of_gender"),
+            F.expr(f"count_if({new_category}) AS orders_of_category"),
             F.expr("count_if(before IS NULL) AS orders"),
         )
     )
@@ -100,6 +102,26 @@ def category_sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _sums_by_order(positions: DataFrame, goods: DataFrame, groups: list[str]) -> DataFrame:
+    """Partial sums of each order's lines by the ``groups`` of their goods, dealt out by order.
+
+    There are nearly as many sums as lines, so the number of tasks follows the number of lines.
+    An order is summed in up to that many slices, which shrinks a huge one before its rows meet.
+    The join before that holds only its share of the goods, and lets the lines stream past.
+    """
+    cores = positions.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(positions.count() / LINES_PER_TASK))
+    return (
+        positions.withColumn("slice", F.pmod(F.hash("id"), F.lit(tasks)))
+        .join(goods.hint("shuffle_hash"), "article_id")
+        .repartition(tasks, "order_id", "slice")
+        .groupBy("order_id", "slice", *groups)
+        .agg(*named(lines=F.count("*"), amount=F.sum("amount"), price=F.sum("price")))
+        .drop("slice")
+        .repartition(tasks, "order_id", "tenant_id")
+    )
+
+
 def top_products_per_tenant(spark: SparkSession, source: Source, count: int = 10) -> DataFrame:
     """Each tenant's own products that brought in most, with units sold and distinct buyers."""
     shop = read_shop(spark, source)
