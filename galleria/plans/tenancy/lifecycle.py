@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +11,21 @@ from pyspark.sql import functions as F
 from galleria import model
 from galleria.operators.frames import constants, named, stacked, union_all
 from galleria.operators.graphs import follow_chains
-from galleria.operators.joins import attach
+from galleria.operators.joins import attach, shuffled, stored_lookup
 from galleria.plans.tenancy.scoping import fetch_scoped
 from galleria.session import run_together
 from galleria.shop import Shop, Source, read_shop
 from galleria.sources.scratch import materialize
+from galleria.sources.snapshot import Rows
 
 # What names a row of any table.
 _ROW = ["table_name", "id"]
 
+# Nothing refers to positions or stock, and only its own positions refer to an order. So an extract
+# holds just the tenant's rows of these tables, while it may need anybody's rows of the others.
+_OWN_ONLY = (model.POSITIONS, model.STOCK, model.ORDERS)
+_BORROWED_FROM = tuple(table for table in model.PROTECTED_TABLES if table not in _OWN_ONLY)
+
 
 def tenant_extract_closure(
     spark: SparkSession, source: Source, target: str | None = None, tenant: int = 2
@@ -30,13 +36,20 @@ def tenant_extract_closure(
     """
     shop = read_shop(spark, source)
 
-    def closure() -> DataFrame:
-        return reachable_rows(shop, _owned_rows(shop, tenant).withColumn("depth", F.lit(0)))
+    def closure(own: Mapping[str, DataFrame]) -> DataFrame:
+        starts = _owned_rows(shop, tenant, _BORROWED_FROM).withColumn("depth", F.lit(0))
+        settled = {table: rows.withColumn("depth", F.lit(0)) for table, rows in own.items()}
+        return reachable_rows(shop, starts, settled)
 
     with shop.publishing(target, "tenant_extract_closure", tenant=tenant) as snapshot:
-        included = snapshot.write("included_rows", closure, partition_by=["table_name"])
+        own = snapshot.write_all(
+            {table: partial(fetch_scoped, shop, table, tenant) for table in _OWN_ONLY}
+        )
+        included = snapshot.write(
+            "included_rows", partial(closure, own), partition_by=["table_name"]
+        )
         shared = shop.only(model.SHARED_TABLES)
-        snapshot.write_all({**_joined_with(shop, included, "left_semi"), **shared})
+        snapshot.write_all({**_narrowed(shop, included, "left_semi", _BORROWED_FROM), **shared})
     return included
 
 
@@ -54,7 +67,7 @@ def offboard_tenant(
             "outcomes", partial(_offboarding_outcomes, shop, tenant), partition_by=["table_name"]
         )
         deleted = outcomes.where("outcome = 'deleted'")
-        remaining = snapshot.write_all(_joined_with(shop, deleted, "left_anti"))
+        remaining = snapshot.write_all(_narrowed(shop, deleted, "left_anti"))
         snapshot.require_empty("new_orphans", _pointed_at(deleted, remaining))
     return outcomes
 
@@ -67,14 +80,17 @@ def _offboarding_outcomes(shop: Shop, tenant: int) -> DataFrame:
     return owned.join(reachable_rows(shop, starts), _ROW, "left").selectExpr(*_ROW, outcome)
 
 
-def reachable_rows(shop: Shop, starts: DataFrame) -> DataFrame:
+def reachable_rows(
+    shop: Shop, starts: DataFrame, settled: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
     """All rows that foreign keys lead to from ``starts``, each at its least depth.
 
     Rows are given as ``(table_name, id, depth)``. The keys between tables form no cycle but
     the one between customers and addresses, so one sweep from children to parents settles each
-    table, and only that cycle needs iteration.
+    table, and only that cycle needs iteration. ``settled`` has the tables whose reached rows are
+    known beforehand, with their keys and ``depth``; those are followed but not searched.
     """
-    reached: dict[str, DataFrame] = {}
+    reached = dict(settled or {})
 
     def arrivals(table: str) -> DataFrame:
         steps = (
@@ -87,11 +103,14 @@ def reachable_rows(shop: Shop, starts: DataFrame) -> DataFrame:
 
     def sweep(*tables: str) -> None:
         for table in tables:
+            if table in reached:
+                continue
             ids = arrivals(table)
             if table == model.CUSTOMERS:
                 ids = _customers_in_reach(shop, ids, arrivals(model.ADDRESSES))
             keys = [key.column for key in model.PROTECTED_KEYS if key.child == table]
-            reached[table] = materialize(ids.join(shop[table].select("id", *keys), "id"))
+            existing = stored_lookup(ids).join(shop[table].select("id", *keys), "id")
+            reached[table] = materialize(existing)
 
     run_together(shop.spark, partial(sweep, model.POSITIONS), partial(sweep, model.STOCK))
     run_together(
@@ -104,14 +123,17 @@ def reachable_rows(shop: Shop, starts: DataFrame) -> DataFrame:
 
 def _customers_in_reach(shop: Shop, customers: DataFrame, addresses: DataFrame) -> DataFrame:
     """Follow customer, current address, that address's customer and so on, two keys at a time."""
-    holders = attach(addresses, "id", shop.addresses, "inner", holder="customer_id")
+    all_addresses = shuffled(shop.addresses)
+    holders = attach(addresses, "id", all_addresses, "inner", holder="customer_id")
     starts = customers.union(holders.selectExpr("holder", "depth + 1")).where("id IS NOT NULL")
-    links = attach(shop.customers, "current_address_id", shop.addresses, next_id="customer_id")
+    links = attach(shop.customers, "current_address_id", all_addresses, next_id="customer_id")
     return follow_chains(starts, links.where("id != next_id").select("id", "next_id"), 2)
 
 
-def _owned_rows(shop: Shop, tenant: int) -> DataFrame:
-    owned = {table: fetch_scoped(shop, table, tenant) for table in model.PROTECTED_TABLES}
+def _owned_rows(
+    shop: Shop, tenant: int, tables: Iterable[str] = model.PROTECTED_TABLES
+) -> DataFrame:
+    owned = {table: fetch_scoped(shop, table, tenant) for table in tables}
     return materialize(stacked(owned, "id"), partition_by=["table_name"])
 
 
@@ -124,6 +146,21 @@ def _joined_with(shop: Shop, rows: DataFrame, how: str) -> dict[str, DataFrame]:
     return {name: shop[name].join(_part(rows, name), "id", how) for name in model.PROTECTED_TABLES}
 
 
+def _narrowed(
+    shop: Shop, rows: DataFrame, how: str, tables: Iterable[str] = model.PROTECTED_TABLES
+) -> dict[str, Rows]:
+    """Like ``_joined_with``, for tables that are to be written with all their columns.
+
+    Spark takes each table's part of ``rows`` to be as large as all of them. Stored apart, the ids
+    have their own size, and a table's wide rows are shuffled only if there are many ids.
+    """
+
+    def narrow(table: str) -> DataFrame:
+        return shop[table].join(stored_lookup(_part(rows, table).select("id")), "id", how)
+
+    return {table: partial(narrow, table) for table in tables}
+
+
 def _pointed_at(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Those of the named ``rows`` that a foreign key in the tables points at."""
     return union_all(

@@ -11,7 +11,7 @@ from galleria.plans.quality.constraints import check_foreign_keys
 from galleria.plans.reports.demo import tenant_demo_session
 from galleria.plans.reports.facts import order_line_facts, read_order_line_facts
 from galleria.plans.reports.tenants import product_catalog, revenue_by_tenant
-from galleria.plans.tenancy import isolation, scoping
+from galleria.plans.tenancy import isolation, lifecycle, scoping
 from galleria.plans.tenancy.export import export_tenant_folders
 from galleria.plans.tenancy.lifecycle import offboard_tenant, tenant_extract_closure
 from galleria.plans.tenancy.views import tenant_sql
@@ -219,6 +219,19 @@ def test_an_extract_has_no_new_orphans(spark, messy_shop, target):
     assert orphans(spark, target) <= orphans(spark, messy_shop)
 
 
+def test_an_extract_passes_over_positions_and_stock_once(spark, messy_shop, target, written_plans):
+    tenant_extract_closure(spark, messy_shop, target)
+    extract, owned = read_shop(spark, target), scope_shop(read_shop(spark, messy_shop), 2)
+    for table in (model.POSITIONS, model.STOCK):
+        assert "".join(written_plans).count(f"{messy_shop}/{table}.parquet") == 1
+        assert_same_rows(dicts(extract[table]), dicts(owned[table]))
+
+
+def test_no_key_leads_an_extract_to_other_tenants_orders_positions_or_stock():
+    inward = [key for key in model.PROTECTED_KEYS if key.parent in lifecycle._OWN_ONLY]
+    assert inward == [model.OWNER_LINKS[model.POSITIONS]]
+
+
 def test_a_leaving_tenant_leaves_only_what_others_need(spark, tiny_shop, target):
     outcomes = offboard_tenant(spark, tiny_shop, target, tenant=3)
     kept = [(model.ARTICLES, 350), (model.PRODUCTS, 35)]
