@@ -21,12 +21,18 @@ from galleria.sources.snapshot import Snapshot
 from galleria.sources.text_lines import Dump, dump_location
 
 
-def write_dump(shop: Shop, target: str | None = None, schema: str = DEFAULT_SCHEMA) -> Snapshot:
+def write_dump(
+    shop: Shop,
+    target: str | None = None,
+    schema: str = DEFAULT_SCHEMA,
+    compression: str | None = None,
+) -> Snapshot:
     """Publish a shop as COPY text that ``restore`` reads back without loss.
 
     There is an output for each protected table, one for the tenants if the shop has any,
     ``base`` for colors and sizes, and ``sequences`` for every table's last issued id. The
     word lists from which catalogs are generated are not shop data, and are not dumped.
+    ``compression`` names a codec for the tables' files, such as gzip.
     """
     outputs: dict[str, dict[str, DataFrame]] = {}
     for table, rows in _dumped_tables(shop).items():
@@ -35,7 +41,8 @@ def write_dump(shop: Shop, target: str | None = None, schema: str = DEFAULT_SCHE
     with shop.publishing(target, "dump", schema=schema) as snapshot:
 
         def write_output(name: str) -> None:
-            snapshot.produce(name, partial(write_blocks, outputs[name], schema))
+            write = partial(write_blocks, outputs[name], schema, compression=compression)
+            snapshot.produce(name, write)
 
         def write_sequences(location: str) -> dict[str, Any]:
             lines = [["-- The last id issued for each table"]]
@@ -78,7 +85,7 @@ def verify_dump(
     inputs = [] if dump is None else [dump_location(spark, dump)]
     with shop.publishing(target, "verify_dump", *inputs) as snapshot:
         if dump is None:
-            dump = write_dump(shop, temporary_folder(spark)).folder
+            dump = write_dump(shop, temporary_folder(spark), compression="gzip").folder
         checked = store_checked_lines(read_blocks(spark, dump).of(*DUMP_TABLES))
         compared = {table: _compare(table, rows, checked) for table, rows in tables.items()}
         outcomes = materialize(stacked(compared, "id", "outcome", "count"))
@@ -95,19 +102,19 @@ def verify_dump(
 
 def _compare(table: str, stored: DataFrame, checked: DataFrame) -> DataFrame:
     """A count for each ``id`` that differs, by ``outcome``, and one for all identical rows."""
-    row = F.struct(*model.COLUMNS[table])
-    restored = decode_rows(checked, DUMP_NAMES[table]).select("id", row.alias("restored"))
+    restored = decode_rows(checked, DUMP_NAMES[table])
+    same = " AND ".join(f"stored.{name} <=> restored.{name}" for name in model.COLUMNS[table])
     return (
-        stored.select("id", row.alias("stored"))
-        .join(restored, "id", "full")
+        stored.alias("stored")
+        .join(restored.alias("restored"), F.expr("stored.id = restored.id"), "full")
         .selectExpr(
-            "if(stored = restored, NULL, id) AS id",
-            """CASE WHEN restored IS NULL THEN 'lost'
-                    WHEN stored IS NULL THEN 'unexpected'
-                    WHEN stored = restored THEN 'identical'
-                    ELSE 'changed' END AS outcome""",
+            "coalesce(stored.id, restored.id) AS id",
+            f"""CASE WHEN restored.id IS NULL THEN 'lost'
+                     WHEN stored.id IS NULL THEN 'unexpected'
+                     WHEN {same} THEN 'identical'
+                     ELSE 'changed' END AS outcome""",
         )
-        .groupBy("id", "outcome")
+        .groupBy(F.expr("if(outcome = 'identical', NULL, id) AS id"), "outcome")
         .count()
     )
 

@@ -102,7 +102,7 @@ def store_and_count_lines(blocks: CopyBlocks) -> tuple[DataFrame, dict[str, int]
     """Like ``store_checked_lines``; the same pass counts the data lines of each table."""
     counts = {table: F.expr(f"count_if(table_name = '{table}')") for table in blocks.tables}
     checked, observation = storage.with_figures(check_lines(blocks), counts)
-    stored = materialize(checked, partition_by=["table_name"] if len(counts) > 1 else [])
+    stored = materialize(checked, ["table_name"] if len(counts) > 1 else [], dense=True)
     figures = observation.get
     return stored, {table: figures[table] for table in counts}
 

@@ -38,13 +38,15 @@ def encode_rows(rows: DataFrame, table: str) -> DataFrame:
     return rows.selectExpr(rf"concat_ws('\t', {', '.join(fields)}) AS line_text")
 
 
-def write_blocks(tables: Mapping[str, DataFrame], schema: str, location: str) -> dict[str, Any]:
+def write_blocks(
+    tables: Mapping[str, DataFrame], schema: str, location: str, compression: str | None = None
+) -> dict[str, Any]:
     """Write tables into one folder; return each one's ``rows`` and ``max_id`` as figures."""
     blocks, observations = [], {}
     for table, rows in tables.items():
         observed, observations[table] = storage.with_figures(rows, {"max_id": F.max("id")})
         blocks.append(_as_blocks(encode_rows(observed, table), copy_header(table, schema)))
-    union_all(blocks).write.option("maxRecordsPerFile", 0).text(location)
+    union_all(blocks).write.option("maxRecordsPerFile", 0).text(location, compression)
     figures = {table: observation.get for table, observation in observations.items()}
     for table, rows in tables.items():
         if not figures[table]["rows"]:

@@ -66,7 +66,8 @@ def with_splits(text: DataFrame) -> DataFrame:
 
 def number_lines(split_lines: DataFrame, root: str) -> DataFrame:
     """Number the rows of ``with_splits``, still in reading order; name files relative to root."""
-    lines = materialize(split_lines.withColumn("read_no", F.monotonically_increasing_id()))
+    in_reading_order = split_lines.withColumn("read_no", F.monotonically_increasing_id())
+    lines = materialize(in_reading_order, dense=True)
     splits = lines.groupBy("file", "split").agg(
         F.min("read_no").alias("first"), F.count("*").alias("size")
     )

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from galleria import CheckFailed, model, open_snapshot, read_shop, scope_shop
-from galleria.plans.dumps import sql
+from galleria.plans.dumps import backup, sql
 from galleria.plans.dumps.backup import verify_dump, write_dump
 from galleria.plans.dumps.customers import merge_dump_customers
 from galleria.plans.dumps.inspection import check_dump_sequences, read_dump_blocks
@@ -21,6 +21,7 @@ from galleria.plans.dumps.seeds import append_labels_with_ids, load_insert_scrip
 from galleria.plans.generation.catalog import build_catalog
 from galleria.plans.quality.constraints import check_foreign_keys
 from galleria.plans.writes.statements import tenant_delete, tenant_insert
+from galleria.sources import scratch, storage
 from galleria.sources.text_lines import read_dump_lines
 from tests.support import (
     assert_matches_sql,
@@ -187,6 +188,26 @@ def test_a_dump_is_told_from_a_shop_that_has_changed_since(spark, messy_shop, me
     assert differences == {first: "changed", second: "unexpected", 777: "lost"}
 
 
+def test_verifying_takes_less_room_than_one_plain_dump(spark, monkeypatch, tmp_path):
+    stock = [
+        {"id": n, "article_id": 3 * n, "stock_count": n % 90, "created": utc(2025, 1, 1 + n % 28)}
+        for n in range(30_000)
+    ]
+    shop = read_shop(spark, write_shop(tmp_path / "shop", stock=stock))
+    shop = shop.only([model.LOOKUPS, model.STOCK])
+    plain = storage.size_of(spark, write_dump(shop).folder)
+    scratch_folder, sizes, compare = str(tmp_path / "scratch"), [], backup._compare
+
+    def measure_and_compare(*arguments):
+        sizes.append(storage.size_of(spark, scratch_folder))
+        return compare(*arguments)
+
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: scratch_folder)
+    monkeypatch.setattr(backup, "_compare", measure_and_compare)
+    assert (model.STOCK, len(stock), 0, 0, 0) in tuples(verify_dump(spark, shop))
+    assert max(sizes) < plain
+
+
 def test_a_new_dump_replaces_the_earlier_one(spark, tiny_shop, target):
     shop = read_shop(spark, tiny_shop).only([model.LOOKUPS, model.TENANTS, model.LABELS])
     assert model.TENANTS in write_dump(shop, target)
